@@ -58,29 +58,20 @@ def _scatter(store: BlockStore, rows: DataFrame, batches: Mapping[str, int], key
     store.append(assigned.select(store.schema.names), batches=batches)
 
 
-def _read_in_batches(store: BlockStore) -> DataFrame:
-    """The store's rows with ``batch_no``. In a store that a stream has grown, an increment is a batch."""
-    if "batch_no" in store.schema.names:
-        return store.read()
-    if store.batches():
-        raise ValueError(f"{store.path} keeps arrival order only by line position; cut its batches again instead")
-    return store.read(with_arrival=True).withColumn("batch_no", F.expr("int(arrival_no)")).drop("arrival_no")
-
-
 def _rewrite(store: BlockStore, rows: DataFrame, target: str, n_blocks: int) -> BlockStore:
     return BlockStore.create(rows, target, n_blocks, store.file_format, store.batches())
 
 
 def compact_store(store: BlockStore, target: str) -> BlockStore:
     """Rewrite a store as one file per block, with earlier batches first."""
-    return _rewrite(store, _read_in_batches(store), target, store.n_blocks)
+    return _rewrite(store, store.read_in_batches(), target, store.n_blocks)
 
 
 def merge_store(store: BlockStore, target: str, n_blocks: int) -> BlockStore:
     """Rewrite a store as fewer, larger blocks. They are equally large if ``n_blocks`` divides the old count."""
     if n_blocks > store.n_blocks:
         raise ValueError(f"cannot merge {store.n_blocks} blocks into {n_blocks}")
-    return _rewrite(store, merge_blocks(_read_in_batches(store), n_blocks), target, n_blocks)
+    return _rewrite(store, merge_blocks(store.read_in_batches(), n_blocks), target, n_blocks)
 
 
 def split_store(
@@ -88,7 +79,7 @@ def split_store(
 ) -> BlockStore:
     """Rewrite a store with each block split at random into ``factor`` smaller ones."""
     position = FILE_POSITION if store.file_format == "parquet" else [F.monotonically_increasing_id()]
-    rows = split_blocks(_read_in_batches(store), store.n_blocks, factor, key or position, seed)
+    rows = split_blocks(store.read_in_batches(), store.n_blocks, factor, key or position, seed)
     return _rewrite(store, rows, target, store.n_blocks * factor)
 
 
@@ -99,7 +90,7 @@ def expire_batches(store: BlockStore, target: str, n_kept: int) -> DataFrame:
     job can be run again. The copy still knows the expired files, and will not take them in a second time.
     """
     require_positive(n_kept=n_kept)
-    rows = _read_in_batches(store)
+    rows = store.read_in_batches()
     latest = rows.select("batch_no").distinct().orderBy(F.desc("batch_no")).limit(n_kept)
     oldest_kept = latest.selectExpr("coalesce(min(batch_no), 0)").first()[0]
     is_kept = f"batch_no >= {oldest_kept}"

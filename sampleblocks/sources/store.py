@@ -150,6 +150,14 @@ class BlockStore:
             rows = small_table(self.spark, [], schema)
         return rows.select(_quoted(schema if with_arrival else self.schema))
 
+    def read_in_batches(self) -> DataFrame:
+        """All rows with their ``batch_no``. In a store that a stream has grown, an increment is a batch."""
+        if "batch_no" in self.schema.names:
+            return self.read()
+        if self.batches():
+            raise ValueError(f"the lines of {self.path} are in batch order, but do not say which batch")
+        return self.read(with_arrival=True).withColumn("batch_no", F.expr("int(arrival_no)")).drop("arrival_no")
+
     def read_numbered(self) -> DataFrame:
         """The rows of a Parquet store with ``row_no``, their position in their block in stored order."""
         rows = self.read(with_arrival=True).selectExpr(
