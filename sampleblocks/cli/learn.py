@@ -60,7 +60,8 @@ def lines_to_models(spark: SparkSession, args: Args) -> DataFrame:
 @command(o.STORE, o.SHAPE, o.ONE_MODEL, o.KEY, o.OUTPUT)
 def confusion(spark: SparkSession, args: Args) -> DataFrame:
     """Give the confusion matrices of block and full training."""
-    return experiments.confusion_matrices(_stored(spark, args), o.shape(args), o.estimator(args), o.key(args), args.seed)
+    records, shape = _stored(spark, args), o.shape(args)
+    return experiments.confusion_matrices(records, shape, o.estimator(args), o.key(args), args.seed)
 
 
 @command(o.STORE, o.SHAPE, o.MODELS, option("--draw", "block counts", [1, 10], type=int, nargs="+"), o.KEY, o.OUTPUT)

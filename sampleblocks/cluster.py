@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several passes read them. Lost parts are computed again."""
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item, a few at a time, so that one job's short stages leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

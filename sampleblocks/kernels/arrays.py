@@ -7,14 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The elements of a column of lists, one list after the other."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of lists of one length as a matrix with a row per list."""
-    return flat(vectors).reshape(-1, width)
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -23,6 +18,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def pack(rows: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """Runs of an array's rows as a binary column, which Spark moves whole rather than element by element."""
+    offsets = (np.append(starts, len(rows)) * rows[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpack(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The elements of all runs that :func:`pack` made, one run after the other."""
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)
+
+
 def fit_group(fit: Callable[..., dict], width: int, schema: pa.Schema, rows: pa.Table) -> pa.Table:
     """Fit one group's ``features`` and ``class_no``, and give its key, size and model as a row of ``schema``."""
     model = fit(as_matrix(rows["features"], width), rows["class_no"].to_numpy())

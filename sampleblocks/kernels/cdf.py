@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 
-from sampleblocks.kernels.arrays import as_matrix, flat
+from sampleblocks.kernels.arrays import as_matrix, pack, unpack
 
-PIECE_SCHEMA = "feature_no int, range_no int, salt int, values array<double>, unit_nos array<int>"
+PIECE_SCHEMA = "feature_no int, range_no int, salt int, values binary, unit_nos binary"
 MOVE_SCHEMA = "feature_no int, range_no int, unit int, step double, highest double, lowest double"
 
 
@@ -30,14 +30,13 @@ def cut_into_ranges(
             range_nos = np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
             order = np.argsort(range_nos, kind="stable")
             present, starts = np.unique(range_nos[order].astype(np.int32), return_index=True)
-            offsets = np.append(starts, len(order)).astype(np.int32)
             yield pa.record_batch(
                 {
                     "feature_no": np.full_like(present, feature_no),
                     "range_no": present,
                     "salt": present % 2 * (batch_no % n_salts),
-                    "values": pa.ListArray.from_arrays(offsets, values[order]),
-                    "unit_nos": pa.ListArray.from_arrays(offsets * unit_nos.shape[1], unit_nos[order].ravel()),
+                    "values": pack(values[order], starts),
+                    "unit_nos": pack(unit_nos.take(order, axis=0), starts),
                 }
             )
 
@@ -45,9 +44,10 @@ def cut_into_ranges(
 def measure_range(measure: Callable, units: np.ndarray, pieces: pa.Table) -> pa.Table:
     """The moves of all units through one range. ``units`` has a row of kind, number and size per unit."""
     feature_no, range_no = pieces["feature_no"][0].as_py(), pieces["range_no"][0].as_py()
-    values = flat(pieces["values"])
+    values = unpack(pieces["values"], np.float64)
     order = np.argsort(values)
-    values, unit_nos = values[order], flat(pieces["unit_nos"]).reshape(len(order), -1)[order]
+    values = values[order]
+    unit_nos = unpack(pieces["unit_nos"], np.int32).reshape(len(order), -1).take(order, axis=0)
     ranks = np.cumsum(np.append(0, values[1:] != values[:-1]))
     moves = []
     for kind, numbers in enumerate(unit_nos.T):

@@ -72,7 +72,8 @@ class Classifier:
         scored = self._apply(marked.withColumn("_vector", array_to_vector(features)), "_class_no", with_probability)
         outputs = {"prediction": self.shape.label_of(F.col("_class_no"))}
         if with_probability:
-            outputs = {"probability": F.element_at(vector_to_array(F.col("_chances")), -1), **outputs}
+            highest = F.get(vector_to_array(F.col("_chances")), len(self.shape.classes) - 1)
+            outputs = {"probability": F.coalesce(highest, F.lit(0.0)), **outputs}
         masked = {name: F.when(F.col("_is_complete"), output) for name, output in outputs.items()}
         return scored.withColumns(masked).drop("_is_complete", "_vector", "_class_no", "_chances")
 
@@ -118,9 +119,11 @@ def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: i
     if n_train < cores * _AMPLE_ROWS_PER_CORE:
         # A fit makes many passes. Few rows come in too few tasks to use the cores, or in many idle ones.
         examples = examples.repartition(min(cores, math.ceil(n_train / _MIN_ROWS_PER_TASK)))
-    # Declared sizes spare MLlib the passes to find them, and hold even if a class is missing from the rows.
+    # Declared sizes spare trees the passes to find them. A logistic regression counts classes as it goes, and
+    # must not be told: it would take rows that are all of the first class to be all of the second.
+    n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}
     examples = examples.select(
-        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}),
+        F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
         array_to_vector(F.col("features")).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
     )
     started = time.perf_counter()

@@ -80,8 +80,9 @@ def tune_tree(
     checks = dict(zip(simplest_first, score(trees, stored.where(f"block_no = {check_block}"))))
     best = max(simplest_first, key=lambda setting: checks[setting].n_correct)
     (final,) = score([fit(decision_tree(*best, seed), stored, shape, sum(sizes.values()))], test)
+    final_accuracies = {best: final.accuracy}
     results = [
-        (*setting, train_block, check_block, check.accuracy, setting == best, final.accuracy if setting == best else None)
+        (*setting, train_block, check_block, check.accuracy, setting == best, final_accuracies.get(setting))
         for setting, check in checks.items()
     ]
     schema = """max_depth int, min_leaf int, train_block int, check_block int, check_accuracy double,

@@ -48,7 +48,13 @@ class CandidateIndex:
             .groupBy(*candidates.columns)
             .agg(F.expr("array_compact(sort_array(collect_set(struct(count, item))).item) AS by_rarity"))
         )
-        return cls(entries, entries.selectExpr("coalesce(sum(size(item_list) + 1), 0)").first()[0])
+        return cls.measured(entries)
+
+    @classmethod
+    def measured(cls, entries: DataFrame) -> "CandidateIndex":
+        """An index of entries whose items are in order already."""
+        sizes = " + ".join(f"size({name})" for name, data_type in entries.dtypes if data_type.startswith("array"))
+        return cls(entries, entries.selectExpr(f"coalesce(sum(1 + {sizes}), 0)").first()[0])
 
     def match(self, baskets: DataFrame, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
         """One row, with the columns of both, per basket and candidate that it contains.

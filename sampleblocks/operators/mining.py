@@ -1,25 +1,35 @@
 """Frequent itemsets and association rules, for when there is no list of candidates.
 
 A table of itemsets has ``item_list`` in ascending order, ``support`` and ``n_baskets``.
+
+Mining is repeated counting. A pass finds some *prefixes* in every basket, and counts each together with every
+higher item of that basket; the frequent results are the prefixes of the next pass. Counts are summed before
+the shuffle, and no task holds anything that grows with the number of baskets.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import combinations, islice
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, small_table
-from sampleblocks.cluster import pin
+from sampleblocks.cluster import cached, pin
 from sampleblocks.functions.draws import DEFAULT_SEED, Key
 from sampleblocks.functions.lines import render_itemset
 from sampleblocks.operators.blocks import mark_drawn_blocks
-from sampleblocks.operators.itemsets import CandidateIndex, SupportCounter
+from sampleblocks.operators.itemsets import CandidateIndex
+
+# With at most this many prefixes left, a pass also takes on the prefixes that later passes could have.
+MAX_LOOKAHEAD_PREFIXES = 5_000
 
-# FP-growth holds prefix trees in task memory, with at most one node per occurrence of a frequent item.
-MAX_TREE_NODES = 5_000_000
+_LOOKAHEAD_GROWTH = 4
+
+Itemset = tuple[int, ...]
 
 
 def _at_least(share: float, n_baskets: int) -> int:
@@ -27,71 +37,85 @@ def _at_least(share: float, n_baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(share)) * n_baskets))
 
 
-def _frequent_items(baskets: DataFrame, min_share: float) -> tuple[int, dict[int, int]]:
-    """The number of baskets, and the support of each item in at least ``min_share`` of them, in one pass."""
+def _frequent_items(baskets: DataFrame, min_share: float) -> tuple[int, list[int]]:
+    """The number of baskets, and the items in at least ``min_share`` of them.
+
+    There are at most as many such items as the mean basket size divided by ``min_share``.
+    """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
-    # A null item added to every basket counts the baskets.
-    counts = pin(baskets.selectExpr("explode(array_append(item_set, NULL)) AS item").groupBy("item").count())
-    n_baskets = counts.where("item IS NULL").selectExpr("coalesce(sum(count), 0)").first()[0]
-    frequent = counts.where(f"item IS NOT NULL AND count >= {_at_least(min_share, n_baskets)}")
-    return n_baskets, dict(collect_summary(frequent))
+    n_baskets = baskets.count()
+    counts = baskets.selectExpr("explode(item_set) AS item").groupBy("item").count()
+    frequent = collect_summary(counts.where(f"count >= {_at_least(min_share, n_baskets)}"))
+    return n_baskets, [row.item for row in frequent]
+
+
+def _possible_supersets(itemsets: list[Itemset]) -> Iterator[Itemset]:
+    """The sets one item larger all of whose subsets are among ``itemsets``, which have one size."""
+    known, endings = set(itemsets), defaultdict(list)
+    for itemset in sorted(itemsets):
+        endings[itemset[:-1]].append(itemset[-1])
+    for itemset in itemsets:
+        for item in endings.get(itemset[1:], ()):
+            superset = (*itemset, item)
+            if known.issuperset(combinations(superset, len(itemset))):
+                yield superset
+
+
+def _look_ahead(prefixes: list[Itemset]) -> list[Itemset]:
+    """Add to frequent sets of one size all that may be frequent of the next sizes, while those are few."""
+    limit, latest, extended = _LOOKAHEAD_GROWTH * len(prefixes), prefixes, list(prefixes)
+    while 0 < len(latest := list(islice(_possible_supersets(latest), limit + 1))) <= limit:
+        extended += latest
+    return extended
+
+
+def _frequent_extensions(baskets: DataFrame, prefixes: CandidateIndex, min_support: int) -> DataFrame:
+    higher = "slice(item_set, coalesce(int(array_position(item_set, array_max(by_rarity))), 0) + 1, size(item_set))"
+    return (
+        prefixes.match(baskets)
+        .selectExpr("by_rarity AS prefix", f"explode({higher}) AS item")
+        .groupBy("prefix", "item")
+        .count()
+        .where(f"count >= {min_support}")
+        .selectExpr("array_append(prefix, item) AS item_list", "count AS support")
+    )
 
 
-def _mine(
-    baskets: DataFrame, items: dict[int, int], n_baskets: int, min_support: int, max_tree_nodes: int
-) -> DataFrame:
-    """The sets of the given items that at least ``min_support`` of the ``n_baskets`` baskets hold.
+def _mine(baskets: DataFrame, items: list[int], min_support: int, max_lookahead: int) -> DataFrame:
+    """The sets of the given items that at least ``min_support`` baskets hold."""
+    spark = baskets.sparkSession
+    listed = ", ".join(f"int({item})" for item in items) or "NULL"
+    trimmed = baskets.selectExpr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
 
-    ``items`` gives an upper bound on each item's support.
-    """
-    if not items or n_baskets < min_support:
-        return small_table(baskets.sparkSession, [], "item_list array<int>, support bigint")
-    listed = ", ".join(f"int({item})" for item in items)
-    trimmed = baskets.selectExpr(f"filter(item_set, item -> item IN ({listed})) AS item_set")
-    if sum(items.values()) > max_tree_nodes:
-        return _mine_by_size(pin(trimmed.where("size(item_set) > 0").groupBy("item_set").count()), min_support)
-    # Half a basket below the bound, so that rounding the share up gives exactly min_support.
-    growth = FPGrowth(itemsCol="item_set", minSupport=(min_support - 0.5) / n_baskets)
-    return growth.fit(trimmed).freqItemsets.selectExpr("sort_array(items) AS item_list", "freq AS support")
-
-
-def _mine_by_size(baskets: DataFrame, min_support: int) -> DataFrame:
-    """Mine distinct baskets, each with its ``count``, in one pass per itemset size and in bounded memory.
-
-    Each pass finds the frequent sets of the last size in every basket, and counts them with each higher item
-    of that basket added.
-    """
-    levels = []
-    extended = baskets.selectExpr("count", "explode(item_set) AS item").selectExpr(
-        "count", "array(item) AS item_list"
-    )
+    def index_of(itemsets: list[Itemset]) -> CandidateIndex:
+        entries = small_table(spark, [[itemset] for itemset in itemsets], "by_rarity array<int>")
+        return CandidateIndex(entries, sum(len(itemset) + 1 for itemset in itemsets))
+
+    found = []
+    prefixes, size = index_of([(), *((item,) for item in items)]), 1
     while True:
-        counted = extended.groupBy("item_list").agg(F.expr("sum(count) AS support"))
-        levels.append(pin(counted.where(f"support >= {min_support}")))
-        n_found = levels[-1].count()
-        if n_found <= len(levels):
-            # A larger frequent set would have more frequent subsets of this size than there are.
-            return reduce(DataFrame.union, levels)
-        index = CandidateIndex(levels[-1].selectExpr("item_list AS by_rarity"), n_found * len(levels))
-        extended = (
-            index.match(baskets.where(f"size(item_set) > {len(levels)}"))
-            .selectExpr("count", "by_rarity", "explode(item_set) AS item")
-            .where("item > element_at(by_rarity, -1)")
-            .selectExpr("count", "array_append(by_rarity, item) AS item_list")
-        )
+        found.append(pin(_frequent_extensions(trimmed, prefixes, min_support)))
+        size += 1
+        frontier = found[-1].where(f"size(item_list) = {size}").selectExpr("item_list AS by_rarity")
+        first = [tuple(row.by_rarity) for row in frontier.take(max_lookahead + 1)]
+        if not first:
+            return reduce(DataFrame.union, found)
+        if len(first) > max_lookahead:
+            prefixes = CandidateIndex(frontier, frontier.count() * size)
+        else:
+            ahead = _look_ahead(first)
+            prefixes, size = index_of(ahead), len(ahead[-1])
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_share: float = 0.01, max_tree_nodes: int = MAX_TREE_NODES
+    baskets: DataFrame, min_share: float = 0.01, max_lookahead: int = MAX_LOOKAHEAD_PREFIXES
 ) -> DataFrame:
-    """Every non-empty set of items that at least ``min_share`` of the baskets hold.
-
-    FP-growth is used while its trees are sure to fit in a task, and counting by itemset size beyond that.
-    """
-    n_baskets, items = _frequent_items(baskets, min_share)
-    found = _mine(baskets, items, n_baskets, _at_least(min_share, n_baskets), max_tree_nodes)
-    return found.withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
+    """Every non-empty set of items, of any size, that at least ``min_share`` of the baskets hold."""
+    with cached(baskets.select("item_set")) as item_sets:
+        n_baskets, items = _frequent_items(item_sets, min_share)
+        found = _mine(item_sets, items, _at_least(min_share, n_baskets), max_lookahead)
+    return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
 
 
 def block_mined_itemsets(
@@ -101,20 +125,20 @@ def block_mined_itemsets(
     n_blocks: int = 10,
     min_block_support: int = 5,
     seed: int = DEFAULT_SEED,
-    max_tree_nodes: int = MAX_TREE_NODES,
 ) -> DataFrame:
     """Frequent itemsets, mined on one random block and then counted exactly on all baskets.
 
     The block is mined at half the support that it would be expected to show, but not below
     ``min_block_support``. So a frequent set is seldom missed, and every support returned is exact.
     """
-    n_baskets, items = _frequent_items(baskets, min_share)
-    min_support = _at_least(min_share, n_baskets)
-    block = pin(mark_drawn_blocks(baskets, n_blocks, 1, key, seed).where("is_drawn").select("item_set"))
-    block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
-    candidates = _mine(block, items, block.count(), block_support, max_tree_nodes)
-    supports = SupportCounter(candidates).count(baskets)
-    return supports.where(f"support >= {min_support}").select("item_list", "support", "n_baskets")
+    with cached(mark_drawn_blocks(baskets, n_blocks, 1, key, seed).select("is_drawn", "item_set")) as marked:
+        n_baskets, items = _frequent_items(marked, min_share)
+        min_support = _at_least(min_share, n_baskets)
+        block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
+        candidates = _mine(marked.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
+        index = CandidateIndex.measured(candidates.selectExpr("item_list AS by_rarity"))
+        found = pin(index.match(marked).groupBy("by_rarity").count().where(f"count >= {min_support}"))
+    return found.selectExpr("by_rarity AS item_list", "count AS support", f"{n_baskets}L AS n_baskets")
 
 
 def describe_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -125,14 +149,14 @@ def describe_itemsets(itemsets: DataFrame) -> DataFrame:
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataFrame:
-    """The rules 'these items imply that item' within :func:`frequent_itemsets`, with confidence and lift."""
-    itemsets = pin(itemsets)
+    """The rules 'these items imply that item' within a table of itemsets, with confidence and lift."""
     antecedents = itemsets.selectExpr("item_list AS given", "support AS given_support")
     consequents = itemsets.where("size(item_list) = 1").selectExpr(
         "item_list[0] AS consequent", "support / n_baskets AS consequent_share"
     )
     return (
-        itemsets.selectExpr("item_list", "support", "explode(item_list) AS consequent")
+        itemsets.where("size(item_list) > 1")
+        .selectExpr("item_list", "support", "explode(item_list) AS consequent")
         .withColumn("given", F.expr("array_remove(item_list, consequent)"))
         .join(antecedents, "given")
         .withColumn("confidence", F.expr("support / given_support"))

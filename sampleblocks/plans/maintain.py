@@ -96,6 +96,8 @@ def expire_batches(store: BlockStore, target: str, n_kept: int) -> DataFrame:
     is_kept = f"batch_no >= {oldest_kept}"
     if not filesystem.exists(store.spark, target):
         _rewrite(store, rows.where(is_kept), target, store.n_blocks)
+    elif BlockStore.open(store.spark, target).read().count() != rows.where(is_kept).count():
+        raise FileExistsError(f"{target} is not what is left of {store.path} with {n_kept} batches")
     return rows.groupBy("block_no").agg(
         F.expr(f"count_if({is_kept}) AS n_kept"),
         F.expr(f"count(*) - count_if({is_kept}) AS n_removed"),

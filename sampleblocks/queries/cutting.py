@@ -31,7 +31,8 @@ BATCH_INVENTORY_SQL = f"""
         ) AS landed_late
         FROM listed AS this),
     counted AS (SELECT file_path, count(*) AS n FROM collision_batches GROUP BY 1)
-    SELECT file_path, batch_no, coalesce(n, 0) AS n_rows, landed_late FROM flagged FULL JOIN counted USING (file_path)"""
+    SELECT file_path, batch_no, coalesce(n, 0) AS n_rows, landed_late
+    FROM flagged FULL JOIN counted USING (file_path)"""
 
 
 def labelled_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,11 @@ _BASKETS_AND_CANDIDATES = f"""
 
 _FREQUENT_ITEMSETS = f"""
     RECURSIVE baskets AS ({BASKETS_SQL}),
+    common AS (
+        SELECT * FROM (SELECT line_id, unnest(item_set) AS item FROM baskets)
+        QUALIFY 100 * count(*) OVER (PARTITION BY item) >= (SELECT count(*) FROM baskets)),
     held AS (
-        SELECT []::INT[] AS item_list, item_set FROM baskets
+        SELECT []::INT[] AS item_list, list(item) AS item_set FROM common GROUP BY line_id
         UNION ALL
         SELECT list_append(item_list, item), [i FOR i IN item_set IF i > item]
         FROM (SELECT *, unnest(item_set) AS item FROM held)

@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 _N_INCREMENTS = 3
-_MIN_EXPORTED_FILES = 12
+_MIN_EXPORTED_FILES = 24
 _WORTHWHILE_TASK_BYTES = 256 << 10
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
 

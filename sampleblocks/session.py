@@ -14,4 +14,5 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master, memory and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

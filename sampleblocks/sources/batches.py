@@ -1,6 +1,7 @@
 """Batch folders: one entry per arriving batch, either a file or a folder of part files."""
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ def number_names(names: Iterable[str], first: int = 0) -> dict[str, int]:
 
 def tag_batches(rows: DataFrame, batches: Mapping[str, int], name_column: str = "file_path") -> DataFrame:
     """Add ``batch_no`` to the rows of the named batches, and leave out all other rows."""
-    numbers = small_table(rows.sparkSession, batches.items(), f"{name_column} string, batch_no int")
-    return rows.join(broadcast_if_small(numbers, len(batches)), name_column)
+    numbers = small_table(rows.sparkSession, batches.items(), "_name string, batch_no int")
+    # Joined on a condition, because a join on a shared name would hide the scan's file positions.
+    return rows.join(broadcast_if_small(numbers, len(batches)), rows[name_column] == numbers["_name"]).drop("_name")
 
 
 def read_batches(
@@ -49,10 +51,12 @@ def read_batches(
     rows = reader.load([filesystem.escape(f"{root}/{name}") for name in batches])
     if file_format == "text":
         rows = with_line_ids(as_lines(rows))
-    # The scan reports paths as URIs, in which a plus sign stands for itself and not for a space.
-    entry = f"split_part(_metadata.file_path, '/', {root.count('/') + 2})"
-    named = rows.withColumn("_batch_name", F.expr(f"url_decode(replace({entry}, '+', '%2B'))"))
-    return tag_batches(named, batches, "_batch_name").drop("_batch_name")
+    # A scan reports URL-encoded paths. Decoding is done once per file here, not once per row.
+    depth = root.count("/") + 1
+    entries = {uri.replace(":///", ":/").split("/")[depth] for uri in rows.inputFiles()}
+    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
+    numbers = {encoded: batches[unquote(encoded)] for encoded in entries}
+    return tag_batches(rows.withColumn("_entry", entry), numbers, "_entry").drop("_entry")
 
 
 def write_batches(rows: DataFrame, target: str, n_batches: int, file_format: str = "parquet") -> None:
