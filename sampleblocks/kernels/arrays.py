@@ -1,7 +1,5 @@
 """Moving between Arrow columns and NumPy matrices."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,10 +26,3 @@ def pack(rows: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
 def unpack(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The elements of all runs that :func:`pack` made, one run after the other."""
     return np.frombuffer(b"".join(runs.to_pylist()), dtype)
-
-
-def fit_group(fit: Callable[..., dict], width: int, schema: pa.Schema, rows: pa.Table) -> pa.Table:
-    """Fit one group's ``features`` and ``class_no``, and give its key, size and model as a row of ``schema``."""
-    model = fit(as_matrix(rows["features"], width), rows["class_no"].to_numpy())
-    key = schema.names[0]
-    return pa.Table.from_pylist([{key: rows[key][0].as_py(), "n_train": len(rows), **model}], schema)

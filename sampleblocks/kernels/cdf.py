@@ -5,6 +5,8 @@ and on the way gets as far as ``highest`` and ``lowest`` from where it started.
 
 Even range numbers lie between two cut points. Odd ones hold a cut point itself, which may be any share of
 the rows. Its rows step together, so they need only be counted and can be spread over many tasks.
+
+``units`` holds two rows for each kind of unit: the units' ascending numbers, and their sizes.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,47 +17,53 @@ from pyspark import Broadcast, TaskContext
 
 from sampleblocks.kernels.arrays import as_matrix, pack, unpack
 
-PIECE_SCHEMA = "feature_no int, range_no int, salt int, values binary, unit_nos binary"
+PIECE_SCHEMA = "feature_no int, range_no int, salt int, values binary, members binary"
 MOVE_SCHEMA = "feature_no int, range_no int, unit int, step double, highest double, lowest double"
 
 
+def _member_type(units: list[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(len(numbers) for numbers, _ in units))
+
+
 def cut_into_ranges(
-    cut_points: Broadcast, n_salts: int, batches: Iterator[pa.RecordBatch]
+    cut_points: Broadcast, units: Broadcast, n_salts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``features`` and unit numbers into one piece per batch, feature and range."""
     for batch_no, batch in enumerate(batches, TaskContext.get().partitionId()):
-        matrix = as_matrix(batch["features"], len(cut_points.value))
-        unit_nos = np.column_stack([column.to_numpy() for column in batch.columns[1:]]).astype(np.int32)
-        for feature_no, (cuts, values) in enumerate(zip(cut_points.value, matrix.T)):
+        columns = as_matrix(batch["features"], len(cut_points.value)).T.copy()
+        positions = [np.searchsorted(numbers, own) for (numbers, _), own in zip(units.value, batch.columns[1:])]
+        members = np.column_stack(positions).astype(_member_type(units.value))
+        for feature_no, (cuts, values) in enumerate(zip(cut_points.value, columns)):
+            order = np.argsort(values)
+            values = values[order]
             range_nos = np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
-            order = np.argsort(range_nos, kind="stable")
-            present, starts = np.unique(range_nos[order].astype(np.int32), return_index=True)
+            starts = np.flatnonzero(np.diff(range_nos, prepend=-1))
+            present = range_nos[starts].astype(np.int32)
             yield pa.record_batch(
                 {
                     "feature_no": np.full_like(present, feature_no),
                     "range_no": present,
                     "salt": present % 2 * (batch_no % n_salts),
-                    "values": pack(values[order], starts),
-                    "unit_nos": pack(unit_nos.take(order, axis=0), starts),
+                    "values": pack(values, starts),
+                    "members": pack(members.take(order, axis=0), starts),
                 }
             )
 
 
-def measure_range(measure: Callable, units: np.ndarray, pieces: pa.Table) -> pa.Table:
-    """The moves of all units through one range. ``units`` has a row of kind, number and size per unit."""
+def measure_range(measure: Callable, units: Broadcast, pieces: pa.Table) -> pa.Table:
+    """The moves of all units, kind after kind, through one range."""
     feature_no, range_no = pieces["feature_no"][0].as_py(), pieces["range_no"][0].as_py()
     values = unpack(pieces["values"], np.float64)
-    order = np.argsort(values)
+    order = np.argsort(values, kind="stable")
     values = values[order]
-    unit_nos = unpack(pieces["unit_nos"], np.int32).reshape(len(order), -1).take(order, axis=0)
-    ranks = np.cumsum(np.append(0, values[1:] != values[:-1]))
+    members = unpack(pieces["members"], _member_type(units.value)).reshape(len(order), -1).take(order, axis=0)
+    is_new = np.append(True, values[1:] != values[:-1])
+    ranks, n_below = np.cumsum(is_new) - 1, np.append(np.flatnonzero(is_new), len(values))
     moves = []
-    for kind, numbers in enumerate(unit_nos.T):
-        _, known_numbers, sizes = units[units[:, 0] == kind].T
-        whole = np.append(0, np.cumsum(np.bincount(ranks))) / sizes.sum()
-        members = np.searchsorted(known_numbers, numbers).astype(np.min_scalar_type(len(sizes)))
-        ends = np.cumsum(np.bincount(members, minlength=len(sizes)))
-        moves.extend(measure(np.split(ranks[np.argsort(members, kind="stable")], ends[:-1]), sizes, whole))
+    for (_, sizes), own in zip(units.value, members.T):
+        ends = np.cumsum(np.bincount(own, minlength=len(sizes)))
+        unit_ranks = np.split(ranks[np.argsort(own, kind="stable")], ends[:-1])
+        moves.extend(measure(unit_ranks, sizes, n_below / sizes.sum()))
     step, highest, lowest = np.array(moves, dtype=float).T
     is_between_cuts = range_no % 2 == 0
     return pa.table(

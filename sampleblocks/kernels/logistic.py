@@ -1,12 +1,6 @@
-"""Two-class logistic regression for training sets that fit in one task, and scoring by many such models."""
-
-from collections.abc import Iterator
+"""Two-class logistic regression for training sets that fit in one task."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-
-from sampleblocks.kernels.arrays import as_matrix
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-12
@@ -50,13 +44,6 @@ def fit_logistic(matrix: np.ndarray, class_nos: np.ndarray, reg_param: float) ->
     return {"weights": weights, "coefficients": coefficients, "intercept": intercept}
 
 
-def count_correct(models: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each model, the number of a partition's rows and of those whose ``class_no`` it predicts."""
-    coefficients, intercepts = models.value
-    n_test, n_correct = np.zeros((2, len(intercepts)), np.int64)
-    for batch in batches:
-        margins = as_matrix(batch["features"], coefficients.shape[1]) @ coefficients.T + intercepts
-        n_correct += ((margins > 0) == (batch["class_no"].to_numpy() == 1)[:, None]).sum(axis=0)
-        n_test += len(batch)
-    model_nos = np.arange(len(intercepts), dtype=np.int32)
-    yield pa.record_batch({"model_no": model_nos, "n_test": n_test, "n_correct": n_correct})
+def predict(model: dict, matrix: np.ndarray) -> np.ndarray:
+    """Class 1 for each row whose chance of it exceeds a half, else class 0."""
+    return (matrix @ model["coefficients"] + model["intercept"] > 0).astype(np.int32)

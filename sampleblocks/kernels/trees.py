@@ -1,16 +1,11 @@
-"""Gini decision trees for training sets that fit in one task, and voting by many trees.
+"""Gini decision trees for training sets that fit in one task.
 
 A tree is a dict of arrays with an element per node, the root first. A row goes to ``left`` if its ``feature``
-is at most ``threshold``, and otherwise to ``right``. A leaf leads to itself and predicts ``class_no``.
+is at most ``threshold``, and otherwise to ``right``. A leaf leads to itself. ``class_no`` is a node's commonest
+class.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-
-from sampleblocks.kernels.arrays import as_lists, as_matrix
 
 FIELDS = ("feature", "threshold", "left", "right", "class_no")
 
@@ -35,9 +30,10 @@ def grow_tree(
 ) -> dict[str, tuple]:
     """Grow a tree by choosing, at each node, the binned split that lowers Gini impurity most."""
     thresholds = [_thresholds(values, n_bins) for values in matrix.T]
-    bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(thresholds, matrix.T)])
     shape = (class_nos.max() + 1, matrix.shape[1], n_bins)
-    cells = np.ravel_multi_index((class_nos[:, None], np.arange(shape[1]), bins), shape)
+    cells = np.empty(matrix.shape, np.min_scalar_type(np.prod(shape)))
+    for feature, (cuts, values) in enumerate(zip(thresholds, matrix.T)):
+        cells[:, feature] = np.ravel_multi_index((class_nos, feature, np.searchsorted(cuts, values)), shape)
     pending, nodes = [(np.arange(len(matrix)), 0)], []
     for node_no, (rows, depth) in enumerate(pending):
         counts = np.bincount(class_nos[rows], minlength=shape[0])
@@ -51,30 +47,28 @@ def grow_tree(
         feature, bin_no = np.unravel_index(gains.argmax(), gains.shape)
         if gains[feature, bin_no] > 1e-12 * len(rows):
             nodes[-1] = (feature, thresholds[feature][bin_no], len(pending), len(pending) + 1, counts.argmax())
-            goes_left = bins[rows, feature] <= bin_no
+            goes_left = matrix[rows, feature] <= thresholds[feature][bin_no]
             pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
     return dict(zip(FIELDS, zip(*nodes)))
 
 
-def predict(tree: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
+def cut_to_depth(tree: dict, depth: int) -> dict:
+    """The tree that growing would have given had it stopped at ``depth``."""
+    nodes = np.array([0])
+    for _ in range(depth):
+        nodes = np.union1d(tree["left"][nodes], tree["right"][nodes])
+    left, right = tree["left"].copy(), tree["right"].copy()
+    left[nodes] = right[nodes] = nodes
+    return {**tree, "left": left, "right": right}
+
+
+def predict(tree: dict, matrix: np.ndarray) -> np.ndarray:
     """The class number that a tree gives each row."""
-    cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-    children = np.column_stack([tree["left"], tree["right"]]).ravel()
+    row_starts = np.arange(len(matrix)) * matrix.shape[1]
+    children = np.column_stack([tree["left"], tree["right"]])
     nodes = np.zeros(len(matrix), np.int64)
     while True:
-        goes_right = cells[row_starts + tree["feature"][nodes]] > tree["threshold"][nodes]
-        nodes, parents = children[2 * nodes + goes_right], nodes
+        goes_right = matrix.take(row_starts + tree["feature"].take(nodes)) > tree["threshold"].take(nodes)
+        nodes, parents = children.take(2 * nodes + goes_right), nodes
         if np.array_equal(nodes, parents):
-            return tree["class_no"][nodes]
-
-
-def add_votes(
-    trees: Broadcast, width: int, n_classes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add the trees' votes to the column ``votes``, which holds a count per class."""
-    for batch in batches:
-        matrix, votes = as_matrix(batch["features"], width), as_matrix(batch["votes"], n_classes).copy()
-        rows = np.arange(len(matrix))
-        for tree in trees.value:
-            votes[rows, predict(tree, matrix)] += 1
-        yield batch.set_column(batch.schema.get_field_index("votes"), "votes", as_lists(votes))
+            return tree["class_no"].take(nodes)

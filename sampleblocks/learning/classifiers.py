@@ -134,11 +134,15 @@ def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: i
 
 
 class Score(NamedTuple):
-    """How a classifier did on a test set. Without test rows, ``accuracy`` is None."""
+    """How a classifier did on a test set."""
 
     n_test: int
     n_correct: int
-    accuracy: float | None
+
+    @property
+    def accuracy(self) -> float | None:
+        """The share of test rows predicted right; None without any."""
+        return self.n_correct / self.n_test if self.n_test else None
 
 
 def score(classifiers: Sequence[Classifier], records: DataFrame) -> list[Score]:
@@ -153,7 +157,7 @@ def score(classifiers: Sequence[Classifier], records: DataFrame) -> list[Score]:
         scored = classifier._apply(scored, f"guess_{i}")
     hits = [f"count_if(guess_{i} = class_no)" for i in range(len(classifiers))]
     n_test, *n_correct = scored.selectExpr("count(*)", *hits).first()
-    return [Score(n_test, n, n / n_test if n_test else None) for n in n_correct]
+    return [Score(n_test, n) for n in n_correct]
 
 
 def correct_predictions(scored: DataFrame) -> DataFrame:

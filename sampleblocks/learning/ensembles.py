@@ -3,41 +3,55 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, small_table
 from sampleblocks.cluster import concurrently, pin
 from sampleblocks.functions.records import RecordShape, is_complete
-from sampleblocks.kernels import logistic, trees
-from sampleblocks.learning.per_group import LogisticLearner, TreeLearner, fit_per_group, in_portions
+from sampleblocks.kernels import models as kernel
+from sampleblocks.learning.classifiers import Score
+from sampleblocks.learning.per_group import Learner, LogisticLearner, TreeLearner, fit_per_group, in_portions
 
 
-def vote(records: DataFrame, shape: RecordShape, portions: Iterable[Sequence[Row]]) -> DataFrame:
-    """Let trees vote on the complete records, adding ``n_models``, ``votes`` per class and ``prediction``.
+def _with_votes_of(spark: SparkSession, models: Sequence[dict], learner: Learner, shape: RecordShape) -> Column:
+    add_votes = partial(kernel.add_votes, learner.predict, spark.sparkContext.broadcast(models), shape.width)
+    return F.arrow_udf(lambda features, votes: add_votes(features, votes), "array<int>")("features", "votes")
 
-    A tie goes to the lower label. Only one portion of trees is broadcast and held in memory at a time.
+
+def vote(records: DataFrame, shape: RecordShape, learner: Learner, portions: Iterable[Sequence[dict]]) -> DataFrame:
+    """Let models vote on the complete records, adding ``n_models``, ``votes`` per class and ``prediction``.
+
+    A tie goes to the lower label. Only one portion of models is broadcast and held in memory at a time.
     """
-    context = records.sparkSession.sparkContext
-    n_classes, n_models = len(shape.classes), 0
-    voted = records.where(is_complete(shape.width)).withColumn("votes", F.array_repeat(F.lit(0), n_classes))
-    voted = voted.withColumn("votes", F.expr("cast(votes AS array<int>)"))
-    for portion in portions:
+    no_votes = F.array_repeat(F.lit(0), len(shape.classes))
+    voted, n_models = records.where(is_complete(shape.width)).withColumn("votes", no_votes), 0
+    for models in portions:
         if n_models:
             voted = pin(voted)
-        forest = context.broadcast([{name: np.array(tree[name]) for name in trees.FIELDS} for tree in portion])
-        voted = voted.mapInArrow(partial(trees.add_votes, forest, shape.width, n_classes), voted.schema)
-        n_models += len(portion)
+        voted = voted.withColumn("votes", _with_votes_of(records.sparkSession, models, learner, shape))
+        n_models += len(models)
     winner = shape.label_of(F.expr("array_position(votes, array_max(votes)) - 1"))
     return voted.withColumns({"n_models": F.lit(n_models), "prediction": winner})
 
 
+def score_each(test: DataFrame, shape: RecordShape, learner: Learner, models: Sequence[dict]) -> list[Score]:
+    """Score a portion of models on the usable records in one pass, shuffling only a count per model and task."""
+    shared = test.sparkSession.sparkContext.broadcast(models)
+    examples = test.where(shape.is_usable()).select(shape.class_no().alias("class_no"), "features")
+    counts = examples.mapInArrow(
+        partial(kernel.count_correct, learner.predict, shared, shape.width),
+        "model_no int, n_test bigint, n_correct bigint",
+    )
+    totals = collect_summary(counts.groupBy("model_no").sum("n_test", "n_correct"), len(models))
+    return [Score(n_test, n_correct) for _, n_test, n_correct in totals] or [Score(0, 0)] * len(models)
+
+
 def block_tree_vote(
     stored: DataFrame, new: DataFrame, shape: RecordShape, learner: TreeLearner = TreeLearner()
 ) -> DataFrame:
     """Fit a tree on every block of ``stored``, and let them all :func:`vote` on ``new``."""
-    return vote(new, shape, in_portions(fit_per_group(stored, shape, learner)))
+    return vote(new, shape, learner, in_portions(fit_per_group(stored, shape, learner)))
 
 
 def block_odds_ratios(
@@ -63,12 +77,11 @@ def accuracy_per_unit(
     test: DataFrame,
     shape: RecordShape,
     kinds: Mapping[str, str],
-    learner: LogisticLearner = LogisticLearner(),
+    learner: Learner = LogisticLearner(),
 ) -> DataFrame:
-    """Fit a logistic regression on every unit of ``stored``, and score each on the usable rows of ``test``.
+    """Fit a model on every unit of ``stored``, and score each on the usable rows of ``test``.
 
-    ``kinds`` names the columns that cut ``stored`` into units, such as ``{"block": "block_no"}``. A portion of
-    models is scored as one matrix product, so only a count per model and task is shuffled.
+    ``kinds`` names the columns that cut ``stored`` into units, such as ``{"block": "block_no"}``.
     """
     spark = stored.sparkSession
 
@@ -76,15 +89,9 @@ def accuracy_per_unit(
         models = fit_per_group(stored, shape, learner, kinds[kind])
         return models.withColumnRenamed(kinds[kind], "unit_no").withColumn("kind", F.lit(kind))
 
-    examples = test.where(shape.is_usable()).select(shape.class_no().alias("class_no"), "features")
-    results = []
-    for models in in_portions(reduce(DataFrame.union, concurrently(spark, fit_units, kinds))):
-        planes = np.array([m.coefficients for m in models]), np.array([m.intercept for m in models])
-        counts = examples.mapInArrow(
-            partial(logistic.count_correct, spark.sparkContext.broadcast(planes)),
-            "model_no int, n_test bigint, n_correct bigint",
-        )
-        totals = collect_summary(counts.groupBy("model_no").sum("n_test", "n_correct"), len(models))
-        scores = {model_no: (n_test, n_correct / n_test) for model_no, n_test, n_correct in totals if n_test}
-        results += [(m.kind, m.unit_no, m.n_train, *scores.get(i, (0, None))) for i, m in enumerate(models)]
+    results = [
+        (model["kind"], model["unit_no"], model["n_train"], result.n_test, result.accuracy)
+        for models in in_portions(reduce(DataFrame.union, concurrently(spark, fit_units, kinds)))
+        for model, result in zip(models, score_each(test, shape, learner, models))
+    ]
     return small_table(spark, results, "kind string, unit_no int, n_train bigint, n_test bigint, accuracy double")

@@ -82,7 +82,7 @@ def block_vs_full(
         trials[algorithm, "block", block] = holdout.fit(estimator, [block], whole_block)
     n_usable = holdout.label_sizes.total()
     results = [
-        (*trial, n_usable, classifier.n_train, *result, classifier.fit_seconds)
+        (*trial, n_usable, classifier.n_train, *result, result.accuracy, classifier.fit_seconds)
         for (trial, classifier), result in zip(trials.items(), score(list(trials.values()), holdout.test))
     ]
     schema = """algorithm string, trained_on string, block_no int, n_usable bigint, n_train bigint,

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,19 +19,21 @@ from pyspark.sql.types import StructType
 from sampleblocks.bounds import collect_summary, require_positive, small_table
 from sampleblocks.cluster import concurrently, pin, scratch_path
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.kernels import arrays, logistic, trees
+from sampleblocks.kernels import logistic, trees
+from sampleblocks.kernels.models import fit_group
 from sampleblocks.learning.classifiers import decision_tree, fit
 from sampleblocks.learning.inspection import converged_logistic, tree_nodes
 
-# The most feature values that one task fits a model on: 32 MB of doubles.
-MAX_TASK_VALUES = 4_000_000
+# The most feature values that one task fits a model on: 80 MB of doubles.
+MAX_TASK_VALUES = 10_000_000
 MODELS_PER_BROADCAST = 1_000
 
 
 class Learner(Protocol):
-    """A kind of model, with the columns that hold one and the two ways to fit it."""
+    """A kind of model, with the columns that hold one, the two ways to fit it and the kernel that applies it."""
 
     columns: ClassVar[str]
+    predict: ClassVar[Callable]
 
     def in_task(self, shape: RecordShape) -> Callable[..., dict]:
         """A kernel from a feature matrix and class numbers to the model's columns."""
@@ -50,6 +53,7 @@ class TreeLearner:
     columns: ClassVar[str] = (
         "feature array<int>, threshold array<double>, left array<int>, right array<int>, class_no array<int>"
     )
+    predict: ClassVar[Callable] = staticmethod(trees.predict)
 
     def __post_init__(self) -> None:
         require_positive(max_depth=self.max_depth, min_leaf=self.min_leaf)
@@ -78,6 +82,7 @@ class LogisticLearner:
     reg_param: float = 0.1
 
     columns: ClassVar[str] = "weights array<double>, coefficients array<double>, intercept double"
+    predict: ClassVar[Callable] = staticmethod(logistic.predict)
 
     def in_task(self, shape: RecordShape) -> Callable[..., dict]:
         if len(shape.classes) != 2 or not self.reg_param > 0:
@@ -98,7 +103,7 @@ def fit_per_group(
     """One row of ``group``, ``n_train`` and a model per value of the int column ``group`` with usable rows."""
     spark = records.sparkSession
     schema = StructType.fromDDL(f"{group} int, n_train bigint, {learner.columns}")
-    fit_group = partial(arrays.fit_group, learner.in_task(shape), shape.width, to_arrow_schema(schema))
+    fit_in_task = partial(fit_group, learner.in_task(shape), shape.width, to_arrow_schema(schema))
     usable = records.where(shape.is_usable() & F.isnotnull(group)).select(group, "label", "features")
     sizes = usable.groupBy(group).count()
     large = dict(collect_summary(sizes.where(f"count > {max_task_values // shape.width}")))
@@ -107,7 +112,7 @@ def fit_per_group(
         usable.where(~is_large)
         .select(group, shape.class_no().alias("class_no"), "features")
         .groupBy(group)
-        .applyInArrow(lambda rows: fit_group(rows), schema)
+        .applyInArrow(lambda rows: fit_in_task(rows), schema)
     )
     if not large:
         return models
@@ -123,12 +128,20 @@ def fit_per_group(
     return models.union(small_table(spark, concurrently(spark, fit_large, large), schema))
 
 
-def in_portions(models: DataFrame, size: int = MODELS_PER_BROADCAST) -> Iterator[list[Row]]:
-    """The rows of a model table, in portions of at most ``size`` that are small enough to broadcast."""
-    remaining = pin(models).withColumn("_position", F.monotonically_increasing_id())
-    portion = remaining.orderBy("_position").take(size)
-    while portion:
+def collect_models(models: DataFrame, max_models: int = MODELS_PER_BROADCAST) -> list[dict]:
+    """The rows of a short model table, in the form that kernels take."""
+    return [
+        {name: np.array(value) if isinstance(value, list) else value for name, value in row.asDict().items()}
+        for row in collect_summary(models, max_models)
+    ]
+
+
+def in_portions(models: DataFrame, size: int = MODELS_PER_BROADCAST) -> Iterator[list[dict]]:
+    """The models of a table of any length, in portions of at most ``size`` that are small enough to broadcast."""
+    numbered = pin(models).selectExpr("monotonically_increasing_id() AS position", "*")
+    last = -1
+    while portion := collect_models(numbered.where(f"position > {last}").orderBy("position").limit(size), size):
         yield portion
         if len(portion) < size:
             return
-        portion = remaining.where(f"_position > {portion[-1]['_position']}").orderBy("_position").take(size)
+        last = portion[-1]["position"]

@@ -10,7 +10,10 @@ from sampleblocks.bounds import collect_summary, require_positive, small_table
 from sampleblocks.cluster import concurrently
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.functions.records import RecordShape
+from sampleblocks.kernels.trees import cut_to_depth
 from sampleblocks.learning.classifiers import Classifier, decision_tree, fit, score
+from sampleblocks.learning.ensembles import score_each
+from sampleblocks.learning.per_group import TreeLearner, collect_models, fit_per_group
 
 
 def _block_sizes(records: DataFrame, shape: RecordShape) -> dict[int, int]:
@@ -73,11 +76,17 @@ def tune_tree(
         raise ValueError("tuning needs two blocks with usable rows")
     train_block, check_block = draw_blocks(sizes, 2, seed)
     training = stored.where(f"block_no = {train_block}")
-    simplest_first = list(product(sorted(set(max_depths)), sorted(set(min_leaves), reverse=True)))
-    trees = concurrently(
-        spark, lambda setting: fit(decision_tree(*setting, seed), training, shape, sizes[train_block]), simplest_first
-    )
-    checks = dict(zip(simplest_first, score(trees, stored.where(f"block_no = {check_block}"))))
+    depths, leaves = sorted(set(max_depths)), sorted(set(min_leaves), reverse=True)
+
+    def deepest_tree(min_leaf: int) -> dict:
+        return collect_models(fit_per_group(training, shape, TreeLearner(depths[-1], min_leaf)))[0]
+
+    # Trees grow from the top, so a shallow tree is the top of the deepest one and needs no fit of its own.
+    deepest = dict(zip(leaves, concurrently(spark, deepest_tree, leaves)))
+    simplest_first = list(product(depths, leaves))
+    trees = [cut_to_depth(deepest[min_leaf], depth) for depth, min_leaf in simplest_first]
+    checking = stored.where(f"block_no = {check_block}")
+    checks = dict(zip(simplest_first, score_each(checking, shape, TreeLearner(), trees)))
     best = max(simplest_first, key=lambda setting: checks[setting].n_correct)
     (final,) = score([fit(decision_tree(*best, seed), stored, shape, sum(sizes.values()))], test)
     final_accuracies = {best: final.accuracy}

@@ -23,6 +23,8 @@ ROWS_PER_RANGE = 2_000_000
 
 _MAX_CUT_POINTS = 8_000_000
 _SAMPLED_ROWS_PER_RANGE = 200
+_VALUES_PER_TASK = 1_000_000
+_MAX_TASKS = 100_000
 
 
 def cdf_gaps(
@@ -90,17 +92,20 @@ def _largest_gaps(
     unit's kind, number and row count.
     """
     require_positive(rows_per_range=rows_per_range)
-    units = np.array(sizes, dtype=np.int64).reshape(-1, 3)
-    n_rows = int(units[units[:, 0] == 0, 2].sum())
+    table = np.array(sizes, dtype=np.int64).reshape(-1, 3)
+    n_rows = int(table[table[:, 0] == 0, 2].sum())
     n_ranges = max(1, min(math.ceil(n_rows / rows_per_range), _MAX_CUT_POINTS // width))
     context = rows.sparkSession.sparkContext
-    cut_points, units = context.broadcast(_cut_points(rows, width, n_rows, n_ranges)), context.broadcast(units)
-    pieces = rows.mapInArrow(partial(kernel.cut_into_ranges, cut_points, n_ranges), kernel.PIECE_SCHEMA)
+    units = context.broadcast([table[table[:, 0] == kind, 1:].T for kind in range(len(rows.columns) - 1)])
+    cut_points = context.broadcast(_cut_points(rows, width, n_rows, n_ranges))
+    n_tasks = max(context.defaultParallelism, math.ceil(n_rows * width / _VALUES_PER_TASK))
     piece_key = ["feature_no", "range_no", "salt"]
     earlier = "PARTITION BY feature_no, unit ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        pieces.groupBy(*piece_key)
-        .applyInArrow(lambda piece: kernel.measure_range(measure, units.value, piece), kernel.MOVE_SCHEMA)
+        rows.mapInArrow(partial(kernel.cut_into_ranges, cut_points, units, n_ranges), kernel.PIECE_SCHEMA)
+        .repartition(min(n_tasks, _MAX_TASKS), *piece_key)
+        .groupBy(*piece_key)
+        .applyInArrow(lambda pieces: kernel.measure_range(measure, units, pieces), kernel.MOVE_SCHEMA)
         .groupBy("feature_no", "unit", "range_no")
         .agg(F.expr("sum(step) AS step"), F.expr("max(highest) AS highest"), F.expr("min(lowest) AS lowest"))
         .selectExpr("*", f"coalesce(sum(step) OVER ({earlier}), 0) AS start")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.bounds import broadcast_if_small, require_positive
+from sampleblocks.bounds import broadcast_if_small, collect_summary, require_positive, small_table
 from sampleblocks.functions.records import feature, is_complete, is_finite, truncate_to_int
 
 
@@ -84,8 +84,9 @@ def total_variation(records: DataFrame, width: int) -> DataFrame:
     Both sets of shares add up to 1, so the distance is the sum of the block's excess shares. Values that a
     block lacks therefore need no rows; they are only counted, as ``n_missing``.
     """
-    sizes = records.where(is_complete(width)).groupBy("block_no").agg(F.expr("count(*) AS block_rows"))
-    sizes = sizes.withColumn("total_rows", sizes.agg(F.sum("block_rows")).scalar())
+    sizes = collect_summary(records.where(is_complete(width)).groupBy("block_no").count())
+    blocks = small_table(records.sparkSession, sizes, "block_no int, block_rows bigint")
+    total_rows = sum(n_rows for _, n_rows in sizes)
     same_value = "OVER (PARTITION BY feature_no, value)"
     return (
         _count_feature_values(records, width)
@@ -94,10 +95,10 @@ def total_variation(records: DataFrame, width: int) -> DataFrame:
             f"sum(block_count) {same_value} AS total_count",
             f"block_no = min(block_no) {same_value} AS opens_value",
         )
-        .join(sizes, "block_no")
+        .join(broadcast_if_small(blocks, len(sizes)), "block_no")
         .groupBy("block_no", "feature_no")
         .agg(
-            F.expr("sum(greatest(block_count / block_rows - total_count / total_rows, 0)) AS distance"),
+            F.expr(f"sum(greatest(block_count / block_rows - total_count / {total_rows}, 0)) AS distance"),
             F.expr("count(*) AS n_held"),
             F.expr("count_if(opens_value) AS n_opened"),
         )

@@ -1,12 +1,14 @@
 """Which baskets contain which candidate itemsets, and how many do.
 
 Baskets have ``item_set``, an array of distinct items. Candidates have ``item_list``, in any order and maybe
-with repeats. Containment is an equi-join: each candidate waits under its rarest item, so a basket meets only
-the few candidates that it has a fair chance to contain, and meets each of them once.
+with repeats. Containment is an equi-join: each candidate waits under one of its rarer items, so a basket meets
+only the few candidates that it has a fair chance to contain, and meets each of them once.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,116 +23,97 @@ MAX_BROADCAST_ITEMS = 2_000_000
 
 # An item beyond 32 bits that every basket is taken to hold. The empty candidate waits under it.
 _IN_EVERY_BASKET = 2**32
+_N_COMMON_ITEMS = 200
 _N_SALTS = 32
 
 
 @dataclass(frozen=True)
-class CandidateIndex:
-    """Candidates made ready for matching, once for any number of basket tables.
+class Candidates:
+    """A table with ``item_list``, made ready once for matching against any number of basket tables.
 
-    ``entries`` has the columns that identify a candidate, and ``by_rarity``: its distinct items, rarest
-    first. ``n_items`` is at least the number of entries and of their items.
+    ``n_items`` is its size: the items of all lists, an empty list counting as one. ``common_items`` are those
+    that candidates should rather not wait under, the commonest last.
     """
 
-    entries: DataFrame
+    rows: DataFrame
     n_items: int
+    common_items: Sequence[int] = ()
 
     @classmethod
-    def of(cls, candidates: DataFrame) -> "CandidateIndex":
-        """Index the distinct candidate rows, skipping null lists and lists that hold a null.
+    def of(cls, table: DataFrame) -> Candidates:
+        """Measure a table of candidates, skipping null lists and lists that hold a null.
 
-        An item that few candidates name is taken to be rare, which saves a pass over the baskets.
+        An item that many candidates name is taken to be common, which saves a pass over the baskets.
         """
-        valid = candidates.where("forall(item_list, item -> item IS NOT NULL)")
-        items = valid.selectExpr("*", "explode_outer(item_list) AS item")
-        entries = pin(
-            items.join(items.groupBy("item").count(), "item", "left")
-            .groupBy(*candidates.columns)
-            .agg(F.expr("array_compact(sort_array(collect_set(struct(count, item))).item) AS by_rarity"))
-        )
-        return cls.measured(entries)
-
-    @classmethod
-    def measured(cls, entries: DataFrame) -> "CandidateIndex":
-        """An index of entries whose items are in order already."""
-        sizes = " + ".join(f"size({name})" for name, data_type in entries.dtypes if data_type.startswith("array"))
-        return cls(entries, entries.selectExpr(f"coalesce(sum(1 + {sizes}), 0)").first()[0])
+        rows = table.where("forall(item_list, item -> item IS NOT NULL)")
+        counts = rows.selectExpr("explode_outer(item_list) AS item").rollup("item").count()
+        top = counts.orderBy(F.desc("count"), "item").take(_N_COMMON_ITEMS)
+        n_items = max((count for _, count in top), default=0)
+        return cls(rows, n_items, [item for item, _ in reversed(top) if item is not None])
 
     def match(self, baskets: DataFrame, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
-        """One row, with the columns of both, per basket and candidate that it contains.
+        """One row, with the columns of both, per basket and candidate all of whose items the basket holds.
 
-        A small index is broadcast, and the baskets are not shuffled. A large one is joined by shuffle, with
-        the baskets of each item salted over several tasks.
+        Few candidates are broadcast, and the baskets are not shuffled. Many are joined by shuffle, with the
+        baskets of each item salted over several tasks.
         """
         anchors = f"array_append(cast(item_set AS array<bigint>), {_IN_EVERY_BASKET})"
         probes = baskets.selectExpr("*", f"explode({anchors}) AS anchor")
-        entries = self.entries.selectExpr(
-            "*",
-            f"coalesce(get(by_rarity, 0), {_IN_EVERY_BASKET}) AS anchor",
-            "get(by_rarity, 1) AS second",
-            "slice(by_rarity, 3, size(by_rarity)) AS rest",
-        )
+        waiting = self._by_anchor()
         if self.n_items <= max_broadcast_items:
-            pairs = probes.join(F.broadcast(entries), "anchor")
+            pairs = probes.join(F.broadcast(waiting), "anchor")
         else:
             probes = probes.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_N_SALTS)))
-            entries = entries.selectExpr("*", f"explode(sequence(0, {_N_SALTS - 1})) AS salt")
-            pairs = probes.join(entries.hint("merge"), ["anchor", "salt"]).drop("salt")
+            waiting = waiting.selectExpr("*", f"explode(sequence(0, {_N_SALTS - 1})) AS salt")
+            pairs = probes.join(waiting.hint("merge"), ["anchor", "salt"])
         # The cheap test of the second item settles most pairs before the set difference is needed.
         holds_all = """CASE WHEN second IS NULL THEN true
                             WHEN NOT array_contains(item_set, second) THEN false
                             ELSE size(rest) = 0 OR size(array_except(rest, item_set)) = 0 END"""
-        return pairs.where(holds_all).drop("anchor", "second", "rest")
-
+        return pairs.where(holds_all).drop("anchor", "salt", "second", "rest")
 
-def containment_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row, with the columns of both, per basket and candidate all of whose items the basket holds."""
-    return CandidateIndex.of(candidates).match(baskets).drop("by_rarity")
-
-
-class SupportCounter:
-    """Counts the baskets that contain each distinct candidate list."""
-
-    def __init__(self, candidates: DataFrame) -> None:
-        # An extra empty candidate matches every basket, so that the same pass counts the baskets.
-        extra = small_table(candidates.sparkSession, [([], False)], "item_list array<int>, asked boolean")
-        index = CandidateIndex.of(candidates.selectExpr("item_list", "true AS asked").union(extra))
-        # Numbering rows is safe here because the entries are pinned, and counting by number is cheaper.
-        self._entries = index.entries.withColumn("entry_no", F.monotonically_increasing_id())
-        self._index = CandidateIndex(self._entries.select("entry_no", "asked", "by_rarity"), index.n_items)
-
-    def count(self, baskets: DataFrame) -> DataFrame:
-        """``item_list``, its rendering ``itemset``, ``support`` and ``n_baskets``, zero supports included."""
+    def support(self, baskets: DataFrame) -> DataFrame:
+        """For each distinct list, written as ``itemset``, its ``support`` among the ``n_baskets``; 0 included."""
         counts = self._count_matches(baskets, [])
-        n_baskets = counts.where("NOT asked").agg(F.sum("support")).scalar()
-        return self._join_counts(self._asked().withColumn("n_baskets", n_baskets), counts, [])
+        n_baskets = counts.where("itemset IS NULL").select("support").scalar()
+        return self._fill_in(self._itemsets().withColumn("n_baskets", n_baskets), counts, [])
 
-    def count_by(self, baskets: DataFrame, batch: str) -> DataFrame:
-        """As :meth:`count`, for each value of the column ``batch``, which names a file or batch."""
+    def support_by(self, baskets: DataFrame, batch: str) -> DataFrame:
+        """As :meth:`support`, for each value of the column ``batch``, which names a file or batch."""
         counts = self._count_matches(baskets, [batch])
-        sizes = counts.where("NOT asked").selectExpr(f"collect_list(struct({batch}, support AS n_baskets))")
-        return self._join_counts(self._asked().select("*", F.inline(sizes.scalar())), counts, [batch])
+        sizes = counts.where("itemset IS NULL").selectExpr(f"collect_list(struct({batch}, support AS n_baskets))")
+        return self._fill_in(self._itemsets().select("*", F.inline(sizes.scalar())), counts, [batch])
+
+    def _by_anchor(self) -> DataFrame:
+        common = "array({})".format(", ".join(map(str, self.common_items[-_N_COMMON_ITEMS:])))
+        rarest_first = f"concat(array_except(item_list, {common}), array_intersect({common}, item_list))"
+        return self.rows.selectExpr("*", f"{rarest_first} AS items").selectExpr(
+            "* EXCEPT (items)",
+            f"coalesce(get(items, 0), {_IN_EVERY_BASKET}) AS anchor",
+            "get(items, 1) AS second",
+            "slice(items, 3, size(items)) AS rest",
+        )
 
-    def _asked(self) -> DataFrame:
-        return self._entries.where("asked").select("entry_no", "item_list")
+    def _itemsets(self) -> DataFrame:
+        return self.rows.select("item_list").distinct().withColumn("itemset", render_itemset("item_list"))
 
     def _count_matches(self, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-        matches = self._index.match(baskets.select(*by, "item_set"))
-        return pin(matches.groupBy(*by, "entry_no", "asked").agg(F.expr("count(*) AS support")))
+        # An extra empty list without a name matches every basket, so that the same pass counts the baskets.
+        extra = small_table(self.rows.sparkSession, [([], None)], "item_list array<int>, itemset string")
+        matches = replace(self, rows=self._itemsets().union(extra)).match(baskets.select(*by, "item_set"))
+        return pin(matches.groupBy(*by, "itemset").agg(F.expr("count(*) AS support")))
 
     @staticmethod
-    def _join_counts(cells: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        return (
-            cells.join(counts, [*by, "entry_no"], "left")
-            .select(*by, "item_list", render_itemset("item_list").alias("itemset"), "support", "n_baskets")
-            .fillna(0, ["support", "n_baskets"])
+    def _fill_in(cells: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        return cells.join(counts, [*by, "itemset"], "left").selectExpr(
+            *by, "itemset", "coalesce(support, 0) AS support", "coalesce(n_baskets, 0) AS n_baskets"
         )
 
 
 def running_support(baskets: DataFrame, candidates: DataFrame, batch: str = "file_path") -> DataFrame:
     """Each candidate's support in every batch, and in that batch and all before it together."""
     so_far = f"sum(support) OVER (PARTITION BY itemset ORDER BY {batch}) AS running_support"
-    counts = SupportCounter(candidates).count_by(baskets, batch)
+    counts = Candidates.of(candidates).support_by(baskets, batch)
     return counts.selectExpr(batch, "itemset", "n_baskets", "support", so_far)
 
 
@@ -145,8 +128,8 @@ def estimated_support(
     """Each candidate's support in the whole, estimated by matching only the baskets of drawn blocks."""
     sample = mark_drawn_blocks(baskets, n_blocks, n_drawn, key, seed).where("is_drawn")
     return (
-        SupportCounter(candidates)
-        .count(sample)
+        Candidates.of(candidates)
+        .support(sample)
         .selectExpr("itemset", "n_baskets AS n_sampled", "support AS sample_support")
         .withColumn("estimate", F.col("sample_support") * (n_blocks / n_drawn))
     )

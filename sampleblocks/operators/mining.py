@@ -22,7 +22,7 @@ from sampleblocks.cluster import cached, pin
 from sampleblocks.functions.draws import DEFAULT_SEED, Key
 from sampleblocks.functions.lines import render_itemset
 from sampleblocks.operators.blocks import mark_drawn_blocks
-from sampleblocks.operators.itemsets import CandidateIndex
+from sampleblocks.operators.itemsets import Candidates
 
 # With at most this many prefixes left, a pass also takes on the prefixes that later passes could have.
 MAX_LOOKAHEAD_PREFIXES = 5_000
@@ -38,7 +38,7 @@ def _at_least(share: float, n_baskets: int) -> int:
 
 
 def _frequent_items(baskets: DataFrame, min_share: float) -> tuple[int, list[int]]:
-    """The number of baskets, and the items in at least ``min_share`` of them.
+    """The number of baskets, and the items in at least ``min_share`` of them, the commonest last.
 
     There are at most as many such items as the mean basket size divided by ``min_share``.
     """
@@ -47,7 +47,7 @@ def _frequent_items(baskets: DataFrame, min_share: float) -> tuple[int, list[int
     n_baskets = baskets.count()
     counts = baskets.selectExpr("explode(item_set) AS item").groupBy("item").count()
     frequent = collect_summary(counts.where(f"count >= {_at_least(min_share, n_baskets)}"))
-    return n_baskets, [row.item for row in frequent]
+    return n_baskets, [item for item, _ in sorted(frequent, key=lambda row: row["count"])]
 
 
 def _possible_supersets(itemsets: list[Itemset]) -> Iterator[Itemset]:
@@ -70,11 +70,11 @@ def _look_ahead(prefixes: list[Itemset]) -> list[Itemset]:
     return extended
 
 
-def _frequent_extensions(baskets: DataFrame, prefixes: CandidateIndex, min_support: int) -> DataFrame:
-    higher = "slice(item_set, coalesce(int(array_position(item_set, array_max(by_rarity))), 0) + 1, size(item_set))"
+def _frequent_extensions(baskets: DataFrame, prefixes: Candidates, min_support: int) -> DataFrame:
+    higher = "slice(item_set, coalesce(int(array_position(item_set, array_max(item_list))), 0) + 1, size(item_set))"
     return (
         prefixes.match(baskets)
-        .selectExpr("by_rarity AS prefix", f"explode({higher}) AS item")
+        .selectExpr("item_list AS prefix", f"explode({higher}) AS item")
         .groupBy("prefix", "item")
         .count()
         .where(f"count >= {min_support}")
@@ -88,24 +88,24 @@ def _mine(baskets: DataFrame, items: list[int], min_support: int, max_lookahead:
     listed = ", ".join(f"int({item})" for item in items) or "NULL"
     trimmed = baskets.selectExpr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
 
-    def index_of(itemsets: list[Itemset]) -> CandidateIndex:
-        entries = small_table(spark, [[itemset] for itemset in itemsets], "by_rarity array<int>")
-        return CandidateIndex(entries, sum(len(itemset) + 1 for itemset in itemsets))
+    def as_candidates(itemsets: list[Itemset]) -> Candidates:
+        rows = small_table(spark, [[itemset] for itemset in itemsets], "item_list array<int>")
+        return Candidates(rows, sum(map(len, itemsets)) + 1, items)
 
     found = []
-    prefixes, size = index_of([(), *((item,) for item in items)]), 1
+    prefixes, size = as_candidates([(), *((item,) for item in items)]), 1
     while True:
         found.append(pin(_frequent_extensions(trimmed, prefixes, min_support)))
         size += 1
-        frontier = found[-1].where(f"size(item_list) = {size}").selectExpr("item_list AS by_rarity")
-        first = [tuple(row.by_rarity) for row in frontier.take(max_lookahead + 1)]
+        frontier = found[-1].where(f"size(item_list) = {size}").select("item_list")
+        first = [tuple(row.item_list) for row in frontier.take(max_lookahead + 1)]
         if not first:
             return reduce(DataFrame.union, found)
         if len(first) > max_lookahead:
-            prefixes = CandidateIndex(frontier, frontier.count() * size)
+            prefixes = Candidates(frontier, frontier.count() * size, items)
         else:
             ahead = _look_ahead(first)
-            prefixes, size = index_of(ahead), len(ahead[-1])
+            prefixes, size = as_candidates(ahead), len(ahead[-1])
 
 
 def frequent_itemsets(
@@ -136,9 +136,9 @@ def block_mined_itemsets(
         min_support = _at_least(min_share, n_baskets)
         block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
         candidates = _mine(marked.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
-        index = CandidateIndex.measured(candidates.selectExpr("item_list AS by_rarity"))
-        found = pin(index.match(marked).groupBy("by_rarity").count().where(f"count >= {min_support}"))
-    return found.selectExpr("by_rarity AS item_list", "count AS support", f"{n_baskets}L AS n_baskets")
+        matches = Candidates.of(candidates).match(marked)
+        found = pin(matches.groupBy("item_list").count().where(f"count >= {min_support}"))
+    return found.selectExpr("item_list", "count AS support", f"{n_baskets}L AS n_baskets")
 
 
 def describe_itemsets(itemsets: DataFrame) -> DataFrame:

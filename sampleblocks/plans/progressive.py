@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
+from sampleblocks.cluster import cached
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.classifiers import count_correct
+from sampleblocks.learning.classifiers import Score, count_correct
 from sampleblocks.learning.ensembles import vote
-from sampleblocks.learning.per_group import MODELS_PER_BROADCAST, TreeLearner, fit_per_group
+from sampleblocks.learning.per_group import MODELS_PER_BROADCAST, TreeLearner, collect_models, fit_per_group
 from sampleblocks.operators.moments import feature_moments
 from sampleblocks.sources.store import BlockStore
 
@@ -79,17 +80,17 @@ def progressive_tree_ensemble(
     """
 
     def block_trees(rows: DataFrame) -> list:
-        return collect_summary(fit_per_group(rows, shape, learner), step)
-
-    examples = test.where(shape.is_usable()).select("label", "features")
-    history, n_correct_before = [], None
-    for trees in _in_steps(store, step, block_trees):
-        portions = (trees[i : i + MODELS_PER_BROADCAST] for i in range(0, len(trees), MODELS_PER_BROADCAST))
-        n_test, n_correct = count_correct(vote(examples, shape, portions)).first()
-        accuracy = n_correct / n_test if n_test else None
-        history.append((len(history) + 1, len(trees), sum(tree.n_train for tree in trees), n_test, accuracy))
-        if n_correct_before is not None and (n_correct - n_correct_before) / max(n_test, 1) < min_gain:
-            break
-        n_correct_before = n_correct
+        return collect_models(fit_per_group(rows, shape, learner), step)
+
+    history, n_correct_before = [], 0
+    with cached(test.where(shape.is_usable()).select("label", "features")) as examples:
+        for trees in _in_steps(store, step, block_trees):
+            portions = (trees[i : i + MODELS_PER_BROADCAST] for i in range(0, len(trees), MODELS_PER_BROADCAST))
+            result = Score(*count_correct(vote(examples, shape, learner, portions)).first())
+            n_train = sum(tree["n_train"] for tree in trees)
+            history.append((len(history) + 1, len(trees), n_train, result.n_test, result.accuracy))
+            if len(history) > 1 and (result.n_correct - n_correct_before) / max(result.n_test, 1) < min_gain:
+                break
+            n_correct_before = result.n_correct
     schema = "round_no int, n_models int, n_train bigint, n_test bigint, accuracy double"
     return small_table(store.spark, history, schema)

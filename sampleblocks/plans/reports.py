@@ -11,7 +11,7 @@ from sampleblocks.functions.lines import Baskets
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.experiments import block_vs_full
 from sampleblocks.operators.distribution import frequency_table
-from sampleblocks.operators.itemsets import SupportCounter
+from sampleblocks.operators.itemsets import Candidates
 from sampleblocks.operators.lines import bad_lines, parse_lines
 from sampleblocks.plans.convert import QUARANTINE
 from sampleblocks.sources import filesystem
@@ -62,11 +62,12 @@ def report_itemset_support(
     """
     lines = read_lines(spark, source, keyed)
     with filesystem.publishing(spark, target) as draft:
-        supports = SupportCounter(candidates).count(parse_lines(lines, Baskets(), strict))
-        write_report(supports.selectExpr("concat(itemset, ': ', support)"), f"{draft}/support", "text")
+        asked = Candidates.of(candidates)
+        supports = pin(asked.support(parse_lines(lines, Baskets(), strict)).select("itemset", "support"))
+        write_report(supports.selectExpr("concat(itemset, ': ', support)"), f"{draft}/support", "text", asked.n_items)
         if not strict:
             bad_lines(lines, Baskets()).write.parquet(f"{draft}/{QUARANTINE}")
-    return supports.select("itemset", "support")
+    return supports
 
 
 def report_block_vs_full(
@@ -78,9 +79,10 @@ def report_block_vs_full(
     seed: int = DEFAULT_SEED,
     whole_block: bool = True,
 ) -> DataFrame:
-    """Compare training on one block with training on 90% of a store; writes accuracies and fit times as JSON."""
+    """Compare training on one block with training on 90% of a store; ``target`` becomes a JSON file of results."""
     filesystem.require_absent(store.spark, target)
     records = as_labelled(store.read(), [*key, "block_no"])
     results = block_vs_full(records, shape, estimators, key or FILE_POSITION, seed, whole_block)
-    write_report(results, target, "json")
+    with filesystem.publishing(store.spark, target) as draft:
+        filesystem.write_json(store.spark, draft, [fit.asDict() for fit in results.collect()])
     return results

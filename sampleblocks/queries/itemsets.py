@@ -37,7 +37,7 @@ def _baskets(tables: Tables) -> DataFrame:
 def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which baskets contain which candidate itemsets."""
     tables = Tables(spark, data_dir)
-    matches = itemsets.containment_join(_baskets(tables), tables.read("candidate_itemsets"))
+    matches = itemsets.Candidates.of(tables.read("candidate_itemsets")).match(_baskets(tables))
     return matches.select("line_id", "candidate_id")
 
 

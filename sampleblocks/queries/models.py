@@ -90,4 +90,4 @@ def block_ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def progressive_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add per-block trees to a voting ensemble, five at a time, until its accuracy stops improving."""
     tables = Tables(spark, data_dir)
-    return progressive_tree_ensemble(tables.store("collision_blocks"), tables.read("collision_batches"), COLLISION)
+    return progressive_tree_ensemble(tables.store("collision_blocks"), tables.spread("collision_batches"), COLLISION)

@@ -44,8 +44,7 @@ SCHEMAS = {
     "file_listing": "file_path string, folder string, modified_at timestamp",
 }
 
-_N_INCREMENTS = 3
-_MIN_EXPORTED_FILES = 24
+_MIN_FEED_FILES = 16
 _WORTHWHILE_TASK_BYTES = 256 << 10
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
 
@@ -85,8 +84,7 @@ class Tables:
 
     def text_folder(self, name: str, keyed: bool = False) -> str:
         """A table of lines as a folder of text files, with each line's id if ``keyed``."""
-        layout = "keyed-text" if keyed else "text"
-        return self._export(name, layout, lambda path: self._write_files(as_text(self.read(name), keyed), path, "text"))
+        return self._export_files(name, "keyed-text" if keyed else "text", as_text(self.read(name), keyed), "text")
 
     def batch_folder(self, name: str, file_format: str) -> str:
         """The files of a table that ``file_listing`` names as batches, as a folder with one entry each."""
@@ -99,15 +97,16 @@ class Tables:
         listing_state = filesystem.fingerprint(self.spark, self.path("file_listing"))
         return self._export(name, f"{file_format}-batches-{listing_state}", write)
 
-    def parquet_stream(self, name: str) -> DataFrame:
+    def parquet_stream(self, name: str, n_increments: int = 2) -> DataFrame:
         """A table as a stream of Parquet files that arrives in a few increments."""
-        folder = self._export(name, "files", lambda path: self._write_files(self.read(name), path, "parquet"))
-        return parquet_feed(self.spark, folder, SCHEMAS[name], self._files_per_increment(folder))
+        folder = self._export_files(name, "feed", self.read(name), "parquet", _MIN_FEED_FILES)
+        return parquet_feed(self.spark, folder, SCHEMAS[name], self._files_per_increment(folder, n_increments))
 
-    def line_stream(self, name: str, keyed: bool = False) -> DataFrame:
+    def line_stream(self, name: str, keyed: bool = False, n_increments: int = 2) -> DataFrame:
         """A table of lines as a stream of text files that arrives in a few increments."""
-        folder = self.text_folder(name, keyed)
-        return line_feed(self.spark, folder, keyed, self._files_per_increment(folder))
+        lines = as_text(self.read(name), keyed)
+        folder = self._export_files(name, "keyed-text-feed" if keyed else "text-feed", lines, "text", _MIN_FEED_FILES)
+        return line_feed(self.spark, folder, keyed, self._files_per_increment(folder, n_increments))
 
     def _export(self, name: str, layout: str, publish: Callable[[str], object]) -> str:
         state = filesystem.fingerprint(self.spark, self.path(name))
@@ -116,10 +115,15 @@ class Tables:
             publish(path)
         return path
 
-    def _write_files(self, rows: DataFrame, folder: str, file_format: str) -> None:
-        rows_per_file = math.ceil(rows.count() / _MIN_EXPORTED_FILES)
-        with filesystem.publishing(self.spark, folder) as draft:
-            rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(draft)
+    def _export_files(self, name: str, layout: str, rows: DataFrame, file_format: str, min_files: int = 1) -> str:
+        def write(path: str) -> None:
+            writer = rows.write.format(file_format)
+            if min_files > 1:
+                writer = writer.option("maxRecordsPerFile", math.ceil(rows.count() / min_files))
+            with filesystem.publishing(self.spark, path) as draft:
+                writer.save(draft)
+
+        return self._export(name, layout, write)
 
-    def _files_per_increment(self, folder: str) -> int:
-        return max(1, math.ceil(len(filesystem.visible_names(self.spark, folder)) / _N_INCREMENTS))
+    def _files_per_increment(self, folder: str, n_increments: int) -> int:
+        return max(1, math.ceil(len(filesystem.visible_names(self.spark, folder)) / n_increments))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sampleblocks.bounds import broadcast_if_small, small_table
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import write_numbered_files
+from sampleblocks.sources.layout import load_paths, write_numbered_files
 from sampleblocks.sources.text import as_lines, with_line_ids
 
 # A file whose name holds this word marks a finished write and is no batch.
@@ -48,7 +48,7 @@ def read_batches(
         raise ValueError(f"there is no batch to read in {folder}")
     root = filesystem.qualify(spark, folder)
     reader = spark.read.format(file_format).option("recursiveFileLookup", True)
-    rows = reader.load([filesystem.escape(f"{root}/{name}") for name in batches])
+    rows = load_paths(reader, spark, [filesystem.escape(f"{root}/{name}") for name in batches], len(batches))
     if file_format == "text":
         rows = with_line_ids(as_lines(rows))
     # A scan reports URL-encoded paths. Decoding is done once per file here, not once per row.

@@ -1,10 +1,11 @@
-"""Writing one file per block, batch or report, without making one task write an oversized one."""
+"""Folders of one file per block, batch or report: writing them without oversized tasks, and loading them."""
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import input_bytes, require_positive
@@ -13,8 +14,10 @@ from sampleblocks.sources import filesystem
 MAX_FILE_ROWS_SETTING = "spark.sampleblocks.maxFileRows"
 DEFAULT_MAX_FILE_ROWS = 10_000_000
 
-# A stored row is taken to need this much space when deciding that an input is too small to be worth counting.
 _TYPICAL_ROW_BYTES = 16
+_PATHS_PER_LISTING_TASK = 16
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
 
 
 def max_file_rows(spark: SparkSession) -> int:
@@ -24,6 +27,11 @@ def max_file_rows(spark: SparkSession) -> int:
     return limit
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all of the input of ``rows`` is smaller than one file may be, so that counting them is not worth it."""
+    return input_bytes(rows) <= max_file_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+
+
 def arrange(rows: DataFrame, number: str, order: Sequence[str] = ()) -> DataFrame:
     """Shuffle ``rows`` once, so that a write partitioned by the int column ``number`` gives sorted files.
 
@@ -33,7 +41,7 @@ def arrange(rows: DataFrame, number: str, order: Sequence[str] = ()) -> DataFram
     spark = rows.sparkSession
     limit = max_file_rows(spark)
     n_tasks = spark.sparkContext.defaultParallelism
-    if input_bytes(rows) > limit * _TYPICAL_ROW_BYTES:
+    if not is_small(rows):
         sizes = rows.groupBy(number).count()
         largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).first()
         if total and largest > limit:
@@ -46,6 +54,18 @@ def arrange(rows: DataFrame, number: str, order: Sequence[str] = ()) -> DataFram
     return rows.repartitionById(n_tasks, F.col(number)).sortWithinPartitions(number, *order)
 
 
+def load_paths(reader: DataFrameReader, spark: SparkSession, paths: str | list[str], n_paths: int) -> DataFrame:
+    """Load ``n_paths`` files or folders, listing several per task unless the session says how many tasks to use."""
+    with _LISTING_LOCK:
+        if spark.conf.get(_LISTING_TASKS_SETTING, None):
+            return reader.load(paths)
+        spark.conf.set(_LISTING_TASKS_SETTING, math.ceil(n_paths / _PATHS_PER_LISTING_TASK))
+        try:
+            return reader.load(paths)
+        finally:
+            spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def write_numbered_files(rows: DataFrame, folder: str, number: str, file_format: str, name: str) -> list[int]:
     """Write the rows of each ``number`` to ``folder/name.format(number)``, and return the numbers written.
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sampleblocks.bounds import broadcast_if_small, require_positive, small_table
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import arrange
+from sampleblocks.sources.layout import arrange, load_paths
 
 _DESCRIPTION = "_store.json"
 _BATCH_LIST = "_batches.json"
@@ -143,9 +143,9 @@ class BlockStore:
         names = "*" if blocks is None else "{" + ",".join(f"{block:d}" for block in sorted(set(blocks))) + "}"
         pattern = f"arrival_no=*/block_no={names}"
         schema = StructType([*self.schema, StructField("arrival_no", LongType())])
-        if filesystem.glob(self.spark, self.path, pattern):
+        if folders := filesystem.glob(self.spark, self.path, pattern):
             reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = reader.load(f"{filesystem.escape(self.path)}/{pattern}")
+            rows = load_paths(reader, self.spark, f"{filesystem.escape(self.path)}/{pattern}", len(folders))
         else:
             rows = small_table(self.spark, [], schema)
         return rows.select(_quoted(schema if with_arrival else self.schema))
@@ -160,17 +160,15 @@ class BlockStore:
 
     def read_numbered(self) -> DataFrame:
         """The rows of a Parquet store with ``row_no``, their position in their block in stored order."""
-        rows = self.read(with_arrival=True).selectExpr(
-            "*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"
-        )
+        rows = self.read(with_arrival=True).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index")
+        n_files = len(filesystem.glob(self.spark, self.path, "arrival_no=*/block_no=*/part-*"))
+        if n_files == len(self.blocks()):
+            return rows.selectExpr(*_quoted(self.schema), "row_index AS row_no")
         file = ["block_no", "arrival_no", "_file"]
         rows_before = "sum(count) OVER (PARTITION BY block_no ORDER BY arrival_no, _file) - count AS _start"
         starts = rows.groupBy(file).count().selectExpr(*file, rows_before)
-        n_files = len(filesystem.glob(self.spark, self.path, "arrival_no=*/block_no=*/part-*"))
-        if n_files == len(self.blocks()):
-            return rows.selectExpr(*_quoted(self.schema), "_index AS row_no")
         numbered = rows.join(broadcast_if_small(starts, n_files), file)
-        return numbered.selectExpr(*_quoted(self.schema), "_start + _index AS row_no")
+        return numbered.selectExpr(*_quoted(self.schema), "_start + row_index AS row_no")
 
     def sample(self, n_drawn: int = 1, seed: int = DEFAULT_SEED) -> BlockSample:
         """Draw whole blocks uniformly from those that have rows, or take all if there are fewer."""

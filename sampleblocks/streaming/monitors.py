@@ -10,7 +10,7 @@ from sampleblocks.functions.lines import Baskets
 from sampleblocks.operators.batches import daily_label_counts
 from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.operators.distribution import all_features, block_value_counts, with_total_counts
-from sampleblocks.operators.itemsets import SupportCounter
+from sampleblocks.operators.itemsets import Candidates
 from sampleblocks.operators.lines import parse_lines
 from sampleblocks.operators.moments import feature_moments
 from sampleblocks.streaming.tables import keep_totals
@@ -50,14 +50,8 @@ def watch_itemset_support(
 
     A candidate that is added at a restart is counted from then on, as its ``n_baskets`` shows.
     """
-    counter = SupportCounter(candidates)
-    return keep_totals(
-        parse_lines(lines.select("line"), Baskets()),
-        target,
-        lambda baskets: counter.count(baskets).select("itemset", "support", "n_baskets"),
-        ["itemset"],
-        poll_seconds=poll_seconds,
-    )
+    baskets = parse_lines(lines.select("line"), Baskets())
+    return keep_totals(baskets, target, Candidates.of(candidates).support, ["itemset"], poll_seconds=poll_seconds)
 
 
 def _feature_sums(records: DataFrame, width: int, by: str) -> DataFrame:

@@ -42,9 +42,9 @@ def test_a_store_is_checked_and_sampled(spark, home, capsys):
 
 
 def test_block_and_full_training_are_reported_with_their_fit_times(home):
-    run(home, "block-vs-full ~/store ~/versus --width 4 --algorithms random_forest --trees 3 --max-depth 4")
+    run(home, "block-vs-full ~/store ~/versus.json --width 4 --algorithms random_forest --trees 3 --max-depth 4")
 
-    results = [json.loads(line) for line in lines_in(home / "versus")]
+    results = json.loads((home / "versus.json").read_text())
     assert {result["trained_on"] for result in results} == {"full", "block"}
     assert all(result["fit_seconds"] > 0 and result["accuracy"] > 0.7 for result in results)
 

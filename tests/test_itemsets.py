@@ -8,7 +8,7 @@ import pytest
 
 from sampleblocks.bounds import small_table
 from sampleblocks.operators import mining
-from sampleblocks.operators.itemsets import CandidateIndex, SupportCounter
+from sampleblocks.operators.itemsets import Candidates
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 BASKETS = "line_id int, item_set array<int>"
@@ -35,7 +35,7 @@ def test_containment_is_the_same_by_broadcast_and_by_shuffle(spark, item_sets, l
     lists = [rng.choices(range(9), k=rng.randrange(6)) for _ in range(60)]
     candidates = small_table(spark, enumerate([*lists, None, [1, None]]), "candidate_id int, item_list array<int>")
 
-    matches = CandidateIndex.of(candidates).match(small_table(spark, enumerate(item_sets), BASKETS), limit)
+    matches = Candidates.of(candidates).match(small_table(spark, enumerate(item_sets), BASKETS), limit)
 
     assert join in plan_of(matches)
     assert_same_rows(
@@ -45,8 +45,8 @@ def test_containment_is_the_same_by_broadcast_and_by_shuffle(spark, item_sets, l
 
 
 def test_candidates_stay_when_there_is_no_basket(spark):
-    counter = SupportCounter(small_table(spark, [([2, 1],), ([],)], "item_list array<int>"))
-    counts = counter.count(small_table(spark, [], BASKETS))
+    candidates = Candidates.of(small_table(spark, [([2, 1],), ([],)], "item_list array<int>"))
+    counts = candidates.support(small_table(spark, [], BASKETS))
     assert_same_rows(counts.select("itemset", "support", "n_baskets"), [("{2,1}", 0, 0), ("{}", 0, 0)])
 
 

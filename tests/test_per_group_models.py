@@ -49,6 +49,15 @@ def test_a_tree_takes_the_best_split_and_respects_its_limits(seed):
     assert np.unique([path[-1] for path in paths], return_counts=True)[1].min() >= 12
 
 
+def test_the_top_of_a_deep_tree_is_the_shallow_tree():
+    matrix, labels = noisy_examples(500)
+    shallow, deep = (trees.grow_tree(matrix, labels.astype(int), depth, 1, 32) for depth in (3, 9))
+    deep = {name: np.array(values) for name, values in deep.items()}
+
+    assert list(trees.predict(trees.cut_to_depth(deep, 3), matrix)) == list(walk(shallow, matrix))
+    assert list(trees.predict(deep, matrix)) == list(walk(deep, matrix)) != list(walk(shallow, matrix))
+
+
 @pytest.mark.parametrize("max_task_values", [10**6, 4 * 150], ids=["in tasks", "largest on the cluster"])
 def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_values):
     matrix, labels = noisy_examples(500)
@@ -73,9 +82,9 @@ def test_trees_fitted_either_way_vote_together_in_any_portions(spark):
     portions = list(in_portions(models, 2))
     guesses = [walk(tree, matrix) for portion in portions for tree in portion]
 
-    voted = ensembles.vote(records_of(spark, matrix, labels), SHAPE, portions)
+    voted = ensembles.vote(records_of(spark, matrix, labels), SHAPE, TreeLearner(), portions)
 
-    assert sorted(tree.n_train for portion in portions for tree in portion) == [400, 400, 1000]
+    assert sorted(tree["n_train"] for portion in portions for tree in portion) == [400, 400, 1000]
     assert [len(portion) for portion in portions] == [2, 1]
     assert all(np.mean(guess == labels) > 0.8 for guess in guesses)
     assert_same_rows(
