@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,15 +16,19 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sampleblocks.bounds import collect_summary
+from sampleblocks.cluster import cached
 from sampleblocks.functions.draws import DEFAULT_SEED
 from sampleblocks.functions.records import RecordShape, is_complete
 from sampleblocks.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-# A stopping tolerance for when the weights themselves are the result, not just the predictions.
-FULL_CONVERGENCE = 1e-10
+# A stopping tolerance for when the weights themselves are the result, not just the predictions. Any tighter, and
+# the line search spends many passes on differences that are lost in floating-point noise.
+FULL_CONVERGENCE = 1e-7
 
+_VECTOR = "_vector"
 _MIN_ROWS_PER_TASK = 8_000
 _AMPLE_ROWS_PER_CORE = 50_000
 
@@ -69,13 +74,14 @@ class Classifier:
         # MLlib fails on a vector it cannot use, so such rows are scored as zeros and the result is discarded.
         features = F.expr(f"if(_is_complete, features, array_repeat(0D, {self.shape.width}))")
         marked = records.withColumn("_is_complete", is_complete(self.shape.width))
-        scored = self._apply(marked.withColumn("_vector", array_to_vector(features)), "_class_no", with_probability)
+        vectors = marked.withColumn(_VECTOR, array_to_vector(features))
+        scored = _apply(self.model, vectors, "_class_no", with_probability)
         outputs = {"prediction": self.shape.label_of(F.col("_class_no"))}
         if with_probability:
             highest = F.get(vector_to_array(F.col("_chances")), len(self.shape.classes) - 1)
             outputs = {"probability": F.coalesce(highest, F.lit(0.0)), **outputs}
         masked = {name: F.when(F.col("_is_complete"), output) for name, output in outputs.items()}
-        return scored.withColumns(masked).drop("_is_complete", "_vector", "_class_no", "_chances")
+        return scored.withColumns(masked).drop("_is_complete", _VECTOR, "_class_no", "_chances")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to ``path``; fails if that exists."""
@@ -96,25 +102,38 @@ class Classifier:
         shape = RecordShape(facts["width"], tuple(facts["classes"]))
         return cls(PipelineModel.load(f"{path}/model").stages[0], shape, facts["n_train"], facts["fit_seconds"])
 
-    def _apply(self, vectors: DataFrame, output: str, with_chances: bool = False) -> DataFrame:
-        model = self.model
-        columns = {
-            model.featuresCol: "_vector",
-            model.predictionCol: output,
-            model.probabilityCol: "_chances" if with_chances else "",
-            model.rawPredictionCol: "",
-        }
-        return model.transform(vectors, columns)
+
+def _apply(model: Model, vectors: DataFrame, output: str, with_chances: bool = False) -> DataFrame:
+    """Add the predicted class number as ``output``, and compute nothing else unless asked."""
+    columns = {
+        model.featuresCol: _VECTOR,
+        model.predictionCol: output,
+        model.probabilityCol: "_chances" if with_chances else "",
+        model.rawPredictionCol: "",
+    }
+    return model.transform(vectors, columns)
+
+
+def as_examples(records: DataFrame, shape: RecordShape) -> DataFrame:
+    """The usable records in the form that MLlib takes, with all other columns kept.
+
+    :func:`fit` and :func:`score` accept the result in place of records. Converting is most of the cost of a
+    pass, so a caller that fits several models converts once and caches.
+    """
+    if _VECTOR in records.columns:
+        return records
+    converted = {"label": shape.class_no().cast("double"), _VECTOR: array_to_vector(F.col("features"))}
+    return records.where(shape.is_usable()).withColumns(converted).drop("features")
 
 
 def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: int | None = None) -> Classifier:
-    """Fit on the usable records. A caller that has counted them passes ``n_train`` and saves a pass."""
-    usable = records.where(shape.is_usable())
+    """Fit on the usable records. A caller that has counted them passes ``n_train``, and sees to any caching."""
+    examples = as_examples(records, shape).select("label", _VECTOR)
     if n_train is None:
-        n_train = usable.count()
+        with cached(examples):
+            return fit(estimator, examples, shape, examples.count())
     if n_train == 0:
         raise ValueError(f"no record has {shape.width} finite features and a label in {shape.classes}")
-    examples = usable.select(shape.class_no().cast("double").alias("label"), "features")
     cores = records.sparkSession.sparkContext.defaultParallelism
     if n_train < cores * _AMPLE_ROWS_PER_CORE:
         # A fit makes many passes. Few rows come in too few tasks to use the cores, or in many idle ones.
@@ -124,7 +143,7 @@ def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: i
     n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}
     examples = examples.select(
         F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
-        array_to_vector(F.col("features")).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
+        F.col(_VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
     )
     started = time.perf_counter()
     model = estimator.fit(examples)
@@ -149,17 +168,21 @@ def score(classifiers: Sequence[Classifier], records: DataFrame) -> list[Score]:
     """Score classifiers of one shape on the usable records, all in a single pass."""
     if not classifiers:
         return []
-    shape = classifiers[0].shape
-    scored = records.where(shape.is_usable()).select(
-        shape.class_no().alias("class_no"), array_to_vector(F.col("features")).alias("_vector")
-    )
+    scored = as_examples(records, classifiers[0].shape)
     for i, classifier in enumerate(classifiers):
-        scored = classifier._apply(scored, f"guess_{i}")
-    hits = [f"count_if(guess_{i} = class_no)" for i in range(len(classifiers))]
+        scored = _apply(classifier.model, scored, f"guess_{i}")
+    hits = [f"count_if(guess_{i} = label)" for i in range(len(classifiers))]
     n_test, *n_correct = scored.selectExpr("count(*)", *hits).first()
     return [Score(n_test, n) for n in n_correct]
 
 
+def confusion(classifier: Classifier, records: DataFrame) -> Counter:
+    """The number of usable records for each pair of a label and a prediction."""
+    scored = _apply(classifier.model, as_examples(records, classifier.shape), "guess")
+    cells, labels = collect_summary(scored.groupBy("label", "guess").count()), classifier.shape.classes
+    return Counter({(labels[int(class_no)], labels[int(guess)]): n_rows for class_no, guess, n_rows in cells})
+
+
 def correct_predictions(scored: DataFrame) -> DataFrame:
     """The rows whose ``prediction`` equals their ``label``."""
     return scored.where("prediction = label")

@@ -4,61 +4,65 @@ They take records with ``block_no``. Read from a block store, a fit on some bloc
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
-from sampleblocks.cluster import concurrently
+from sampleblocks.cluster import cached, concurrently
 from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, draw_blocks
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.classifiers import Classifier, fit, score
+from sampleblocks.learning.classifiers import Classifier, as_examples, confusion, fit, score
 from sampleblocks.operators.blocks import assign_splits
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """Usable records split 9 to 1 into training and test rows, with their counts per block."""
+    """Usable records split into training and test rows, with their counts per block and per label."""
 
     records: DataFrame
+    examples: DataFrame
     shape: RecordShape
-    train_sizes: Counter
-    test_sizes: Counter
+    block_sizes: Mapping[str, Counter]
     label_sizes: Counter
 
-    @classmethod
-    def of(cls, records: DataFrame, shape: RecordShape, key: Key, seed: int) -> "Holdout":
-        """Split and count in one pass."""
-        records = assign_splits(records.where(shape.is_usable()), key=key, seed=seed)
-        block_sizes, label_sizes = {"train": Counter(), "test": Counter()}, Counter()
-        for split, block, label, n_rows in collect_summary(records.groupBy("split", "block_no", "label").count()):
-            block_sizes[split][block] += n_rows
-            label_sizes[label] += n_rows
-        if not block_sizes["train"]:
-            raise ValueError(f"no training row has {shape.width} finite features and a label in {shape.classes}")
-        return cls(records, shape, block_sizes["train"], block_sizes["test"], label_sizes)
-
     @property
     def test(self) -> DataFrame:
-        """The held-out rows of all blocks."""
-        return self.records.where("split = 'test'")
-
-    def fit(self, estimator: Estimator, blocks: Sequence[int] | None = None, whole: bool = False) -> Classifier:
-        """Fit on the training rows of some blocks or of all; with ``whole``, on their test rows too."""
-        rows = self.records if whole else self.records.where("split = 'train'")
-        sizes = self.sizes(whole)
-        if blocks is None:
-            return fit(estimator, rows, self.shape, sizes.total())
-        chosen = rows.where(F.col("block_no").isin(list(blocks)))
-        return fit(estimator, chosen, self.shape, sum(sizes[block] for block in blocks))
+        """The held-out examples of all blocks."""
+        return self.examples.where("split = 'test'")
 
     def sizes(self, whole: bool = False) -> Counter:
         """The blocks that have training rows, with their counts; with ``whole``, counting test rows too."""
-        return self.train_sizes + self.test_sizes if whole else self.train_sizes
+        return self.block_sizes["train"] + self.block_sizes["test"] if whole else self.block_sizes["train"]
+
+    def fit_all(self, estimator: Estimator) -> Classifier:
+        """Fit on all training rows."""
+        return fit(estimator, self.examples.where("split = 'train'"), self.shape, self.sizes().total())
+
+    def fit_blocks(self, estimator: Estimator, blocks: list[int], whole: bool = False) -> Classifier:
+        """Read only some blocks, and fit on their training rows; with ``whole``, on their test rows too."""
+        rows, sizes = self.records.where(F.col("block_no").isin(blocks)), self.sizes(whole)
+        n_train = sum(sizes[block] for block in blocks)
+        return fit(estimator, rows if whole else rows.where("split = 'train'"), self.shape, n_train)
+
+
+@contextmanager
+def holding_out(records: DataFrame, shape: RecordShape, key: Key, seed: int) -> Iterator[Holdout]:
+    """Split the usable records 9 to 1. One scan counts them and caches them for all fits and scores."""
+    records = assign_splits(records, key=key, seed=seed).select("block_no", "split", "label", "features")
+    block_sizes, label_sizes = {"train": Counter(), "test": Counter()}, Counter()
+    with cached(as_examples(records, shape)) as examples:
+        for split, block, class_no, n_rows in collect_summary(examples.groupBy("split", "block_no", "label").count()):
+            block_sizes[split][block] += n_rows
+            label_sizes[shape.classes[int(class_no)]] += n_rows
+        if not block_sizes["train"]:
+            raise ValueError(f"no training row has {shape.width} finite features and a label in {shape.classes}")
+        yield Holdout(records, examples, shape, block_sizes, label_sizes)
 
 
 def block_vs_full(
@@ -74,16 +78,16 @@ def block_vs_full(
     By default the block is used as it is stored, so about a tenth of its rows are also test rows; turn
     ``whole_block`` off to leave those out. Fits run one after another, so that ``fit_seconds`` compare.
     """
-    holdout = Holdout.of(records, shape, key, seed)
-    (block,) = draw_blocks(holdout.sizes(whole_block), 1, seed)
-    trials = {}
-    for algorithm, estimator in estimators.items():
-        trials[algorithm, "full", None] = holdout.fit(estimator)
-        trials[algorithm, "block", block] = holdout.fit(estimator, [block], whole_block)
-    n_usable = holdout.label_sizes.total()
+    fits = {}
+    with holding_out(records, shape, key, seed) as holdout:
+        (block,) = draw_blocks(holdout.sizes(whole_block), 1, seed)
+        for algorithm, estimator in estimators.items():
+            fits[algorithm, "full", None] = holdout.fit_all(estimator)
+            fits[algorithm, "block", block] = holdout.fit_blocks(estimator, [block], whole_block)
+        scores = score(list(fits.values()), holdout.test)
     results = [
-        (*trial, n_usable, classifier.n_train, *result, result.accuracy, classifier.fit_seconds)
-        for (trial, classifier), result in zip(trials.items(), score(list(trials.values()), holdout.test))
+        (*trial, holdout.label_sizes.total(), fitted.n_train, *result, result.accuracy, fitted.fit_seconds)
+        for (trial, fitted), result in zip(fits.items(), scores)
     ]
     schema = """algorithm string, trained_on string, block_no int, n_usable bigint, n_train bigint,
                 n_test bigint, n_correct bigint, accuracy double, fit_seconds double"""
@@ -99,21 +103,20 @@ def confusion_matrices(
 ) -> DataFrame:
     """The test rows per label and prediction, under a fit on all training rows and on one block's."""
     spark = records.sparkSession
-    holdout = Holdout.of(records, shape, key, seed)
-    training_blocks = {"full": None, "block": draw_blocks(holdout.sizes(), 1, seed)}
-
-    def matrix(trained_on: str) -> list[tuple]:
-        classifier = holdout.fit(estimator, training_blocks[trained_on])
-        cells = collect_summary(classifier.predict(holdout.test).groupBy("label", "prediction").count())
-        counts = Counter({(label, guess): n_rows for label, guess, n_rows in cells})
-        return [
-            (trained_on, label, guess, counts[label, guess], holdout.label_sizes[label], classifier.n_train)
-            for label, guess in product(shape.classes, repeat=2)
-        ]
-
-    full, block = concurrently(spark, matrix, training_blocks)
+    with holding_out(records, shape, key, seed) as holdout:
+        block = draw_blocks(holdout.sizes(), 1, seed)
+
+        def matrix(trained_on: str) -> list[tuple]:
+            fitted = holdout.fit_all(estimator) if trained_on == "full" else holdout.fit_blocks(estimator, block)
+            counts = confusion(fitted, holdout.test)
+            return [
+                (trained_on, label, guess, counts[label, guess], holdout.label_sizes[label], fitted.n_train)
+                for label, guess in product(shape.classes, repeat=2)
+            ]
+
+        cells = chain.from_iterable(concurrently(spark, matrix, ["full", "block"]))
     schema = "trained_on string, label double, prediction double, n_rows bigint, label_rows bigint, n_train bigint"
-    return small_table(spark, full + block, schema)
+    return small_table(spark, cells, schema)
 
 
 def fit_time_by_blocks(
@@ -126,17 +129,18 @@ def fit_time_by_blocks(
 ) -> DataFrame:
     """The time and held-out accuracy of fits on a few random blocks and on all, with the ``speedup``."""
     require_positive(block_counts=min(block_counts))
-    holdout = Holdout.of(records, shape, key, seed)
-    n_all = len(holdout.sizes())
-    trials = {}
-    for algorithm, estimator in estimators.items():
-        # The longest fit goes first, where the cost of warming up distorts least.
-        trials[algorithm, n_all] = holdout.fit(estimator)
-        for n_blocks in sorted({n for n in block_counts if n < n_all}, reverse=True):
-            trials[algorithm, n_blocks] = holdout.fit(estimator, draw_blocks(holdout.sizes(), n_blocks, seed))
+    fits = {}
+    with holding_out(records, shape, key, seed) as holdout:
+        n_all = len(holdout.sizes())
+        for algorithm, estimator in estimators.items():
+            # The longest fit goes first, where the cost of warming up distorts least.
+            fits[algorithm, n_all] = holdout.fit_all(estimator)
+            for n_blocks in sorted({n for n in block_counts if n < n_all}, reverse=True):
+                fits[algorithm, n_blocks] = holdout.fit_blocks(estimator, draw_blocks(holdout.sizes(), n_blocks, seed))
+        scores = score(list(fits.values()), holdout.test)
     results = []
-    for ((algorithm, n_blocks), fitted), result in zip(trials.items(), score(list(trials.values()), holdout.test)):
-        speedup = trials[algorithm, n_all].fit_seconds / fitted.fit_seconds
+    for ((algorithm, n_blocks), fitted), result in zip(fits.items(), scores):
+        speedup = fits[algorithm, n_all].fit_seconds / fitted.fit_seconds
         results.append(
             (algorithm, n_blocks, fitted.n_train, result.n_test, result.accuracy, fitted.fit_seconds, speedup)
         )

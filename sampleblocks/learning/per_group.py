@@ -23,6 +23,7 @@ from sampleblocks.kernels import logistic, trees
 from sampleblocks.kernels.models import fit_group
 from sampleblocks.learning.classifiers import decision_tree, fit
 from sampleblocks.learning.inspection import converged_logistic, tree_nodes
+from sampleblocks.sources.layout import in_even_ranges
 
 # The most feature values that one task fits a model on: 80 MB of doubles.
 MAX_TASK_VALUES = 10_000_000
@@ -119,7 +120,8 @@ def fit_per_group(
 
     # Written out by group once, so that no fit has to scan the rows of the others.
     by_group = scratch_path(spark, "large-groups")
-    usable.where(is_large).hint("rebalance", group).write.partitionBy(group).parquet(by_group)
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(large.values()) * shape.width // MAX_TASK_VALUES)
+    in_even_ranges(usable.where(is_large), n_tasks, [group]).write.partitionBy(group).parquet(by_group)
 
     def fit_large(group_no: int) -> list:
         model = learner.on_cluster(spark.read.parquet(f"{by_group}/{group}={group_no}"), shape, large[group_no])

@@ -1,37 +1,42 @@
 """Model selection with blocks as ready-made random samples: learning curves, folds and cheap tuning."""
 
 from collections.abc import Sequence
-from itertools import product
+from contextlib import AbstractContextManager
+from itertools import accumulate, product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
-from sampleblocks.cluster import concurrently
+from sampleblocks.cluster import cached, concurrently
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.kernels.trees import cut_to_depth
-from sampleblocks.learning.classifiers import Classifier, decision_tree, fit, score
+from sampleblocks.learning.classifiers import Classifier, as_examples, decision_tree, fit, score
 from sampleblocks.learning.ensembles import score_each
 from sampleblocks.learning.per_group import TreeLearner, collect_models, fit_per_group
 
 
-def _block_sizes(records: DataFrame, shape: RecordShape) -> dict[int, int]:
-    """The blocks that have usable rows, ascending, with their counts."""
-    return dict(collect_summary(records.where(shape.is_usable()).groupBy("block_no").count()))
+def _block_sizes(usable: DataFrame) -> dict[int, int]:
+    """The blocks that have rows, ascending, with their counts."""
+    return dict(collect_summary(usable.groupBy("block_no").count()))
+
+
+def _cached_examples(records: DataFrame, shape: RecordShape) -> AbstractContextManager[DataFrame]:
+    return cached(as_examples(records.select("block_no", "label", "features"), shape))
 
 
 def learning_curve(stored: DataFrame, test: DataFrame, shape: RecordShape, estimator: Estimator) -> DataFrame:
     """The accuracy on ``test`` of fits on the first 1, 2, 4, ... blocks of ``stored``, and on all of them."""
-    sizes = _block_sizes(stored, shape)
-    blocks = list(sizes)
-    steps = sorted({min(2**power, len(blocks)) for power in range(len(blocks).bit_length() + 1)} - {0}, reverse=True)
+    with _cached_examples(stored, shape) as examples:
+        sizes = _block_sizes(examples)
+        blocks, n_trains = list(sizes), list(accumulate(sizes.values()))
+        steps = [n for n in range(len(blocks), 0, -1) if n == len(blocks) or n.bit_count() == 1]
 
-    def fit_first(n_blocks: int) -> Classifier:
-        n_train = sum(sizes[block] for block in blocks[:n_blocks])
-        return fit(estimator, stored.where(f"block_no <= {blocks[n_blocks - 1]}"), shape, n_train)
+        def fit_first(n_blocks: int) -> Classifier:
+            return fit(estimator, examples.where(f"block_no <= {blocks[n_blocks - 1]}"), shape, n_trains[n_blocks - 1])
 
-    classifiers = concurrently(stored.sparkSession, fit_first, steps)
+        classifiers = concurrently(stored.sparkSession, fit_first, steps)
     points = [
         (n_blocks, classifier.n_train, result.n_test, result.accuracy)
         for n_blocks, classifier, result in zip(steps, classifiers, score(classifiers, test))
@@ -43,18 +48,19 @@ def learning_curve(stored: DataFrame, test: DataFrame, shape: RecordShape, estim
 def cross_validate(records: DataFrame, shape: RecordShape, estimator: Estimator, n_folds: int = 4) -> DataFrame:
     """Test each fold on a fit of the others. A fold is every ``n_folds``-th block, so nothing is drawn."""
     require_positive(n_folds=n_folds)
-    sizes = _block_sizes(records, shape)
-
-    def test_fold(fold_no: int) -> tuple:
-        n_test = sum(size for block, size in sizes.items() if block % n_folds == fold_no)
-        n_train = sum(sizes.values()) - n_test
-        if n_train == 0:
-            return fold_no, n_train, n_test, None
-        in_fold = f"pmod(block_no, {n_folds}) = {fold_no}"
-        classifier = fit(estimator, records.where(f"NOT {in_fold}"), shape, n_train)
-        return fold_no, n_train, n_test, score([classifier], records.where(in_fold))[0].accuracy
-
-    folds = concurrently(records.sparkSession, test_fold, sorted({block % n_folds for block in sizes}))
+    with _cached_examples(records, shape) as examples:
+        sizes = _block_sizes(examples)
+
+        def test_fold(fold_no: int) -> tuple:
+            n_test = sum(size for block, size in sizes.items() if block % n_folds == fold_no)
+            n_train = sum(sizes.values()) - n_test
+            if n_train == 0:
+                return fold_no, n_train, n_test, None
+            in_fold = f"pmod(block_no, {n_folds}) = {fold_no}"
+            classifier = fit(estimator, examples.where(f"NOT {in_fold}"), shape, n_train)
+            return fold_no, n_train, n_test, score([classifier], examples.where(in_fold))[0].accuracy
+
+        folds = concurrently(records.sparkSession, test_fold, sorted({block % n_folds for block in sizes}))
     return small_table(records.sparkSession, folds, "fold_no int, n_train bigint, n_test bigint, accuracy double")
 
 
@@ -71,7 +77,7 @@ def tune_tree(
     Among equally accurate settings the simplest tree is ``chosen``. Its ``final_accuracy`` is on ``test``.
     """
     spark = stored.sparkSession
-    sizes = _block_sizes(stored, shape)
+    sizes = _block_sizes(stored.where(shape.is_usable()))
     if len(sizes) < 2:
         raise ValueError("tuning needs two blocks with usable rows")
     train_block, check_block = draw_blocks(sizes, 2, seed)
@@ -88,7 +94,7 @@ def tune_tree(
     checking = stored.where(f"block_no = {check_block}")
     checks = dict(zip(simplest_first, score_each(checking, shape, TreeLearner(), trees)))
     best = max(simplest_first, key=lambda setting: checks[setting].n_correct)
-    (final,) = score([fit(decision_tree(*best, seed), stored, shape, sum(sizes.values()))], test)
+    (final,) = score([fit(decision_tree(*best, seed), stored, shape)], test)
     final_accuracies = {best: final.accuracy}
     results = [
         (*setting, train_block, check_block, check.accuracy, setting == best, final_accuracies.get(setting))

@@ -9,7 +9,7 @@ the shuffle, and no task holds anything that grows with the number of baskets.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import combinations, islice
@@ -70,23 +70,27 @@ def _look_ahead(prefixes: list[Itemset]) -> list[Itemset]:
     return extended
 
 
+def _condense(baskets: DataFrame, items: list[int], by: Sequence[str] = ()) -> DataFrame:
+    """Keep only the given items, in ascending order, and turn equal baskets into one with their ``count``."""
+    listed = ", ".join(map(str, items)) or "NULL"
+    trimmed = F.expr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
+    return baskets.select(*by, trimmed).groupBy(*by, "item_set").count()
+
+
+def _keep_frequent(matches: DataFrame, by: Sequence[str], min_support: int) -> DataFrame:
+    return matches.groupBy(*by).agg(F.expr("sum(count) AS support")).where(f"support >= {min_support}")
+
+
 def _frequent_extensions(baskets: DataFrame, prefixes: Candidates, min_support: int) -> DataFrame:
     higher = "slice(item_set, coalesce(int(array_position(item_set, array_max(item_list))), 0) + 1, size(item_set))"
-    return (
-        prefixes.match(baskets)
-        .selectExpr("item_list AS prefix", f"explode({higher}) AS item")
-        .groupBy("prefix", "item")
-        .count()
-        .where(f"count >= {min_support}")
-        .selectExpr("array_append(prefix, item) AS item_list", "count AS support")
-    )
+    extensions = prefixes.match(baskets).selectExpr("count", "item_list", f"explode({higher}) AS item")
+    frequent = _keep_frequent(extensions, ["item_list", "item"], min_support)
+    return frequent.selectExpr("array_append(item_list, item) AS item_list", "support")
 
 
-def _mine(baskets: DataFrame, items: list[int], min_support: int, max_lookahead: int) -> DataFrame:
-    """The sets of the given items that at least ``min_support`` baskets hold."""
-    spark = baskets.sparkSession
-    listed = ", ".join(f"int({item})" for item in items) or "NULL"
-    trimmed = baskets.selectExpr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
+def _mine(condensed: DataFrame, items: list[int], min_support: int, max_lookahead: int) -> DataFrame:
+    """The sets of the given items that at least ``min_support`` of the condensed baskets hold."""
+    spark = condensed.sparkSession
 
     def as_candidates(itemsets: list[Itemset]) -> Candidates:
         rows = small_table(spark, [[itemset] for itemset in itemsets], "item_list array<int>")
@@ -95,7 +99,7 @@ def _mine(baskets: DataFrame, items: list[int], min_support: int, max_lookahead:
     found = []
     prefixes, size = as_candidates([(), *((item,) for item in items)]), 1
     while True:
-        found.append(pin(_frequent_extensions(trimmed, prefixes, min_support)))
+        found.append(pin(_frequent_extensions(condensed, prefixes, min_support)))
         size += 1
         frontier = found[-1].where(f"size(item_list) = {size}").select("item_list")
         first = [tuple(row.item_list) for row in frontier.take(max_lookahead + 1)]
@@ -114,7 +118,8 @@ def frequent_itemsets(
     """Every non-empty set of items, of any size, that at least ``min_share`` of the baskets hold."""
     with cached(baskets.select("item_set")) as item_sets:
         n_baskets, items = _frequent_items(item_sets, min_share)
-        found = _mine(item_sets, items, _at_least(min_share, n_baskets), max_lookahead)
+        with cached(_condense(item_sets, items)) as condensed:
+            found = _mine(condensed, items, _at_least(min_share, n_baskets), max_lookahead)
     return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
 
 
@@ -135,10 +140,11 @@ def block_mined_itemsets(
         n_baskets, items = _frequent_items(marked, min_share)
         min_support = _at_least(min_share, n_baskets)
         block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
-        candidates = _mine(marked.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
-        matches = Candidates.of(candidates).match(marked)
-        found = pin(matches.groupBy("item_list").count().where(f"count >= {min_support}"))
-    return found.selectExpr("item_list", "count AS support", f"{n_baskets}L AS n_baskets")
+        with cached(_condense(marked, items, ["is_drawn"])) as condensed:
+            candidates = _mine(condensed.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
+            matches = Candidates.of(candidates.select("item_list")).match(condensed)
+            found = pin(_keep_frequent(matches, ["item_list"], min_support))
+    return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
 
 
 def describe_itemsets(itemsets: DataFrame) -> DataFrame:

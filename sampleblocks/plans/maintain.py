@@ -3,7 +3,7 @@
 Appending adds files to the store. Every other job writes a new store and leaves the old one to its readers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import list_batches, number_names, read_batches, tag_batches
 from sampleblocks.sources.labelled import as_labelled
 from sampleblocks.sources.store import BlockStore
+from sampleblocks.streaming.feeds import CHECKPOINT
 
 
 def append_batches(
@@ -26,36 +27,41 @@ def append_batches(
     run again at any time, also after a stop.
     """
     names = [row.file_path for row in collect_summary(rows.select("file_path").distinct())]
-    batches = _number_new_batches(store, names)
-    if batches:
-        _scatter(store, tag_batches(rows, batches), batches, key, seed)
-    return batches
+    return _take_in(store, names, lambda batches: tag_batches(rows, batches), key, seed)
 
 
 def append_batch_folder(
     store: BlockStore, folder: str, key: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> dict[str, int]:
     """As :func:`append_batches`, for a folder of labelled Parquet batches. Only new files are opened."""
-    batches = _number_new_batches(store, list_batches(store.spark, folder))
-    if batches:
-        keep = [name for name in store.schema.names if name not in ("label", "features", "block_no")]
-        records = as_labelled(read_batches(store.spark, folder, "parquet", batches), keep)
-        _scatter(store, records, batches, key, seed)
-    return batches
+    keep = [name for name in store.schema.names if name not in ("label", "features", "block_no")]
+
+    def read(batches: dict[str, int]) -> DataFrame:
+        return as_labelled(read_batches(store.spark, folder, "parquet", batches), keep)
+
+    return _take_in(store, list_batches(store.spark, folder), read, key, seed)
 
 
-def _number_new_batches(store: BlockStore, names: Sequence[str]) -> dict[str, int]:
+def _take_in(
+    store: BlockStore, names: list[str], read: Callable[[dict[str, int]], DataFrame], key: Sequence[str], seed: int
+) -> dict[str, int]:
+    if filesystem.exists(store.spark, f"{store.path}/{CHECKPOINT}"):
+        raise ValueError(f"{store.path} belongs to a stream; hand the new files to that")
+    # Chosen before the list of files is read, so that of two jobs that saw the same list only one can publish.
+    arrival_no = store.next_arrival()
     taken = store.batches()
     new = set(names).difference(taken)
     if not new:
         return {}
-    highest = max(taken.values()) if taken else store.read().selectExpr("coalesce(max(batch_no), -1)").first()[0]
-    return number_names(new, highest + 1)
-
-
-def _scatter(store: BlockStore, rows: DataFrame, batches: Mapping[str, int], key: Sequence[str], seed: int) -> None:
-    assigned = assign_blocks(rows, store.n_blocks, key or FILE_POSITION, seed)
-    store.append(assigned.select(store.schema.names), batches=batches)
+    if taken:
+        highest = max(taken.values())
+    else:
+        highest = store.read_in_batches().selectExpr("coalesce(max(batch_no), -1)").first()[0]
+    batches = number_names(new, highest + 1)
+    assigned = assign_blocks(read(batches), store.n_blocks, key or FILE_POSITION, seed)
+    if not store.append(assigned.select(store.schema.names), arrival_no, batches):
+        raise FileExistsError(f"another job appended to {store.path} at the same time; run this one again")
+    return batches
 
 
 def _rewrite(store: BlockStore, rows: DataFrame, target: str, n_blocks: int) -> BlockStore:

@@ -66,10 +66,10 @@ class Tables:
         return reader.parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row: one too small for its scan to use all cores is dealt out."""
+        """A table for work that is heavy per row: one too small for its scan to use half the cores is dealt out."""
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         size = input_bytes(rows)
-        if _WORTHWHILE_TASK_BYTES < size < cores * _SMALLEST_SCAN_TASK_BYTES:
+        if _WORTHWHILE_TASK_BYTES < size < cores * _SMALLEST_SCAN_TASK_BYTES / 2:
             return rows.repartition(min(cores, math.ceil(size / _WORTHWHILE_TASK_BYTES)), rows.columns[0])
         return rows
 

@@ -68,5 +68,8 @@ def write_batches(rows: DataFrame, target: str, n_batches: int, file_format: str
     name = f"batch-{{:0{len(str(n_batches))}d}}.{_EXTENSIONS[file_format]}"
     with filesystem.publishing(spark, target) as draft:
         written = write_numbered_files(rows, draft, "batch_no", file_format, name)
+        if n_batches and not written:
+            # One empty file, from which readers can learn the schema.
+            rows.drop("batch_no").limit(0).write.format(file_format).save(f"{draft}/{name.format(0)}")
         for batch_no in set(range(n_batches)).difference(written):
             filesystem.make_folder(spark, f"{draft}/{name.format(batch_no)}")

@@ -14,6 +14,8 @@ from sampleblocks.sources import filesystem
 MAX_FILE_ROWS_SETTING = "spark.sampleblocks.maxFileRows"
 DEFAULT_MAX_FILE_ROWS = 10_000_000
 
+# Row groups are kept short, so that many tasks can share the reading of a single block.
+_ROW_GROUP_BYTES = 16 << 20
 _TYPICAL_ROW_BYTES = 16
 _PATHS_PER_LISTING_TASK = 16
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -32,12 +34,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= max_file_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
 
 
-def arrange(rows: DataFrame, number: str, order: Sequence[str] = ()) -> DataFrame:
-    """Shuffle ``rows`` once, so that a write partitioned by the int column ``number`` gives sorted files.
+def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` into ascending ranges of equal length, splitting even a long run of equal values."""
+    tagged = rows.withColumn("_source_task", F.spark_partition_id())
+    return tagged.repartitionByRange(n_tasks, *columns, "_source_task").drop("_source_task")
 
-    Each number gets one file. If some number has more rows than a file should hold, the rows are cut into
-    even ranges instead: a large number then spans several tasks, and its files are sorted in name order.
-    """
+
+def _distribute(rows: DataFrame, number: str, order: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     limit = max_file_rows(spark)
     n_tasks = spark.sparkContext.defaultParallelism
@@ -45,13 +48,27 @@ def arrange(rows: DataFrame, number: str, order: Sequence[str] = ()) -> DataFram
         sizes = rows.groupBy(number).count()
         largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).first()
         if total and largest > limit:
-            # The source task breaks ties, so that even a run of identical rows is spread out.
-            ranges = rows.withColumn("_source_task", F.spark_partition_id()).repartitionByRange(
-                math.ceil(total / limit), number, *order, "_source_task"
-            )
-            return ranges.drop("_source_task").sortWithinPartitions(number, *order)
+            return in_even_ranges(rows, math.ceil(total / limit), [number, *order])
         n_tasks = (highest or 0) + 1
-    return rows.repartitionById(n_tasks, F.col(number)).sortWithinPartitions(number, *order)
+    return rows.repartitionById(n_tasks, F.col(number))
+
+
+def write_partitioned(
+    rows: DataFrame,
+    folder: str,
+    number: str,
+    file_format: str,
+    order: Sequence[str] = (),
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """Shuffle ``rows`` once, and write their ``columns`` partitioned by the int column ``number``, in ``order``.
+
+    Each number gets one file. If some number has more rows than a file should hold, the rows are cut into
+    even ranges instead: a large number then spans several tasks, and its files are in order by name.
+    """
+    ordered = _distribute(rows, number, order).sortWithinPartitions(number, *order).select(*columns)
+    writer = ordered.write.format(file_format).option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(number).save(folder)
 
 
 def load_paths(reader: DataFrameReader, spark: SparkSession, paths: str | list[str], n_paths: int) -> DataFrame:
@@ -73,7 +90,7 @@ def write_numbered_files(rows: DataFrame, folder: str, number: str, file_format:
     """
     spark = rows.sparkSession
     parts = f"{folder}/_parts"
-    arrange(rows, number).write.partitionBy(number).format(file_format).save(parts)
+    write_partitioned(rows, parts, number, file_format)
     files = defaultdict(list)
     for path in filesystem.glob(spark, parts, f"{number}=*/part-*"):
         files[path.rpartition("/")[0]].append(path)

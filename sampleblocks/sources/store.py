@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sampleblocks.bounds import broadcast_if_small, require_positive, small_table
+from sampleblocks.bounds import broadcast_if_small, require_positive
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import arrange, load_paths
+from sampleblocks.sources.layout import load_paths, write_partitioned
 
 _DESCRIPTION = "_store.json"
 _BATCH_LIST = "_batches.json"
@@ -104,21 +104,25 @@ class BlockStore:
 
     def append(
         self, rows: DataFrame, arrival_no: int | None = None, batches: Mapping[str, int] | None = None
-    ) -> None:
+    ) -> bool:
         """Add rows that carry ``block_no`` as one increment, leaving stored files as they are.
 
         ``arrival_no`` defaults to the next free number. If that increment is there already, nothing is
-        written, which makes a replay harmless.
+        written and the result is False, which makes a replay harmless.
         """
         offered = self._describe(rows, self.path, self.n_blocks, self.file_format).schema
         if _column_types(offered) != _column_types(self.schema):
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered.simpleString()}")
-        arrivals = self.arrivals()
-        if arrival_no is None:
-            arrival_no = max(arrivals, default=-1) + 1
-        if arrival_no not in arrivals:
-            with filesystem.publishing(self.spark, f"{self.path}/arrival_no={arrival_no}") as draft:
-                self._write_increment(rows, draft, batches)
+        increment = f"{self.path}/arrival_no={self.next_arrival() if arrival_no is None else arrival_no}"
+        if filesystem.exists(self.spark, increment):
+            return False
+        with filesystem.publishing(self.spark, increment) as draft:
+            self._write_increment(rows, draft, batches)
+        return True
+
+    def next_arrival(self) -> int:
+        """The number that the next increment gets."""
+        return max(self.arrivals(), default=-1) + 1
 
     def arrivals(self) -> list[int]:
         """The numbers of the stored increments, ascending."""
@@ -147,7 +151,7 @@ class BlockStore:
             reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
             rows = load_paths(reader, self.spark, f"{filesystem.escape(self.path)}/{pattern}", len(folders))
         else:
-            rows = small_table(self.spark, [], schema)
+            rows = self.spark.read.schema(schema).parquet()
         return rows.select(_quoted(schema if with_arrival else self.schema))
 
     def read_in_batches(self) -> DataFrame:
@@ -191,9 +195,8 @@ class BlockStore:
         filesystem.write_json(self.spark, f"{self.path}/{_DESCRIPTION}", content)
 
     def _write_increment(self, rows: DataFrame, folder: str, batches: Mapping[str, int] | None) -> None:
-        arranged = arrange(rows, "block_no", ["batch_no"] if "batch_no" in rows.columns else [])
-        writer = arranged.select(_quoted(self.schema)).write.partitionBy("block_no")
-        writer.format(self.file_format).save(folder)
+        order = ["batch_no"] if "batch_no" in rows.columns else []
+        write_partitioned(rows, folder, "block_no", self.file_format, order, _quoted(self.schema))
         written = _partition_numbers(self.spark, folder, "block_no=*")
         strays = [block for block in written if not 0 <= block < self.n_blocks]
         if strays:
