@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 # A stopping tolerance for when the weights themselves are the result, not just the predictions. Any tighter, and
 # the line search spends many passes on differences that are lost in floating-point noise.
-FULL_CONVERGENCE = 1e-7
+FULL_CONVERGENCE = 3e-8
 
 _VECTOR = "_vector"
 _MIN_ROWS_PER_TASK = 8_000
@@ -86,13 +86,14 @@ class Classifier:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to ``path``; fails if that exists."""
         facts = {
+            "model": type(self.model).__name__,
             "width": self.shape.width,
             "classes": list(self.shape.classes),
             "n_train": self.n_train,
             "fit_seconds": self.fit_seconds,
         }
         with filesystem.publishing(spark, path) as draft:
-            PipelineModel([self.model]).save(f"{draft}/model")
+            self.model.save(f"{draft}/model")
             filesystem.write_json(spark, f"{draft}/classifier.json", facts)
 
     @classmethod
@@ -100,7 +101,8 @@ class Classifier:
         """Read a classifier that :meth:`save` wrote."""
         facts = filesystem.read_json(spark, f"{path}/classifier.json")
         shape = RecordShape(facts["width"], tuple(facts["classes"]))
-        return cls(PipelineModel.load(f"{path}/model").stages[0], shape, facts["n_train"], facts["fit_seconds"])
+        model = getattr(classification, facts["model"]).load(f"{path}/model")
+        return cls(model, shape, facts["n_train"], facts["fit_seconds"])
 
 
 def _apply(model: Model, vectors: DataFrame, output: str, with_chances: bool = False) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sampleblocks.bounds import require_positive
 from sampleblocks.cluster import concurrently
 from sampleblocks.functions.lines import LineFormat
 from sampleblocks.operators.lines import bad_lines, parse_lines
 from sampleblocks.sources import filesystem
+from sampleblocks.sources.layout import files_needed
 from sampleblocks.sources.text import read_lines
 
 RECORDS = "records"
@@ -24,15 +24,14 @@ def convert_lines(
 ) -> DataFrame:
     """Convert the lines at ``source`` and return the written records; fails if ``target`` exists.
 
-    Good lines go to ``target/records``, evenly over ``n_files`` files if that is given, so that the files
-    can serve as batches. Bad lines go to ``target/quarantine`` unchanged, with their id and file. If
-    ``strict``, a bad line fails the job instead, and nothing is written.
+    Good lines go to ``target/records``, evenly over ``n_files`` files if that is given, or a multiple where those
+    would be too long. The files can then serve as batches. Bad lines go to ``target/quarantine`` unchanged, with
+    their id and file. If ``strict``, a bad line fails the job instead, and nothing is written.
     """
     lines = read_lines(spark, source, keyed)
     records = parse_lines(lines.drop("file_path"), line_format, strict)
     if n_files is not None:
-        require_positive(n_files=n_files)
-        records = records.repartition(n_files)
+        records = records.repartition(files_needed(lines, n_files))
     outputs = {RECORDS: records} if strict else {RECORDS: records, QUARANTINE: bad_lines(lines, line_format)}
     with filesystem.publishing(spark, target) as draft:
         concurrently(spark, lambda name: outputs[name].write.parquet(f"{draft}/{name}"), outputs)

@@ -78,9 +78,9 @@ UNITED_BATCHES_SQL = """
 
 def rebalance_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite very uneven files as 100 files of nearly equal length, to serve as batches."""
-    target = scratch_path(spark, "even-files")
-    write_even_files(as_labelled(Tables(spark, data_dir).read("collision_batches"), ROW_KEY), target, n_files=100)
-    return read_even_files(spark, target).select("row_id", "file_no", "label", "features")
+    target, n_files = scratch_path(spark, "even-files"), 100
+    write_even_files(as_labelled(Tables(spark, data_dir).read("collision_batches"), ROW_KEY), target, n_files)
+    return read_even_files(spark, target, n_files).select("row_id", "file_no", "label", "features")
 
 
 def assign_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

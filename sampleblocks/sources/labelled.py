@@ -7,8 +7,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sampleblocks.bounds import require_positive
 from sampleblocks.sources import filesystem
+from sampleblocks.sources.layout import files_needed
 
 
 def as_labelled(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -39,13 +39,15 @@ def read_labelled(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> D
 
 
 def write_even_files(rows: DataFrame, target: str, n_files: int) -> None:
-    """Deal the rows out over ``n_files`` Parquet files of nearly equal length; fails if ``target`` exists."""
-    require_positive(n_files=n_files)
+    """Deal the rows out over ``n_files`` Parquet files of nearly equal length; fails if ``target`` exists.
+
+    Where those would be too long, a multiple of ``n_files`` is written.
+    """
     with filesystem.publishing(rows.sparkSession, target) as draft:
-        rows.repartition(n_files).write.parquet(draft)
+        rows.repartition(files_needed(rows, n_files)).write.parquet(draft)
 
 
-def read_even_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_even_files` wrote, with the number of each row's file as ``file_no``."""
-    file_no = F.expr("int(split_part(_metadata.file_name, '-', 2))")
+def read_even_files(spark: SparkSession, path: str, n_files: int) -> DataFrame:
+    """Read what :func:`write_even_files` wrote, with each row's ``file_no`` from 0 to ``n_files - 1``."""
+    file_no = F.expr(f"int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)) % {n_files:d}")
     return spark.read.parquet(filesystem.escape(path)).withColumn("file_no", file_no)

@@ -22,16 +22,27 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 _LISTING_LOCK = threading.Lock()
 
 
-def max_file_rows(spark: SparkSession) -> int:
+def _max_file_rows(spark: SparkSession) -> int:
     """The number of rows beyond which a block, batch or report is split over several files."""
     limit = int(spark.conf.get(MAX_FILE_ROWS_SETTING, str(DEFAULT_MAX_FILE_ROWS)))
     require_positive(**{MAX_FILE_ROWS_SETTING: limit})
     return limit
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all of the input of ``rows`` is smaller than one file may be, so that counting them is not worth it."""
-    return input_bytes(rows) <= max_file_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+def _is_small(rows: DataFrame, n_files: int = 1) -> bool:
+    """Whether all of the input of ``rows`` would fit in ``n_files``, so that counting them is not worth a job."""
+    return input_bytes(rows) <= n_files * _max_file_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+
+
+def files_needed(rows: DataFrame, n_files: int = 1, max_rows: int | None = None) -> int:
+    """``n_files``, or the lowest multiple of it that keeps even files of these rows from growing too long.
+
+    A caller that knows a bound on the number of rows passes it as ``max_rows``, which saves counting them.
+    """
+    require_positive(n_files=n_files)
+    if max_rows is None:
+        max_rows = 0 if _is_small(rows, n_files) else rows.count()
+    return n_files * max(1, math.ceil(max_rows / (n_files * _max_file_rows(rows.sparkSession))))
 
 
 def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> DataFrame:
@@ -42,9 +53,9 @@ def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> Dat
 
 def _distribute(rows: DataFrame, number: str, order: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
-    limit = max_file_rows(spark)
+    limit = _max_file_rows(spark)
     n_tasks = spark.sparkContext.defaultParallelism
-    if not is_small(rows):
+    if not _is_small(rows):
         sizes = rows.groupBy(number).count()
         largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).first()
         if total and largest > limit:

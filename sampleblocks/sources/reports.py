@@ -1,23 +1,15 @@
 """Report files for people and plotting tools. A report too long for one file becomes a folder of parts."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import is_small, max_file_rows, write_numbered_files
+from sampleblocks.sources.layout import files_needed, write_numbered_files
 
 
 def write_report(rows: DataFrame, target: str, file_format: str = "csv", max_rows: int | None = None) -> None:
-    """Write the rows as one headerless file in the folder ``target``; fails if that exists.
-
-    A caller that knows a bound on the number of rows passes it as ``max_rows``, which may save counting them.
-    """
+    """Write the rows as one headerless file in the folder ``target``; fails if that exists."""
     with filesystem.publishing(rows.sparkSession, target) as draft:
-        if max_rows is None:
-            max_rows = 0 if is_small(rows) else rows.count()
-        n_files = max(1, math.ceil(max_rows / max_file_rows(rows.sparkSession)))
-        rows.repartition(n_files).write.format(file_format).save(draft)
+        rows.repartition(files_needed(rows, max_rows=max_rows)).write.format(file_format).save(draft)
 
 
 def write_block_reports(rows: DataFrame, target: str, blocks: list[int]) -> None:

@@ -12,7 +12,7 @@ from tests.odd_tables import write_odd_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "2m",

@@ -12,10 +12,12 @@ from tests.helpers import lines_in, noisy_examples, write_lines, write_parquet
 
 @pytest.fixture(scope="module")
 def home(spark, tmp_path_factory):
-    """A folder with raw lines, their conversion and a store of three blocks."""
+    """A folder with baskets, candidates, raw lines, their conversion and a store of three blocks."""
     folder = tmp_path_factory.mktemp("cli")
     matrix, labels = noisy_examples(900)
     write_lines(folder / "raw/a.csv", [",".join(map(str, [2 * y - 1, *x])) for x, y in zip(matrix, labels)] + ["?"])
+    write_lines(folder / "baskets/a.txt", ["1,2,3", "2,1", "3"])
+    write_parquet(folder / "candidates.parquet", item_list=[[1, 2], [2, 3]])
     run(folder, "convert ~/raw ~/converted --format label-first --width 4 --files 3")
     run(folder, "cut-batches ~/converted/records ~/store")
     return folder
@@ -79,7 +81,59 @@ def test_streams_take_paths(spark, home):
 
 
 def test_itemset_support_takes_a_table_of_candidates(home):
-    write_lines(home / "baskets.txt", ["1,2,3", "2,1", "3"])
-    write_parquet(home / "candidates.parquet", item_list=[[1, 2], [2, 3]])
-    run(home, "itemset-support ~/baskets.txt ~/candidates.parquet ~/support")
+    run(home, "itemset-support ~/baskets ~/candidates.parquet ~/support")
     assert sorted(lines_in(home / "support/support")) == ["{1,2}: 2", "{2,3}: 1"]
+
+
+TABLES_WRITTEN = {
+    "rebalance ~/converted/records @ --files 2 --vectors": 900,
+    "cut-table ~/converted/records @ --blocks 2 --key line_id": 900,
+    "adopt ~/converted/records @": 900,
+    "compact ~/store @": 900,
+    "merge ~/store @ --blocks 1": 900,
+    "split ~/store @ --factor 2": 900,
+    "expire ~/store @ --keep 1": 300,
+    "bad-lines ~/raw --width 4 --output @": 1,
+    "audit ~/converted/records --width 4 --output @": 3,
+    "compare cdf-gaps ~/store --width 4 --output @": 12,
+    "estimate correlations ~/store --width 4 --draw 2 --output @": 6,
+    "estimate-classes ~/store --band 1000 --output @": 2,
+    "refine-means ~/store --width 4 --output @": 4,
+    "mine ~/baskets --min-share 0.5 --min-confidence 1 --output @": 2,
+    "confusion ~/store --width 4 --max-depth 2 --output @": 8,
+    "learning-curve ~/store ~/converted/records --width 4 --max-depth 2 --output @": 3,
+    "cross-validate ~/store --width 4 --max-depth 2 --folds 2 --output @": 2,
+    "tune ~/store ~/converted/records --width 4 --max-depths 1 2 --min-leaves 5 --output @": 2,
+    "odds-ratios ~/store --width 4 --per-block --output @": 12,
+    "vote ~/store ~/converted/records --width 4 --output @": 900,
+    "grow-ensemble ~/store ~/converted/records --width 4 --output @": 1,
+}
+
+
+@pytest.mark.parametrize("line", TABLES_WRITTEN, ids=lambda line: line.split()[0])
+def test_a_command_writes_its_table(spark, home, tmp_path, line):
+    run(home, line.replace("@", f"{tmp_path}/out"))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == TABLES_WRITTEN[line]
+
+
+FOLDERS_WRITTEN = {
+    "cut-text ~/raw --blocks 2 --parent @": "raw_2_blocks",
+    "cut-text-batches ~/raw --blocks 2 --parent @": "raw_2_ordered_blocks",
+    "lines-to-blocks ~/raw @ --format label-last --blocks 2": "blocks",
+    "lines-to-distributions ~/raw @ --format label-last --blocks 2": "distribution/total",
+    "total-distribution ~/store @": "_SUCCESS",
+    "stream-convert ~/baskets @ --format baskets": "records/arrival_no=0",
+    "stream-text-blocks ~/raw @ --blocks 2": "arrival_no=0/block_no=1",
+    "watch-distribution ~/store @ --schema 'block_no int, features array<double>'": "after-0000000000",
+    "watch-block-means ~/converted/records @ --width 4 --blocks 2": "after-0000000000",
+    "watch-drift ~/converted/records @ ~/store --width 4": "after-0000000000",
+    "watch-itemsets ~/baskets @ ~/candidates.parquet": "after-0000000000",
+    "stream-score ~/converted/records @ ~/store --width 4 --max-depth 2": "scored/arrival_no=0",
+    "stream-refit ~/converted/records @ --width 4 --max-depth 2 --blocks 2": "models/after-0000000000",
+}
+
+
+@pytest.mark.parametrize("line", FOLDERS_WRITTEN, ids=lambda line: line.split()[0])
+def test_a_command_writes_its_folder(home, tmp_path, line):
+    run(home, line.replace("@", f"{tmp_path}/out"))
+    assert (tmp_path / "out" / FOLDERS_WRITTEN[line]).exists()

@@ -8,6 +8,7 @@ from sampleblocks.plans import cut, maintain
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import read_batches
 from sampleblocks.sources.labelled import read_labelled
+from sampleblocks.sources.store import BlockStore
 from tests.helpers import (
     assert_same_rows,
     assert_uniform,
@@ -137,6 +138,20 @@ def test_each_batch_is_appended_once_even_after_a_stop(store, folder, monkeypatc
     assert_same_rows(store.read().where("batch_no = 4").select("row_id"), [(i,) for i in range(4000, 4200)])
 
 
+def test_of_two_appends_at_the_same_time_only_one_takes_the_batch_in(store, folder, monkeypatch):
+    write_batch(folder / "c.parquet", 4000)
+
+    def let_a_rival_finish_first(*arguments):
+        monkeypatch.undo()
+        maintain.append_batch_folder(store, str(folder))
+        return read_batches(*arguments)
+
+    monkeypatch.setattr(maintain, "read_batches", let_a_rival_finish_first)
+    with pytest.raises(FileExistsError):
+        maintain.append_batch_folder(store, str(folder))
+    assert store.read().count() == 1000
+
+
 def test_compacting_merging_and_splitting_keep_rows_and_order(store, folder, tmp_path):
     write_batch(folder / "c.parquet", 4000)
     maintain.append_batch_folder(store, str(folder))
@@ -156,7 +171,7 @@ def test_compacting_merging_and_splitting_keep_rows_and_order(store, folder, tmp
 
 def test_expiry_can_be_repeated_and_expired_batches_do_not_come_back(spark, store, folder, tmp_path):
     counts = [rows_of(maintain.expire_batches(store, f"{tmp_path}/recent", 3)) for _ in range(2)]
-    recent = type(store).open(spark, f"{tmp_path}/recent")
+    recent = BlockStore.open(spark, f"{tmp_path}/recent")
 
     assert_same_rows(counts[0], counts[1])
     assert [sum(column) for column in zip(*counts[0])][1:] == [600, 200, 4]

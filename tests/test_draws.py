@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from sampleblocks.functions.draws import draw_blocks
-from sampleblocks.operators.blocks import assign_blocks, assign_splits, merge_blocks, split_blocks
+from sampleblocks.operators.blocks import assign_blocks, assign_splits, merge_blocks, split_blocks, with_row_ids
 from tests.helpers import assert_uniform, plan_of, rows_of
 
 
@@ -25,6 +25,12 @@ def test_a_seed_gives_one_assignment_under_any_partitioning(spark):
     assert assignment(spark.range(500), 1) != assignment(spark.range(500), 2)
 
 
+def test_identical_rows_of_a_shuffled_table_get_ids_that_scatter_them(spark):
+    rows = assign_blocks(with_row_ids(spark.range(2000).repartition(5).selectExpr("'same'")), 4, ["row_id"])
+    assert_uniform([row.block_no for row in rows.collect()], 4)
+    assert rows_of(rows) == rows_of(rows)
+
+
 def test_assignment_does_not_shuffle(spark):
     assert "Exchange" not in plan_of(assign_splits(assign_blocks(spark.range(9), 3, ["id"]), key=["id"]))
 

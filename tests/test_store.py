@@ -1,16 +1,21 @@
 """The block store and the file operations under it."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from sampleblocks.bounds import collect_summary, small_table
 from sampleblocks.cluster import cached, pin, shared_folder
+from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.sources import filesystem
+from sampleblocks.sources.labelled import read_even_files, write_even_files
 from sampleblocks.sources.layout import MAX_FILE_ROWS_SETTING
 from sampleblocks.sources.reports import write_block_reports, write_report
 from sampleblocks.sources.store import BlockStore
-from tests.helpers import assert_same_rows, block_files, lines_in, stored_column
+from sampleblocks.sources.text import read_lines
+from tests.helpers import assert_same_rows, block_files, lines_in, stored_column, write_lines
 
 
 @pytest.fixture
@@ -115,6 +120,34 @@ def test_a_report_is_one_file_unless_it_is_too_long(rows, tmp_path, short_files)
     assert [len(lines_in(tmp_path / f"blocks/block-{block}.csv")) for block in range(4)] == [150, 150, 0, 2700]
 
 
+def test_even_files_multiply_rather_than_grow_too_long(spark, rows, tmp_path, short_files):
+    write_even_files(rows, f"{tmp_path}/even", 2)
+
+    assert len(list((tmp_path / "even").glob("part-*"))) == 6
+    assert_same_rows(read_even_files(spark, f"{tmp_path}/even", 2).groupBy("file_no").count(), [(0, 1500), (1, 1500)])
+
+
+def test_tasks_that_fail_once_give_the_same_store(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    for name in "ab":
+        write_lines(tmp_path / "lines" / name, [f"{name}{i % 50}" for i in range(500)])
+    assigned = assign_blocks(read_lines(spark, f"{tmp_path}/lines"), 4, ["line_id"])
+
+    store = BlockStore.create(assigned.mapInArrow(fail_first_attempt, assigned.schema), f"{tmp_path}/store", 4, "text")
+
+    assert_same_rows(store.read(), assigned.select("block_no", "line"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.iterdir())

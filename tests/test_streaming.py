@@ -8,7 +8,8 @@ from sampleblocks.functions.lines import LabelFirst
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.classifiers import decision_tree
 from sampleblocks.operators.blocks import assign_blocks
-from sampleblocks.plans.maintain import compact_store
+from sampleblocks.operators.distribution import block_value_counts, with_total_counts
+from sampleblocks.plans.maintain import append_batch_folder, compact_store
 from sampleblocks.streaming import ingest, monitors, scoring
 from sampleblocks.streaming.feeds import CHECKPOINT, line_feed, parquet_feed
 from tests.helpers import (
@@ -56,6 +57,19 @@ def test_a_grown_store_equals_one_cut_at_once(spark, tmp_path):
     assert_same_rows(compact_store(store, f"{tmp_path}/compact").read(), expected)
 
 
+def test_a_growing_store_can_be_watched_but_not_appended_to_by_hand(spark, tmp_path):
+    source = tmp_path / "in"
+    for batch_no in range(2):
+        deliver(source, batch_no)
+        store = ingest.grow_store(parquet_feed(spark, str(source), SCHEMA), f"{tmp_path}/store", 3)
+        arrivals = parquet_feed(spark, store.path, store.read(with_arrival=True).schema)
+        counts = monitors.watch_distribution(arrivals, f"{tmp_path}/counts")
+
+    assert_same_rows(counts, with_total_counts(block_value_counts(store.read())))
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        append_batch_folder(store, str(source))
+
+
 def test_equal_lines_scatter_within_and_across_increments(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "store"
     for name in "ab":
