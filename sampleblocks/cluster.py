@@ -38,11 +38,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute a summary once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """As :func:`pin` for bulk rows: they are kept as compressed Parquet, and so also get a file position."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several passes read them. Lost parts are computed again."""

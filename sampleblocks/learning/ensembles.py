@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, small_table
-from sampleblocks.cluster import concurrently, pin
+from sampleblocks.cluster import concurrently, materialise
 from sampleblocks.functions.records import RecordShape, is_complete
 from sampleblocks.kernels import models as kernel
 from sampleblocks.learning.classifiers import Score
@@ -28,7 +28,7 @@ def vote(records: DataFrame, shape: RecordShape, learner: Learner, portions: Ite
     voted, n_models = records.where(is_complete(shape.width)).withColumn("votes", no_votes), 0
     for models in portions:
         if n_models:
-            voted = pin(voted)
+            voted = materialise(voted)
         voted = voted.withColumn("votes", _with_votes_of(records.sparkSession, models, learner, shape))
         n_models += len(models)
     winner = shape.label_of(F.expr("array_position(votes, array_max(votes)) - 1"))

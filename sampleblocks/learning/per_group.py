@@ -23,7 +23,7 @@ from sampleblocks.kernels import logistic, trees
 from sampleblocks.kernels.models import fit_group
 from sampleblocks.learning.classifiers import decision_tree, fit
 from sampleblocks.learning.inspection import converged_logistic, tree_nodes
-from sampleblocks.sources.layout import in_even_ranges
+from sampleblocks.sources.layout import in_even_ranges, write_partitioned
 
 # The most feature values that one task fits a model on: 80 MB of doubles.
 MAX_TASK_VALUES = 10_000_000
@@ -102,13 +102,12 @@ def fit_per_group(
     max_task_values: int = MAX_TASK_VALUES,
 ) -> DataFrame:
     """One row of ``group``, ``n_train`` and a model per value of the int column ``group`` with usable rows."""
-    spark = records.sparkSession
     schema = StructType.fromDDL(f"{group} int, n_train bigint, {learner.columns}")
     fit_in_task = partial(fit_group, learner.in_task(shape), shape.width, to_arrow_schema(schema))
-    usable = records.where(shape.is_usable() & F.isnotnull(group)).select(group, "label", "features")
-    sizes = usable.groupBy(group).count()
-    large = dict(collect_summary(sizes.where(f"count > {max_task_values // shape.width}")))
-    is_large = F.col(group).isin(list(large))
+    records = records.where(F.isnotnull(group)).select(group, "label", "features")
+    # Unusable rows are counted too, so that only the group column has to be read.
+    large = dict(collect_summary(records.groupBy(group).count().where(f"count > {max_task_values // shape.width}")))
+    usable, is_large = records.where(shape.is_usable()), F.col(group).isin(list(large))
     models = (
         usable.where(~is_large)
         .select(group, shape.class_no().alias("class_no"), "features")
@@ -117,24 +116,32 @@ def fit_per_group(
     )
     if not large:
         return models
+    fitted = _fit_on_cluster(usable.where(is_large), sum(large.values()), shape, learner, group)
+    rows = [[model[name] for name in schema.names] for model in fitted]
+    return models.union(small_table(records.sparkSession, rows, schema))
 
-    # Written out by group once, so that no fit has to scan the rows of the others.
-    by_group = scratch_path(spark, "large-groups")
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(large.values()) * shape.width // MAX_TASK_VALUES)
-    in_even_ranges(usable.where(is_large), n_tasks, [group]).write.partitionBy(group).parquet(by_group)
 
-    def fit_large(group_no: int) -> list:
-        model = learner.on_cluster(spark.read.parquet(f"{by_group}/{group}={group_no}"), shape, large[group_no])
-        return [group_no, large[group_no], *(model[name] for name in schema.names[2:])]
+def _fit_on_cluster(usable: DataFrame, n_rows: int, shape: RecordShape, learner: Learner, group: str) -> list[dict]:
+    """Write about ``n_rows`` rows out by group, so that no fit scans the others' rows, and fit group by group."""
+    spark = usable.sparkSession
+    folder = scratch_path(spark, "large-groups")
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows * shape.width // MAX_TASK_VALUES)
+    write_partitioned(in_even_ranges(usable, n_tasks, [group]), folder, group, "parquet")
+    by_group = spark.read.schema(usable.schema).parquet(folder)
+    sizes = dict(collect_summary(by_group.groupBy(group).count()))
 
-    return models.union(small_table(spark, concurrently(spark, fit_large, large), schema))
+    def fit_one(group_no: int) -> dict:
+        model = learner.on_cluster(by_group.where(F.col(group) == group_no), shape, sizes[group_no])
+        return {group: group_no, "n_train": sizes[group_no], **model}
+
+    return concurrently(spark, fit_one, sizes)
 
 
 def collect_models(models: DataFrame, max_models: int = MODELS_PER_BROADCAST) -> list[dict]:
     """The rows of a short model table, in the form that kernels take."""
     return [
         {name: np.array(value) if isinstance(value, list) else value for name, value in row.asDict().items()}
-        for row in collect_summary(models, max_models)
+        for row in collect_summary(models.orderBy(models.columns[0]), max_models)
     ]
 
 

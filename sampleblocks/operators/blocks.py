@@ -8,27 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import require_positive
-from sampleblocks.cluster import pin
 from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, draw_blocks, uniform_fraction, uniform_int
 
 TRAIN_TEST_WEIGHTS = {"train": 0.9, "test": 0.1}
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Give rows that have neither a key nor a place in a file, such as a join's, a unique ``row_id``.
-
-    The rows are pinned first. After a shuffle their order could otherwise change when a task is run again.
-    """
-    return pin(rows).withColumn("row_id", F.monotonically_increasing_id())
-
-
 def assign_blocks(
     rows: DataFrame, n_blocks: int, key: Key = FILE_POSITION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give every row a ``block_no``, drawn independently and uniformly from 0 to ``n_blocks - 1``.
 
     ``key`` must tell all rows apart, because rows with equal keys share a block. The default serves rows
-    read from Parquet, however often they repeat; for others see :func:`with_row_ids`. Works on streams too.
+    read from Parquet, however often they repeat; pass any others through :func:`sampleblocks.cluster.materialise`
+    first. Works on streams too.
     """
     require_positive(n_blocks=n_blocks)
     return rows.withColumn("block_no", uniform_int(n_blocks, key, seed, "block"))

@@ -87,11 +87,11 @@ def prefix_agreement(records: DataFrame) -> DataFrame:
     )
 
 
-def equal_size_test(rows: DataFrame) -> DataFrame:
+def _equal_size_test(counts: DataFrame) -> DataFrame:
     """Pearson's chi-square test that the blocks present are equally large, as one row."""
     return (
-        rows.groupBy("block_no")
-        .count()
+        counts.groupBy("block_no")
+        .agg(F.expr("sum(count) AS count"))
         .selectExpr(
             "coalesce(sum(count), 0) AS n_rows",
             "coalesce(count(*) * var_pop(count) / avg(count), 0) AS chi_square",
@@ -100,7 +100,7 @@ def equal_size_test(rows: DataFrame) -> DataFrame:
     )
 
 
-def independence_test(rows: DataFrame, category: str) -> DataFrame:
+def _independence_test(counts: DataFrame, category: str) -> DataFrame:
     """Pearson's chi-square test that a row's block is independent of ``category``, as one row.
 
     The statistic equals ``n * (sum(observed^2 / (block total * category total)) - 1)``. Empty cells add
@@ -108,7 +108,8 @@ def independence_test(rows: DataFrame, category: str) -> DataFrame:
     """
     same_category = f"OVER (PARTITION BY {category})"
     return (
-        _count_cells(rows, category)
+        counts.groupBy("block_no", category)
+        .agg(F.expr("sum(count) AS n_rows"))
         .selectExpr(
             "block_no",
             "n_rows",
@@ -131,10 +132,10 @@ def independence_test(rows: DataFrame, category: str) -> DataFrame:
 
 def randomness_tests(records: DataFrame) -> DataFrame:
     """The tests ``size``, ``batch`` and ``label``. For random blocks, ``chi_square`` is near ``dof``."""
-    labelled = records.where(is_finite("label"))
+    counts = pin(records.groupBy("block_no", "batch_no", "label").count())
     return (
-        equal_size_test(records)
+        _equal_size_test(counts)
         .selectExpr("'size' AS test", "*")
-        .union(independence_test(records, "batch_no").selectExpr("'batch' AS test", "*"))
-        .union(independence_test(labelled, "label").selectExpr("'label' AS test", "*"))
+        .union(_independence_test(counts, "batch_no").selectExpr("'batch' AS test", "*"))
+        .union(_independence_test(counts.where(is_finite("label")), "label").selectExpr("'label' AS test", "*"))
     )

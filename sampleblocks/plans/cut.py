@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sampleblocks.cluster import pin
+from sampleblocks.cluster import materialise
 from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION
 from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.sources import filesystem
@@ -103,7 +103,7 @@ def cut_text_batches(
     lines = assign_blocks(read_batches(spark, source, "text", batches), n_blocks, ["line_id"], seed)
     placement = lines.select("batch_no", "block_no", "line")
     if keep_placement:
-        placement = pin(placement)
+        placement = materialise(placement)
     store = BlockStore.create(placement, target, n_blocks, "text", batches)
     cut = TextCut(store, len(batches), len(store.blocks()), placement if keep_placement else None)
     log.info("read %d batches and made %d blocks in %s", cut.n_batches_read, cut.n_blocks_made, target)

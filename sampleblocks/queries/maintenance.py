@@ -13,7 +13,7 @@ from sampleblocks.sources.store import BlockStore
 def append_batches_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly arrived batches into a store without moving its rows, taking each batch in once."""
     tables = Tables(spark, data_dir)
-    store = tables.copy_as_store("collision_blocks", scratch_path(spark, "grown"))
+    store = tables.copy_as_store("collision_blocks", scratch_path(spark, "grown"), balanced=True)
     append_batches(store, tables.read("collision_batches"), ROW_KEY)
     return store.read(with_arrival=True).select(
         "batch_no", "row_id", "block_no", F.expr("arrival_no > 0 AS is_new"), "label", "features"

@@ -7,6 +7,7 @@ serves all later queries of that application for as long as the table is unchang
 
 import math
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,12 +76,12 @@ class Tables:
 
     def store(self, name: str) -> BlockStore:
         """A table of blocks as a block store, for reading only."""
-        path = self._export(name, "store", lambda path: self.copy_as_store(name, path))
+        path = self._export(name, "store", lambda path: self.copy_as_store(name, path, balanced=True))
         return BlockStore.open(self.spark, path)
 
-    def copy_as_store(self, name: str, path: str) -> BlockStore:
+    def copy_as_store(self, name: str, path: str, balanced: bool = False) -> BlockStore:
         """Write a table of blocks as a new block store."""
-        return BlockStore.create(self.read(name), path, BLOCK_COUNTS[name])
+        return BlockStore.create(self.read(name), path, BLOCK_COUNTS[name], balanced=balanced)
 
     def text_folder(self, name: str, keyed: bool = False) -> str:
         """A table of lines as a folder of text files, with each line's id if ``keyed``."""
@@ -112,7 +113,9 @@ class Tables:
         state = filesystem.fingerprint(self.spark, self.path(name))
         path = f"{shared_folder(self.spark)}/exports/{state}-{layout}/{name}"
         if not filesystem.exists(self.spark, path):
-            publish(path)
+            # A query on another thread may finish the same export first.
+            with suppress(FileExistsError):
+                publish(path)
         return path
 
     def _export_files(self, name: str, layout: str, rows: DataFrame, file_format: str, min_files: int = 1) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sampleblocks.bounds import broadcast_if_small, small_table
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import load_paths, write_numbered_files
+from sampleblocks.sources.layout import arrange, write_named_files
 from sampleblocks.sources.text import as_lines, with_line_ids
 
 # A file whose name holds this word marks a finished write and is no batch.
@@ -48,7 +48,7 @@ def read_batches(
         raise ValueError(f"there is no batch to read in {folder}")
     root = filesystem.qualify(spark, folder)
     reader = spark.read.format(file_format).option("recursiveFileLookup", True)
-    rows = load_paths(reader, spark, [filesystem.escape(f"{root}/{name}") for name in batches], len(batches))
+    rows = reader.load([filesystem.escape(f"{root}/{name}") for name in batches])
     if file_format == "text":
         rows = with_line_ids(as_lines(rows))
     # A scan reports URL-encoded paths. Decoding is done once per file here, not once per row.
@@ -62,14 +62,16 @@ def read_batches(
 def write_batches(rows: DataFrame, target: str, n_batches: int, file_format: str = "parquet") -> None:
     """Write rows that carry ``batch_no`` as a batch folder, which :func:`read_batches` numbers alike.
 
-    A batch without rows becomes an empty entry, so that later batches keep their numbers.
+    A large batch becomes a folder of files. One without rows becomes an empty folder, so that later batches
+    keep their numbers.
     """
     spark = rows.sparkSession
     name = f"batch-{{:0{len(str(n_batches))}d}}.{_EXTENSIONS[file_format]}"
     with filesystem.publishing(spark, target) as draft:
-        written = write_numbered_files(rows, draft, "batch_no", file_format, name)
+        written = write_named_files(arrange(rows, "batch_no", balanced=True), draft, "batch_no", file_format, name)
         if n_batches and not written:
             # One empty file, from which readers can learn the schema.
             rows.drop("batch_no").limit(0).write.format(file_format).save(f"{draft}/{name.format(0)}")
         for batch_no in set(range(n_batches)).difference(written):
             filesystem.make_folder(spark, f"{draft}/{name.format(batch_no)}")
+        filesystem.write_bytes(spark, f"{draft}/_{MARKER}", b"")

@@ -126,22 +126,27 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new, hidden path in ``parent``. What is still there when the block ends is removed."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        remove_own_output(spark, path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden draft path beside ``target``, which becomes ``target`` when the block ends.
+    """Yield a hidden draft path beside ``target``, which becomes ``target`` if the block succeeds.
 
-    Fails if ``target`` exists. If the block fails, the draft it made is removed; one left by a killed job is
-    invisible to readers.
+    Fails if ``target`` exists. A draft that a killed job leaves behind is invisible to readers.
     """
     require_absent(spark, target)
-    draft = f"{qualify(spark, target).rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    try:
+    with temporary_folder(spark, qualify(spark, target).rpartition("/")[0]) as draft:
         yield draft
         require_absent(spark, target)
-    except Exception:
-        remove_own_output(spark, draft)
-        raise
-    rename_all(spark, {draft: target})
+        rename_all(spark, {draft: target})
     # Renaming onto a folder that another writer has just published nests the draft instead of failing.
     if exists(spark, f"{target}/{base_name(draft)}"):
         raise FileExistsError(f"another job wrote {target} at the same time")

@@ -1,11 +1,10 @@
-"""Folders of one file per block, batch or report: writing them without oversized tasks, and loading them."""
+"""Writing one file per block, batch or report, without making one task write an oversized one."""
 
 import math
-import threading
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import input_bytes, require_positive
@@ -16,22 +15,19 @@ DEFAULT_MAX_FILE_ROWS = 10_000_000
 
 # Row groups are kept short, so that many tasks can share the reading of a single block.
 _ROW_GROUP_BYTES = 16 << 20
-_TYPICAL_ROW_BYTES = 16
-_PATHS_PER_LISTING_TASK = 16
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+_SMALL_ROW_BYTES = 16
+_FEWEST_ROWS_WORTH_SPLITTING = 300_000
 
 
 def _max_file_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a block, batch or report is split over several files."""
     limit = int(spark.conf.get(MAX_FILE_ROWS_SETTING, str(DEFAULT_MAX_FILE_ROWS)))
     require_positive(**{MAX_FILE_ROWS_SETTING: limit})
     return limit
 
 
-def _is_small(rows: DataFrame, n_files: int = 1) -> bool:
-    """Whether all of the input of ``rows`` would fit in ``n_files``, so that counting them is not worth a job."""
-    return input_bytes(rows) <= n_files * _max_file_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+def _may_exceed(rows: DataFrame, n_rows: int) -> bool:
+    """Whether the input of ``rows`` is large enough for so many rows. If not, counting is not worth a job."""
+    return input_bytes(rows) > n_rows * _SMALL_ROW_BYTES
 
 
 def files_needed(rows: DataFrame, n_files: int = 1, max_rows: int | None = None) -> int:
@@ -40,9 +36,10 @@ def files_needed(rows: DataFrame, n_files: int = 1, max_rows: int | None = None)
     A caller that knows a bound on the number of rows passes it as ``max_rows``, which saves counting them.
     """
     require_positive(n_files=n_files)
+    capacity = n_files * _max_file_rows(rows.sparkSession)
     if max_rows is None:
-        max_rows = 0 if _is_small(rows, n_files) else rows.count()
-    return n_files * max(1, math.ceil(max_rows / (n_files * _max_file_rows(rows.sparkSession))))
+        max_rows = rows.count() if _may_exceed(rows, capacity) else capacity
+    return n_files * max(1, math.ceil(max_rows / capacity))
 
 
 def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> DataFrame:
@@ -51,63 +48,45 @@ def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> Dat
     return tagged.repartitionByRange(n_tasks, *columns, "_source_task").drop("_source_task")
 
 
-def _distribute(rows: DataFrame, number: str, order: Sequence[str]) -> DataFrame:
-    spark = rows.sparkSession
-    limit = _max_file_rows(spark)
-    n_tasks = spark.sparkContext.defaultParallelism
-    if not _is_small(rows):
-        sizes = rows.groupBy(number).count()
-        largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).first()
-        if total and largest > limit:
-            return in_even_ranges(rows, math.ceil(total / limit), [number, *order])
-        n_tasks = (highest or 0) + 1
-    return rows.repartitionById(n_tasks, F.col(number))
-
-
-def write_partitioned(
-    rows: DataFrame,
-    folder: str,
-    number: str,
-    file_format: str,
-    order: Sequence[str] = (),
-    columns: Sequence[str] = ("*",),
-) -> None:
-    """Shuffle ``rows`` once, and write their ``columns`` partitioned by the int column ``number``, in ``order``.
-
-    Each number gets one file. If some number has more rows than a file should hold, the rows are cut into
-    even ranges instead: a large number then spans several tasks, and its files are in order by name.
+def arrange(rows: DataFrame, number: str, order: Sequence[str] = (), balanced: bool = False) -> DataFrame:
+    """Shuffle and sort ``rows`` once, so that each value of the int column ``number`` is one file in ``order``.
+
+    If some number has more rows than a file should hold, the rows are cut into even ranges instead: a large
+    number then spans several tasks, and its files are in order by name. If ``balanced``, that happens as soon
+    as a number has more than a core's share of the rows, which trades single files for speed.
     """
-    ordered = _distribute(rows, number, order).sortWithinPartitions(number, *order).select(*columns)
-    writer = ordered.write.format(file_format).option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy(number).save(folder)
+    n_tasks = cores = rows.sparkSession.sparkContext.defaultParallelism
+    limit = _max_file_rows(rows.sparkSession)
+    lowest_limit = min(limit, _FEWEST_ROWS_WORTH_SPLITTING) if balanced else limit
+    if _may_exceed(rows, lowest_limit):
+        sizes = rows.groupBy(number).count()
+        largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).fillna(0).first()
+        if largest > min(limit, max(lowest_limit, total / cores)):
+            ranges = in_even_ranges(rows, max(cores, math.ceil(total / limit)), [number, *order])
+            return ranges.sortWithinPartitions(number, *order)
+        n_tasks = max(cores, min(highest + 1, total // _FEWEST_ROWS_WORTH_SPLITTING))
+    return rows.repartitionById(n_tasks, F.col(number)).sortWithinPartitions(number, *order)
 
 
-def load_paths(reader: DataFrameReader, spark: SparkSession, paths: str | list[str], n_paths: int) -> DataFrame:
-    """Load ``n_paths`` files or folders, listing several per task unless the session says how many tasks to use."""
-    with _LISTING_LOCK:
-        if spark.conf.get(_LISTING_TASKS_SETTING, None):
-            return reader.load(paths)
-        spark.conf.set(_LISTING_TASKS_SETTING, math.ceil(n_paths / _PATHS_PER_LISTING_TASK))
-        try:
-            return reader.load(paths)
-        finally:
-            spark.conf.unset(_LISTING_TASKS_SETTING)
+def write_partitioned(arranged: DataFrame, folder: str, number: str, file_format: str) -> None:
+    """Write the result of :func:`arrange` with a subfolder per number."""
+    writer = arranged.write.format(file_format).option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(number).save(folder)
 
 
-def write_numbered_files(rows: DataFrame, folder: str, number: str, file_format: str, name: str) -> list[int]:
-    """Write the rows of each ``number`` to ``folder/name.format(number)``, and return the numbers written.
+def write_named_files(arranged: DataFrame, folder: str, number: str, file_format: str, name: str) -> list[int]:
+    """Write the result of :func:`arrange` to ``folder/name.format(number)``, and return the numbers written.
 
-    Where a number needs several files, its name is given to a folder of them.
+    Where a number has several files, its name is given to a folder of them.
     """
-    spark = rows.sparkSession
-    parts = f"{folder}/_parts"
-    write_partitioned(rows, parts, number, file_format)
-    files = defaultdict(list)
-    for path in filesystem.glob(spark, parts, f"{number}=*/part-*"):
-        files[path.rpartition("/")[0]].append(path)
-    sources = {
-        int(parent.rpartition("=")[2]): paths[0] if len(paths) == 1 else parent
-        for parent, paths in files.items()
-    }
-    filesystem.rename_all(spark, {path: f"{folder}/{name.format(n)}" for n, path in sources.items()})
-    return sorted(sources)
+    spark, files = arranged.sparkSession, defaultdict(list)
+    with filesystem.temporary_folder(spark, folder) as parts:
+        write_partitioned(arranged, parts, number, file_format)
+        for path in filesystem.glob(spark, parts, f"{number}=*/part-*"):
+            files[path.rpartition("/")[0]].append(path)
+        written = {
+            int(subfolder.rpartition("=")[2]): paths[0] if len(paths) == 1 else subfolder
+            for subfolder, paths in files.items()
+        }
+        filesystem.rename_all(spark, {path: f"{folder}/{name.format(n)}" for n, path in written.items()})
+    return sorted(written)

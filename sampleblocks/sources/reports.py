@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import files_needed, write_numbered_files
+from sampleblocks.sources.layout import arrange, files_needed, write_named_files
 
 
 def write_report(rows: DataFrame, target: str, file_format: str = "csv", max_rows: int | None = None) -> None:
@@ -17,6 +17,6 @@ def write_block_reports(rows: DataFrame, target: str, blocks: list[int]) -> None
     spark = rows.sparkSession
     name = "block-{}.csv"
     with filesystem.publishing(spark, target) as draft:
-        written = write_numbered_files(rows, draft, "block_no", "csv", name)
+        written = write_named_files(arrange(rows, "block_no"), draft, "block_no", "csv", name)
         for block in set(blocks).difference(written):
             filesystem.write_bytes(spark, f"{draft}/{name.format(block)}", b"")

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sampleblocks.bounds import broadcast_if_small, require_positive
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import load_paths, write_partitioned
+from sampleblocks.sources.layout import arrange, write_partitioned
 
 _DESCRIPTION = "_store.json"
 _BATCH_LIST = "_batches.json"
@@ -65,16 +65,18 @@ class BlockStore:
         n_blocks: int,
         file_format: str = "parquet",
         batches: Mapping[str, int] | None = None,
+        balanced: bool = False,
     ) -> BlockStore:
         """Write rows that carry ``block_no`` as a new store; fails if ``path`` exists.
 
         If the rows have ``batch_no``, each block is ordered by it. A ``text`` store holds only the column
-        ``line``. ``batches`` records which batch files the rows came from, with their numbers.
+        ``line``. ``batches`` records which batch files the rows came from, with their numbers. If
+        ``balanced``, a block that would hold up the write is split over several files.
         """
         store = cls._describe(rows, path, n_blocks, file_format)
         with filesystem.publishing(store.spark, path) as draft:
             replace(store, path=draft)._save_description()
-            store._write_increment(rows, f"{draft}/arrival_no=0", batches)
+            store._write_increment(rows, f"{draft}/arrival_no=0", batches, balanced)
         return store
 
     @classmethod
@@ -86,9 +88,7 @@ class BlockStore:
         return cls(spark, path, saved["n_blocks"], saved["format"], StructType.fromJson(saved["schema"]))
 
     @classmethod
-    def open_or_start(
-        cls, like: DataFrame, path: str, n_blocks: int, file_format: str = "parquet"
-    ) -> BlockStore:
+    def open_or_start(cls, like: DataFrame, path: str, n_blocks: int, file_format: str = "parquet") -> BlockStore:
         """Open the store at ``path`` for rows such as ``like``, or start an empty one there."""
         wanted = cls._describe(like, path, n_blocks, file_format)
         if not filesystem.exists(wanted.spark, path):
@@ -147,9 +147,9 @@ class BlockStore:
         names = "*" if blocks is None else "{" + ",".join(f"{block:d}" for block in sorted(set(blocks))) + "}"
         pattern = f"arrival_no=*/block_no={names}"
         schema = StructType([*self.schema, StructField("arrival_no", LongType())])
-        if folders := filesystem.glob(self.spark, self.path, pattern):
+        if filesystem.glob(self.spark, self.path, pattern):
             reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = load_paths(reader, self.spark, f"{filesystem.escape(self.path)}/{pattern}", len(folders))
+            rows = reader.load(f"{filesystem.escape(self.path)}/{pattern}")
         else:
             rows = self.spark.read.schema(schema).parquet()
         return rows.select(_quoted(schema if with_arrival else self.schema))
@@ -169,8 +169,8 @@ class BlockStore:
         if n_files == len(self.blocks()):
             return rows.selectExpr(*_quoted(self.schema), "row_index AS row_no")
         file = ["block_no", "arrival_no", "_file"]
-        rows_before = "sum(count) OVER (PARTITION BY block_no ORDER BY arrival_no, _file) - count AS _start"
-        starts = rows.groupBy(file).count().selectExpr(*file, rows_before)
+        rows_before = "sum(count) OVER (PARTITION BY block_no ORDER BY arrival_no, length(_file), _file) - count"
+        starts = rows.groupBy(file).count().selectExpr(*file, f"{rows_before} AS _start")
         numbered = rows.join(broadcast_if_small(starts, n_files), file)
         return numbered.selectExpr(*_quoted(self.schema), "_start + row_index AS row_no")
 
@@ -194,9 +194,11 @@ class BlockStore:
         content = {"n_blocks": self.n_blocks, "format": self.file_format, "schema": self.schema.jsonValue()}
         filesystem.write_json(self.spark, f"{self.path}/{_DESCRIPTION}", content)
 
-    def _write_increment(self, rows: DataFrame, folder: str, batches: Mapping[str, int] | None) -> None:
-        order = ["batch_no"] if "batch_no" in rows.columns else []
-        write_partitioned(rows, folder, "block_no", self.file_format, order, _quoted(self.schema))
+    def _write_increment(
+        self, rows: DataFrame, folder: str, batches: Mapping[str, int] | None, balanced: bool = False
+    ) -> None:
+        arranged = arrange(rows, "block_no", ["batch_no"] if "batch_no" in rows.columns else [], balanced)
+        write_partitioned(arranged.select(_quoted(self.schema)), folder, "block_no", self.file_format)
         written = _partition_numbers(self.spark, folder, "block_no=*")
         strays = [block for block in written if not 0 <= block < self.n_blocks]
         if strays:

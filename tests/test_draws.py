@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from sampleblocks.cluster import materialise
 from sampleblocks.functions.draws import draw_blocks
-from sampleblocks.operators.blocks import assign_blocks, assign_splits, merge_blocks, split_blocks, with_row_ids
+from sampleblocks.operators.blocks import assign_blocks, assign_splits, merge_blocks, split_blocks
 from tests.helpers import assert_uniform, plan_of, rows_of
 
 
@@ -25,8 +26,8 @@ def test_a_seed_gives_one_assignment_under_any_partitioning(spark):
     assert assignment(spark.range(500), 1) != assignment(spark.range(500), 2)
 
 
-def test_identical_rows_of_a_shuffled_table_get_ids_that_scatter_them(spark):
-    rows = assign_blocks(with_row_ids(spark.range(2000).repartition(5).selectExpr("'same'")), 4, ["row_id"])
+def test_identical_rows_of_a_shuffled_table_scatter_once_it_is_materialised(spark):
+    rows = assign_blocks(materialise(spark.range(2000).repartition(5).selectExpr("'same'")), 4)
     assert_uniform([row.block_no for row in rows.collect()], 4)
     assert rows_of(rows) == rows_of(rows)
 
