@@ -104,7 +104,7 @@ def block_distribution(spark: SparkSession, args: Args) -> None:
 @command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.BLOCKS, o.FEATURE, o.DRAW, o.SEED)
 def lines_to_distributions(spark: SparkSession, args: Args) -> None:
     """Convert raw lines, cut them into blocks and write frequency reports; resumes after a stop."""
-    line_format = o.line_format(args)
+    line_format = o.line_format(spark, args)
     chains.lines_to_distribution_reports(
         spark, args.source, args.target, line_format, args.blocks, args.feature, args.draw, args.seed, args.keyed
     )

@@ -51,7 +51,7 @@ def block_vs_full(spark: SparkSession, args: Args) -> DataFrame:
 @command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.BLOCKS, o.SHAPE, o.MODELS)
 def lines_to_models(spark: SparkSession, args: Args) -> DataFrame:
     """Convert raw lines, cut them into blocks and compare block and full training; resumes after a stop."""
-    line_format, shape, estimators = o.line_format(args), o.shape(args), o.estimators(args)
+    line_format, shape, estimators = o.line_format(spark, args), o.shape(args), o.estimators(args)
     return lines_to_model_comparison(
         spark, args.source, args.target, line_format, args.blocks, shape, estimators, args.seed, args.keyed
     )

@@ -12,6 +12,8 @@ from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key
 from sampleblocks.functions.lines import Baskets, LabelFirst, LabelLast, LineFormat
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.classifiers import decision_tree, logistic_regression, random_forest
+from sampleblocks.operators.lines import usual_csv_width
+from sampleblocks.sources.text import read_lines
 
 Args = argparse.Namespace
 Options = list[tuple[str, dict[str, Any]]]
@@ -65,7 +67,7 @@ WIDTH = option("--width", "the number of features", type=int, required=True)
 CANDIDATES = option("candidates", "a Parquet table with the column item_list")
 LINE_FORMAT = [
     *option("--format", "the format of the lines", required=True, choices=["label-first", "label-last", "baskets"]),
-    *option("--width", "the number of features in a label-first line", type=int),
+    *option("--width", "the number of features in a label-first line; found by an extra pass if left out", type=int),
     *KEYED,
 ]
 SHAPE = [*WIDTH, *option("--classes", "the labels that are classes", [0, 1], type=float, nargs="+")]
@@ -87,12 +89,12 @@ def key(args: Args) -> Key:
     return args.key or FILE_POSITION
 
 
-def line_format(args: Args) -> LineFormat:
-    """The format that :data:`LINE_FORMAT` names."""
+def line_format(spark: SparkSession, args: Args) -> LineFormat:
+    """The format that :data:`LINE_FORMAT` names for the lines at :data:`SOURCE`."""
     if args.format != "label-first":
         return LabelLast() if args.format == "label-last" else Baskets()
     if args.width is None:
-        raise SystemExit("--format label-first needs --width")
+        return LabelFirst(usual_csv_width(read_lines(spark, args.source, args.keyed)))
     return LabelFirst(args.width)
 
 

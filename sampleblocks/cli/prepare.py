@@ -16,7 +16,7 @@ _PARENT = option("--parent", "the folder to put the store in, if not next to the
 @command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.STRICT, option("--files", "the number of even files", type=int))
 def convert(spark: SparkSession, args: Args) -> None:
     """Convert raw lines to a Parquet table, setting bad lines aside."""
-    convert_lines(spark, args.source, args.target, o.line_format(args), args.files, args.strict, args.keyed)
+    convert_lines(spark, args.source, args.target, o.line_format(spark, args), args.files, args.strict, args.keyed)
 
 
 @command(
@@ -58,7 +58,8 @@ def cut_text_batches(spark: SparkSession, args: Args) -> None:
 @command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.BLOCKS, o.SEED)
 def lines_to_blocks(spark: SparkSession, args: Args) -> None:
     """Convert raw lines and cut them into blocks; resumes after a stop."""
-    chains.lines_to_blocks(spark, args.source, args.target, o.line_format(args), args.blocks, args.seed, args.keyed)
+    line_format = o.line_format(spark, args)
+    chains.lines_to_blocks(spark, args.source, args.target, line_format, args.blocks, args.seed, args.keyed)
 
 
 @command(o.SOURCE, o.TARGET, option("--keep", "columns to keep besides label and features", [], nargs="+"))

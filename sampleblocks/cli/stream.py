@@ -28,7 +28,7 @@ def _lines(spark: SparkSession, args: Args) -> DataFrame:
 @command(_FEED, o.LINE_FORMAT)
 def stream_convert(spark: SparkSession, args: Args) -> None:
     """Convert raw lines as they arrive, setting bad lines aside."""
-    ingest.ingest_lines(_lines(spark, args), args.target, o.line_format(args), args.poll)
+    ingest.ingest_lines(_lines(spark, args), args.target, o.line_format(spark, args), args.poll)
 
 
 @command(_PARQUET_FEED, o.BLOCKS, o.KEY, o.SEED)

@@ -17,7 +17,7 @@ def sum_outer_products(origin: np.ndarray, batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch({"cell": np.arange(total.size, dtype=np.int32), "total": total.ravel()})
 
 
-def squared_mahalanobis(centre: np.ndarray, precision: np.ndarray, vectors: pa.Array) -> pa.Array:
-    """Each vector's squared distance from ``centre`` under the inverse covariance matrix ``precision``."""
-    offsets = as_matrix(vectors, len(centre)) - centre
-    return pa.array(np.maximum(((offsets @ precision) * offsets).sum(axis=1), 0))
+def squared_mahalanobis(precision: np.ndarray, vectors: pa.Array) -> pa.Array:
+    """Each vector's squared length under the inverse covariance matrix ``precision``."""
+    matrix = as_matrix(vectors, len(precision))
+    return pa.array(np.maximum(((matrix @ precision) * matrix).sum(axis=1), 0))

@@ -19,6 +19,14 @@ def bad_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     return lines.where(line_format.is_good().eqNullSafe(False) | F.isnull("line"))
 
 
+def usual_csv_width(lines: DataFrame) -> int:
+    """The number of features that most label-first lines have, for when it is not known beforehand."""
+    width = lines.selectExpr("mode(regexp_count(trim(TRAILING ',' FROM line), ','), true)").first()[0]
+    if not width:
+        raise ValueError("most lines hold no feature")
+    return width
+
+
 def explain_bad_csv_lines(lines: DataFrame, width: int) -> DataFrame:
     """Replace each bad label-first line by its first faulty ``field_no``, the ``reason`` and ``n_fields``."""
     good_start = F.regexp_extract("line", rf"\A(?:{CSV_NUMBER}(?:,|\z))*+", 0)

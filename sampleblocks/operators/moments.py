@@ -74,12 +74,13 @@ def joint_distance(records: DataFrame, width: int) -> DataFrame:
     # Inverting correlations rather than covariances makes the cut-off for singularity independent of units.
     correlations, scales = correlation(covariances)
     precision = np.linalg.pinv(correlations, 1e-10, hermitian=True) * np.outer(scales, scales)
-    squared_length = F.arrow_udf(lambda vectors: kernel.squared_mahalanobis(means, precision, vectors), "double")
+    squared_length = F.arrow_udf(lambda offsets: kernel.squared_mahalanobis(precision, offsets), "double")
+    centre = ", ".join(f"{mean!r}D" for mean in means.tolist())
     return (
         all_features(records, width, ["block_no"])
         .groupBy("block_no", "feature_no")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("avg(value) AS mean"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"avg(value - array({centre})[feature_no]) AS shift"))
         .groupBy("block_no", "n_rows")
-        .agg(F.expr("sort_array(collect_list(struct(feature_no, mean))).mean AS means"))
-        .select("block_no", "n_rows", (F.col("n_rows") * squared_length("means")).alias("t_squared"))
+        .agg(F.expr("sort_array(collect_list(struct(feature_no, shift))).shift AS offset"))
+        .select("block_no", "n_rows", (F.col("n_rows") * squared_length("offset")).alias("t_squared"))
     )

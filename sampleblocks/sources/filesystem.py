@@ -8,6 +8,7 @@ import hashlib
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -120,8 +121,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
-def remove_own_output(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Only for one that the caller has made itself in this run."""
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this module has made in this run."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 
@@ -133,7 +134,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        remove_own_output(spark, path)
+        _remove_own(spark, path)
 
 
 @contextmanager
@@ -150,3 +151,23 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     # Renaming onto a folder that another writer has just published nests the draft instead of failing.
     if exists(spark, f"{target}/{base_name(draft)}"):
         raise FileExistsError(f"another job wrote {target} at the same time")
+
+
+class Versions:
+    """Publishes successive versions of one result, and keeps only the latest few of those it has published.
+
+    Versions from an earlier run are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, n_kept: int) -> None:
+        self._spark, self._n_kept = spark, n_kept
+        self._published: deque[str] = deque()
+
+    @contextmanager
+    def publishing(self, target: str) -> Iterator[str]:
+        """As :func:`publishing`, for the next version."""
+        with publishing(self._spark, target) as draft:
+            yield draft
+        self._published.append(target)
+        if len(self._published) > self._n_kept:
+            _remove_own(self._spark, self._published.popleft())

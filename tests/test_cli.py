@@ -18,7 +18,7 @@ def home(spark, tmp_path_factory):
     write_lines(folder / "raw/a.csv", [",".join(map(str, [2 * y - 1, *x])) for x, y in zip(matrix, labels)] + ["?"])
     write_lines(folder / "baskets/a.txt", ["1,2,3", "2,1", "3"])
     write_parquet(folder / "candidates.parquet", item_list=[[1, 2], [2, 3]])
-    run(folder, "convert ~/raw ~/converted --format label-first --width 4 --files 3")
+    run(folder, "convert ~/raw ~/converted --format label-first --files 3")
     run(folder, "cut-batches ~/converted/records ~/store")
     return folder
 

@@ -129,7 +129,7 @@ def test_each_batch_is_appended_once_even_after_a_stop(store, folder, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(filesystem, "rename_all", stop)
-        patch.setattr(filesystem, "remove_own_output", stop)
+        patch.setattr(filesystem, "_remove_own", stop)
         maintain.append_batch_folder(store, str(folder), ["row_id"])
     assert_same_rows(store.read(), before)
 
