@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sampleblocks.cli import analyse, learn, prepare, stream
+from sampleblocks.cli import analyse, baskets, learn, prepare, stream
 from sampleblocks.cli.options import Command
 from sampleblocks.session import build_session
 from sampleblocks.sources import filesystem
@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("sampleblocks", description="Make and analyse random sample blocks.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for module in (prepare, analyse, learn, stream):
+    for module in (prepare, analyse, baskets, learn, stream):
         for command in vars(module).values():
             if isinstance(command, Command):
                 command.add_to(subcommands)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sampleblocks.cli import options as o
 from sampleblocks.cli.options import Args, command, option
-from sampleblocks.functions.lines import Baskets
-from sampleblocks.operators import cdf, coverage, distribution, estimates, mining, moments
+from sampleblocks.operators import cdf, coverage, distribution, estimates, moments
 from sampleblocks.operators.batches import audit_records
-from sampleblocks.operators.lines import explain_bad_csv_lines, parse_lines
+from sampleblocks.operators.lines import explain_bad_csv_lines
 from sampleblocks.plans import chains, reports
 from sampleblocks.plans.progressive import progressive_means
 from sampleblocks.sources.labelled import read_labelled
@@ -88,6 +87,12 @@ def refine_means(spark: SparkSession, args: Args) -> DataFrame:
     return progressive_means(BlockStore.open(spark, args.store), args.width, args.precision)
 
 
+@command(o.STORE, o.FEATURE, o.OUTPUT)
+def error_curve(spark: SparkSession, args: Args) -> DataFrame:
+    """Show how the error in one feature falls as blocks are added."""
+    return cdf.error_curve(BlockStore.open(spark, args.store).read(), args.feature)
+
+
 @command(o.SOURCE, o.TARGET, o.FEATURE, _BIN_FIRST)
 def total_distribution(spark: SparkSession, args: Args) -> None:
     """Write one feature's frequency table over a whole labelled data set."""
@@ -108,31 +113,3 @@ def lines_to_distributions(spark: SparkSession, args: Args) -> None:
     chains.lines_to_distribution_reports(
         spark, args.source, args.target, line_format, args.blocks, args.feature, args.draw, args.seed, args.keyed
     )
-
-
-@command(o.SOURCE, o.CANDIDATES, o.TARGET, o.STRICT, o.KEYED)
-def itemset_support(spark: SparkSession, args: Args) -> None:
-    """Write, for each candidate itemset, the number of baskets in text files that contain it."""
-    candidates = spark.read.parquet(args.candidates)
-    reports.report_itemset_support(spark, args.source, candidates, args.target, args.strict, args.keyed)
-
-
-@command(
-    o.SOURCE,
-    option("--min-share", "the lowest share of the baskets that must hold an itemset", 0.01),
-    option("--blocks", "mine only one of this many random blocks, then count on all", type=int),
-    option("--min-confidence", "give association rules of at least this confidence instead", type=float),
-    o.KEYED,
-    o.SEED,
-    o.OUTPUT,
-)
-def mine(spark: SparkSession, args: Args) -> DataFrame:
-    """Find frequent itemsets or association rules in text files of baskets."""
-    baskets = parse_lines(read_lines(spark, args.source, args.keyed), Baskets())
-    if args.blocks is None:
-        found = mining.frequent_itemsets(baskets, args.min_share)
-    else:
-        found = mining.block_mined_itemsets(baskets, ["line_id"], args.min_share, args.blocks, seed=args.seed)
-    if args.min_confidence is None:
-        return mining.describe_itemsets(found)
-    return mining.association_rules(found, args.min_confidence)

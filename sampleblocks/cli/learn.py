@@ -106,6 +106,13 @@ def odds_ratios(spark: SparkSession, args: Args) -> DataFrame:
     return report(_stored(spark, args), o.shape(args))
 
 
+@command(o.STORE, _TEST, o.SHAPE, o.OUTPUT)
+def block_vs_batch(spark: SparkSession, args: Args) -> DataFrame:
+    """Score a two-class logistic regression fitted on each block, and one fitted on each batch."""
+    stored, test = BlockStore.open(spark, args.store).read_in_batches(), read_labelled(spark, args.test)
+    return ensembles.accuracy_per_unit(stored, test, o.shape(args), {"block": "block_no", "batch": "batch_no"})
+
+
 @command(o.STORE, o.SOURCE, o.SHAPE, _KEEP, o.OUTPUT)
 def vote(spark: SparkSession, args: Args) -> DataFrame:
     """Classify records by the majority of one tree per block."""

@@ -74,15 +74,22 @@ class Candidates:
 
     def support(self, baskets: DataFrame) -> DataFrame:
         """For each distinct list, written as ``itemset``, its ``support`` among the ``n_baskets``; 0 included."""
-        counts = self._count_matches(baskets, [])
+        hits = self._named_matches(baskets, []).selectExpr("itemset", "1 AS hit")
+        zeros = self._itemsets().selectExpr("itemset", "0 AS hit")
+        counts = pin(hits.union(zeros).groupBy("itemset").agg(F.expr("sum(hit) AS support")))
         n_baskets = counts.where("itemset IS NULL").select("support").scalar()
-        return self._fill_in(self._itemsets().withColumn("n_baskets", n_baskets), counts, [])
+        return counts.where("itemset IS NOT NULL").withColumn("n_baskets", F.coalesce(n_baskets, F.lit(0)))
 
     def support_by(self, baskets: DataFrame, batch: str) -> DataFrame:
         """As :meth:`support`, for each value of the column ``batch``, which names a file or batch."""
-        counts = self._count_matches(baskets, [batch])
-        sizes = counts.where("itemset IS NULL").selectExpr(f"collect_list(struct({batch}, support AS n_baskets))")
-        return self._fill_in(self._itemsets().select("*", F.inline(sizes.scalar())), counts, [batch])
+        counts = pin(self._named_matches(baskets, [batch]).groupBy(batch, "itemset").count())
+        batches = counts.where("itemset IS NULL").selectExpr(f"collect_list(struct({batch}, count AS n_baskets))")
+        return (
+            self._itemsets()
+            .select("itemset", F.inline(batches.scalar()))
+            .join(counts, [batch, "itemset"], "left")
+            .selectExpr(batch, "itemset", "coalesce(count, 0) AS support", "n_baskets")
+        )
 
     def _by_anchor(self) -> DataFrame:
         common = "array({})".format(", ".join(map(str, self.common_items[-_N_COMMON_ITEMS:])))
@@ -97,17 +104,10 @@ class Candidates:
     def _itemsets(self) -> DataFrame:
         return self.rows.select("item_list").distinct().withColumn("itemset", render_itemset("item_list"))
 
-    def _count_matches(self, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-        # An extra empty list without a name matches every basket, so that the same pass counts the baskets.
+    def _named_matches(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Matches by ``itemset``. Every basket also matches a null one, so that the same pass counts the baskets."""
         extra = small_table(self.rows.sparkSession, [([], None)], "item_list array<int>, itemset string")
-        matches = replace(self, rows=self._itemsets().union(extra)).match(baskets.select(*by, "item_set"))
-        return pin(matches.groupBy(*by, "itemset").agg(F.expr("count(*) AS support")))
-
-    @staticmethod
-    def _fill_in(cells: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        return cells.join(counts, [*by, "itemset"], "left").selectExpr(
-            *by, "itemset", "coalesce(support, 0) AS support", "coalesce(n_baskets, 0) AS n_baskets"
-        )
+        return replace(self, rows=self._itemsets().union(extra)).match(baskets.select(*keep, "item_set"))
 
 
 def running_support(baskets: DataFrame, candidates: DataFrame, batch: str = "file_path") -> DataFrame:

@@ -74,7 +74,7 @@ def _condense(baskets: DataFrame, items: list[int], by: Sequence[str] = ()) -> D
     """Keep only the given items, in ascending order, and turn equal baskets into one with their ``count``."""
     listed = ", ".join(map(str, items)) or "NULL"
     trimmed = F.expr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
-    return baskets.select(*by, trimmed).groupBy(*by, "item_set").count()
+    return pin(baskets.select(*by, trimmed).groupBy(*by, "item_set").count())
 
 
 def _keep_frequent(matches: DataFrame, by: Sequence[str], min_support: int) -> DataFrame:
@@ -118,8 +118,8 @@ def frequent_itemsets(
     """Every non-empty set of items, of any size, that at least ``min_share`` of the baskets hold."""
     with cached(baskets.select("item_set")) as item_sets:
         n_baskets, items = _frequent_items(item_sets, min_share)
-        with cached(_condense(item_sets, items)) as condensed:
-            found = _mine(condensed, items, _at_least(min_share, n_baskets), max_lookahead)
+        condensed = _condense(item_sets, items)
+    found = _mine(condensed, items, _at_least(min_share, n_baskets), max_lookahead)
     return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
 
 
@@ -138,13 +138,12 @@ def block_mined_itemsets(
     """
     with cached(mark_drawn_blocks(baskets, n_blocks, 1, key, seed).select("is_drawn", "item_set")) as marked:
         n_baskets, items = _frequent_items(marked, min_share)
-        min_support = _at_least(min_share, n_baskets)
-        block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
-        with cached(_condense(marked, items, ["is_drawn"])) as condensed:
-            candidates = _mine(condensed.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
-            matches = Candidates.of(candidates.select("item_list")).match(condensed)
-            found = pin(_keep_frequent(matches, ["item_list"], min_support))
-    return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
+        condensed = _condense(marked, items, ["is_drawn"])
+    min_support = _at_least(min_share, n_baskets)
+    block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
+    candidates = _mine(condensed.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
+    matches = Candidates.of(candidates.select("item_list")).match(condensed)
+    return pin(_keep_frequent(matches, ["item_list"], min_support)).selectExpr("*", f"{n_baskets}L AS n_baskets")
 
 
 def describe_itemsets(itemsets: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from sampleblocks.operators.blocks import assign_blocks, merge_blocks, split_blo
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import list_batches, number_names, read_batches, tag_batches
 from sampleblocks.sources.labelled import as_labelled
-from sampleblocks.sources.store import BlockStore
-from sampleblocks.streaming.feeds import CHECKPOINT
+from sampleblocks.sources.store import CHECKPOINT, BlockStore
 
 
 def append_batches(

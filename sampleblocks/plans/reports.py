@@ -63,7 +63,7 @@ def report_itemset_support(
     lines = read_lines(spark, source, keyed)
     with filesystem.publishing(spark, target) as draft:
         asked = Candidates.of(candidates)
-        supports = pin(asked.support(parse_lines(lines, Baskets(), strict)).select("itemset", "support"))
+        supports = asked.support(parse_lines(lines, Baskets(), strict)).select("itemset", "support")
         write_report(supports.selectExpr("concat(itemset, ': ', support)"), f"{draft}/support", "text", asked.n_items)
         if not strict:
             bad_lines(lines, Baskets()).write.parquet(f"{draft}/{QUARANTINE}")

@@ -24,6 +24,9 @@ from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.layout import arrange, write_partitioned
 
+# Where a stream keeps its checkpoint, inside the store or other folder that it writes.
+CHECKPOINT = "_checkpoint"
+
 _DESCRIPTION = "_store.json"
 _BATCH_LIST = "_batches.json"
 

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sampleblocks.sources import filesystem
+from sampleblocks.sources.store import CHECKPOINT
 from sampleblocks.sources.text import as_lines
 
-CHECKPOINT = "_checkpoint"
-
 
 def _reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
     reader = spark.readStream

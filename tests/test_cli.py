@@ -99,12 +99,16 @@ TABLES_WRITTEN = {
     "estimate correlations ~/store --width 4 --draw 2 --output @": 6,
     "estimate-classes ~/store --band 1000 --output @": 2,
     "refine-means ~/store --width 4 --output @": 4,
+    "error-curve ~/store --output @": 3,
+    "support-by-file ~/baskets ~/candidates.parquet --output @": 2,
+    "estimate-support ~/baskets ~/candidates.parquet --blocks 5 --output @": 2,
     "mine ~/baskets --min-share 0.5 --min-confidence 1 --output @": 2,
     "confusion ~/store --width 4 --max-depth 2 --output @": 8,
     "learning-curve ~/store ~/converted/records --width 4 --max-depth 2 --output @": 3,
     "cross-validate ~/store --width 4 --max-depth 2 --folds 2 --output @": 2,
     "tune ~/store ~/converted/records --width 4 --max-depths 1 2 --min-leaves 5 --output @": 2,
     "odds-ratios ~/store --width 4 --per-block --output @": 12,
+    "block-vs-batch ~/store ~/converted/records --width 4 --output @": 6,
     "vote ~/store ~/converted/records --width 4 --output @": 900,
     "grow-ensemble ~/store ~/converted/records --width 4 --output @": 1,
 }

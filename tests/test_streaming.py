@@ -10,8 +10,9 @@ from sampleblocks.learning.classifiers import decision_tree
 from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.operators.distribution import block_value_counts, with_total_counts
 from sampleblocks.plans.maintain import append_batch_folder, compact_store
+from sampleblocks.sources.store import CHECKPOINT
 from sampleblocks.streaming import ingest, monitors, scoring
-from sampleblocks.streaming.feeds import CHECKPOINT, line_feed, parquet_feed
+from sampleblocks.streaming.feeds import line_feed, parquet_feed
 from tests.helpers import (
     assert_same_rows,
     assert_uniform,
