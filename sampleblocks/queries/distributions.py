@@ -24,6 +24,18 @@ TOTAL_DISTRIBUTION_SQL = f"""
     FROM (SELECT features[1] AS value FROM terrain_blocks) WHERE value IS NOT NULL GROUP BY value"""
 
 
+def binned_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the frequency report of a continuous feature, with one row per whole number, and read it back."""
+    target = scratch_path(spark, "binned-distribution")
+    counts = report_total_distribution(spark, Tables(spark, data_dir).path("collision_blocks"), target, bin_first=True)
+    return spark.read.csv(target, counts.schema)
+
+
+BINNED_DISTRIBUTION_SQL = f"""
+    SELECT {_TRUNCATED} AS data, count(*) AS count
+    FROM (SELECT features[1] AS value FROM collision_blocks) WHERE value IS NOT NULL GROUP BY 1"""
+
+
 def block_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records per value of the first feature in four drawn blocks, and write a report for each."""
     store = Tables(spark, data_dir).store("terrain_blocks")

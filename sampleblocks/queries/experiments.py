@@ -40,6 +40,15 @@ def multiclass_block_vs_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_block_vs_full(store, target, TERRAIN, standard_estimators(), ROW_KEY).drop("n_correct", "fit_seconds")
 
 
+def held_out_block_vs_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare block and full training of a tree, with fit times, keeping the test rows out of the block as well.
+
+    A tree partly remembers its training rows, so a block that includes test rows flatters it a little.
+    """
+    records, estimators = Tables(spark, data_dir).store("terrain_blocks").read(), {"decision_tree": decision_tree()}
+    return experiments.block_vs_full(records, TERRAIN, estimators, ROW_KEY, whole_block=False)
+
+
 def csv_to_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from label-first CSV to 100 blocks, and compare block and full training on them."""
     source, target = Tables(spark, data_dir).text_folder("collision_lines", keyed=True), scratch_path(spark, "chain")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sampleblocks.cluster import scratch_path
 from sampleblocks.operators import blocks
-from sampleblocks.plans.maintain import append_batches, expire_batches
+from sampleblocks.plans.maintain import append_batches, compact_store, expire_batches
 from sampleblocks.queries.tables import BLOCK_COUNTS, ROW_KEY, Tables
 from sampleblocks.sources.store import BlockStore
+from sampleblocks.streaming.ingest import grow_store
 
 
 def append_batches_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,13 @@ def order_blocks_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_numbered().select("row_id", "block_no", "batch_no", "row_no")
 
 
+def compact_grown_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow ten blocks from a stream, which adds a file per increment to each, and compact them to one file each."""
+    records = Tables(spark, data_dir).parquet_stream("collision_batches").select("row_id", "label", "features")
+    grown = grow_store(records, scratch_path(spark, "grown"), 10, ROW_KEY)
+    return compact_store(grown, scratch_path(spark, "compacted")).read_numbered()
+
+
 def merge_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge 100 blocks into 10 larger ones that are still random samples, without a new draw."""
     n_blocks = 10

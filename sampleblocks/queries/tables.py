@@ -1,8 +1,9 @@
 """The standard tables of a data folder, and the same rows in the file layouts that jobs read.
 
 A table is one Parquet file or folder, ``<data_dir>/<name>.parquet``. Jobs read text folders, batch folders and
-block stores. A table is exported to such a layout the first time a Spark application asks for it, and the export
-serves all later queries of that application for as long as the table is unchanged.
+block stores. A table that already is a block store, or a folder of files to stream, is used where it lies. Any other
+is exported the first time a Spark application asks for a layout, and the export serves all later queries of that
+application for as long as the table is unchanged.
 """
 
 import math
@@ -18,7 +19,7 @@ from sampleblocks.functions.records import RecordShape
 from sampleblocks.operators.batches import listed_batches
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import number_names, tag_batches, write_batches
-from sampleblocks.sources.store import BlockStore
+from sampleblocks.sources.store import BlockStore, is_store
 from sampleblocks.sources.text import as_text
 from sampleblocks.streaming.feeds import line_feed, parquet_feed
 
@@ -76,7 +77,9 @@ class Tables:
 
     def store(self, name: str) -> BlockStore:
         """A table of blocks as a block store, for reading only."""
-        path = self._export(name, "store", lambda path: self.copy_as_store(name, path, balanced=True))
+        path = self.path(name)
+        if not is_store(self.spark, path):
+            path = self._export(name, "store", lambda target: self.copy_as_store(name, target, balanced=True))
         return BlockStore.open(self.spark, path)
 
     def copy_as_store(self, name: str, path: str, balanced: bool = False) -> BlockStore:
@@ -100,7 +103,9 @@ class Tables:
 
     def parquet_stream(self, name: str, n_increments: int = 2) -> DataFrame:
         """A table as a stream of Parquet files that arrives in a few increments."""
-        folder = self._export_files(name, "feed", self.read(name), "parquet", _MIN_FEED_FILES)
+        folder = self.path(name)
+        if len(filesystem.glob(self.spark, folder, "*.parquet")) < n_increments:
+            folder = self._export_files(name, "feed", self.read(name), "parquet", _MIN_FEED_FILES)
         return parquet_feed(self.spark, folder, SCHEMAS[name], self._files_per_increment(folder, n_increments))
 
     def line_stream(self, name: str, keyed: bool = False, n_increments: int = 2) -> DataFrame:

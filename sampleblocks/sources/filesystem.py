@@ -15,6 +15,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers do not skip.
+VISIBLE = "[^_.]*"
+
 
 def _java_class(spark: SparkSession, name: str) -> Any:
     return getattr(spark.sparkContext._jvm, name)
@@ -68,7 +71,7 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without markers and other names that Spark's readers skip."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"{folder} does not exist")
-    return [base_name(path) for path in glob(spark, folder, "[^_.]*")]
+    return [base_name(path) for path in glob(spark, folder, VISIBLE)]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

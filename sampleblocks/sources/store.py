@@ -85,7 +85,7 @@ class BlockStore:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BlockStore:
         """Open an existing store. No block is read."""
-        if not filesystem.exists(spark, f"{path}/{_DESCRIPTION}"):
+        if not is_store(spark, path):
             raise FileNotFoundError(f"{path} is not a block store")
         saved = filesystem.read_json(spark, f"{path}/{_DESCRIPTION}")
         return cls(spark, path, saved["n_blocks"], saved["format"], StructType.fromJson(saved["schema"]))
@@ -148,13 +148,13 @@ class BlockStore:
         A block named twice comes once, and a block without rows adds nothing.
         """
         names = "*" if blocks is None else "{" + ",".join(f"{block:d}" for block in sorted(set(blocks))) + "}"
-        pattern = f"arrival_no=*/block_no={names}"
+        folders = filesystem.glob(self.spark, self.path, f"arrival_no=*/block_no={names}")
+        if blocks is None:
+            folders = sorted({folder.rpartition("/")[0] for folder in folders})
         schema = StructType([*self.schema, StructField("arrival_no", LongType())])
-        if filesystem.glob(self.spark, self.path, pattern):
-            reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = reader.load(f"{filesystem.escape(self.path)}/{pattern}")
-        else:
-            rows = self.spark.read.schema(schema).parquet()
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # With no folder to take block_no from, only Parquet accepts the schema.
+        rows = reader.load(list(map(filesystem.escape, folders)), self.file_format if folders else "parquet")
         return rows.select(_quoted(schema if with_arrival else self.schema))
 
     def read_in_batches(self) -> DataFrame:
@@ -210,6 +210,11 @@ class BlockStore:
             filesystem.write_json(self.spark, f"{folder}/{_BATCH_LIST}", dict(batches))
 
 
+def is_store(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a block store."""
+    return filesystem.exists(spark, f"{path}/{_DESCRIPTION}")
+
+
 def _partition_numbers(spark: SparkSession, folder: str, pattern: str) -> list[int]:
     return sorted({int(path.rpartition("=")[2]) for path in filesystem.glob(spark, folder, pattern)})
 

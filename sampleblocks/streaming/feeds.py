@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sampleblocks.sources import filesystem
@@ -12,7 +12,8 @@ from sampleblocks.sources.text import as_lines
 
 
 def _reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark would skip a file whose time stamp is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader if files_per_increment is None else reader.option("maxFilesPerTrigger", files_per_increment)
 
 
@@ -38,13 +39,23 @@ def run_increments(
     After a stop, the last increment may come again with the same rows and number. ``take_in`` must then skip
     whatever it has published already.
     """
-    spark, checkpoint = stream.sparkSession, f"{target}/{CHECKPOINT}"
-    is_fresh = not filesystem.exists(spark, checkpoint)
-    if is_fresh and filesystem.exists(spark, target) and filesystem.visible_names(spark, target):
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(take_in), target, poll_seconds)
+
+
+def append_to_table(stream: DataFrame, target: str, poll_seconds: int | None = None) -> DataFrame:
+    """Append a stream to a Parquet table through Spark's own exactly-once file sink, and return the table."""
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.format("parquet").option("path", target), target, poll_seconds)
+    return spark.read.schema(stream.schema).parquet(target)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, target: str, poll_seconds: int | None) -> None:
+    checkpoint = f"{target}/{CHECKPOINT}"
+    if not filesystem.exists(spark, checkpoint) and filesystem.glob(spark, target, filesystem.VISIBLE):
         # A new checkpoint numbers increments from 0 again, and they would be mistaken for replays.
         raise FileExistsError(f"{target} holds data that did not come from this stream")
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = stream.writeStream.foreachBatch(take_in).trigger(**trigger).start(checkpointLocation=checkpoint)
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -132,7 +132,7 @@ FOLDERS_WRITTEN = {
     "watch-block-means ~/converted/records @ --width 4 --blocks 2": "after-0000000000",
     "watch-drift ~/converted/records @ ~/store --width 4": "after-0000000000",
     "watch-itemsets ~/baskets @ ~/candidates.parquet": "after-0000000000",
-    "stream-score ~/converted/records @ ~/store --width 4 --max-depth 2": "scored/arrival_no=0",
+    "stream-score ~/converted/records @ ~/store --width 4 --max-depth 2": "scored/_spark_metadata/0",
     "stream-refit ~/converted/records @ --width 4 --max-depth 2 --blocks 2": "models/after-0000000000",
 }
 

@@ -1,10 +1,14 @@
 """One model per block, fitted in a task or on the cluster, and ensembles of them."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.kernels import trees
+from sampleblocks.kernels import cdf, covariance, logistic, models, trees
 from sampleblocks.learning import ensembles
 from sampleblocks.learning.per_group import LogisticLearner, TreeLearner, fit_per_group, in_portions
 from sampleblocks.plans.progressive import progressive_tree_ensemble
@@ -49,6 +53,12 @@ def test_a_tree_takes_the_best_split_and_respects_its_limits(seed):
     assert np.unique([path[-1] for path in paths], return_counts=True)[1].min() >= 12
 
 
+def test_kernels_load_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps([cdf, covariance, logistic, models, trees])
+    load = "import pickle, sys; sys.modules['sampleblocks'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
+
+
 def test_the_top_of_a_deep_tree_is_the_shallow_tree():
     matrix, labels = noisy_examples(500)
     shallow, deep = (trees.grow_tree(matrix, labels.astype(int), depth, 1, 32) for depth in (3, 9))
@@ -64,10 +74,10 @@ def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_value
     matrix[:, 2] = 0.1
     records = records_of(spark, matrix, labels).selectExpr("int(row_id >= 100) AS block_no", "label", "features")
 
-    models = sorted(fit_per_group(records, SHAPE, LogisticLearner(), max_task_values=max_task_values).collect())
+    fitted = sorted(fit_per_group(records, SHAPE, LogisticLearner(), max_task_values=max_task_values).collect())
 
-    assert [(model.block_no, model.n_train) for model in models] == [(0, 100), (1, 400)]
-    for model, rows in zip(models, [slice(100), slice(100, 500)]):
+    assert [(model.block_no, model.n_train) for model in fitted] == [(0, 100), (1, 400)]
+    for model, rows in zip(fitted, [slice(100), slice(100, 500)]):
         _, weights, margins = plain_logistic(matrix[rows], labels[rows])
         assert model.weights == pytest.approx(weights, abs=1e-6)
         assert matrix @ model.coefficients + model.intercept == pytest.approx(margins(matrix), abs=1e-5)
@@ -78,8 +88,8 @@ def test_trees_fitted_either_way_vote_together_in_any_portions(spark):
         "int(least(row_id div 400, 2)) AS block_no", "label", "features"
     )
     matrix, labels = noisy_examples(400, seed=1)
-    models = fit_per_group(stored, SHAPE, TreeLearner(), max_task_values=4 * 500)
-    portions = list(in_portions(models, 2))
+    fitted = fit_per_group(stored, SHAPE, TreeLearner(), max_task_values=4 * 500)
+    portions = list(in_portions(fitted, 2))
     guesses = [walk(tree, matrix) for portion in portions for tree in portion]
 
     voted = ensembles.vote(records_of(spark, matrix, labels), SHAPE, TreeLearner(), portions)

@@ -61,13 +61,21 @@ def test_split_blocks_stay_within_their_old_block(spark, odd_dir):
     assert_uniform([row.new_block_no - 4 * row.block_no for row in rows], 4)
 
 
-def test_row_numbers_follow_arrival_order(spark, odd_dir):
-    rows = maintenance.order_blocks_by_arrival(spark, odd_dir).collect()
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (maintenance.order_blocks_by_arrival, "SELECT row_id, block_no, batch_no FROM collision_blocks"),
+        (maintenance.compact_grown_store, "SELECT row_id, label, features FROM collision_batches"),
+    ],
+    ids=["stored", "grown"],
+)
+def test_row_numbers_follow_arrival_order(spark, odd_dir, query, sql):
+    rows = query(spark, odd_dir).collect()
     blocks = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.batch_no, row.row_no)):
         blocks[row.block_no].append(row.row_no)
 
-    assert_holds(rows, odd_dir, "SELECT row_id, block_no, batch_no FROM collision_blocks")
+    assert_holds(rows, odd_dir, sql)
     assert all(numbers == list(range(len(numbers))) for numbers in blocks.values())
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs: results that do not depend on increments, restarts and replays."""
 
+import os
 from datetime import date, datetime, timezone
 
 import pytest
@@ -119,6 +120,7 @@ def test_late_rows_correct_their_day_and_a_replay_counts_nothing_twice(spark, tm
     forget_last_commit(target)
     for name, year, label in [("a", 2025, 1.0), ("b", 2025, 1.0), ("c", 2025, 5.0), ("late", 2020, 1.0)]:
         land(name, year, label)
+    os.utime(source / "late", (0, 0))
 
     assert_same_rows(run(), [(date(2020, 3, 1), 2, 1, 1, 0), (date(2025, 3, 1), 3, 0, 2, 1)])
     assert [int(path.name[-1]) for path in sorted(target.glob("after-*"))] == [0, 2, 3, 4]
@@ -152,7 +154,7 @@ def test_a_restart_scores_with_the_first_model(spark, tmp_path):
     scored = run(stored.selectExpr("1 - label AS label", "features")).collect()
 
     assert len({row.row_id for row in scored}) == len(scored) == 600
-    assert sum(row.label == row.prediction for row in scored if row.arrival_no == 1) > 240
+    assert sum(row.label == row.prediction for row in scored if row.row_id >= 1000) > 240
 
 
 def test_each_increment_is_scored_by_a_model_of_earlier_ones(spark, tmp_path):
