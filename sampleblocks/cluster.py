@@ -12,7 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 4
+
+_FEWEST_CONCURRENT_JOBS, _MOST_CONCURRENT_JOBS = 4, 64
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,8 +63,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for every item, a few at a time, so that one job's short stages leave no cores idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], tasks_per_job: int | None = None
+) -> list[Result]:
+    """Run ``job`` for every item, a few at a time, so that one job's short stages leave no cores idle.
+
+    If the jobs are known to have only ``tasks_per_job`` tasks each, as many run as it takes to fill the cluster.
+    """
+    n_jobs = spark.sparkContext.defaultParallelism // tasks_per_job if tasks_per_job else 0
+    with ThreadPoolExecutor(min(max(n_jobs, _FEWEST_CONCURRENT_JOBS), _MOST_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

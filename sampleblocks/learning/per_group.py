@@ -134,7 +134,7 @@ def _fit_on_cluster(usable: DataFrame, n_rows: int, shape: RecordShape, learner:
         model = learner.on_cluster(by_group.where(F.col(group) == group_no), shape, sizes[group_no])
         return {group: group_no, "n_train": sizes[group_no], **model}
 
-    return concurrently(spark, fit_one, sizes)
+    return concurrently(spark, fit_one, sizes, tasks_per_job=n_tasks // max(len(sizes), 1) + 1)
 
 
 def collect_models(models: DataFrame, max_models: int = MODELS_PER_BROADCAST) -> list[dict]:
