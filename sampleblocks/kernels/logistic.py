@@ -1,47 +1,90 @@
-"""Two-class logistic regression for training sets that fit in one task."""
+"""Two-class logistic regression by Newton's method.
+
+A step needs only sums over the rows. So the same search serves a group that lies in one task and one that is
+spread over many.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from sampleblocks.kernels.arrays import as_matrix
 
 _MAX_STEPS = 100
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-10
 
 
-def _minimise(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Newton's method on mean log-loss plus ``penalties / 2`` times the squared weights."""
+class NewtonSearch:
+    """The search for the least mean log-loss plus ``reg_param / 2`` times the squared standardised weights.
+
+    A feature whose deviation is 0 weighs 0. Rows of a single class give an infinite intercept, so that the
+    model always predicts that class.
+    """
 
-    def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
-        return np.mean(np.logaddexp(0, margins) - targets * margins) + penalties @ weights**2 / 2
+    def __init__(self, means: np.ndarray, deviations: np.ndarray, share_of_ones: float, reg_param: float) -> None:
+        self._means = means
+        self._scales = np.divide(1, deviations, out=np.zeros(len(means)), where=deviations > 0)
+        self._penalties = np.append(0, np.full(len(means), reg_param))
+        with np.errstate(divide="ignore"):
+            self._weights = np.append(np.log(share_of_ones) - np.log1p(-share_of_ones), np.zeros(len(means)))
+        self._step, self._least_loss, self._n_steps = 0, np.inf, 0
+        self.is_done = share_of_ones in (0, 1)
 
-    weights = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        chances = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (chances - targets) / len(design) + penalties * weights
-        curvature = (design.T * (chances * (1 - chances))) @ design / len(design) + np.diag(penalties)
-        step, ceiling = np.linalg.solve(curvature, gradient), loss(weights) + _TOLERANCE
-        while loss(weights - step) > ceiling:
-            step /= 2
-        weights -= step
-        if step @ step < _TOLERANCE:
-            break
-    return weights
+    def sums(self, matrix: np.ndarray, class_nos: np.ndarray) -> np.ndarray:
+        """The count, loss, gradient and curvature of some rows at the present weights, as one vector."""
+        design = np.insert((matrix - self._means) * self._scales, 0, 1.0, axis=1)
+        margins = design @ self._weights
+        chances = (1 + np.tanh(margins / 2)) / 2
+        loss = np.sum(np.logaddexp(0, margins) - class_nos * margins)
+        curvature = (design.T * (chances * (1 - chances))) @ design
+        return np.concatenate([[len(design), loss], design.T @ (chances - class_nos), curvature.ravel()])
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a step, given the :meth:`sums` of all rows. If the last step went too far, take half of it back."""
+        size = len(self._weights)
+        (_, loss), gradient, curvature = np.split(sums / sums[0], [2, 2 + size])
+        loss += self._penalties @ self._weights**2 / 2
+        self._n_steps += 1
+        if self._n_steps > _MAX_STEPS:
+            raise ArithmeticError("the logistic regression does not converge")
+        if loss > self._least_loss + _TOLERANCE:
+            self._step /= 2
+            self._weights += self._step
+            return
+        curvature = curvature.reshape(size, size) + np.diag(self._penalties)
+        self._step, self._least_loss = np.linalg.solve(curvature, gradient + self._penalties * self._weights), loss
+        self._weights -= self._step
+        self.is_done = self._step @ self._step < _TOLERANCE
+
+    def model(self) -> dict:
+        """``weights`` on standardised features, and the same model as raw ``coefficients`` and ``intercept``."""
+        coefficients = self._weights[1:] * self._scales
+        intercept = self._weights[0] - coefficients @ self._means
+        return {"weights": self._weights[1:], "coefficients": coefficients, "intercept": intercept}
 
 
 def fit_logistic(matrix: np.ndarray, class_nos: np.ndarray, reg_param: float) -> dict:
-    """``weights`` on standardised features, and the same model as raw ``coefficients`` and ``intercept``.
+    """The model of rows that are all at hand."""
+    deviations = matrix.std(axis=0, ddof=min(1, len(matrix) - 1)) * (np.ptp(matrix, axis=0) > 0)
+    search = NewtonSearch(matrix.mean(axis=0), deviations, class_nos.mean(), reg_param)
+    while not search.is_done:
+        search.advance(search.sums(matrix, class_nos))
+    return search.model()
 
-    Rows of a single class give an infinite intercept, so that the model always predicts that class.
-    """
-    weights, coefficients = np.zeros((2, matrix.shape[1]))
-    intercept = np.inf if class_nos[0] else -np.inf
-    if np.ptp(class_nos):
-        varies = np.ptp(matrix, axis=0) > 0
-        means, deviations = matrix[:, varies].mean(axis=0), matrix[:, varies].std(axis=0, ddof=1)
-        design = np.insert((matrix[:, varies] - means) / deviations, 0, 1.0, axis=1)
-        solution = _minimise(design, class_nos, np.append(0, np.full(varies.sum(), reg_param)))
-        weights[varies], coefficients[varies] = solution[1:], solution[1:] / deviations
-        intercept = solution[0] - coefficients[varies] @ means
-    return {"weights": weights, "coefficients": coefficients, "intercept": intercept}
+
+def sum_by_group(searches: dict, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``group_no`` in a partition, the sums that its search needs next."""
+    totals = defaultdict(float)
+    for batch in batches:
+        matrix, class_nos = as_matrix(batch["features"], width), batch["class_no"].to_numpy()
+        order = np.argsort(batch["group_no"])
+        group_nos, starts = np.unique(batch["group_no"].take(order), return_index=True)
+        for group_no, rows in zip(group_nos, np.split(order, starts[1:])):
+            totals[group_no] += searches[group_no].sums(matrix[rows], class_nos[rows])
+    if totals:
+        yield pa.record_batch({"group_no": np.array(list(totals)), "sums": list(totals.values())})
 
 
 def predict(model: dict, matrix: np.ndarray) -> np.ndarray:

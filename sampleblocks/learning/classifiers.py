@@ -28,7 +28,9 @@ log = logging.getLogger(__name__)
 # the line search spends many passes on differences that are lost in floating-point noise.
 FULL_CONVERGENCE = 3e-8
 
-_VECTOR = "_vector"
+# The column in which examples hold their features.
+VECTOR = "_vector"
+
 _MIN_ROWS_PER_TASK = 8_000
 _AMPLE_ROWS_PER_CORE = 50_000
 
@@ -74,14 +76,14 @@ class Classifier:
         # MLlib fails on a vector it cannot use, so such rows are scored as zeros and the result is discarded.
         features = F.expr(f"if(_is_complete, features, array_repeat(0D, {self.shape.width}))")
         marked = records.withColumn("_is_complete", is_complete(self.shape.width))
-        vectors = marked.withColumn(_VECTOR, array_to_vector(features))
+        vectors = marked.withColumn(VECTOR, array_to_vector(features))
         scored = _apply(self.model, vectors, "_class_no", with_probability)
         outputs = {"prediction": self.shape.label_of(F.col("_class_no"))}
         if with_probability:
             highest = F.get(vector_to_array(F.col("_chances")), len(self.shape.classes) - 1)
             outputs = {"probability": F.coalesce(highest, F.lit(0.0)), **outputs}
         masked = {name: F.when(F.col("_is_complete"), output) for name, output in outputs.items()}
-        return scored.withColumns(masked).drop("_is_complete", _VECTOR, "_class_no", "_chances")
+        return scored.withColumns(masked).drop("_is_complete", VECTOR, "_class_no", "_chances")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to ``path``; fails if that exists."""
@@ -108,7 +110,7 @@ class Classifier:
 def _apply(model: Model, vectors: DataFrame, output: str, with_chances: bool = False) -> DataFrame:
     """Add the predicted class number as ``output``, and compute nothing else unless asked."""
     columns = {
-        model.featuresCol: _VECTOR,
+        model.featuresCol: VECTOR,
         model.predictionCol: output,
         model.probabilityCol: "_chances" if with_chances else "",
         model.rawPredictionCol: "",
@@ -122,15 +124,15 @@ def as_examples(records: DataFrame, shape: RecordShape) -> DataFrame:
     :func:`fit` and :func:`score` accept the result in place of records. Converting is most of the cost of a
     pass, so a caller that fits several models converts once and caches.
     """
-    if _VECTOR in records.columns:
+    if VECTOR in records.columns:
         return records
-    converted = {"label": shape.class_no().cast("double"), _VECTOR: array_to_vector(F.col("features"))}
+    converted = {"label": shape.class_no().cast("double"), VECTOR: array_to_vector(F.col("features"))}
     return records.where(shape.is_usable()).withColumns(converted).drop("features")
 
 
 def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: int | None = None) -> Classifier:
     """Fit on the usable records. A caller that has counted them passes ``n_train``, and sees to any caching."""
-    examples = as_examples(records, shape).select("label", _VECTOR)
+    examples = as_examples(records, shape).select("label", VECTOR)
     if n_train is None:
         with cached(examples):
             return fit(estimator, examples, shape, examples.count())
@@ -145,7 +147,7 @@ def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: i
     n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}
     examples = examples.select(
         F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
-        F.col(_VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
+        F.col(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
     )
     started = time.perf_counter()
     model = estimator.fit(examples)

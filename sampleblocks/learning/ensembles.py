@@ -11,7 +11,8 @@ from sampleblocks.cluster import concurrently, materialise
 from sampleblocks.functions.records import RecordShape, is_complete
 from sampleblocks.kernels import models as kernel
 from sampleblocks.learning.classifiers import Score
-from sampleblocks.learning.per_group import Learner, LogisticLearner, TreeLearner, fit_per_group, in_portions
+from sampleblocks.learning.learners import Learner, LogisticLearner, TreeLearner
+from sampleblocks.learning.per_group import fit_per_group, in_portions
 
 
 def _with_votes_of(spark: SparkSession, models: Sequence[dict], learner: Learner, shape: RecordShape) -> Column:

@@ -1,13 +1,21 @@
 """Fitted models as tables: the nodes of a tree, the importance of features and logistic weights."""
 
 import numpy as np
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sampleblocks.bounds import collect_summary, small_table
-from sampleblocks.cluster import scratch_path
+from sampleblocks.bounds import small_table
+from sampleblocks.cluster import cached, scratch_path
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.classifiers import FULL_CONVERGENCE, Classifier, fit, logistic_regression
-from sampleblocks.operators.moments import feature_moments
+from sampleblocks.learning.classifiers import (
+    FULL_CONVERGENCE,
+    VECTOR,
+    Classifier,
+    as_examples,
+    fit,
+    logistic_regression,
+)
 
 
 def tree_nodes(spark: SparkSession, tree: Classifier) -> DataFrame:
@@ -37,33 +45,17 @@ def feature_importances(spark: SparkSession, trees: Classifier) -> DataFrame:
     return small_table(spark, shares, "feature_no int, importance double")
 
 
-def converged_logistic(records: DataFrame, shape: RecordShape, reg_param: float = 0.1) -> dict:
-    """Fit a two-class logistic regression to its minimum.
-
-    Gives ``n_train``, the raw ``coefficients`` and ``intercept``, and the same on standardised features as
-    ``weights`` and ``centred_intercept``.
-    """
-    moments = feature_moments(records.where(shape.has_class()), shape.width)
-    moments = collect_summary(moments, max_rows=shape.width)
-    n_train = moments[0].n_rows if moments else 0
-    estimator = logistic_regression(reg_param=reg_param, tolerance=FULL_CONVERGENCE)
-    model = fit(estimator, records, shape, n_train).model
-    coefficients = model.coefficients.toArray()
-    return {
-        "n_train": n_train,
-        "coefficients": coefficients,
-        "intercept": model.intercept,
-        "weights": coefficients * [feature.stddev or 0.0 for feature in moments],
-        "centred_intercept": model.intercept + coefficients @ [feature.mean for feature in moments],
-    }
-
-
 def odds_ratios(records: DataFrame, shape: RecordShape, reg_param: float = 0.1) -> DataFrame:
-    """By what factor one standard deviation of each feature changes the odds of the higher label.
+    """By what factor one standard deviation of each feature changes the odds of the higher of two labels.
 
     Feature -1 gives the odds of a record whose features are all at their mean.
     """
-    model = converged_logistic(records, shape, reg_param)
-    ratios = enumerate(np.exp([model["centred_intercept"], *model["weights"]]), -1)
-    rows = [(feature_no, model["n_train"], ratio) for feature_no, ratio in ratios]
+    if len(shape.classes) != 2:
+        raise ValueError(f"odds ratios need two classes, got {shape.classes}")
+    with cached(as_examples(records.select("label", "features"), shape)) as examples:
+        fitted = fit(logistic_regression(reg_param=reg_param, tolerance=FULL_CONVERGENCE), examples, shape)
+        means, deviations = examples.select(Summarizer.metrics("mean", "std").summary(F.col(VECTOR))).first()[0]
+    coefficients = fitted.model.coefficients.toArray()
+    weights = [fitted.model.intercept + means.dot(coefficients), *(coefficients * deviations.toArray())]
+    rows = [(feature_no, fitted.n_train, ratio) for feature_no, ratio in enumerate(np.exp(weights), -1)]
     return small_table(records.sparkSession, rows, "feature_no int, n_train bigint, odds_ratio double")

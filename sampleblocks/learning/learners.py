@@ -1,0 +1,130 @@
+"""The kinds of model that can be fitted per group, each with a way for small groups and one for large ones."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from typing import ClassVar, Protocol
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sampleblocks.bounds import collect_summary, require_positive
+from sampleblocks.cluster import cached, concurrently, scratch_path
+from sampleblocks.functions.records import RecordShape
+from sampleblocks.kernels import logistic, trees
+from sampleblocks.learning.classifiers import as_examples, decision_tree, fit
+from sampleblocks.learning.inspection import tree_nodes
+from sampleblocks.operators.moments import feature_moments
+from sampleblocks.sources.layout import in_even_ranges, write_partitioned
+
+_ROWS_PER_TASK = 500_000
+_SCANS_WORTH_A_COPY = 4
+
+
+class Learner(Protocol):
+    """A kind of model, with the columns that hold one, the two ways to fit it and the kernel that applies it."""
+
+    columns: ClassVar[str]
+    predict: ClassVar[Callable]
+
+    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
+        """A kernel from a feature matrix and class numbers to the model's columns."""
+
+    def on_cluster(self, usable: DataFrame, shape: RecordShape, sizes: Mapping[int, int]) -> dict[int, dict]:
+        """``n_train`` and the model's columns for each ``group_no`` that has rows. ``sizes`` are rough counts."""
+
+
+@dataclass(frozen=True)
+class TreeLearner:
+    """Gini decision trees. Each large group gets an MLlib fit of its own."""
+
+    max_depth: int = 10
+    min_leaf: int = 10
+
+    n_bins: ClassVar[int] = 32
+    columns: ClassVar[str] = (
+        "feature array<int>, threshold array<double>, left array<int>, right array<int>, class_no array<int>"
+    )
+    predict: ClassVar[Callable] = staticmethod(trees.predict)
+
+    def __post_init__(self) -> None:
+        require_positive(max_depth=self.max_depth, min_leaf=self.min_leaf)
+
+    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
+        return partial(trees.grow_tree, max_depth=self.max_depth, min_leaf=self.min_leaf, n_bins=self.n_bins)
+
+    def on_cluster(self, usable: DataFrame, shape: RecordShape, sizes: Mapping[int, int]) -> dict[int, dict]:
+        n_tasks = sum(sizes.values()) // _ROWS_PER_TASK + 1
+        if len(sizes) > _SCANS_WORTH_A_COPY:
+            usable = _copy_by_group(usable, n_tasks)
+
+        def fit_group(group_no: int) -> dict | None:
+            with cached(as_examples(usable.where(f"group_no = {group_no}"), shape)) as examples:
+                n_train = examples.count()
+                return self._fit_with_mllib(examples, shape, n_train) if n_train else None
+
+        models = concurrently(usable.sparkSession, fit_group, sizes, tasks_per_job=n_tasks // len(sizes) + 1)
+        return {group_no: model for group_no, model in zip(sizes, models) if model}
+
+    def _fit_with_mllib(self, examples: DataFrame, shape: RecordShape, n_train: int) -> dict:
+        estimator = decision_tree(self.max_depth, self.min_leaf).setMaxBins(self.n_bins)
+        nodes = tree_nodes(examples.sparkSession, fit(estimator, examples, shape, n_train)).selectExpr(
+            "node_no",
+            "coalesce(feature_no, 0) AS feature",
+            "coalesce(threshold, 0) AS threshold",
+            "coalesce(left_node, node_no) AS left",
+            "coalesce(right_node, node_no) AS right",
+            "prediction AS label",
+        )
+        nodes = collect_summary(nodes.withColumn("class_no", shape.class_no()))
+        return {"n_train": n_train} | {field: [node[field] for node in nodes] for field in trees.FIELDS}
+
+
+def _copy_by_group(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Write the rows out partitioned by ``group_no``, so that reading one group does not scan the others."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "large-groups")
+    ranges = in_even_ranges(rows, max(n_tasks, spark.sparkContext.defaultParallelism), ["group_no"])
+    write_partitioned(ranges, folder, "group_no", "parquet")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class LogisticLearner:
+    """Two-class logistic regressions with an L2 penalty on standardised features, fitted to their minimum.
+
+    Large groups are fitted together, in about six scans that shuffle nothing but sums per task and group.
+    """
+
+    reg_param: float = 0.1
+
+    columns: ClassVar[str] = "weights array<double>, coefficients array<double>, intercept double"
+    predict: ClassVar[Callable] = staticmethod(logistic.predict)
+
+    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
+        if len(shape.classes) != 2 or not self.reg_param > 0:
+            raise ValueError("logistic regressions per group need two classes and a positive reg_param")
+        return partial(logistic.fit_logistic, reg_param=self.reg_param)
+
+    def on_cluster(self, usable: DataFrame, shape: RecordShape, sizes: Mapping[int, int]) -> dict[int, dict]:
+        examples = usable.select("group_no", shape.class_no().alias("class_no"), "features")
+        # Taken as one more feature, the class has its share of ones counted in the same pass.
+        with_class = examples.withColumn("features", F.expr("array_append(features, double(class_no))"))
+        moments = collect_summary(feature_moments(with_class, shape.width + 1, ["group_no"]))
+        searches, n_trains = {}, {}
+        for group_no, features in groupby(moments, lambda row: row.group_no):
+            counts, means, deviations = np.transpose([(f.n_rows, f.mean, f.stddev or 0.0) for f in features])
+            searches[group_no] = logistic.NewtonSearch(means[:-1], deviations[:-1], means[-1], self.reg_param)
+            n_trains[group_no] = int(counts[0])
+        while running := {group_no: search for group_no, search in searches.items() if not search.is_done}:
+            sums = examples.where(F.col("group_no").isin(list(running))).mapInArrow(
+                partial(logistic.sum_by_group, running, shape.width), "group_no int, sums array<double>"
+            )
+            totals = sums.groupBy("group_no").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
+            for group_no, total in collect_summary(totals, len(running)):
+                running[group_no].advance(total.toArray())
+        return {group_no: {"n_train": n_trains[group_no]} | search.model() for group_no, search in searches.items()}

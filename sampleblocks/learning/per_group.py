@@ -1,14 +1,12 @@
 """One model for every block or batch.
 
-Groups are counted first. Those that are sure to fit in a task are all fitted in one Spark job, a task each,
-which spares hundreds of small models the many jobs of an MLlib fit. Every larger group is fitted by MLlib on
-the whole cluster. Both ways give the same kind of model, as one row of a table.
+Groups are counted first. Those that are sure to fit in a task are all fitted in one Spark job, each in one
+piece, which spares hundreds of small models the many jobs of a distributed fit. Every larger group is fitted on the
+whole cluster. Both ways give the same kind of model, as one row of a table.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from typing import ClassVar, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,82 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sampleblocks.bounds import collect_summary, require_positive, small_table
-from sampleblocks.cluster import concurrently, pin, scratch_path
+from sampleblocks.bounds import collect_summary, small_table
+from sampleblocks.cluster import pin
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.kernels import logistic, trees
 from sampleblocks.kernels.models import fit_group
-from sampleblocks.learning.classifiers import decision_tree, fit
-from sampleblocks.learning.inspection import converged_logistic, tree_nodes
-from sampleblocks.sources.layout import in_even_ranges, write_partitioned
+from sampleblocks.learning.learners import Learner
 
 # The most feature values that one task fits a model on: 80 MB of doubles.
 MAX_TASK_VALUES = 10_000_000
-MODELS_PER_BROADCAST = 1_000
 
-
-class Learner(Protocol):
-    """A kind of model, with the columns that hold one, the two ways to fit it and the kernel that applies it."""
-
-    columns: ClassVar[str]
-    predict: ClassVar[Callable]
-
-    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
-        """A kernel from a feature matrix and class numbers to the model's columns."""
-
-    def on_cluster(self, records: DataFrame, shape: RecordShape, n_train: int) -> dict:
-        """The model's columns, from a distributed fit."""
-
-
-@dataclass(frozen=True)
-class TreeLearner:
-    """Gini decision trees."""
-
-    max_depth: int = 10
-    min_leaf: int = 10
-
-    n_bins: ClassVar[int] = 32
-    columns: ClassVar[str] = (
-        "feature array<int>, threshold array<double>, left array<int>, right array<int>, class_no array<int>"
-    )
-    predict: ClassVar[Callable] = staticmethod(trees.predict)
-
-    def __post_init__(self) -> None:
-        require_positive(max_depth=self.max_depth, min_leaf=self.min_leaf)
-
-    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
-        return partial(trees.grow_tree, max_depth=self.max_depth, min_leaf=self.min_leaf, n_bins=self.n_bins)
-
-    def on_cluster(self, records: DataFrame, shape: RecordShape, n_train: int) -> dict:
-        estimator = decision_tree(self.max_depth, self.min_leaf).setMaxBins(self.n_bins)
-        nodes = tree_nodes(records.sparkSession, fit(estimator, records, shape, n_train)).selectExpr(
-            "node_no",
-            "coalesce(feature_no, 0) AS feature",
-            "coalesce(threshold, 0) AS threshold",
-            "coalesce(left_node, node_no) AS left",
-            "coalesce(right_node, node_no) AS right",
-            "prediction AS label",
-        )
-        nodes = collect_summary(nodes.withColumn("class_no", shape.class_no()))
-        return {field: [node[field] for node in nodes] for field in trees.FIELDS}
-
-
-@dataclass(frozen=True)
-class LogisticLearner:
-    """Two-class logistic regressions with an L2 penalty on standardised features, fitted to their minimum."""
-
-    reg_param: float = 0.1
-
-    columns: ClassVar[str] = "weights array<double>, coefficients array<double>, intercept double"
-    predict: ClassVar[Callable] = staticmethod(logistic.predict)
-
-    def in_task(self, shape: RecordShape) -> Callable[..., dict]:
-        if len(shape.classes) != 2 or not self.reg_param > 0:
-            raise ValueError("logistic regressions per group need two classes and a positive reg_param")
-        return partial(logistic.fit_logistic, reg_param=self.reg_param)
-
-    def on_cluster(self, records: DataFrame, shape: RecordShape, n_train: int) -> dict:
-        return converged_logistic(records, shape, self.reg_param)
+# The most models that are held in one place, or sent to executors, at a time.
+MODELS_PER_PORTION = 1_000
 
 
 def fit_per_group(
@@ -102,42 +35,27 @@ def fit_per_group(
     max_task_values: int = MAX_TASK_VALUES,
 ) -> DataFrame:
     """One row of ``group``, ``n_train`` and a model per value of the int column ``group`` with usable rows."""
-    schema = StructType.fromDDL(f"{group} int, n_train bigint, {learner.columns}")
+    schema = StructType.fromDDL(f"group_no int, n_train bigint, {learner.columns}")
     fit_in_task = partial(fit_group, learner.in_task(shape), shape.width, to_arrow_schema(schema))
-    records = records.where(F.isnotnull(group)).select(group, "label", "features")
+    records = records.selectExpr(f"{group} AS group_no", "label", "features").where("group_no IS NOT NULL")
+    usable = records.where(shape.is_usable())
     # Unusable rows are counted too, so that only the group column has to be read.
-    large = dict(collect_summary(records.groupBy(group).count().where(f"count > {max_task_values // shape.width}")))
-    usable, is_large = records.where(shape.is_usable()), F.col(group).isin(list(large))
+    large = collect_summary(records.groupBy("group_no").count().where(f"count > {max_task_values // shape.width}"))
     models = (
-        usable.where(~is_large)
-        .select(group, shape.class_no().alias("class_no"), "features")
-        .groupBy(group)
+        usable.where(~F.col("group_no").isin([group_no for group_no, _ in large]))
+        .select("group_no", shape.class_no().alias("class_no"), "features")
+        .groupBy("group_no")
         .applyInArrow(lambda rows: fit_in_task(rows), schema)
     )
-    if not large:
-        return models
-    fitted = _fit_on_cluster(usable.where(is_large), sum(large.values()), shape, learner, group)
-    rows = [[model[name] for name in schema.names] for model in fitted]
-    return models.union(small_table(records.sparkSession, rows, schema))
-
-
-def _fit_on_cluster(usable: DataFrame, n_rows: int, shape: RecordShape, learner: Learner, group: str) -> list[dict]:
-    """Write about ``n_rows`` rows out by group, so that no fit scans the others' rows, and fit group by group."""
-    spark = usable.sparkSession
-    folder = scratch_path(spark, "large-groups")
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows * shape.width // MAX_TASK_VALUES)
-    write_partitioned(in_even_ranges(usable, n_tasks, [group]), folder, group, "parquet")
-    by_group = spark.read.schema(usable.schema).parquet(folder)
-    sizes = dict(collect_summary(by_group.groupBy(group).count()))
-
-    def fit_one(group_no: int) -> dict:
-        model = learner.on_cluster(by_group.where(F.col(group) == group_no), shape, sizes[group_no])
-        return {group: group_no, "n_train": sizes[group_no], **model}
-
-    return concurrently(spark, fit_one, sizes, tasks_per_job=n_tasks // max(len(sizes), 1) + 1)
+    for start in range(0, len(large), MODELS_PER_PORTION):
+        sizes = dict(large[start : start + MODELS_PER_PORTION])
+        fitted = learner.on_cluster(usable.where(F.col("group_no").isin(list(sizes))), shape, sizes)
+        rows = [[group_no, *(model[name] for name in schema.names[1:])] for group_no, model in fitted.items()]
+        models = models.union(pin(small_table(records.sparkSession, rows, schema)))
+    return models.withColumnRenamed("group_no", group)
 
 
-def collect_models(models: DataFrame, max_models: int = MODELS_PER_BROADCAST) -> list[dict]:
+def collect_models(models: DataFrame, max_models: int = MODELS_PER_PORTION) -> list[dict]:
     """The rows of a short model table, in the form that kernels take."""
     return [
         {name: np.array(value) if isinstance(value, list) else value for name, value in row.asDict().items()}
@@ -145,7 +63,7 @@ def collect_models(models: DataFrame, max_models: int = MODELS_PER_BROADCAST) ->
     ]
 
 
-def in_portions(models: DataFrame, size: int = MODELS_PER_BROADCAST) -> Iterator[list[dict]]:
+def in_portions(models: DataFrame, size: int = MODELS_PER_PORTION) -> Iterator[list[dict]]:
     """The models of a table of any length, in portions of at most ``size`` that are small enough to broadcast."""
     numbered = pin(models).selectExpr("monotonically_increasing_id() AS position", "*")
     last = -1

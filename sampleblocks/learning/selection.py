@@ -14,7 +14,8 @@ from sampleblocks.functions.records import RecordShape
 from sampleblocks.kernels.trees import cut_to_depth
 from sampleblocks.learning.classifiers import Classifier, as_examples, decision_tree, fit, score
 from sampleblocks.learning.ensembles import score_each
-from sampleblocks.learning.per_group import TreeLearner, collect_models, fit_per_group
+from sampleblocks.learning.learners import TreeLearner
+from sampleblocks.learning.per_group import collect_models, fit_per_group
 
 
 def _block_sizes(usable: DataFrame) -> dict[int, int]:

@@ -11,7 +11,8 @@ from sampleblocks.cluster import cached
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.classifiers import Score, count_correct
 from sampleblocks.learning.ensembles import vote
-from sampleblocks.learning.per_group import MODELS_PER_BROADCAST, TreeLearner, collect_models, fit_per_group
+from sampleblocks.learning.learners import TreeLearner
+from sampleblocks.learning.per_group import MODELS_PER_PORTION, collect_models, fit_per_group
 from sampleblocks.operators.moments import feature_moments
 from sampleblocks.sources.store import BlockStore
 
@@ -85,7 +86,7 @@ def progressive_tree_ensemble(
     history, n_correct_before = [], 0
     with cached(test.where(shape.is_usable()).select("label", "features")) as examples:
         for trees in _in_steps(store, step, block_trees):
-            portions = (trees[i : i + MODELS_PER_BROADCAST] for i in range(0, len(trees), MODELS_PER_BROADCAST))
+            portions = (trees[i : i + MODELS_PER_PORTION] for i in range(0, len(trees), MODELS_PER_PORTION))
             result = Score(*count_correct(vote(examples, shape, learner, portions)).first())
             n_train = sum(tree["n_train"] for tree in trees)
             history.append((len(history) + 1, len(trees), n_train, result.n_test, result.accuracy))

@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.kernels import cdf, covariance, logistic, models, trees
 from sampleblocks.learning import ensembles
-from sampleblocks.learning.per_group import LogisticLearner, TreeLearner, fit_per_group, in_portions
+from sampleblocks.learning.learners import LogisticLearner, TreeLearner
+from sampleblocks.learning.per_group import fit_per_group, in_portions
 from sampleblocks.plans.progressive import progressive_tree_ensemble
 from sampleblocks.sources.store import BlockStore
 from tests.helpers import assert_same_rows, block_files, noisy_examples, plain_logistic, records_of
@@ -68,7 +69,7 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree():
     assert list(trees.predict(deep, matrix)) == list(walk(deep, matrix)) != list(walk(shallow, matrix))
 
 
-@pytest.mark.parametrize("max_task_values", [10**6, 4 * 150], ids=["in tasks", "largest on the cluster"])
+@pytest.mark.parametrize("max_task_values", [10**6, 4 * 150, 0], ids=["in tasks", "mixed", "on the cluster"])
 def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_values):
     matrix, labels = noisy_examples(500)
     matrix[:, 2] = 0.1
@@ -83,6 +84,29 @@ def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_value
         assert matrix @ model.coefficients + model.intercept == pytest.approx(margins(matrix), abs=1e-5)
 
 
+@pytest.mark.parametrize("max_task_values", [10**6, 0], ids=["in tasks", "on the cluster"])
+def test_groups_of_one_class_or_no_usable_row_are_fitted_alike(spark, max_task_values):
+    records = records_of(spark, np.eye(4), [0.0, 1.0, None, 0.0], n_blocks=3)
+    fitted = fit_per_group(records, SHAPE, LogisticLearner(), max_task_values=max_task_values)
+    assert_same_rows(fitted.select("block_no", "n_train", "intercept"), [(0, 2, -np.inf), (1, 1, np.inf)])
+
+
+def test_the_search_recovers_from_a_step_that_goes_too_far():
+    matrix, labels = np.append(np.zeros(999), 1.0)[:, None], np.append(np.zeros(999), 1.0)
+    model = logistic.fit_logistic(matrix, labels, 0.001)
+
+    errors = 1 / (1 + np.exp(-(matrix @ model["coefficients"] + model["intercept"]))) - labels
+    slope = errors @ (matrix - matrix.mean()) / matrix.std(ddof=1) / 1000 + 0.001 * model["weights"]
+    assert [errors.mean(), *slope] == pytest.approx([0, 0], abs=1e-9)
+
+
+def test_many_large_groups_each_get_their_own_tree(spark):
+    labels = [None if i % 6 == 5 else float(i % 2) for i in range(60)]
+    records = records_of(spark, noisy_examples(60)[0], labels, n_blocks=6)
+    fitted = fit_per_group(records, SHAPE, TreeLearner(), max_task_values=0)
+    assert_same_rows(fitted.select("block_no", "n_train", "class_no"), [(block, 10, [block % 2]) for block in range(5)])
+
+
 def test_trees_fitted_either_way_vote_together_in_any_portions(spark):
     stored = records_of(spark, *noisy_examples(1800)).selectExpr(
         "int(least(row_id div 400, 2)) AS block_no", "label", "features"
