@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sampleblocks.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FEWEST_CONCURRENT_JOBS, _MOST_CONCURRENT_JOBS = 4, 64
@@ -25,11 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if current is None or not current.startswith(f"{filesystem.qualify(spark, named)}/"):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sampleblocks-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sampleblocks-"))
     return context.getCheckpointDir()
 
 

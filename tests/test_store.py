@@ -148,6 +148,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_folder_that_the_session_names_is_used(spark, tmp_path):
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": f"{tmp_path}/"})
+    first = shared_folder(session)
+    assert first.startswith(f"file:{tmp_path}/")
+    assert shared_folder(session) == first
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.iterdir())
