@@ -130,6 +130,16 @@ def as_examples(records: DataFrame, shape: RecordShape) -> DataFrame:
     return records.where(shape.is_usable()).withColumns(converted).drop("features")
 
 
+def _for_many_passes(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Deal the rows out evenly where every pass would otherwise wait for one long task, or start many idle ones."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if n_rows >= cores * _AMPLE_ROWS_PER_CORE:
+        longest = examples.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        if longest <= 2 * n_rows / cores:
+            return examples
+    return examples.repartition(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
+
+
 def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: int | None = None) -> Classifier:
     """Fit on the usable records. A caller that has counted them passes ``n_train``, and sees to any caching."""
     examples = as_examples(records, shape).select("label", VECTOR)
@@ -138,14 +148,10 @@ def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: i
             return fit(estimator, examples, shape, examples.count())
     if n_train == 0:
         raise ValueError(f"no record has {shape.width} finite features and a label in {shape.classes}")
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if n_train < cores * _AMPLE_ROWS_PER_CORE:
-        # A fit makes many passes. Few rows come in too few tasks to use the cores, or in many idle ones.
-        examples = examples.repartition(min(cores, math.ceil(n_train / _MIN_ROWS_PER_TASK)))
     # Declared sizes spare trees the passes to find them. A logistic regression counts classes as it goes, and
     # must not be told: it would take rows that are all of the first class to be all of the second.
     n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}
-    examples = examples.select(
+    examples = _for_many_passes(examples, n_train).select(
         F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
         F.col(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
     )

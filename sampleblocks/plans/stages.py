@@ -9,8 +9,6 @@ from sampleblocks.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-_SETTINGS = "_settings.json"
-
 
 class Stages:
     """A job's output folder, in which each finished stage is a published subfolder.
@@ -20,12 +18,7 @@ class Stages:
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         self._spark, self._folder = spark, folder
-        saved = f"{folder}/{_SETTINGS}"
-        if not filesystem.exists(spark, saved):
-            with filesystem.publishing(spark, folder) as draft:
-                filesystem.write_json(spark, f"{draft}/{_SETTINGS}", settings)
-        elif (earlier := filesystem.read_json(spark, saved)) != settings:
-            raise FileExistsError(f"{folder} was started with {earlier}, not with {settings}")
+        filesystem.claim(spark, folder, **settings)
 
     def run(self, name: str, publish: Callable[[str], object]) -> str:
         """Have ``publish`` fill the stage's path, unless it did so in an earlier run. Returns the path."""

@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 # The names that Spark's readers do not skip.
 VISIBLE = "[^_.]*"
 
+_SETTINGS = "_settings.json"
+
 
 def _java_class(spark: SparkSession, name: str) -> Any:
     return getattr(spark.sparkContext._jvm, name)
@@ -156,6 +158,18 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         raise FileExistsError(f"another job wrote {target} at the same time")
 
 
+def claim(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Start a job's output folder, or check that the job which started it had the same settings.
+
+    That keeps a resumed job from mixing its output with that of another.
+    """
+    if not exists(spark, f"{folder}/{_SETTINGS}"):
+        with publishing(spark, folder) as draft:
+            write_json(spark, f"{draft}/{_SETTINGS}", settings)
+    elif (earlier := read_json(spark, f"{folder}/{_SETTINGS}")) != settings:
+        raise FileExistsError(f"{folder} was started with {earlier}, not with {settings}")
+
+
 class Versions:
     """Publishes successive versions of one result, and keeps only the latest few of those it has published.
 

@@ -126,11 +126,13 @@ def test_late_rows_correct_their_day_and_a_replay_counts_nothing_twice(spark, tm
     assert [int(path.name[-1]) for path in sorted(target.glob("after-*"))] == [0, 2, 3, 4]
 
 
-def test_an_empty_stream_gives_empty_blocks(spark, tmp_path):
+def test_an_empty_stream_gives_empty_blocks_whose_number_is_then_fixed(spark, tmp_path):
     (tmp_path / "in").mkdir()
     feed = parquet_feed(spark, f"{tmp_path}/in", SCHEMA)
     means = monitors.watch_block_means(feed, f"{tmp_path}/means", width=1, n_blocks=2)
     assert_same_rows(means.select("block_no", "n_rows", "mean"), [(0, 0, None), (1, 0, None)])
+    with pytest.raises(FileExistsError, match="was started with"):
+        monitors.watch_block_means(feed, f"{tmp_path}/means", width=1, n_blocks=3)
 
 
 def test_a_stream_does_not_start_on_top_of_other_data(spark, tmp_path):
