@@ -26,24 +26,29 @@ def _member_type(units: list[np.ndarray]) -> np.dtype:
 
 
 def cut_into_ranges(
-    cut_points: Broadcast, units: Broadcast, n_salts: int, batches: Iterator[pa.RecordBatch]
+    cut_points: Broadcast, units: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``features`` and unit numbers into one piece per batch, feature and range."""
+    """Turn rows of ``features`` and unit numbers into one piece per batch, feature and range.
+
+    ``cut_points`` holds each feature's distinct cut points, and for each the number of tasks to spread it over.
+    """
     for batch_no, batch in enumerate(batches, TaskContext.get().partitionId()):
         columns = as_matrix(batch["features"], len(cut_points.value)).T.copy()
         positions = [np.searchsorted(numbers, own) for (numbers, _), own in zip(units.value, batch.columns[1:])]
         members = np.column_stack(positions).astype(_member_type(units.value))
-        for feature_no, (cuts, values) in enumerate(zip(cut_points.value, columns)):
+        for feature_no, ((cuts, n_salts), values) in enumerate(zip(cut_points.value, columns)):
             order = np.argsort(values)
             values = values[order]
             range_nos = np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
             starts = np.flatnonzero(np.diff(range_nos, prepend=-1))
             present = range_nos[starts].astype(np.int32)
+            salts, on_cut = np.zeros_like(present), present % 2 == 1
+            salts[on_cut] = batch_no % n_salts[present[on_cut] // 2]
             yield pa.record_batch(
                 {
                     "feature_no": np.full_like(present, feature_no),
                     "range_no": present,
-                    "salt": present % 2 * (batch_no % n_salts),
+                    "salt": salts,
                     "values": pack(values, starts),
                     "members": pack(members.take(order, axis=0), starts),
                 }

@@ -69,8 +69,11 @@ def error_curve(records: DataFrame, feature_no: int = 0, rows_per_range: int = R
     )
 
 
-def _cut_points(rows: DataFrame, width: int, n_rows: int, n_ranges: int) -> list[np.ndarray]:
-    """For each feature, the ascending values that cut it into about ``n_ranges`` equal ranges."""
+def _cut_points(rows: DataFrame, width: int, n_rows: int, n_ranges: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the ascending values that cut it into about ``n_ranges`` equal ranges.
+
+    Each value comes with the number of ranges that end on it, which is large for a value that many rows share.
+    """
     found = {}
     if n_ranges > 1:
         sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows), seed=0)
@@ -79,8 +82,8 @@ def _cut_points(rows: DataFrame, width: int, n_rows: int, n_ranges: int) -> list
             "*", f"ntile({n_ranges}) OVER (PARTITION BY feature_no ORDER BY value) AS tile"
         )
         tops = ranked.groupBy("feature_no", "tile").agg(F.expr("max(value) AS top"))
-        found = dict(collect_summary(tops.groupBy("feature_no").agg(F.collect_set("top")), max_rows=width))
-    return [np.unique(np.array(found.get(feature_no, []))) for feature_no in range(width)]
+        found = dict(collect_summary(tops.groupBy("feature_no").agg(F.collect_list("top")), max_rows=width))
+    return [np.unique(found.get(feature_no, []), return_counts=True) for feature_no in range(width)]
 
 
 def _largest_gaps(
@@ -102,7 +105,7 @@ def _largest_gaps(
     piece_key = ["feature_no", "range_no", "salt"]
     earlier = "PARTITION BY feature_no, unit ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        rows.mapInArrow(partial(kernel.cut_into_ranges, cut_points, units, n_ranges), kernel.PIECE_SCHEMA)
+        rows.mapInArrow(partial(kernel.cut_into_ranges, cut_points, units), kernel.PIECE_SCHEMA)
         .repartition(min(n_tasks, _MAX_TASKS), *piece_key)
         .groupBy(*piece_key)
         .applyInArrow(lambda pieces: kernel.measure_range(measure, units, pieces), kernel.MOVE_SCHEMA)

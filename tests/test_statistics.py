@@ -48,6 +48,14 @@ def test_the_error_curve_is_exact_and_ends_at_zero(spark, matrix, rows_per_range
     assert curve[-1][-1] == 0
 
 
+def test_only_a_value_that_many_rows_share_is_spread_over_tasks(spark, matrix):
+    vectors = small_table(spark, [[row] for row in matrix], "features array<double>")
+    (_, spread_of_distinct), (values, spread), *_ = cdf._cut_points(vectors, 4, 600, 20)
+
+    assert set(spread_of_distinct) == set(spread[values != 0.25]) == {1}
+    assert 9 <= spread[values == 0.25][0] <= 11
+
+
 def test_joint_distance_ignores_units_and_survives_a_singular_covariance(spark, matrix):
     singular = np.column_stack([matrix, matrix[:, 0] - matrix[:, 1]])
     precision = np.linalg.pinv(np.cov(singular.T), 1e-10)
