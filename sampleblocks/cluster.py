@@ -15,7 +15,8 @@ from sampleblocks.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FEWEST_CONCURRENT_JOBS, _MOST_CONCURRENT_JOBS = 4, 64
+_FEWEST_CONCURRENT_JOBS = 4
+_MOST_CONCURRENT_JOBS = 64
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

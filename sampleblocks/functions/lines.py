@@ -50,8 +50,8 @@ class LineFormat(Protocol):
 class LabelFirst:
     """Headerless CSV: a label, then ``width`` features, each maybe quoted. Later fields are ignored.
 
-    The line is split into text fields here rather than by Spark's CSV reader, which drops blank lines and
-    keeps no raw text, so that bad lines could not all be set aside unchanged.
+    The line is split into text fields here rather than by Spark's CSV reader. That reader drops blank lines
+    and keeps no raw text, so bad lines could not be set aside unchanged.
     """
 
     width: int

@@ -9,6 +9,9 @@ import numpy as np
 
 FIELDS = ("feature", "threshold", "left", "right", "class_no")
 
+# A gain below this is floating-point noise.
+_LEAST_GAIN_PER_ROW = 1e-12
+
 
 def _thresholds(values: np.ndarray, n_bins: int) -> np.ndarray:
     """Points between distinct values that cut them into at most ``n_bins`` bins of about equal weight."""
@@ -35,6 +38,7 @@ def grow_tree(
     for feature, (cuts, values) in enumerate(zip(thresholds, matrix.T)):
         cells[:, feature] = np.ravel_multi_index((class_nos, feature, np.searchsorted(cuts, values)), shape)
     pending, nodes = [(np.arange(len(matrix)), 0)], []
+    # A node that splits adds its children to the list that is being walked, so nodes are numbered level by level.
     for node_no, (rows, depth) in enumerate(pending):
         counts = np.bincount(class_nos[rows], minlength=shape[0])
         nodes.append((0, 0.0, node_no, node_no, counts.argmax()))
@@ -45,7 +49,7 @@ def grow_tree(
         allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= min_leaf
         gains = (_purity(left) + _purity(right) - _purity(counts)) * allowed
         feature, bin_no = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[feature, bin_no] > 1e-12 * len(rows):
+        if gains[feature, bin_no] > _LEAST_GAIN_PER_ROW * len(rows):
             nodes[-1] = (feature, thresholds[feature][bin_no], len(pending), len(pending) + 1, counts.argmax())
             goes_left = matrix[rows, feature] <= thresholds[feature][bin_no]
             pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]

@@ -1,6 +1,7 @@
 """The command line, from raw text to reports, models and streams."""
 
 import json
+import re
 import shlex
 
 import pytest
@@ -28,9 +29,13 @@ def run(folder, line):
 
 
 def test_every_command_has_help(capsys):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["--help"])
-    assert "stream-refit" in capsys.readouterr().out
+    commands = re.findall(r"^    ([a-z-]+)", build_parser().format_help(), re.MULTILINE)
+
+    assert {"convert", "stream-refit"} <= set(commands)
+    for name in commands:
+        with pytest.raises(SystemExit):
+            main([name, "--help"])
+        assert f"sampleblocks {name}" in capsys.readouterr().out
 
 
 def test_a_store_is_checked_and_sampled(spark, home, capsys):
@@ -74,6 +79,11 @@ def test_the_model_chain_is_not_run_twice(home, capsys):
     assert capsys.readouterr().out == first
 
 
+def test_appending_a_folder_again_adds_nothing(spark, home):
+    run(home, "append ~/store ~/converted/records")
+    assert BlockStore.open(spark, f"{home}/store").arrivals() == [0]
+
+
 def test_streams_take_paths(spark, home):
     run(home, "stream-blocks ~/converted/records ~/grown --blocks 2 --files-per-increment 2")
     store = BlockStore.open(spark, f"{home}/grown")
