@@ -63,9 +63,9 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is stored."""
+        """A table as it is stored, without the increment numbers that a block store adds."""
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.path(name)).drop("arrival_no")
 
     def spread(self, name: str) -> DataFrame:
         """A table for work that is heavy per row: one too small for its scan to use half the cores is dealt out."""

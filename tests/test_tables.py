@@ -1,5 +1,6 @@
 """The standard tables, and when they are exported."""
 
+from sampleblocks.queries.maintenance import split_blocks
 from sampleblocks.queries.tables import Tables
 from sampleblocks.sources.store import BlockStore
 from tests.helpers import noisy_examples, records_of
@@ -12,6 +13,7 @@ def test_a_table_that_is_a_store_is_read_in_place(spark, tmp_path):
     (file,) = tables.store("terrain_blocks").sample(1).rows.inputFiles()
 
     assert str(tmp_path) in file
+    assert split_blocks(spark, str(tmp_path)).count() == tables.read("terrain_blocks").count()
 
 
 def test_an_export_is_reused_only_while_its_table_is_unchanged(spark, tmp_path):
