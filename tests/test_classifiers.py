@@ -52,6 +52,15 @@ def test_a_saved_classifier_predicts_the_same_labels_and_skips_incomplete_rows(s
     assert accuracy > 0.8
 
 
+def test_only_lopsided_training_rows_are_dealt_out_again(spark):
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = 60_000 * cores
+    even, lopsided = spark.range(n_rows, numPartitions=3 * cores), spark.range(n_rows, numPartitions=1)
+
+    assert classifiers._for_many_passes(even, n_rows) is even
+    assert (classifiers._for_many_passes(lopsided, n_rows) is lopsided) == (cores <= 2)
+
+
 def test_accuracy_of_nothing_is_null(spark):
     nothing = small_table(spark, [], "label double, prediction double")
     assert rows_of(classifiers.with_accuracy(classifiers.count_correct(nothing))) == [(0, 0, None)]

@@ -1,6 +1,8 @@
 """Streaming jobs: results that do not depend on increments, restarts and replays."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 import pytest
@@ -59,6 +61,31 @@ def test_a_grown_store_equals_one_cut_at_once(spark, tmp_path):
     assert_same_rows(compact_store(store, f"{tmp_path}/compact").read(), expected)
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "store"
+
+    def wait_for(arrival_no):
+        deadline = time.monotonic() + 120
+        while not (target / CHECKPOINT / "commits" / str(arrival_no)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    deliver(source, 0)
+    deliver(tmp_path, 1)
+    os.utime(tmp_path / "1.parquet", (0, 0))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.grow_store, parquet_feed(spark, str(source), SCHEMA), str(target), 3, poll_seconds=1)
+        try:
+            wait_for(0)
+            (tmp_path / "1.parquet").rename(source / "1.parquet")
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert job.result().read().count() == 600
+
+
 def test_a_growing_store_can_be_watched_but_not_appended_to_by_hand(spark, tmp_path):
     source = tmp_path / "in"
     for batch_no in range(2):
