@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sampleblocks.cluster import scratch_path, shared_folder
 from sampleblocks.sources import filesystem
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free a statement's shuffle files when it ends, and split the hot keys of a join even if that costs another shuffle.
+_SWITCHES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # A row may hold megabytes, so the writer must check sizes after every row to keep row groups small.
 _PARQUET_OPTIONS = {
@@ -21,6 +22,18 @@ _PARQUET_OPTIONS = {
 }
 
 
+@contextmanager
+def _switched_on(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SWITCHES}
+    try:
+        for name in before:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Scratch:
     """A folder of intermediate tables."""
@@ -30,12 +43,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from a table. The shuffle files on the way are freed."""
         spark, path = rows.sparkSession, f"{self.path}/table-{uuid.uuid4().hex}"
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _switched_on(spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
         return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -49,3 +58,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[Scratch]:
 def keep(rows: DataFrame) -> DataFrame:
     """As :meth:`Scratch.keep`, for a table that a returned DataFrame reads, and that therefore stays."""
     return Scratch(scratch_path(rows.sparkSession, "result")).keep(rows)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty folder for files that tasks write themselves."""
+    path = scratch_path(spark, purpose)
+    filesystem.make_folder(spark, path)
+    return path
