@@ -4,20 +4,34 @@
 ``quality``. Reports give digests in place of long outputs, so that two runs are cheap to compare.
 """
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sampleblocks.llm.bpe import BytePairCodec, round_trip
+from sampleblocks.llm.chat import format_conversations, read_turns, unescape
 from sampleblocks.llm.exact_dedup import mark_exact_duplicates
+from sampleblocks.llm.jaccard import Similarity, near_duplicate_classes
+from sampleblocks.llm.language_model import NgramModel
 from sampleblocks.llm.mixing import mix_sources, source_rates
 from sampleblocks.llm.pii import RECOGNISERS, find_personal_data
 from sampleblocks.llm.quality_classifier import QualityClassifier
+from sampleblocks.llm.quality_rules import quality_verdicts
+from sampleblocks.llm.suffix_dedup import remove_repeated_passages
 
 MIN_QUALITY = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _N_FOLDS = 5
 _CLASSIFIER_TEST_FOLD = 0
+_LANGUAGE_MODEL_TEST_FOLD = 1
+_DIGESTS_PER_BATCH = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -62,6 +76,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its text statistics, against what is usual for its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality_verdicts(read_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again."""
     return round_trip(read_table(spark, data_dir), BytePairCodec.load(VOCABULARY_FILE)).select(
@@ -95,3 +115,74 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, in which a source's share follows the square root of its size."""
     docs = read_table(spark, data_dir)
     return mix_sources(docs, source_rates(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their four-word shingles, directly or through others."""
+    return near_duplicate_classes(read_table(spark, data_dir), Similarity(width=4, threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 100 bytes or more that has appeared before, and report what each document loses."""
+    return remove_repeated_passages(read_table(spark, data_dir), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model of all those outside the test fold."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(_LANGUAGE_MODEL_TEST_FOLD)
+    model = NgramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the text under the loss mask as read back from the output."""
+    schema = StructType.fromDDL(
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+
+    def digest_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        digests = (_digest_conversation(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
+        while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    # A digest takes its input in order, so a conversation's parts stream through one task.
+    in_order = format_conversations(turns).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return in_order.mapInArrow(digest_each, schema)
+
+
+def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted = part["formatted"]
+        turns = [f"{role}\n{text}\n" for role, text in read_turns(formatted)]
+        learned = "".join(unescape(formatted[span["start"] : span["end"]]) for span in part["loss_spans"])
+        turns_hash.update("".join(turns).encode())
+        loss_hash.update(learned.encode())
+        n_turns += len(turns)
+        loss_chars += len(learned)
+        formatted_chars += len(formatted)
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns_hash.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss_hash.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
