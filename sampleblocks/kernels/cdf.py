@@ -9,7 +9,7 @@ the rows. Its rows step together, so they need only be counted and can be spread
 ``units`` holds two rows for each kind of unit: the units' ascending numbers, and their sizes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from sampleblocks.kernels.arrays import as_matrix, pack, unpack
 PIECE_SCHEMA = "feature_no int, range_no int, salt int, values binary, members binary"
 MOVE_SCHEMA = "feature_no int, range_no int, unit int, step double, highest double, lowest double"
 
+_STRETCH_VALUES = 128
+
 
 def _member_type(units: list[np.ndarray]) -> np.dtype:
     return np.min_scalar_type(max(len(numbers) for numbers, _ in units))
@@ -55,7 +57,7 @@ def cut_into_ranges(
             )
 
 
-def measure_range(measure: Callable, units: Broadcast, pieces: pa.Table) -> pa.Table:
+def measure_range(units: Broadcast, pieces: pa.Table) -> pa.Table:
     """The moves of all units, kind after kind, through one range."""
     feature_no, range_no = pieces["feature_no"][0].as_py(), pieces["range_no"][0].as_py()
     values = unpack(pieces["values"], np.float64)
@@ -68,22 +70,26 @@ def measure_range(measure: Callable, units: Broadcast, pieces: pa.Table) -> pa.T
     for (_, sizes), own in zip(units.value, members.T):
         ends = np.cumsum(np.bincount(own, minlength=len(sizes)))
         unit_ranks = np.split(ranks[np.argsort(own, kind="stable")], ends[:-1])
-        moves.extend(measure(unit_ranks, sizes, n_below / sizes.sum()))
-    step, highest, lowest = np.array(moves, dtype=float).T
+        moves.extend(_measure_units(unit_ranks, sizes, n_below / sizes.sum()))
     is_between_cuts = range_no % 2 == 0
+    return _as_table(feature_no, range_no, np.array(moves) * [1, is_between_cuts, is_between_cuts])
+
+
+def _as_table(feature_no: int, range_no: int, moves: np.ndarray) -> pa.Table:
+    step, highest, lowest = moves.T.astype(float)
     return pa.table(
         {
             "feature_no": np.full(len(step), feature_no, np.int32),
             "range_no": np.full(len(step), range_no, np.int32),
             "unit": np.arange(len(step), dtype=np.int32),
             "step": step,
-            "highest": highest * is_between_cuts,
-            "lowest": lowest * is_between_cuts,
+            "highest": highest,
+            "lowest": lowest,
         }
     )
 
 
-def measure_units(unit_ranks: list[np.ndarray], sizes: np.ndarray, whole: np.ndarray) -> Iterator[tuple]:
+def _measure_units(unit_ranks: list[np.ndarray], sizes: np.ndarray, whole: np.ndarray) -> Iterator[tuple]:
     """The move of each unit, from its values' ascending ranks; ``whole[r]`` is the whole's share below rank r.
 
     The difference peaks at one of the unit's own values and is lowest just before one, so no other value
@@ -98,10 +104,25 @@ def measure_units(unit_ranks: list[np.ndarray], sizes: np.ndarray, whole: np.nda
         )
 
 
-def measure_pools(unit_ranks: list[np.ndarray], sizes: np.ndarray, whole: np.ndarray) -> Iterator[tuple]:
-    """As :func:`measure_units`, for the first unit, the first two together, and so on."""
-    pooled = np.zeros(len(whole), np.int64)
-    for ranks, size in zip(unit_ranks, np.cumsum(sizes)):
-        np.add.at(pooled, ranks + 1, 1)
-        difference = np.cumsum(pooled) / size - whole
-        yield difference[-1], difference.max(), difference.min()
+def measure_pools(blocks: np.ndarray, pool_sizes: np.ndarray, cells: pa.Table) -> pa.Table:
+    """The moves through one range of the first block, the first two together, and so on, from counts per value.
+
+    A pool's own rows raise the difference and all others lower it. So the counts in a stretch of values bound how far
+    it can get there, and only stretches that leave room for a new extreme are followed value by value.
+    """
+    cells = cells.sort_by("block_no")
+    _, ranks = np.unique(cells["value"].to_numpy(), return_inverse=True)
+    counts, ends = cells["count"].to_numpy(), np.searchsorted(cells["block_no"].to_numpy(), blocks, "right")
+    whole, pooled = np.zeros((2, ranks.max() // _STRETCH_VALUES + 1, _STRETCH_VALUES), np.int64)
+    np.add.at(whole.ravel(), ranks, counts)
+    whole_sums, pooled_sums, moves = whole.sum(axis=1), np.zeros(len(whole), np.int64), []
+    for own, size in zip(map(slice, [0, *ends], ends), pool_sizes):
+        pooled.ravel()[ranks[own]] += counts[own]
+        np.add.at(pooled_sums, ranks[own] // _STRETCH_VALUES, counts[own])
+        up, down = 1 / size - 1 / pool_sizes[-1], 1 / pool_sizes[-1]
+        rises, falls = up * pooled_sums, down * (whole_sums - pooled_sums)
+        edges = np.append(0, np.cumsum(rises - falls))
+        roomy = np.flatnonzero((edges[:-1] + rises > edges.max()) | (edges[:-1] - falls < edges.min()))
+        paths = edges[roomy, None] + np.cumsum(up * pooled[roomy] - down * (whole[roomy] - pooled[roomy]), axis=1)
+        moves.append((edges[-1], paths.max(initial=edges.max()), paths.min(initial=edges.min())))
+    return _as_table(0, cells["range_no"][0].as_py(), np.array(moves))

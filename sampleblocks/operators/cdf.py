@@ -7,20 +7,23 @@ points only balance the work: the result is exact wherever they fall.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import broadcast_if_small, collect_summary, require_positive, small_table
+from sampleblocks.cluster import pin
 from sampleblocks.functions.records import is_complete, is_finite
 from sampleblocks.kernels import cdf as kernel
 from sampleblocks.operators.distribution import one_feature
 
 ROWS_PER_RANGE = 2_000_000
 
+_MIN_CURVE_RANGES = 16
 _MAX_CUT_POINTS = 8_000_000
 _SAMPLED_ROWS_PER_RANGE = 200
 _VALUES_PER_TASK = 1_000_000
@@ -38,7 +41,7 @@ def cdf_gaps(
     complete = records.where(is_complete(width)).select("features", *kinds.values())
     memberships = complete.select(F.posexplode(F.array(*kinds.values())))
     sizes = collect_summary(memberships.groupBy(*memberships.columns).count())
-    gaps = _largest_gaps(complete, width, sizes, kernel.measure_units, rows_per_range)
+    gaps = _largest_gaps(complete, width, sizes, rows_per_range)
     names = list(kinds)
     units = small_table(
         records.sparkSession,
@@ -51,14 +54,28 @@ def cdf_gaps(
 
 
 def error_curve(records: DataFrame, feature_no: int = 0, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """How one feature's mean and distribution approach the whole's as blocks are pooled in number order."""
+    """How one feature's mean and distribution approach the whole's as blocks are pooled in number order.
+
+    The rows are read once, and counted per value and block. Only those counts are cut into ranges.
+    """
+    require_positive(rows_per_range=rows_per_range)
     values = one_feature(records, feature_no, ["block_no"]).where(is_finite("value"))
-    blocks = collect_summary(values.groupBy("block_no").agg(F.count("*"), F.sum("value")))
-    sizes = [(0, block_no, n_rows) for block_no, n_rows, _ in blocks]
-    vectors = values.selectExpr("array(value) AS features", "block_no")
-    gaps = _largest_gaps(vectors, 1, sizes, kernel.measure_pools, rows_per_range)
-    counts = np.cumsum([n_rows for _, n_rows, _ in blocks])
-    means = np.cumsum([total for _, _, total in blocks]) / counts
+    cells = pin(values.groupBy("block_no", "value").count())
+    blocks = collect_summary(cells.groupBy("block_no").agg(F.sum("count"), F.expr("sum(count * value)"), F.count("*")))
+    numbers, sizes, totals, n_cells = (np.array([block[i] for block in blocks]) for i in range(4))
+    counts, n_cells = np.cumsum(sizes), max(1, int(n_cells.sum()))
+    means = np.cumsum(totals) / counts
+
+    n_ranges = min(max(_MIN_CURVE_RANGES, math.ceil(n_cells / rows_per_range)), _MAX_CUT_POINTS)
+    [(cuts, _)] = _cut_points(cells.selectExpr("array(value) AS features"), 1, n_cells, n_ranges)
+    ranges = Bucketizer(splits=np.union1d(cuts, [-np.inf, 0, np.inf]), inputCol="value", outputCol="range_no")
+    gaps = _join_ranges(
+        ranges.transform(cells)
+        .withColumn("range_no", F.expr("int(range_no)"))
+        .repartition(min(n_ranges, _MAX_TASKS), "range_no")
+        .groupBy("range_no")
+        .applyInArrow(lambda part: kernel.measure_pools(numbers, counts, part), kernel.MOVE_SCHEMA)
+    )
     pools = small_table(
         records.sparkSession,
         [(unit, unit + 1, counts[unit], means[unit], means[-1]) for unit in range(len(blocks))],
@@ -86,9 +103,7 @@ def _cut_points(rows: DataFrame, width: int, n_rows: int, n_ranges: int) -> list
     return [np.unique(found.get(feature_no, []), return_counts=True) for feature_no in range(width)]
 
 
-def _largest_gaps(
-    rows: DataFrame, width: int, sizes: Sequence[tuple], measure: Callable, rows_per_range: int
-) -> DataFrame:
+def _largest_gaps(rows: DataFrame, width: int, sizes: Sequence[tuple], rows_per_range: int) -> DataFrame:
     """One row of ``feature_no``, ``unit`` and ``gap``, where ``unit`` is a position in ``sizes``.
 
     ``rows`` has ``features`` and then one column per kind of unit. ``sizes`` lists, in ascending order, each
@@ -103,13 +118,19 @@ def _largest_gaps(
     cut_points = context.broadcast(_cut_points(rows, width, n_rows, n_ranges))
     n_tasks = max(context.defaultParallelism, math.ceil(n_rows * width / _VALUES_PER_TASK))
     piece_key = ["feature_no", "range_no", "salt"]
-    earlier = "PARTITION BY feature_no, unit ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
+    return _join_ranges(
         rows.mapInArrow(partial(kernel.cut_into_ranges, cut_points, units), kernel.PIECE_SCHEMA)
         .repartition(min(n_tasks, _MAX_TASKS), *piece_key)
         .groupBy(*piece_key)
-        .applyInArrow(lambda pieces: kernel.measure_range(measure, units, pieces), kernel.MOVE_SCHEMA)
-        .groupBy("feature_no", "unit", "range_no")
+        .applyInArrow(lambda pieces: kernel.measure_range(units, pieces), kernel.MOVE_SCHEMA)
+    )
+
+
+def _join_ranges(moves: DataFrame) -> DataFrame:
+    """From each unit's moves through the ranges of each feature, its largest ``gap``."""
+    earlier = "PARTITION BY feature_no, unit ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        moves.groupBy("feature_no", "unit", "range_no")
         .agg(F.expr("sum(step) AS step"), F.expr("max(highest) AS highest"), F.expr("min(lowest) AS lowest"))
         .selectExpr("*", f"coalesce(sum(step) OVER ({earlier}), 0) AS start")
         .groupBy("feature_no", "unit")
