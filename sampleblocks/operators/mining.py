@@ -9,9 +9,9 @@ the shuffle, and no task holds anything that grows with the number of baskets.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, islice
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,9 @@ MAX_LOOKAHEAD_PREFIXES = 5_000
 
 _LOOKAHEAD_GROWTH = 4
 
+# A block is larger than its expected size by this many standard deviations in fewer than one draw of 10^12.
+_SIZE_DEVIATIONS = 8
+
 Itemset = tuple[int, ...]
 
 
@@ -37,17 +40,19 @@ def _at_least(share: float, n_baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(share)) * n_baskets))
 
 
-def _frequent_items(baskets: DataFrame, min_share: float) -> tuple[int, list[int]]:
-    """The number of baskets, and the items in at least ``min_share`` of them, the commonest last.
-
-    There are at most as many such items as the mean basket size divided by ``min_share``.
-    """
+def _require_share(min_share: float) -> None:
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
-    n_baskets = baskets.count()
+
+
+def _frequent_items(baskets: DataFrame, min_support: int) -> list[int]:
+    """The items in at least ``min_support`` baskets, the commonest last.
+
+    There are at most as many as the mean basket size divided by the share of the baskets that this is.
+    """
     counts = baskets.selectExpr("explode(item_set) AS item").groupBy("item").count()
-    frequent = collect_summary(counts.where(f"count >= {_at_least(min_share, n_baskets)}"))
-    return n_baskets, [item for item, _ in sorted(frequent, key=lambda row: row["count"])]
+    frequent = collect_summary(counts.where(f"count >= {min_support}"))
+    return [item for item, _ in sorted(frequent, key=lambda row: row["count"])]
 
 
 def _possible_supersets(itemsets: list[Itemset]) -> Iterator[Itemset]:
@@ -70,22 +75,18 @@ def _look_ahead(prefixes: list[Itemset]) -> list[Itemset]:
     return extended
 
 
-def _condense(baskets: DataFrame, items: list[int], by: Sequence[str] = ()) -> DataFrame:
+def _condense(baskets: DataFrame, items: list[int]) -> DataFrame:
     """Keep only the given items, in ascending order, and turn equal baskets into one with their ``count``."""
     listed = ", ".join(map(str, items)) or "NULL"
     trimmed = F.expr(f"sort_array(filter(item_set, item -> item IN ({listed}))) AS item_set")
-    return pin(baskets.select(*by, trimmed).groupBy(*by, "item_set").count())
-
-
-def _keep_frequent(matches: DataFrame, by: Sequence[str], min_support: int) -> DataFrame:
-    return matches.groupBy(*by).agg(F.expr("sum(count) AS support")).where(f"support >= {min_support}")
+    return pin(baskets.select(trimmed).groupBy("item_set").count())
 
 
 def _frequent_extensions(baskets: DataFrame, prefixes: Candidates, min_support: int) -> DataFrame:
     higher = "slice(item_set, coalesce(int(array_position(item_set, array_max(item_list))), 0) + 1, size(item_set))"
     extensions = prefixes.match(baskets).selectExpr("count", "item_list", f"explode({higher}) AS item")
-    frequent = _keep_frequent(extensions, ["item_list", "item"], min_support)
-    return frequent.selectExpr("array_append(item_list, item) AS item_list", "support")
+    counts = extensions.groupBy("item_list", "item").agg(F.expr("sum(count) AS support"))
+    return counts.where(f"support >= {min_support}").selectExpr("array_append(item_list, item) AS item_list", "support")
 
 
 def _mine(condensed: DataFrame, items: list[int], min_support: int, max_lookahead: int) -> DataFrame:
@@ -112,15 +113,22 @@ def _mine(condensed: DataFrame, items: list[int], min_support: int, max_lookahea
             prefixes, size = as_candidates(ahead), len(ahead[-1])
 
 
+def _count_and_mine(baskets: DataFrame, support_for: Callable[[int], int], max_lookahead: int) -> DataFrame:
+    """The itemsets with the support that ``support_for`` asks of as many baskets as there are."""
+    with cached(baskets.select("item_set")) as item_sets:
+        n_baskets = item_sets.count()
+        items = _frequent_items(item_sets, support_for(n_baskets))
+        condensed = _condense(item_sets, items)
+    found = _mine(condensed, items, support_for(n_baskets), max_lookahead)
+    return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_share: float = 0.01, max_lookahead: int = MAX_LOOKAHEAD_PREFIXES
 ) -> DataFrame:
     """Every non-empty set of items, of any size, that at least ``min_share`` of the baskets hold."""
-    with cached(baskets.select("item_set")) as item_sets:
-        n_baskets, items = _frequent_items(item_sets, min_share)
-        condensed = _condense(item_sets, items)
-    found = _mine(condensed, items, _at_least(min_share, n_baskets), max_lookahead)
-    return found.selectExpr("*", f"{n_baskets}L AS n_baskets")
+    _require_share(min_share)
+    return _count_and_mine(baskets, partial(_at_least, min_share), max_lookahead)
 
 
 def block_mined_itemsets(
@@ -134,16 +142,26 @@ def block_mined_itemsets(
     """Frequent itemsets, mined on one random block and then counted exactly on all baskets.
 
     The block is mined at half the support that it would be expected to show, but not below
-    ``min_block_support``. So a frequent set is seldom missed, and every support returned is exact.
+    ``min_block_support``. So a frequent set is seldom missed, and every support returned is exact. Only the block is
+    cached and shuffled; all other baskets are matched against its candidates in one pass.
     """
-    with cached(mark_drawn_blocks(baskets, n_blocks, 1, key, seed).select("is_drawn", "item_set")) as marked:
-        n_baskets, items = _frequent_items(marked, min_share)
-        condensed = _condense(marked, items, ["is_drawn"])
-    min_support = _at_least(min_share, n_baskets)
-    block_support = max(min_block_support, math.ceil(min_support / (2 * n_blocks)))
-    candidates = _mine(condensed.where("is_drawn"), items, block_support, MAX_LOOKAHEAD_PREFIXES)
-    matches = Candidates.of(candidates.select("item_list")).match(condensed)
-    return pin(_keep_frequent(matches, ["item_list"], min_support)).selectExpr("*", f"{n_baskets}L AS n_baskets")
+    _require_share(min_share)
+
+    def block_support(n_baskets: int) -> int:
+        return max(min_block_support, math.ceil(_at_least(min_share, n_baskets) / (2 * n_blocks)))
+
+    def safe_support(n_drawn: int) -> int:
+        """The number of all baskets is known only after the last pass, so mining goes by the fewest there can be."""
+        return block_support(n_blocks * math.floor(n_drawn - _SIZE_DEVIATIONS * math.sqrt(n_drawn)))
+
+    block = mark_drawn_blocks(baskets, n_blocks, 1, key, seed).where("is_drawn")
+    mined = _count_and_mine(block, safe_support, MAX_LOOKAHEAD_PREFIXES).selectExpr("item_list", "support AS in_block")
+    # Every basket holds the empty set, so the same pass counts the baskets.
+    empty_set = small_table(baskets.sparkSession, [([], 0)], "item_list array<int>, in_block bigint")
+    counts = pin(Candidates.of(mined.union(empty_set)).match(baskets).groupBy("item_list", "in_block").count())
+    n_baskets = counts.agg(F.max("count")).first()[0] or 0
+    frequent = counts.where(f"count >= {_at_least(min_share, n_baskets)} AND in_block >= {block_support(n_baskets)}")
+    return frequent.selectExpr("item_list", "count AS support", f"{n_baskets}L AS n_baskets")
 
 
 def describe_itemsets(itemsets: DataFrame) -> DataFrame:
