@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,13 @@ def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> lis
     return sorted(rows)
 
 
+def gathered(values: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> Column:
+    """All rows of a short table as one array of structs, for use beside every row of another."""
+    if values.count() > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows of {values.columns}")
+    return values.agg(F.collect_list(F.struct(*values.columns))).scalar()
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a table of ``n_rows`` narrow rows for broadcast if it is small, and for a shuffle join if not."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
@@ -39,6 +46,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A DataFrame of a few local rows. They go through Arrow, so that reading them starts no task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not records:
+        # Arrow has no type for MLlib vectors, which an empty table may still need a column of.
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in struct)).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

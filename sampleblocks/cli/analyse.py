@@ -9,11 +9,13 @@ from sampleblocks.operators.batches import audit_records
 from sampleblocks.operators.lines import explain_bad_csv_lines
 from sampleblocks.plans import chains, reports
 from sampleblocks.plans.progressive import progressive_means
+from sampleblocks.sources.block_files import open_blocks
 from sampleblocks.sources.labelled import read_labelled
 from sampleblocks.sources.store import BlockStore
 from sampleblocks.sources.text import read_lines
 
 _BIN_FIRST = option("--bin-first", "truncate values before counting them, not after", False)
+_PRECISION = option("--precision", "the standard error wanted, in standard deviations", 0.02)
 
 _CHECKS = {
     "summary": lambda store: coverage.block_summary(store.read_in_batches(), store.n_blocks),
@@ -49,10 +51,10 @@ def audit(spark: SparkSession, args: Args) -> DataFrame:
     return audit_records(read_labelled(spark, args.source).select("*", "_metadata.file_path"), o.shape(args))
 
 
-@command(o.STORE, o.DRAW, option("--choose", "read these blocks instead", type=int, nargs="+"), o.SEED, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.DRAW, option("--choose", "read these blocks instead", type=int, nargs="+"), o.SEED, o.OUTPUT)
 def sample(spark: SparkSession, args: Args) -> DataFrame:
     """Read drawn or chosen blocks, and no others."""
-    store = BlockStore.open(spark, args.store)
+    store = open_blocks(spark, args.store)
     return store.read(args.choose) if args.choose else store.sample(args.draw, args.seed).rows
 
 
@@ -62,35 +64,36 @@ def check(spark: SparkSession, args: Args) -> DataFrame:
     return _CHECKS[args.what](BlockStore.open(spark, args.store))
 
 
-@command(option("what", "the comparison", choices=_COMPARISONS), o.STORE, o.WIDTH, o.OUTPUT)
+@command(option("what", "the comparison", choices=_COMPARISONS), o.ANY_BLOCKS, o.WIDTH, o.OUTPUT)
 def compare(spark: SparkSession, args: Args) -> DataFrame:
     """Compare the features in every block with those of the whole."""
-    return _COMPARISONS[args.what](BlockStore.open(spark, args.store).read(), args.width)
+    return _COMPARISONS[args.what](open_blocks(spark, args.store).records(), args.width)
 
 
-@command(option("what", "the statistic", choices=_ESTIMATES), o.STORE, o.WIDTH, o.DRAW, o.SEED, o.OUTPUT)
+@command(option("what", "the statistic", choices=_ESTIMATES), o.ANY_BLOCKS, o.WIDTH, o.DRAW, o.SEED, o.OUTPUT)
 def estimate(spark: SparkSession, args: Args) -> DataFrame:
     """Estimate a statistic of every feature from drawn blocks."""
-    return _ESTIMATES[args.what](BlockStore.open(spark, args.store).sample(args.draw, args.seed), args.width)
+    drawn = open_blocks(spark, args.store).sample(args.draw, args.seed, labelled=True)
+    return _ESTIMATES[args.what](drawn, args.width)
 
 
-@command(o.STORE, o.FEATURE, option("--band", "the width of a band", 100.0), o.DRAW, o.SEED, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.FEATURE, option("--band", "the width of a band", 100.0), o.DRAW, o.SEED, o.OUTPUT)
 def estimate_classes(spark: SparkSession, args: Args) -> DataFrame:
     """Estimate the row counts by label and band of one feature from drawn blocks."""
-    drawn = BlockStore.open(spark, args.store).sample(args.draw, args.seed)
+    drawn = open_blocks(spark, args.store).sample(args.draw, args.seed, labelled=True)
     return estimates.class_counts(drawn, args.feature, args.band)
 
 
-@command(o.STORE, o.WIDTH, option("--precision", "the standard error wanted, in standard deviations", 0.02), o.OUTPUT)
+@command(o.ANY_BLOCKS, o.WIDTH, _PRECISION, o.OUTPUT)
 def refine_means(spark: SparkSession, args: Args) -> DataFrame:
     """Read blocks until every feature's mean is known precisely enough."""
-    return progressive_means(BlockStore.open(spark, args.store), args.width, args.precision)
+    return progressive_means(open_blocks(spark, args.store), args.width, args.precision)
 
 
-@command(o.STORE, o.FEATURE, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.FEATURE, o.OUTPUT)
 def error_curve(spark: SparkSession, args: Args) -> DataFrame:
     """Show how the error in one feature falls as blocks are added."""
-    return cdf.error_curve(BlockStore.open(spark, args.store).read(), args.feature)
+    return cdf.error_curve(open_blocks(spark, args.store).records(), args.feature)
 
 
 @command(o.SOURCE, o.TARGET, o.FEATURE, _BIN_FIRST)
@@ -99,10 +102,10 @@ def total_distribution(spark: SparkSession, args: Args) -> None:
     reports.report_total_distribution(spark, args.source, args.target, args.feature, args.bin_first)
 
 
-@command(o.STORE, o.TARGET, o.FEATURE, o.DRAW, o.SEED, _BIN_FIRST)
+@command(o.ANY_BLOCKS, o.TARGET, o.FEATURE, o.DRAW, o.SEED, _BIN_FIRST)
 def block_distribution(spark: SparkSession, args: Args) -> None:
     """Write one feature's frequency table for each of some drawn blocks."""
-    store = BlockStore.open(spark, args.store)
+    store = open_blocks(spark, args.store)
     reports.report_block_distributions(store, args.target, args.feature, args.draw, args.seed, args.bin_first)
 
 

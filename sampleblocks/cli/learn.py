@@ -5,27 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from sampleblocks.cli import options as o
 from sampleblocks.cli.options import Args, command, option
 from sampleblocks.learning import ensembles, experiments, inspection, selection
+from sampleblocks.learning.block_trees import block_tree_vote
 from sampleblocks.learning.classifiers import Classifier, fit
 from sampleblocks.plans.chains import lines_to_model_comparison
 from sampleblocks.plans.progressive import progressive_tree_ensemble
 from sampleblocks.plans.reports import report_block_vs_full
-from sampleblocks.sources.labelled import read_labelled
+from sampleblocks.sources.block_files import open_blocks
+from sampleblocks.sources.labelled import as_arrays, read_labelled
 from sampleblocks.sources.store import BlockStore
 
 _TEST = option("test", "a labelled Parquet table to score on")
+_BLOCK_COUNTS = option("--draw", "the numbers of blocks to fit on", [1, 10], type=int, nargs="+")
 _KEEP = option("--keep", "columns to carry into the result", [], nargs="+")
 
 
 def _stored(spark: SparkSession, args: Args) -> DataFrame:
-    return BlockStore.open(spark, args.store).read()
+    return open_blocks(spark, args.store).records()
 
 
-@command(o.STORE, o.TARGET, o.SHAPE, o.ONE_MODEL, option("--draw", "fit on this many blocks, not all", type=int))
+@command(
+    o.ANY_BLOCKS,
+    o.TARGET,
+    o.SHAPE,
+    o.ONE_MODEL,
+    option("--draw", "fit on this many blocks, not all", type=int),
+    option("--partitions", "the number of partitions to fit on, if not chosen by the row count", type=int),
+)
 def train(spark: SparkSession, args: Args) -> None:
     """Fit a classifier and save it."""
-    store = BlockStore.open(spark, args.store)
-    records = store.read() if args.draw is None else store.sample(args.draw, args.seed).rows
-    fit(o.estimator(args), records, o.shape(args)).save(spark, args.target)
+    store = open_blocks(spark, args.store)
+    records = store.records() if args.draw is None else store.sample(args.draw, args.seed, labelled=True).rows
+    classifier = fit(o.estimator(args), records, o.shape(args), key=store.row_key, n_partitions=args.partitions)
+    classifier.save(spark, args.target)
 
 
 @command(option("model", "a saved classifier"), o.SOURCE, _KEEP, o.OUTPUT)
@@ -35,17 +46,18 @@ def predict(spark: SparkSession, args: Args) -> DataFrame:
 
 
 @command(
-    o.STORE,
+    o.ANY_BLOCKS,
     o.TARGET,
     o.SHAPE,
     o.MODELS,
     o.KEY,
     option("--exclude-test", "leave the test rows out of the block before fitting on it", False),
+    option("--full", "a labelled Parquet table to take the nine tenths and the test rows from, instead of the store"),
 )
 def block_vs_full(spark: SparkSession, args: Args) -> DataFrame:
     """Compare the accuracy and fit time of training on one block and on nine tenths of a store."""
-    store, whole_block = BlockStore.open(spark, args.store), not args.exclude_test
-    return report_block_vs_full(store, args.target, o.shape(args), o.estimators(args), args.key, args.seed, whole_block)
+    store, estimators, whole = open_blocks(spark, args.store), o.estimators(args), not args.exclude_test
+    return report_block_vs_full(store, args.target, o.shape(args), estimators, args.key, args.seed, whole, args.full)
 
 
 @command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.BLOCKS, o.SHAPE, o.MODELS)
@@ -57,35 +69,35 @@ def lines_to_models(spark: SparkSession, args: Args) -> DataFrame:
     )
 
 
-@command(o.STORE, o.SHAPE, o.ONE_MODEL, o.KEY, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.SHAPE, o.ONE_MODEL, o.KEY, o.OUTPUT)
 def confusion(spark: SparkSession, args: Args) -> DataFrame:
     """Give the confusion matrices of block and full training."""
     records, shape = _stored(spark, args), o.shape(args)
-    return experiments.confusion_matrices(records, shape, o.estimator(args), o.key(args), args.seed)
+    return experiments.confusion_matrices(records, shape, o.estimator(args), o.key(spark, args), args.seed)
 
 
-@command(o.STORE, o.SHAPE, o.MODELS, option("--draw", "block counts", [1, 10], type=int, nargs="+"), o.KEY, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.SHAPE, o.MODELS, _BLOCK_COUNTS, o.KEY, o.OUTPUT)
 def fit_times(spark: SparkSession, args: Args) -> DataFrame:
     """Measure the fit time saved, and the accuracy lost, by training on a few blocks."""
     records, shape = _stored(spark, args), o.shape(args)
-    return experiments.fit_time_by_blocks(records, shape, o.estimators(args), args.draw, o.key(args), args.seed)
+    return experiments.fit_time_by_blocks(records, shape, o.estimators(args), args.draw, o.key(spark, args), args.seed)
 
 
-@command(o.STORE, _TEST, o.SHAPE, o.ONE_MODEL, o.OUTPUT)
+@command(o.ANY_BLOCKS, _TEST, o.SHAPE, o.ONE_MODEL, o.OUTPUT)
 def learning_curve(spark: SparkSession, args: Args) -> DataFrame:
     """Show how accuracy grows with the number of training blocks."""
     test = read_labelled(spark, args.test)
     return selection.learning_curve(_stored(spark, args), test, o.shape(args), o.estimator(args))
 
 
-@command(o.STORE, o.SHAPE, o.ONE_MODEL, option("--folds", "the number of folds", 4), o.OUTPUT)
+@command(o.ANY_BLOCKS, o.SHAPE, o.ONE_MODEL, option("--folds", "the number of folds", 4), o.OUTPUT)
 def cross_validate(spark: SparkSession, args: Args) -> DataFrame:
     """Cross-validate a classifier with groups of blocks as folds."""
     return selection.cross_validate(_stored(spark, args), o.shape(args), o.estimator(args), args.folds)
 
 
 @command(
-    o.STORE,
+    o.ANY_BLOCKS,
     _TEST,
     o.SHAPE,
     option("--max-depths", "the depths to try", [5, 10, 15], type=int, nargs="+"),
@@ -95,11 +107,11 @@ def cross_validate(spark: SparkSession, args: Args) -> DataFrame:
 )
 def tune(spark: SparkSession, args: Args) -> DataFrame:
     """Choose a tree's settings on two blocks, then refit on all."""
-    test = read_labelled(spark, args.test)
-    return selection.tune_tree(_stored(spark, args), test, o.shape(args), args.max_depths, args.min_leaves, args.seed)
+    store, test = open_blocks(spark, args.store), read_labelled(spark, args.test)
+    return selection.tune_tree(store, test, o.shape(args), args.max_depths, args.min_leaves, args.seed)
 
 
-@command(o.STORE, o.SHAPE, option("--per-block", "fit every block on its own", False), o.OUTPUT)
+@command(o.ANY_BLOCKS, o.SHAPE, option("--per-block", "fit every block on its own", False), o.OUTPUT)
 def odds_ratios(spark: SparkSession, args: Args) -> DataFrame:
     """Give each feature's effect in a two-class logistic regression."""
     report = ensembles.block_odds_ratios if args.per_block else inspection.odds_ratios
@@ -109,18 +121,19 @@ def odds_ratios(spark: SparkSession, args: Args) -> DataFrame:
 @command(o.STORE, _TEST, o.SHAPE, o.OUTPUT)
 def block_vs_batch(spark: SparkSession, args: Args) -> DataFrame:
     """Score a two-class logistic regression fitted on each block, and one fitted on each batch."""
-    stored, test = BlockStore.open(spark, args.store).read_in_batches(), read_labelled(spark, args.test)
+    stored, test = as_arrays(BlockStore.open(spark, args.store).read_in_batches()), read_labelled(spark, args.test)
     return ensembles.accuracy_per_unit(stored, test, o.shape(args), {"block": "block_no", "batch": "batch_no"})
 
 
-@command(o.STORE, o.SOURCE, o.SHAPE, _KEEP, o.OUTPUT)
+@command(o.ANY_BLOCKS, o.SOURCE, o.SHAPE, _KEEP, o.OUTPUT)
 def vote(spark: SparkSession, args: Args) -> DataFrame:
     """Classify records by the majority of one tree per block."""
-    return ensembles.block_tree_vote(_stored(spark, args), read_labelled(spark, args.source, args.keep), o.shape(args))
+    store, records = open_blocks(spark, args.store), read_labelled(spark, args.source, args.keep)
+    return block_tree_vote(store, records, o.shape(args))
 
 
-@command(o.STORE, _TEST, o.SHAPE, option("--min-gain", "stop when five more trees gain less", 0.001), o.OUTPUT)
+@command(o.ANY_BLOCKS, _TEST, o.SHAPE, option("--min-gain", "stop when five more trees gain less", 0.001), o.OUTPUT)
 def grow_ensemble(spark: SparkSession, args: Args) -> DataFrame:
     """Add per-block trees to an ensemble until its accuracy stops improving."""
-    store, test = BlockStore.open(spark, args.store), read_labelled(spark, args.test)
+    store, test = open_blocks(spark, args.store), read_labelled(spark, args.test)
     return progressive_tree_ensemble(store, test, o.shape(args), min_gain=args.min_gain)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key
+from sampleblocks.functions.draws import DEFAULT_SEED, Key, position_in
 from sampleblocks.functions.lines import Baskets, LabelFirst, LabelLast, LineFormat
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.classifiers import decision_tree, logistic_regression, random_forest
@@ -54,6 +54,7 @@ def option(flag: str, meaning: str, default: Any = None, **settings: Any) -> Opt
 
 SOURCE = option("source", "the file or folder to read")
 STORE = option("store", "the block store to read")
+ANY_BLOCKS = option("store", "the block store, or plain folder of Parquet block files, to read")
 TARGET = option("target", "the folder to write")
 OUTPUT = option("--output", "write the result here as Parquet instead of printing it")
 BLOCKS = option("--blocks", "the number of blocks", type=int, required=True)
@@ -61,6 +62,8 @@ DRAW = option("--draw", "the number of blocks to draw", 4)
 SEED = option("--seed", "the seed of all random draws", DEFAULT_SEED)
 KEY = option("--key", "columns that tell rows apart; without them, a row's place in its file does", [], nargs="+")
 KEYED = option("--keyed", "each line starts with its id and a tab", False)
+VECTORS = option("--vectors", "store features as MLlib vectors", False)
+FILES_PER_BLOCK = option("--files-per-block", "write each block as this many files, by as many tasks", 1)
 STRICT = option("--strict", "fail on a bad line instead of setting it aside", False)
 FEATURE = option("--feature", "the number of the feature, from 0", 0)
 WIDTH = option("--width", "the number of features", type=int, required=True)
@@ -84,9 +87,9 @@ ONE_MODEL = [*option("--algorithm", "the classifier", _ALGORITHMS[0], choices=_A
 MODELS = [*option("--algorithms", "the classifiers", _ALGORITHMS, choices=_ALGORITHMS, nargs="+"), *MODEL_SETTINGS]
 
 
-def key(args: Args) -> Key:
-    """The draw key that :data:`KEY` names."""
-    return args.key or FILE_POSITION
+def key(spark: SparkSession, args: Args) -> Key:
+    """The draw key that :data:`KEY` names for the rows of the command's source or store."""
+    return args.key or position_in(spark, args.source if "source" in args else args.store)
 
 
 def line_format(spark: SparkSession, args: Args) -> LineFormat:

@@ -7,40 +7,41 @@ from sampleblocks.cli import options as o
 from sampleblocks.cli.options import Args, command, option
 from sampleblocks.plans import chains, cut, maintain
 from sampleblocks.plans.convert import convert_lines
+from sampleblocks.plans.reconcile import reconcile_store
+from sampleblocks.sources.block_files import open_blocks
 from sampleblocks.sources.labelled import as_vectors, write_even_files
 from sampleblocks.sources.store import BlockStore
 
+_BLOCKS_IF_GIVEN = option("--blocks", "the number of blocks, if not one per batch", type=int)
 _PARENT = option("--parent", "the folder to put the store in, if not next to the source")
 
 
-@command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.STRICT, option("--files", "the number of even files", type=int))
+@command(o.SOURCE, o.TARGET, o.LINE_FORMAT, o.STRICT, o.VECTORS, option("--files", "the number of files", type=int))
 def convert(spark: SparkSession, args: Args) -> None:
     """Convert raw lines to a Parquet table, setting bad lines aside."""
-    convert_lines(spark, args.source, args.target, o.line_format(spark, args), args.files, args.strict, args.keyed)
+    line_format = o.line_format(spark, args)
+    convert_lines(spark, args.source, args.target, line_format, args.files, args.strict, args.keyed, args.vectors)
 
 
-@command(
-    o.SOURCE,
-    o.TARGET,
-    option("--files", "the number of files", type=int, required=True),
-    option("--vectors", "store features as MLlib vectors", False),
-)
+@command(o.SOURCE, o.TARGET, option("--files", "the number of files", type=int, required=True), o.VECTORS)
 def rebalance(spark: SparkSession, args: Args) -> None:
     """Rewrite a Parquet table as files of nearly equal length."""
     rows = spark.read.parquet(args.source)
     write_even_files(as_vectors(rows) if args.vectors else rows, args.target, args.files)
 
 
-@command(o.SOURCE, o.TARGET, o.BLOCKS, o.KEY, o.SEED)
+@command(o.SOURCE, o.TARGET, o.BLOCKS, o.KEY, o.SEED, o.FILES_PER_BLOCK)
 def cut_table(spark: SparkSession, args: Args) -> None:
-    """Cut any Parquet table into random sample blocks."""
-    cut.cut_table(spark, args.source, args.target, args.blocks, args.key, args.seed)
+    """Cut any Parquet table, or a store anew, into random sample blocks."""
+    cut.cut_table(spark, args.source, args.target, args.blocks, args.key, args.seed, args.files_per_block)
 
 
-@command(o.SOURCE, o.TARGET, option("--blocks", "the number of blocks, if not one per batch", type=int), o.KEY, o.SEED)
+@command(o.SOURCE, o.TARGET, _BLOCKS_IF_GIVEN, o.KEY, o.SEED, o.VECTORS, o.FILES_PER_BLOCK)
 def cut_batches(spark: SparkSession, args: Args) -> None:
     """Cut a folder of labelled Parquet batches into blocks that keep arrival order."""
-    cut.cut_batches(spark, args.source, args.target, args.blocks, args.key, args.seed)
+    cut.cut_batches(
+        spark, args.source, args.target, args.blocks, args.key, args.seed, args.vectors, args.files_per_block
+    )
 
 
 @command(o.SOURCE, o.BLOCKS, o.SEED, _PARENT)
@@ -64,7 +65,7 @@ def lines_to_blocks(spark: SparkSession, args: Args) -> None:
 
 @command(o.SOURCE, o.TARGET, option("--keep", "columns to keep besides label and features", [], nargs="+"))
 def adopt(spark: SparkSession, args: Args) -> None:
-    """Make a store of a folder whose labelled Parquet files already are blocks."""
+    """Copy a plain folder of labelled block files as a store, which can grow."""
     cut.adopt_block_files(spark, args.source, args.target, args.keep)
 
 
@@ -97,3 +98,9 @@ def split(spark: SparkSession, args: Args) -> None:
 def expire(spark: SparkSession, args: Args) -> DataFrame:
     """Copy a store without its oldest batches."""
     return maintain.expire_batches(BlockStore.open(spark, args.store), args.target, args.keep)
+
+
+@command(o.SOURCE, o.ANY_BLOCKS, o.OUTPUT)
+def reconcile(spark: SparkSession, args: Args) -> DataFrame:
+    """List the records that blocks have lost, doubled or changed against their source."""
+    return reconcile_store(open_blocks(spark, args.store), args.source).differences

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sampleblocks.cli import options as o
 from sampleblocks.cli.options import Args, command, option
-from sampleblocks.sources.store import BlockStore
+from sampleblocks.sources.block_files import open_blocks
+from sampleblocks.sources.labelled import as_arrays, parse_schema
 from sampleblocks.streaming import ingest, monitors, scoring
-from sampleblocks.streaming.feeds import line_feed, parquet_feed
+from sampleblocks.streaming.feeds import BatchFeed, line_feed, parquet_feed
+from sampleblocks.streaming.totals import read_totals
 
 _FEED = [
     *option("source", "the folder in which files arrive"),
@@ -14,33 +16,39 @@ _FEED = [
     *option("--files-per-increment", "take at most this many files at a time", type=int),
     *option("--poll", "keep running, and look for new files every so many seconds", type=int),
 ]
-_PARQUET_FEED = [*_FEED, *option("--schema", "the columns of the files", "label double, features array<double>")]
+_COLUMNS = "the columns of the files, in DDL with the added type vector"
+_PARQUET_FEED = [*_FEED, *option("--schema", _COLUMNS, "label double, features array<double>")]
 
 
 def _records(spark: SparkSession, args: Args) -> DataFrame:
-    return parquet_feed(spark, args.source, args.schema, args.files_per_increment)
+    return as_arrays(parquet_feed(spark, args.source, parse_schema(args.schema), args.files_per_increment))
+
+
+def _batches(spark: SparkSession, args: Args) -> BatchFeed:
+    return BatchFeed(spark, args.source, args.files_per_increment, args.poll)
 
 
 def _lines(spark: SparkSession, args: Args) -> DataFrame:
     return line_feed(spark, args.source, args.keyed, args.files_per_increment)
 
 
-@command(_FEED, o.LINE_FORMAT)
+@command(_FEED, o.LINE_FORMAT, o.VECTORS)
 def stream_convert(spark: SparkSession, args: Args) -> None:
     """Convert raw lines as they arrive, setting bad lines aside."""
-    ingest.ingest_lines(_lines(spark, args), args.target, o.line_format(spark, args), args.poll)
+    ingest.ingest_lines(_lines(spark, args), args.target, o.line_format(spark, args), args.poll, args.vectors)
 
 
-@command(_PARQUET_FEED, o.BLOCKS, o.KEY, o.SEED)
+@command(_FEED, option("--schema", f"{_COLUMNS}, if not those of the first file"), o.BLOCKS, o.KEY, o.SEED)
 def stream_blocks(spark: SparkSession, args: Args) -> None:
-    """Scatter arriving Parquet files over the blocks of a growing store."""
-    ingest.grow_store(_records(spark, args), args.target, args.blocks, o.key(args), args.seed, args.poll)
+    """Scatter arriving Parquet files over the blocks of a growing store, keeping the files in order."""
+    schema = args.schema and parse_schema(args.schema)
+    ingest.grow_batch_store(_batches(spark, args), args.target, args.blocks, args.key, args.seed, schema)
 
 
-@command(_FEED, o.BLOCKS, o.KEYED, o.SEED)
+@command(_FEED, o.BLOCKS, o.SEED)
 def stream_text_blocks(spark: SparkSession, args: Args) -> None:
     """Scatter arriving text lines over the blocks of a growing store."""
-    ingest.grow_text_store(_lines(spark, args), args.target, args.blocks, args.seed, args.poll)
+    ingest.grow_text_store(_batches(spark, args), args.target, args.blocks, args.seed)
 
 
 @command(_PARQUET_FEED, o.FEATURE)
@@ -52,8 +60,8 @@ def watch_distribution(spark: SparkSession, args: Args) -> DataFrame:
 @command(_PARQUET_FEED, o.WIDTH, o.BLOCKS, o.KEY, o.SEED)
 def watch_block_means(spark: SparkSession, args: Args) -> DataFrame:
     """Keep each block's feature means beside those of the whole stream."""
-    records = _records(spark, args)
-    return monitors.watch_block_means(records, args.target, args.width, args.blocks, o.key(args), args.seed, args.poll)
+    records, key = _records(spark, args), o.key(spark, args)
+    return monitors.watch_block_means(records, args.target, args.width, args.blocks, key, args.seed, args.poll)
 
 
 @command(_PARQUET_FEED, option("--time-column", "when a record was measured", "recorded_at"))
@@ -62,11 +70,11 @@ def watch_daily_labels(spark: SparkSession, args: Args) -> DataFrame:
     return monitors.watch_daily_labels(_records(spark, args), args.target, args.time_column, args.poll)
 
 
-@command(_PARQUET_FEED, o.STORE, o.WIDTH)
+@command(_PARQUET_FEED, o.ANY_BLOCKS, o.WIDTH)
 def watch_drift(spark: SparkSession, args: Args) -> DataFrame:
     """Keep the distance of each arriving file's feature means from those of a store."""
     records = _records(spark, args).select("_metadata.file_path", "features")
-    stored = BlockStore.open(spark, args.store).read()
+    stored = open_blocks(spark, args.store).records()
     return monitors.watch_drift(records, stored, args.target, args.width, poll_seconds=args.poll)
 
 
@@ -77,15 +85,30 @@ def watch_itemsets(spark: SparkSession, args: Args) -> DataFrame:
     return monitors.watch_itemset_support(_lines(spark, args), candidates, args.target, args.poll)
 
 
-@command(_PARQUET_FEED, o.STORE, o.SHAPE, o.ONE_MODEL)
+@command(option("source", "the target folder of a watch command"), o.OUTPUT)
+def totals(spark: SparkSession, args: Args) -> DataFrame:
+    """Read the counts and sums that a watch command has gathered so far."""
+    return read_totals(spark, args.source)
+
+
+@command(_PARQUET_FEED, o.ANY_BLOCKS, o.SHAPE, o.ONE_MODEL)
 def stream_score(spark: SparkSession, args: Args) -> None:
     """Score arriving records with a classifier fitted once on a store."""
-    stored = BlockStore.open(spark, args.store).read()
+    stored = open_blocks(spark, args.store).records()
     scoring.score_arrivals(_records(spark, args), stored, args.target, o.shape(args), o.estimator(args), args.poll)
 
 
-@command(_PARQUET_FEED, o.SHAPE, o.ONE_MODEL, o.BLOCKS, o.KEY)
+@command(
+    _PARQUET_FEED,
+    o.SHAPE,
+    o.ONE_MODEL,
+    o.BLOCKS,
+    o.KEY,
+    option("--max-train-rows", "the most rows of the block that a refit takes", scoring.MAX_TRAIN_ROWS),
+)
 def stream_refit(spark: SparkSession, args: Args) -> None:
     """Score arriving records with a classifier that is refitted on one growing block."""
-    records, shape, estimator = _records(spark, args), o.shape(args), o.estimator(args)
-    scoring.score_and_refit(records, args.target, shape, estimator, args.blocks, o.key(args), args.seed, args.poll)
+    records, estimator, key = _records(spark, args), o.estimator(args), o.key(spark, args)
+    scoring.score_and_refit(
+        records, args.target, o.shape(args), estimator, args.blocks, key, args.seed, args.poll, args.max_train_rows
+    )

@@ -1,6 +1,8 @@
 """What jobs need from the cluster: a shared scratch folder, durable intermediates and side-by-side jobs."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -25,7 +27,7 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -35,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sampleblocks-"))
+        own = tempfile.mkdtemp(prefix="sampleblocks-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

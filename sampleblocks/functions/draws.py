@@ -5,12 +5,14 @@ every other row. The purpose keeps draws apart, so that a row's block says nothi
 """
 
 import hashlib
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import require_positive
+from sampleblocks.sources import filesystem
 
 Key = Sequence[str | Column]
 
@@ -22,6 +24,13 @@ FILE_POSITION: Key = ("_metadata.file_path", "_metadata.row_index")
 _MANTISSA_BITS = 53
 
 
+def position_in(spark: SparkSession, source: str) -> Key:
+    """As ``FILE_POSITION`` for rows read from ``source``, but the same wherever that is moved or copied."""
+    root = re.split(r"/[^/]*[*?\[{]", filesystem.qualify(spark, source))[0]
+    above = f"substring_index(_metadata.file_path, '/', {root.count('/') + 1})"
+    return F.expr(f"substring(_metadata.file_path, length({above}) + 1)"), "_metadata.row_index"
+
+
 def _random_bits(key: Key, seed: int, purpose: str) -> Column:
     if isinstance(key, str) or len(key) == 0:
         raise ValueError("key must be a list of one or more columns")

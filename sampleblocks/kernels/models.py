@@ -20,11 +20,11 @@ def fit_group(fit: Callable, width: int, schema: pa.Schema, rows: pa.Table) -> p
     return pa.Table.from_pylist([{key: rows[key][0].as_py(), "n_train": len(rows), **model}], schema)
 
 
-def add_votes(predict: Callable, models: Broadcast, width: int, features: pa.Array, votes: pa.Array) -> pa.Array:
+def add_votes(predict: Callable, models: list[dict], width: int, features: pa.Array, votes: pa.Array) -> pa.Array:
     """Add the models' votes to ``votes``, which holds a count per class for each row."""
     matrix = as_matrix(features, width)
     counts, rows = as_matrix(votes, len(votes[0])).copy(), np.arange(len(matrix))
-    for model in models.value:
+    for model in models:
         counts[rows, predict(model, matrix)] += 1
     return as_lists(counts)
 

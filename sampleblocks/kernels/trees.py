@@ -1,70 +1,11 @@
-"""Gini decision trees for training sets that fit in one task.
+"""Applying fitted decision trees to many rows at once.
 
 A tree is a dict of arrays with an element per node, the root first. A row goes to ``left`` if its ``feature``
-is at most ``threshold``, and otherwise to ``right``. A leaf leads to itself. ``class_no`` is a node's commonest
-class.
+is at most ``threshold``, and otherwise to ``right``. A leaf leads to itself, and predicts its ``class_no``.
 """
 
 import numpy as np
 
-FIELDS = ("feature", "threshold", "left", "right", "class_no")
-
-# A gain below this is floating-point noise.
-_LEAST_GAIN_PER_ROW = 1e-12
-
-
-def _thresholds(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """Points between distinct values that cut them into at most ``n_bins`` bins of about equal weight."""
-    distinct, counts = np.unique(values, return_counts=True)
-    lower = np.arange(len(distinct) - 1)
-    if len(distinct) > n_bins:
-        quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * len(values) / n_bins)
-        lower = np.unique(np.minimum(quantiles, lower[-1]))
-    return distinct[lower] / 2 + distinct[lower + 1] / 2
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows minus rows times Gini impurity, from counts whose first axis is the class."""
-    return (counts**2).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-
-
-def grow_tree(
-    matrix: np.ndarray, class_nos: np.ndarray, max_depth: int, min_leaf: int, n_bins: int
-) -> dict[str, tuple]:
-    """Grow a tree by choosing, at each node, the binned split that lowers Gini impurity most."""
-    thresholds = [_thresholds(values, n_bins) for values in matrix.T]
-    shape = (class_nos.max() + 1, matrix.shape[1], n_bins)
-    cells = np.empty(matrix.shape, np.min_scalar_type(np.prod(shape)))
-    for feature, (cuts, values) in enumerate(zip(thresholds, matrix.T)):
-        cells[:, feature] = np.ravel_multi_index((class_nos, feature, np.searchsorted(cuts, values)), shape)
-    pending, nodes = [(np.arange(len(matrix)), 0)], []
-    # A node that splits adds its children to the list that is being walked, so nodes are numbered level by level.
-    for node_no, (rows, depth) in enumerate(pending):
-        counts = np.bincount(class_nos[rows], minlength=shape[0])
-        nodes.append((0, 0.0, node_no, node_no, counts.argmax()))
-        if depth == max_depth or len(rows) < 2 * min_leaf or counts.max() == len(rows):
-            continue
-        left = np.bincount(cells[rows].ravel(), minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
-        right = counts[:, None, None] - left
-        allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= min_leaf
-        gains = (_purity(left) + _purity(right) - _purity(counts)) * allowed
-        feature, bin_no = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[feature, bin_no] > _LEAST_GAIN_PER_ROW * len(rows):
-            nodes[-1] = (feature, thresholds[feature][bin_no], len(pending), len(pending) + 1, counts.argmax())
-            goes_left = matrix[rows, feature] <= thresholds[feature][bin_no]
-            pending += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
-    return dict(zip(FIELDS, zip(*nodes)))
-
-
-def cut_to_depth(tree: dict, depth: int) -> dict:
-    """The tree that growing would have given had it stopped at ``depth``."""
-    nodes = np.array([0])
-    for _ in range(depth):
-        nodes = np.union1d(tree["left"][nodes], tree["right"][nodes])
-    left, right = tree["left"].copy(), tree["right"].copy()
-    left[nodes] = right[nodes] = nodes
-    return {**tree, "left": left, "right": right}
-
 
 def predict(tree: dict, matrix: np.ndarray) -> np.ndarray:
     """The class number that a tree gives each row."""

@@ -6,7 +6,8 @@ import logging
 import math
 import time
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +17,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sampleblocks.bounds import collect_summary
+from sampleblocks.bounds import collect_summary, require_positive
 from sampleblocks.cluster import cached
-from sampleblocks.functions.draws import DEFAULT_SEED
+from sampleblocks.functions.draws import DEFAULT_SEED, Key
 from sampleblocks.functions.records import RecordShape, is_complete
 from sampleblocks.sources import filesystem
 
@@ -31,8 +32,8 @@ FULL_CONVERGENCE = 3e-8
 # The column in which examples hold their features.
 VECTOR = "_vector"
 
-_MIN_ROWS_PER_TASK = 8_000
-_AMPLE_ROWS_PER_CORE = 50_000
+_ROWS_IN_ONE_PARTITION = 1_000
+_MAX_PARTITION_ROWS = 1_000_000
 
 
 def decision_tree(max_depth: int = 10, min_leaf: int = 10, seed: int = DEFAULT_SEED) -> Estimator:
@@ -130,36 +131,70 @@ def as_examples(records: DataFrame, shape: RecordShape) -> DataFrame:
     return records.where(shape.is_usable()).withColumns(converted).drop("features")
 
 
-def _for_many_passes(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Deal the rows out evenly where every pass would otherwise wait for one long task, or start many idle ones."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if n_rows >= cores * _AMPLE_ROWS_PER_CORE:
-        longest = examples.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-        if longest <= 2 * n_rows / cores:
-            return examples
-    return examples.repartition(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
-
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples that lie cached on the executors, ready for any number of fits."""
 
-def fit(estimator: Estimator, records: DataFrame, shape: RecordShape, n_train: int | None = None) -> Classifier:
-    """Fit on the usable records. A caller that has counted them passes ``n_train``, and sees to any caching."""
-    examples = as_examples(records, shape).select("label", VECTOR)
-    if n_train is None:
-        with cached(examples):
-            return fit(estimator, examples, shape, examples.count())
-    if n_train == 0:
+    rows: DataFrame
+    shape: RecordShape
+    n_rows: int
+
+    def fit(self, estimator: Estimator) -> Classifier:
+        """Fit an estimator, and time just that."""
+        # Declared sizes spare trees the passes to find them. A logistic regression counts classes as it goes, and
+        # must not be told: it would take rows that are all of the first class to be all of the second.
+        n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.shape.classes)}}
+        examples = self.rows.select(
+            F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
+            F.col(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": self.shape.width}}),
+        )
+        started = time.perf_counter()
+        model = estimator.fit(examples)
+        seconds = time.perf_counter() - started
+        log.info("fitted %s on %d rows in %.3f s", type(estimator).__name__, self.n_rows, seconds)
+        return Classifier(model, self.shape, self.n_rows, seconds)
+
+
+def partitions_for(n_rows: int) -> int:
+    """A partition count that follows from the rows alone: partitions grow in number and in size, up to a limit."""
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_IN_ONE_PARTITION), n_rows / _MAX_PARTITION_ROWS))
+
+
+@contextmanager
+def training_set(
+    records: DataFrame, shape: RecordShape, n_rows: int | None = None, key: Key = (), n_partitions: int | None = None
+) -> Iterator[TrainingSet]:
+    """Convert the usable records, deal them out evenly over ``n_partitions``, and cache them until the block ends.
+
+    A caller that has counted them passes ``n_rows``. MLlib draws its samples per partition, so a model depends on
+    which rows lie where. Given a ``key`` that tells the records apart, that is the same on every cluster.
+    """
+    examples = as_examples(records.withColumn("_place", F.xxhash64(*key)) if key else records, shape)
+    n_rows = examples.count() if n_rows is None else n_rows
+    if n_rows == 0:
         raise ValueError(f"no record has {shape.width} finite features and a label in {shape.classes}")
-    # Declared sizes spare trees the passes to find them. A logistic regression counts classes as it goes, and
-    # must not be told: it would take rows that are all of the first class to be all of the second.
-    n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(shape.classes)}}
-    examples = _for_many_passes(examples, n_train).select(
-        F.col("label").alias("label", metadata={} if isinstance(estimator, LogisticRegression) else n_classes),
-        F.col(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": shape.width}}),
-    )
-    started = time.perf_counter()
-    model = estimator.fit(examples)
-    seconds = time.perf_counter() - started
-    log.info("fitted %s on %d rows in %.3f s", type(estimator).__name__, n_train, seconds)
-    return Classifier(model, shape, n_train, seconds)
+    n_partitions = partitions_for(n_rows) if n_partitions is None else n_partitions
+    require_positive(n_partitions=n_partitions)
+    if key:
+        dealt = examples.repartition(n_partitions, "_place").sortWithinPartitions("_place")
+    else:
+        dealt = examples.repartition(n_partitions)
+    with cached(dealt.select("label", VECTOR)) as rows:
+        rows.select().write.format("noop").mode("append").save()
+        yield TrainingSet(rows, shape, n_rows)
+
+
+def fit(
+    estimator: Estimator,
+    records: DataFrame,
+    shape: RecordShape,
+    n_train: int | None = None,
+    key: Key = (),
+    n_partitions: int | None = None,
+) -> Classifier:
+    """Fit on the usable records; see :func:`training_set`."""
+    with training_set(records, shape, n_train, key, n_partitions) as examples:
+        return examples.fit(estimator)
 
 
 class Score(NamedTuple):

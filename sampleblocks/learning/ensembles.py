@@ -1,66 +1,38 @@
-"""Using many per-block models together: votes, pooled weights and accuracies side by side."""
+"""Per-block logistic regressions taken together: pooled weights, and accuracies side by side."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, small_table
-from sampleblocks.cluster import concurrently, materialise
-from sampleblocks.functions.records import RecordShape, is_complete
-from sampleblocks.kernels import models as kernel
+from sampleblocks.cluster import concurrently
+from sampleblocks.functions.records import RecordShape
+from sampleblocks.kernels import logistic
+from sampleblocks.kernels.models import count_correct
 from sampleblocks.learning.classifiers import Score
-from sampleblocks.learning.learners import Learner, LogisticLearner, TreeLearner
 from sampleblocks.learning.per_group import fit_per_group, in_portions
 
 
-def _with_votes_of(spark: SparkSession, models: Sequence[dict], learner: Learner, shape: RecordShape) -> Column:
-    add_votes = partial(kernel.add_votes, learner.predict, spark.sparkContext.broadcast(models), shape.width)
-    return F.arrow_udf(lambda features, votes: add_votes(features, votes), "array<int>")("features", "votes")
-
-
-def vote(records: DataFrame, shape: RecordShape, learner: Learner, portions: Iterable[Sequence[dict]]) -> DataFrame:
-    """Let models vote on the complete records, adding ``n_models``, ``votes`` per class and ``prediction``.
-
-    A tie goes to the lower label. Only one portion of models is broadcast and held in memory at a time.
-    """
-    no_votes = F.array_repeat(F.lit(0), len(shape.classes))
-    voted, n_models = records.where(is_complete(shape.width)).withColumn("votes", no_votes), 0
-    for models in portions:
-        if n_models:
-            voted = materialise(voted)
-        voted = voted.withColumn("votes", _with_votes_of(records.sparkSession, models, learner, shape))
-        n_models += len(models)
-    winner = shape.label_of(F.expr("array_position(votes, array_max(votes)) - 1"))
-    return voted.withColumns({"n_models": F.lit(n_models), "prediction": winner})
-
-
-def score_each(test: DataFrame, shape: RecordShape, learner: Learner, models: Sequence[dict]) -> list[Score]:
+def score_each(test: DataFrame, shape: RecordShape, models: Sequence[dict]) -> list[Score]:
     """Score a portion of models on the usable records in one pass, shuffling only a count per model and task."""
     shared = test.sparkSession.sparkContext.broadcast(models)
     examples = test.where(shape.is_usable()).select(shape.class_no().alias("class_no"), "features")
     counts = examples.mapInArrow(
-        partial(kernel.count_correct, learner.predict, shared, shape.width),
-        "model_no int, n_test bigint, n_correct bigint",
+        partial(count_correct, logistic.predict, shared, shape.width), "model_no int, n_test bigint, n_correct bigint"
     )
-    totals = collect_summary(counts.groupBy("model_no").sum("n_test", "n_correct"), len(models))
+    try:
+        totals = collect_summary(counts.groupBy("model_no").sum("n_test", "n_correct"), len(models))
+    finally:
+        shared.destroy()
     return [Score(n_test, n_correct) for _, n_test, n_correct in totals] or [Score(0, 0)] * len(models)
 
 
-def block_tree_vote(
-    stored: DataFrame, new: DataFrame, shape: RecordShape, learner: TreeLearner = TreeLearner()
-) -> DataFrame:
-    """Fit a tree on every block of ``stored``, and let them all :func:`vote` on ``new``."""
-    return vote(new, shape, learner, in_portions(fit_per_group(stored, shape, learner)))
-
-
-def block_odds_ratios(
-    records: DataFrame, shape: RecordShape, learner: LogisticLearner = LogisticLearner()
-) -> DataFrame:
+def block_odds_ratios(records: DataFrame, shape: RecordShape, reg_param: float = 0.1) -> DataFrame:
     """Each feature's odds ratio in every block that has both classes, beside their geometric mean."""
     return (
-        fit_per_group(records, shape, learner)
+        fit_per_group(records, shape, reg_param=reg_param)
         .where("abs(intercept) < double('inf')")
         .selectExpr("block_no", "n_train", "posexplode(weights) AS (feature_no, weight)")
         .selectExpr(
@@ -74,11 +46,7 @@ def block_odds_ratios(
 
 
 def accuracy_per_unit(
-    stored: DataFrame,
-    test: DataFrame,
-    shape: RecordShape,
-    kinds: Mapping[str, str],
-    learner: Learner = LogisticLearner(),
+    stored: DataFrame, test: DataFrame, shape: RecordShape, kinds: Mapping[str, str], reg_param: float = 0.1
 ) -> DataFrame:
     """Fit a model on every unit of ``stored``, and score each on the usable rows of ``test``.
 
@@ -87,12 +55,12 @@ def accuracy_per_unit(
     spark = stored.sparkSession
 
     def fit_units(kind: str) -> DataFrame:
-        models = fit_per_group(stored, shape, learner, kinds[kind])
+        models = fit_per_group(stored, shape, kinds[kind], reg_param)
         return models.withColumnRenamed(kinds[kind], "unit_no").withColumn("kind", F.lit(kind))
 
     results = [
         (model["kind"], model["unit_no"], model["n_train"], result.n_test, result.accuracy)
         for models in in_portions(reduce(DataFrame.union, concurrently(spark, fit_units, kinds)))
-        for model, result in zip(models, score_each(test, shape, learner, models))
+        for model, result in zip(models, score_each(test, shape, models))
     ]
     return small_table(spark, results, "kind string, unit_no int, n_train bigint, n_test bigint, accuracy double")

@@ -1,11 +1,14 @@
 """Experiments on what is lost, and what is saved, by training on blocks instead of all the data.
 
 They take records with ``block_no``. Read from a block store, a fit on some blocks opens only their files.
+
+Fit times are made comparable: every input is read, converted and cached before its timer starts, every estimator is
+first run once untimed on the smallest input, and fits run one after another.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Hashable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import chain, product
 
@@ -14,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
-from sampleblocks.cluster import cached, concurrently
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, draw_blocks
+from sampleblocks.cluster import concurrently
+from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, draw_blocks, shuffle_blocks
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.classifiers import Classifier, as_examples, confusion, fit, score
+from sampleblocks.learning.classifiers import Classifier, TrainingSet, confusion, score, training_set
 from sampleblocks.operators.blocks import assign_splits
+from sampleblocks.sources.blocks import Blocks
+
+Preparation = AbstractContextManager[TrainingSet]
 
 
 @dataclass(frozen=True)
@@ -26,43 +32,74 @@ class Holdout:
     """Usable records split into training and test rows, with their counts per block and per label."""
 
     records: DataFrame
-    examples: DataFrame
     shape: RecordShape
+    key: Key
     block_sizes: Mapping[str, Counter]
     label_sizes: Counter
 
+    @classmethod
+    def of(cls, records: DataFrame, shape: RecordShape, key: Key, seed: int) -> "Holdout":
+        """Split the usable records 9 to 1, and count them in one scan."""
+        records = assign_splits(records, key=key, seed=seed)
+        counts = records.where(shape.is_usable()).groupBy("split", "block_no", "label").count()
+        block_sizes, label_sizes = {"train": Counter(), "test": Counter()}, Counter()
+        for split, block, label, n_rows in collect_summary(counts):
+            block_sizes[split][block] += n_rows
+            label_sizes[label] += n_rows
+        if not block_sizes["train"]:
+            raise ValueError(f"no training row has {shape.width} finite features and a label in {shape.classes}")
+        return cls(records, shape, key, block_sizes, label_sizes)
+
     @property
     def test(self) -> DataFrame:
-        """The held-out examples of all blocks."""
-        return self.examples.where("split = 'test'")
+        """The held-out records of all blocks."""
+        return self.records.where("split = 'test'")
 
     def sizes(self, whole: bool = False) -> Counter:
         """The blocks that have training rows, with their counts; with ``whole``, counting test rows too."""
         return self.block_sizes["train"] + self.block_sizes["test"] if whole else self.block_sizes["train"]
 
-    def fit_all(self, estimator: Estimator) -> Classifier:
-        """Fit on all training rows."""
-        return fit(estimator, self.examples.where("split = 'train'"), self.shape, self.sizes().total())
-
-    def fit_blocks(self, estimator: Estimator, blocks: list[int], whole: bool = False) -> Classifier:
-        """Read only some blocks, and fit on their training rows; with ``whole``, on their test rows too."""
-        rows, sizes = self.records.where(F.col("block_no").isin(blocks)), self.sizes(whole)
-        n_train = sum(sizes[block] for block in blocks)
-        return fit(estimator, rows if whole else rows.where("split = 'train'"), self.shape, n_train)
+    def prepare(self, blocks: list[int] | None = None, whole: bool = False) -> Preparation:
+        """The training rows of all blocks, or of some and no others; with ``whole``, their test rows too."""
+        rows, sizes = self.records if whole else self.records.where("split = 'train'"), self.sizes(whole)
+        if blocks is not None:
+            rows, sizes = rows.where(F.col("block_no").isin(blocks)), Counter({n: sizes[n] for n in blocks})
+        return training_set(rows, self.shape, sizes.total(), self.key)
+
+
+def draw_usable_blocks(store: Blocks, shape: RecordShape, n_drawn: int, seed: int) -> dict[int, int]:
+    """Draw blocks uniformly from those with usable rows, and count these. Only blocks that come up are opened."""
+    drawn = {}
+    for block in shuffle_blocks(store.blocks(), seed):
+        if n_usable := store.records([block]).where(shape.is_usable()).count():
+            drawn[block] = n_usable
+        if len(drawn) == n_drawn:
+            return drawn
+    raise ValueError(f"{n_drawn} blocks with usable rows are needed, and {store.path} has {len(drawn)}")
+
+
+def _timed_fits(
+    estimators: Mapping[str, Estimator], inputs: Mapping[Hashable, Preparation]
+) -> dict[tuple[str, Hashable], Classifier]:
+    """Fit every estimator on every input. Inputs come smallest first, and fits are returned largest first."""
+    fits = {}
+    for name, preparation in inputs.items():
+        with preparation as examples:
+            if not fits:
+                concurrently(examples.rows.sparkSession, examples.fit, estimators.values())
+            fits |= {(algorithm, name): examples.fit(estimator) for algorithm, estimator in estimators.items()}
+    return {trial: fits[trial] for trial in product(estimators, reversed(inputs))}
 
 
-@contextmanager
-def holding_out(records: DataFrame, shape: RecordShape, key: Key, seed: int) -> Iterator[Holdout]:
-    """Split the usable records 9 to 1. One scan counts them and caches them for all fits and scores."""
-    records = assign_splits(records, key=key, seed=seed).select("block_no", "split", "label", "features")
-    block_sizes, label_sizes = {"train": Counter(), "test": Counter()}, Counter()
-    with cached(as_examples(records, shape)) as examples:
-        for split, block, class_no, n_rows in collect_summary(examples.groupBy("split", "block_no", "label").count()):
-            block_sizes[split][block] += n_rows
-            label_sizes[shape.classes[int(class_no)]] += n_rows
-        if not block_sizes["train"]:
-            raise ValueError(f"no training row has {shape.width} finite features and a label in {shape.classes}")
-        yield Holdout(records, examples, shape, block_sizes, label_sizes)
+def _compare(holdout: Holdout, estimators: Mapping[str, Estimator], block: int, block_input: Preparation) -> DataFrame:
+    fits = _timed_fits(estimators, {("block", block): block_input, ("full", None): holdout.prepare()})
+    results = [
+        (algorithm, *trial, holdout.label_sizes.total(), fitted.n_train, *result, result.accuracy, fitted.fit_seconds)
+        for ((algorithm, trial), fitted), result in zip(fits.items(), score(list(fits.values()), holdout.test))
+    ]
+    schema = """algorithm string, trained_on string, block_no int, n_usable bigint, n_train bigint,
+                n_test bigint, n_correct bigint, accuracy double, fit_seconds double"""
+    return small_table(holdout.records.sparkSession, results, schema)
 
 
 def block_vs_full(
@@ -76,22 +113,25 @@ def block_vs_full(
     """Fit each estimator on 90% of the usable rows and on one random block, and score all on the other 10%.
 
     By default the block is used as it is stored, so about a tenth of its rows are also test rows; turn
-    ``whole_block`` off to leave those out. Fits run one after another, so that ``fit_seconds`` compare.
+    ``whole_block`` off to leave those out.
     """
-    fits = {}
-    with holding_out(records, shape, key, seed) as holdout:
-        (block,) = draw_blocks(holdout.sizes(whole_block), 1, seed)
-        for algorithm, estimator in estimators.items():
-            fits[algorithm, "full", None] = holdout.fit_all(estimator)
-            fits[algorithm, "block", block] = holdout.fit_blocks(estimator, [block], whole_block)
-        scores = score(list(fits.values()), holdout.test)
-    results = [
-        (*trial, holdout.label_sizes.total(), fitted.n_train, *result, result.accuracy, fitted.fit_seconds)
-        for (trial, fitted), result in zip(fits.items(), scores)
-    ]
-    schema = """algorithm string, trained_on string, block_no int, n_usable bigint, n_train bigint,
-                n_test bigint, n_correct bigint, accuracy double, fit_seconds double"""
-    return small_table(records.sparkSession, results, schema)
+    holdout = Holdout.of(records, shape, key, seed)
+    (block,) = draw_blocks(holdout.sizes(whole_block), 1, seed)
+    return _compare(holdout, estimators, block, holdout.prepare([block], whole_block))
+
+
+def block_vs_table(
+    store: Blocks,
+    table: DataFrame,
+    shape: RecordShape,
+    estimators: Mapping[str, Estimator],
+    key: Key = FILE_POSITION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """As :func:`block_vs_full`, with the block from ``store``, and the 90% and 10% from a table with this ``key``."""
+    [(block, n_usable)] = draw_usable_blocks(store, shape, 1, seed).items()
+    holdout = Holdout.of(table.withColumn("block_no", F.lit(0)), shape, key, seed)
+    return _compare(holdout, estimators, block, training_set(store.records([block]), shape, n_usable, store.row_key))
 
 
 def confusion_matrices(
@@ -102,19 +142,18 @@ def confusion_matrices(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The test rows per label and prediction, under a fit on all training rows and on one block's."""
-    spark = records.sparkSession
-    with holding_out(records, shape, key, seed) as holdout:
-        block = draw_blocks(holdout.sizes(), 1, seed)
-
-        def matrix(trained_on: str) -> list[tuple]:
-            fitted = holdout.fit_all(estimator) if trained_on == "full" else holdout.fit_blocks(estimator, block)
-            counts = confusion(fitted, holdout.test)
-            return [
-                (trained_on, label, guess, counts[label, guess], holdout.label_sizes[label], fitted.n_train)
-                for label, guess in product(shape.classes, repeat=2)
-            ]
-
-        cells = chain.from_iterable(concurrently(spark, matrix, ["full", "block"]))
+    spark, holdout = records.sparkSession, Holdout.of(records, shape, key, seed)
+    blocks = {"full": None, "block": draw_blocks(holdout.sizes(), 1, seed)}
+
+    def matrix(trained_on: str) -> list[tuple]:
+        with holdout.prepare(blocks[trained_on]) as examples:
+            counts = confusion(examples.fit(estimator), holdout.test)
+        return [
+            (trained_on, label, guess, counts[label, guess], holdout.label_sizes[label], examples.n_rows)
+            for label, guess in product(shape.classes, repeat=2)
+        ]
+
+    cells = chain.from_iterable(concurrently(spark, matrix, blocks))
     schema = "trained_on string, label double, prediction double, n_rows bigint, label_rows bigint, n_train bigint"
     return small_table(spark, cells, schema)
 
@@ -129,17 +168,12 @@ def fit_time_by_blocks(
 ) -> DataFrame:
     """The time and held-out accuracy of fits on a few random blocks and on all, with the ``speedup``."""
     require_positive(block_counts=min(block_counts))
-    fits = {}
-    with holding_out(records, shape, key, seed) as holdout:
-        n_all = len(holdout.sizes())
-        for algorithm, estimator in estimators.items():
-            # The longest fit goes first, where the cost of warming up distorts least.
-            fits[algorithm, n_all] = holdout.fit_all(estimator)
-            for n_blocks in sorted({n for n in block_counts if n < n_all}, reverse=True):
-                fits[algorithm, n_blocks] = holdout.fit_blocks(estimator, draw_blocks(holdout.sizes(), n_blocks, seed))
-        scores = score(list(fits.values()), holdout.test)
+    holdout = Holdout.of(records, shape, key, seed)
+    n_all = len(holdout.sizes())
+    inputs = {n: holdout.prepare(draw_blocks(holdout.sizes(), n, seed)) for n in sorted(block_counts) if n < n_all}
+    fits = _timed_fits(estimators, inputs | {n_all: holdout.prepare()})
     results = []
-    for ((algorithm, n_blocks), fitted), result in zip(fits.items(), scores):
+    for ((algorithm, n_blocks), fitted), result in zip(fits.items(), score(list(fits.values()), holdout.test)):
         speedup = fits[algorithm, n_all].fit_seconds / fitted.fit_seconds
         results.append(
             (algorithm, n_blocks, fitted.n_train, result.n_test, result.accuracy, fitted.fit_seconds, speedup)

@@ -1,14 +1,17 @@
-"""One model for every block or batch.
+"""One two-class logistic regression for every block or batch, fitted to its unique minimum.
 
-Groups are counted first. Those that are sure to fit in a task are all fitted in one Spark job, each in one
-piece, which spares hundreds of small models the many jobs of a distributed fit. Every larger group is fitted on the
-whole cluster. Both ways give the same kind of model, as one row of a table.
+Groups are counted first. Those that are sure to fit in a task are all fitted in one Spark job, each in one piece.
+All larger ones are fitted together on the whole cluster, in about six scans that shuffle nothing but sums. Both ways
+run the same Newton search, so a group's size changes the plan and not its model.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,8 +20,9 @@ from pyspark.sql.types import StructType
 from sampleblocks.bounds import collect_summary, small_table
 from sampleblocks.cluster import pin
 from sampleblocks.functions.records import RecordShape
+from sampleblocks.kernels import logistic
 from sampleblocks.kernels.models import fit_group
-from sampleblocks.learning.learners import Learner
+from sampleblocks.operators.moments import feature_moments
 
 # The most feature values that one task fits a model on: 80 MB of doubles.
 MAX_TASK_VALUES = 10_000_000
@@ -26,17 +30,25 @@ MAX_TASK_VALUES = 10_000_000
 # The most models that are held in one place, or sent to executors, at a time.
 MODELS_PER_PORTION = 1_000
 
+_MODELS = "group_no int, n_train bigint, weights array<double>, coefficients array<double>, intercept double"
+
 
 def fit_per_group(
     records: DataFrame,
     shape: RecordShape,
-    learner: Learner,
     group: str = "block_no",
+    reg_param: float = 0.1,
     max_task_values: int = MAX_TASK_VALUES,
 ) -> DataFrame:
-    """One row of ``group``, ``n_train`` and a model per value of the int column ``group`` with usable rows."""
-    schema = StructType.fromDDL(f"group_no int, n_train bigint, {learner.columns}")
-    fit_in_task = partial(fit_group, learner.in_task(shape), shape.width, to_arrow_schema(schema))
+    """One row of ``group``, ``n_train`` and a model per value of the int column ``group`` with usable rows.
+
+    ``reg_param`` is the strength of an L2 penalty on standardised features.
+    """
+    if len(shape.classes) != 2 or not reg_param > 0:
+        raise ValueError("logistic regressions per group need two classes and a positive reg_param")
+    schema = StructType.fromDDL(_MODELS)
+    fit_matrix = partial(logistic.fit_logistic, reg_param=reg_param)
+    fit_in_task = partial(fit_group, fit_matrix, shape.width, to_arrow_schema(schema))
     records = records.selectExpr(f"{group} AS group_no", "label", "features").where("group_no IS NOT NULL")
     usable = records.where(shape.is_usable())
     # Unusable rows are counted too, so that only the group column has to be read.
@@ -48,13 +60,33 @@ def fit_per_group(
         .applyInArrow(lambda rows: fit_in_task(rows), schema)
     )
     for start in range(0, len(large), MODELS_PER_PORTION):
-        sizes = dict(large[start : start + MODELS_PER_PORTION])
-        fitted = learner.on_cluster(usable.where(F.col("group_no").isin(list(sizes))), shape, sizes)
+        portion = [group_no for group_no, _ in large[start : start + MODELS_PER_PORTION]]
+        fitted = _fit_on_cluster(usable.where(F.col("group_no").isin(portion)), shape, reg_param)
         rows = [[group_no, *(model[name] for name in schema.names[1:])] for group_no, model in fitted.items()]
         models = models.union(pin(small_table(records.sparkSession, rows, schema)))
     return models.withColumnRenamed("group_no", group)
 
 
+def _fit_on_cluster(usable: DataFrame, shape: RecordShape, reg_param: float) -> dict[int, dict]:
+    examples = usable.select("group_no", shape.class_no().alias("class_no"), "features")
+    # Taken as one more feature, the class has its share of ones counted in the same pass.
+    with_class = examples.withColumn("features", F.expr("array_append(features, double(class_no))"))
+    moments = collect_summary(feature_moments(with_class, shape.width + 1, ["group_no"]))
+    searches, n_trains = {}, {}
+    for group_no, features in groupby(moments, lambda row: row.group_no):
+        counts, means, deviations = np.transpose([(f.n_rows, f.mean, f.stddev or 0.0) for f in features])
+        searches[group_no] = logistic.NewtonSearch(means[:-1], deviations[:-1], means[-1], reg_param)
+        n_trains[group_no] = int(counts[0])
+    while running := {group_no: search for group_no, search in searches.items() if not search.is_done}:
+        sums = examples.where(F.col("group_no").isin(list(running))).mapInArrow(
+            partial(logistic.sum_by_group, running, shape.width), "group_no int, sums array<double>"
+        )
+        totals = sums.groupBy("group_no").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
+        for group_no, total in collect_summary(totals, len(running)):
+            running[group_no].advance(total.toArray())
+    return {group_no: {"n_train": n_trains[group_no]} | search.model() for group_no, search in searches.items()}
+
+
 def collect_models(models: DataFrame, max_models: int = MODELS_PER_PORTION) -> list[dict]:
     """The rows of a short model table, in the form that kernels take."""
     return [

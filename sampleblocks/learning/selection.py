@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
 from sampleblocks.cluster import cached, concurrently
-from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
+from sampleblocks.functions.draws import DEFAULT_SEED
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.kernels.trees import cut_to_depth
-from sampleblocks.learning.classifiers import Classifier, as_examples, decision_tree, fit, score
-from sampleblocks.learning.ensembles import score_each
-from sampleblocks.learning.learners import TreeLearner
-from sampleblocks.learning.per_group import collect_models, fit_per_group
+from sampleblocks.learning.classifiers import Classifier, as_examples, decision_tree, fit, score, training_set
+from sampleblocks.learning.experiments import draw_usable_blocks
+from sampleblocks.sources.blocks import Blocks
 
 
 def _block_sizes(usable: DataFrame) -> dict[int, int]:
@@ -66,7 +64,7 @@ def cross_validate(records: DataFrame, shape: RecordShape, estimator: Estimator,
 
 
 def tune_tree(
-    stored: DataFrame,
+    store: Blocks,
     test: DataFrame,
     shape: RecordShape,
     max_depths: Sequence[int] = (5, 10, 15),
@@ -75,27 +73,17 @@ def tune_tree(
 ) -> DataFrame:
     """Try every tree setting on one random block against another, then refit the best on all blocks.
 
-    Among equally accurate settings the simplest tree is ``chosen``. Its ``final_accuracy`` is on ``test``.
+    Until the refit only those two blocks are opened. Among equally accurate settings the simplest tree is
+    ``chosen``. Its ``final_accuracy`` is on ``test``.
     """
-    spark = stored.sparkSession
-    sizes = _block_sizes(stored.where(shape.is_usable()))
-    if len(sizes) < 2:
-        raise ValueError("tuning needs two blocks with usable rows")
-    train_block, check_block = draw_blocks(sizes, 2, seed)
-    training = stored.where(f"block_no = {train_block}")
-    depths, leaves = sorted(set(max_depths)), sorted(set(min_leaves), reverse=True)
-
-    def deepest_tree(min_leaf: int) -> dict:
-        return collect_models(fit_per_group(training, shape, TreeLearner(depths[-1], min_leaf)))[0]
-
-    # Trees grow from the top, so a shallow tree is the top of the deepest one and needs no fit of its own.
-    deepest = dict(zip(leaves, concurrently(spark, deepest_tree, leaves)))
-    simplest_first = list(product(depths, leaves))
-    trees = [cut_to_depth(deepest[min_leaf], depth) for depth, min_leaf in simplest_first]
-    checking = stored.where(f"block_no = {check_block}")
-    checks = dict(zip(simplest_first, score_each(checking, shape, TreeLearner(), trees)))
+    spark = store.spark
+    (train_block, n_train), (check_block, _) = draw_usable_blocks(store, shape, 2, seed).items()
+    simplest_first = list(product(sorted(set(max_depths)), sorted(set(min_leaves), reverse=True)))
+    with training_set(store.records([train_block]), shape, n_train, store.row_key) as examples:
+        trees = concurrently(spark, examples.fit, [decision_tree(*setting, seed) for setting in simplest_first])
+    checks = dict(zip(simplest_first, score(trees, store.records([check_block]))))
     best = max(simplest_first, key=lambda setting: checks[setting].n_correct)
-    (final,) = score([fit(decision_tree(*best, seed), stored, shape)], test)
+    (final,) = score([fit(decision_tree(*best, seed), store.records(), shape, key=store.row_key)], test)
     final_accuracies = {best: final.accuracy}
     results = [
         (*setting, train_block, check_block, check.accuracy, setting == best, final_accuracies.get(setting))

@@ -13,14 +13,23 @@ from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, draw_
 TRAIN_TEST_WEIGHTS = {"train": 0.9, "test": 0.1}
 
 
-def assign_blocks(
-    rows: DataFrame, n_blocks: int, key: Key = FILE_POSITION, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def set_aside(rows: DataFrame, *names: str) -> DataFrame:
+    """Free these names, by putting ``source_`` before that of any column that has one of them."""
+    for name in rows.columns:
+        if name.lower() in names:
+            taken, new_name = {column.lower() for column in rows.columns}, name
+            while new_name.lower() in taken:
+                new_name = f"source_{new_name}"
+            rows = rows.withColumnRenamed(name, new_name)
+    return rows
+
+
+def assign_blocks(rows: DataFrame, n_blocks: int, key: Key = FILE_POSITION, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give every row a ``block_no``, drawn independently and uniformly from 0 to ``n_blocks - 1``.
 
     ``key`` must tell all rows apart, because rows with equal keys share a block. The default serves rows
     read from Parquet, however often they repeat; pass any others through :func:`sampleblocks.cluster.materialise`
-    first. Works on streams too.
+    first. Works on streams too. An earlier ``block_no`` is replaced; :func:`set_aside` keeps it.
     """
     require_positive(n_blocks=n_blocks)
     return rows.withColumn("block_no", uniform_int(n_blocks, key, seed, "block"))

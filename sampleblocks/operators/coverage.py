@@ -7,6 +7,7 @@ included, works on those counts, whose number does not grow with the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sampleblocks.bounds import gathered
 from sampleblocks.cluster import pin
 from sampleblocks.functions.records import is_finite
 
@@ -14,8 +15,7 @@ from sampleblocks.functions.records import is_finite
 def _with_empty_cells(counts: DataFrame, category: str) -> DataFrame:
     """Complete counts per block and category with zeros where a block lacks a category."""
     counts = pin(counts)
-    blocks = counts.agg(F.collect_set("block_no")).scalar()
-    cells = counts.select(category).distinct().withColumn("block_no", F.explode(blocks))
+    cells = counts.select(category).distinct().select("*", F.inline(gathered(counts.select("block_no").distinct())))
     measures = [name for name in counts.columns if name not in ("block_no", category)]
     return cells.join(counts, ["block_no", category], "left").fillna(0, measures)
 

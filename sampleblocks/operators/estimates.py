@@ -12,7 +12,7 @@ from sampleblocks.functions.records import floor_to_multiple, is_finite
 from sampleblocks.operators.blocks import mark_drawn_blocks
 from sampleblocks.operators.distribution import all_features, one_feature
 from sampleblocks.operators.moments import correlation, covariance
-from sampleblocks.sources.store import BlockSample
+from sampleblocks.sources.blocks import BlockSample
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 

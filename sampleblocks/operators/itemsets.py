@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.bounds import small_table
+from sampleblocks.bounds import gathered, small_table
 from sampleblocks.cluster import pin
 from sampleblocks.functions.draws import DEFAULT_SEED, Key
 from sampleblocks.functions.lines import render_itemset
@@ -83,10 +83,10 @@ class Candidates:
     def support_by(self, baskets: DataFrame, batch: str) -> DataFrame:
         """As :meth:`support`, for each value of the column ``batch``, which names a file or batch."""
         counts = pin(self._named_matches(baskets, [batch]).groupBy(batch, "itemset").count())
-        batches = counts.where("itemset IS NULL").selectExpr(f"collect_list(struct({batch}, count AS n_baskets))")
+        batches = gathered(counts.where("itemset IS NULL").selectExpr(batch, "count AS n_baskets"))
         return (
             self._itemsets()
-            .select("itemset", F.inline(batches.scalar()))
+            .select("itemset", F.inline(batches))
             .join(counts, [batch, "itemset"], "left")
             .selectExpr(batch, "itemset", "coalesce(count, 0) AS support", "n_baskets")
         )

@@ -1,8 +1,12 @@
 """Validation and conversion of raw lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sampleblocks.cluster import cached
 from sampleblocks.functions.lines import CSV_NUMBER, LabelFirst, LineFormat
 
 
@@ -19,6 +23,25 @@ def bad_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     return lines.where(line_format.is_good().eqNullSafe(False) | F.isnull("line"))
 
 
+@contextmanager
+def sorted_out(
+    lines: DataFrame, line_format: LineFormat, strict: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield the converted good lines, without ``file_path``, and the :func:`bad_lines`.
+
+    Within the block, each line is read and validated once for both. If ``strict``, a bad line fails the job.
+    """
+    if strict:
+        yield parse_lines(lines.drop("file_path"), line_format, strict), lines.limit(0)
+        return
+    judged = lines.withColumn("is_good", line_format.is_good()).withColumns(
+        {"rejected": F.expr("if(is_good, NULL, struct(file_path, line))"), "line": F.expr("if(is_good, line, NULL)")}
+    )
+    with cached(line_format.convert(judged.drop("is_good", "file_path"))) as both:
+        bad = both.where("rejected IS NOT NULL").select("*", "rejected.*").select(lines.columns)
+        yield both.where("rejected IS NULL").drop("rejected"), bad
+
+
 def usual_csv_width(lines: DataFrame) -> int:
     """The number of features that most label-first lines have, for when it is not known beforehand."""
     width = lines.selectExpr("mode(regexp_count(trim(TRAILING ',' FROM line), ','), true)").first()[0]

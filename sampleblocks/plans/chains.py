@@ -1,19 +1,21 @@
-"""Whole chains from raw text to blocks, reports and model comparisons.
+"""Whole chains from raw text or batches to blocks, reports, model comparisons and predictions.
 
 A chain keeps one folder per stage under its target. Run again with the same settings, it skips the stages that
 are there and carries on with the first that is not.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sampleblocks.bounds import require_positive
 from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
 from sampleblocks.functions.lines import LineFormat
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.experiments import block_vs_full
+from sampleblocks.learning.classifiers import Classifier, fit
+from sampleblocks.learning.experiments import block_vs_full, draw_usable_blocks
 from sampleblocks.operators.distribution import block_value_counts, drawn_beside_total
 from sampleblocks.plans.convert import RECORDS, convert_lines
 from sampleblocks.plans.cut import cut_batches
@@ -21,6 +23,8 @@ from sampleblocks.plans.stages import Stages
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.reports import write_block_reports, write_report
 from sampleblocks.sources.store import BlockStore
+from sampleblocks.streaming.feeds import BatchFeed
+from sampleblocks.streaming.ingest import grow_batch_store
 
 
 def lines_to_blocks(
@@ -88,9 +92,43 @@ def lines_to_model_comparison(
     The accuracies and fit times go to ``comparison/results``, and are returned.
     """
     store = lines_to_blocks(spark, source, target, line_format, n_blocks, seed, keyed)
-    settings = {
-        name: {param.name: str(value) for param, value in estimator.extractParamMap().items() if estimator.isSet(param)}
-        for name, estimator in estimators.items()
-    }
+    settings = {name: _settings_of(estimator) for name, estimator in estimators.items()}
     stages = Stages(spark, f"{target}/comparison", shape=repr(shape), estimators=settings)
     return stages.table("results", lambda: block_vs_full(store.read(), shape, estimators, ["line_id"], seed))
+
+
+def vector_batches_to_predictions(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    n_blocks: int,
+    shape: RecordShape,
+    estimator: Estimator,
+    key: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
+    as_stream: bool = False,
+) -> DataFrame:
+    """Cut batches of MLlib vectors into blocks, at once or as a stream, fit on one random block and score all rows.
+
+    Leaves the store ``blocks``, which holds vectors too, and the model under ``target``. Returns the stored records
+    with their ``prediction``, and with the ``train_block`` that the model was fitted on.
+    """
+    source = filesystem.qualify(spark, source)
+    settings = {"n_blocks": n_blocks, "shape": repr(shape), "key": list(key), "seed": seed, "as_stream": as_stream}
+    stages = Stages(spark, target, source=source, estimator=_settings_of(estimator), **settings)
+    if as_stream:
+        store = grow_batch_store(BatchFeed(spark, source), f"{target}/blocks", n_blocks, key, seed)
+    else:
+        cut = stages.run("blocks", lambda path: cut_batches(spark, source, path, n_blocks, key, seed, vectors=True))
+        store = BlockStore.open(spark, cut)
+    [(block, n_train)] = draw_usable_blocks(store, shape, 1, seed).items()
+
+    def train(path: str) -> None:
+        fit(estimator, store.records([block]), shape, n_train, key or store.row_key).save(spark, path)
+
+    classifier = Classifier.load(spark, stages.run(f"model-of-block-{block}", train))
+    return classifier.predict(store.records()).withColumn("train_block", F.lit(block))
+
+
+def _settings_of(estimator: Estimator) -> dict[str, str]:
+    return {param.name: str(value) for param, value in estimator.extractParamMap().items() if estimator.isSet(param)}

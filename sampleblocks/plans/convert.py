@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sampleblocks.cluster import concurrently
+from sampleblocks.bounds import require_positive
 from sampleblocks.functions.lines import LineFormat
-from sampleblocks.operators.lines import bad_lines, parse_lines
+from sampleblocks.operators.lines import sorted_out
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import files_needed
+from sampleblocks.sources.labelled import as_vectors
 from sampleblocks.sources.text import read_lines
 
 RECORDS = "records"
@@ -21,18 +21,21 @@ def convert_lines(
     n_files: int | None = None,
     strict: bool = False,
     keyed: bool = False,
+    vectors: bool = False,
 ) -> DataFrame:
-    """Convert the lines at ``source`` and return the written records; fails if ``target`` exists.
+    """Convert the lines at ``source``, in one pass, and return the written records; fails if ``target`` exists.
 
-    Good lines go to ``target/records``, evenly over ``n_files`` files if that is given, or a multiple where those
-    would be too long. The files can then serve as batches. Bad lines go to ``target/quarantine`` unchanged, with
-    their id and file. If ``strict``, a bad line fails the job instead, and nothing is written.
+    Good lines go to ``target/records``, evenly over ``n_files`` files if that is given, which can then serve as
+    batches. Their features are arrays or, if ``vectors``, MLlib vectors. Bad lines go to ``target/quarantine``
+    unchanged, with their id and file. If ``strict``, a bad line fails the job instead, and nothing is written.
     """
-    lines = read_lines(spark, source, keyed)
-    records = parse_lines(lines.drop("file_path"), line_format, strict)
     if n_files is not None:
-        records = records.repartition(files_needed(lines, n_files))
-    outputs = {RECORDS: records} if strict else {RECORDS: records, QUARANTINE: bad_lines(lines, line_format)}
-    with filesystem.publishing(spark, target) as draft:
-        concurrently(spark, lambda name: outputs[name].write.parquet(f"{draft}/{name}"), outputs)
+        require_positive(n_files=n_files)
+    lines = read_lines(spark, source, keyed)
+    with filesystem.publishing(spark, target) as draft, sorted_out(lines, line_format, strict) as (records, bad):
+        records = records.repartition(n_files) if n_files else records
+        records = as_vectors(records) if vectors else records
+        records.write.parquet(f"{draft}/{RECORDS}")
+        if not strict:
+            bad.write.parquet(f"{draft}/{QUARANTINE}")
     return spark.read.schema(records.schema).parquet(filesystem.escape(f"{target}/{RECORDS}"))

@@ -4,15 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from sampleblocks.cluster import materialise
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION
-from sampleblocks.operators.blocks import assign_blocks
+from sampleblocks.functions.draws import DEFAULT_SEED, position_in
+from sampleblocks.operators.blocks import assign_blocks, set_aside
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import list_batches, number_names, read_batches
+from sampleblocks.sources.block_files import BlockFiles
 from sampleblocks.sources.labelled import as_labelled
-from sampleblocks.sources.store import BlockStore
+from sampleblocks.sources.store import BlockStore, is_store
 from sampleblocks.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -25,10 +25,19 @@ def cut_table(
     n_blocks: int,
     key: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
+    files_per_block: int = 1,
 ) -> BlockStore:
-    """Cut a Parquet table of any schema into blocks. Without a ``key``, even identical rows scatter."""
-    rows = assign_blocks(spark.read.parquet(source), n_blocks, key or FILE_POSITION, seed)
-    return BlockStore.create(rows, target, n_blocks)
+    """Cut a Parquet table of any schema, or a block store, into blocks. Without a ``key``, even identical rows scatter.
+
+    A column of the source named ``block_no`` or ``arrival_no`` is kept with ``source_`` before its name.
+    """
+    if is_store(spark, source):
+        old = BlockStore.open(spark, source)
+        rows, position, file_format, batches = old.read_in_batches(), old.row_key, old.file_format, old.batches()
+    else:
+        rows, position, file_format, batches = spark.read.parquet(source), position_in(spark, source), "parquet", None
+    rows = assign_blocks(set_aside(rows, "block_no", "arrival_no"), n_blocks, key or position, seed)
+    return BlockStore.create(rows, target, n_blocks, file_format, batches, files_per_block)
 
 
 def cut_batches(
@@ -38,25 +47,26 @@ def cut_batches(
     n_blocks: int | None = None,
     key: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
+    vectors: bool = False,
+    files_per_block: int = 1,
 ) -> BlockStore:
     """Cut a folder of labelled Parquet batches into blocks that each sample every batch, in arrival order.
 
     There are as many blocks as batches unless ``n_blocks`` says otherwise. The store keeps the label, the
-    features, ``batch_no`` and the ``key`` columns.
+    features, ``batch_no`` and the ``key`` columns. Features are stored as arrays or, if ``vectors``, as MLlib vectors.
     """
     batches = number_names(list_batches(spark, source))
-    records = as_labelled(read_batches(spark, source, "parquet", batches), keep=[*key, "batch_no"])
+    records = as_labelled(read_batches(spark, source, "parquet", batches), [*key, "batch_no"], vectors)
     if n_blocks is None:
         n_blocks = len(batches)
-    rows = assign_blocks(records, n_blocks, key or FILE_POSITION, seed)
-    return BlockStore.create(rows, target, n_blocks, batches=batches)
+    rows = assign_blocks(records, n_blocks, key or position_in(spark, source), seed)
+    return BlockStore.create(rows, target, n_blocks, batches=batches, files_per_block=files_per_block)
 
 
 def adopt_block_files(spark: SparkSession, source: str, target: str, keep: Sequence[str] = ()) -> BlockStore:
-    """Make a store of a folder in which each labelled Parquet file already is a block. Nothing is drawn."""
-    files = number_names(list_batches(spark, source))
-    rows = read_batches(spark, source, "parquet", files).withColumnRenamed("batch_no", "block_no")
-    return BlockStore.create(as_labelled(rows, keep=[*keep, "block_no"]), target, len(files))
+    """Copy a plain folder of labelled block files as a store, which can grow. For reading it needs no copy."""
+    files = BlockFiles.open(spark, source)
+    return BlockStore.create(as_labelled(files.read(), [*keep, "block_no"]), target, files.n_blocks)
 
 
 def _beside(spark: SparkSession, source: str, suffix: str, parent: str | None) -> str:
@@ -69,7 +79,7 @@ def cut_text(
     spark: SparkSession, source: str, n_blocks: int, seed: int = DEFAULT_SEED, parent: str | None = None
 ) -> BlockStore:
     """Cut a text file or folder into blocks of unchanged lines, stored as ``<source>_<n>_blocks``."""
-    lines = assign_blocks(read_lines(spark, source), n_blocks, ["line_id"], seed)
+    lines = assign_blocks(read_lines(spark, source, keep_marks=True), n_blocks, ["line_id"], seed)
     target = _beside(spark, source, f"{n_blocks}_blocks", parent)
     return BlockStore.create(lines, target, n_blocks, "text")
 
@@ -81,30 +91,20 @@ class TextCut:
     store: BlockStore
     n_batches_read: int
     n_blocks_made: int
-    placement: DataFrame | None
 
 
 def cut_text_batches(
-    spark: SparkSession,
-    source: str,
-    n_blocks: int,
-    seed: int = DEFAULT_SEED,
-    parent: str | None = None,
-    keep_placement: bool = False,
+    spark: SparkSession, source: str, n_blocks: int, seed: int = DEFAULT_SEED, parent: str | None = None
 ) -> TextCut:
     """Cut a folder of text batches into blocks in arrival order, stored as ``<source>_<n>_ordered_blocks``.
 
-    Block files hold bare lines. To know which batch each line came from, set ``keep_placement``: that keeps a
-    second copy, with ``batch_no`` and ``block_no``, in the shared folder.
+    Block files hold bare lines. The store notes where each batch starts in them, so that
+    :meth:`BlockStore.read_in_batches` can tell every line's batch.
     """
     target = _beside(spark, source, f"{n_blocks}_ordered_blocks", parent)
-    filesystem.require_absent(spark, target)
     batches = number_names(list_batches(spark, source))
     lines = assign_blocks(read_batches(spark, source, "text", batches), n_blocks, ["line_id"], seed)
-    placement = lines.select("batch_no", "block_no", "line")
-    if keep_placement:
-        placement = materialise(placement)
-    store = BlockStore.create(placement, target, n_blocks, "text", batches)
-    cut = TextCut(store, len(batches), len(store.blocks()), placement if keep_placement else None)
+    store = BlockStore.create(lines, target, n_blocks, "text", batches)
+    cut = TextCut(store, len(batches), len(store.blocks()))
     log.info("read %d batches and made %d blocks in %s", cut.n_batches_read, cut.n_blocks_made, target)
     return cut

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import collect_summary, require_positive
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION
+from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, position_in
 from sampleblocks.operators.blocks import assign_blocks, merge_blocks, split_blocks
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import list_batches, number_names, read_batches, tag_batches
-from sampleblocks.sources.labelled import as_labelled
+from sampleblocks.sources.labelled import as_labelled, has_vectors
 from sampleblocks.sources.store import CHECKPOINT, BlockStore
 
 
@@ -26,7 +26,7 @@ def append_batches(
     run again at any time, also after a stop.
     """
     names = [row.file_path for row in collect_summary(rows.select("file_path").distinct())]
-    return _take_in(store, names, lambda batches: tag_batches(rows, batches), key, seed)
+    return _take_in(store, names, lambda batches: tag_batches(rows, batches), key or FILE_POSITION, seed)
 
 
 def append_batch_folder(
@@ -36,13 +36,13 @@ def append_batch_folder(
     keep = [name for name in store.schema.names if name not in ("label", "features", "block_no")]
 
     def read(batches: dict[str, int]) -> DataFrame:
-        return as_labelled(read_batches(store.spark, folder, "parquet", batches), keep)
+        return as_labelled(read_batches(store.spark, folder, "parquet", batches), keep, has_vectors(store.schema))
 
-    return _take_in(store, list_batches(store.spark, folder), read, key, seed)
+    return _take_in(store, list_batches(store.spark, folder), read, key or position_in(store.spark, folder), seed)
 
 
 def _take_in(
-    store: BlockStore, names: list[str], read: Callable[[dict[str, int]], DataFrame], key: Sequence[str], seed: int
+    store: BlockStore, names: list[str], read: Callable[[dict[str, int]], DataFrame], key: Key, seed: int
 ) -> dict[str, int]:
     if filesystem.exists(store.spark, f"{store.path}/{CHECKPOINT}"):
         raise ValueError(f"{store.path} belongs to a stream; hand the new files to that")
@@ -57,14 +57,14 @@ def _take_in(
     else:
         highest = store.read_in_batches().selectExpr("coalesce(max(batch_no), -1)").first()[0]
     batches = number_names(new, highest + 1)
-    assigned = assign_blocks(read(batches), store.n_blocks, key or FILE_POSITION, seed)
+    assigned = assign_blocks(read(batches), store.n_blocks, key, seed)
     if not store.append(assigned.select(store.schema.names), arrival_no, batches):
         raise FileExistsError(f"another job appended to {store.path} at the same time; run this one again")
     return batches
 
 
 def _rewrite(store: BlockStore, rows: DataFrame, target: str, n_blocks: int) -> BlockStore:
-    return BlockStore.create(rows, target, n_blocks, store.file_format, store.batches())
+    return BlockStore.create(rows, target, n_blocks, store.file_format, store.batches(), store.files_per_block)
 
 
 def compact_store(store: BlockStore, target: str) -> BlockStore:
@@ -83,8 +83,7 @@ def split_store(
     store: BlockStore, target: str, factor: int, key: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> BlockStore:
     """Rewrite a store with each block split at random into ``factor`` smaller ones."""
-    position = FILE_POSITION if store.file_format == "parquet" else [F.monotonically_increasing_id()]
-    rows = split_blocks(store.read_in_batches(), store.n_blocks, factor, key or position, seed)
+    rows = split_blocks(store.read_in_batches(), store.n_blocks, factor, key or store.row_key, seed)
     return _rewrite(store, rows, target, store.n_blocks * factor)
 
 

@@ -1,51 +1,51 @@
 """Jobs that read a store a few blocks at a time, and stop as soon as the answer is good enough."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from contextlib import ExitStack
+from itertools import accumulate, islice
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 
 from sampleblocks.bounds import collect_summary, require_positive, small_table
 from sampleblocks.cluster import cached
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.classifiers import Score, count_correct
-from sampleblocks.learning.ensembles import vote
-from sampleblocks.learning.learners import TreeLearner
-from sampleblocks.learning.per_group import MODELS_PER_PORTION, collect_models, fit_per_group
+from sampleblocks.learning.block_trees import add_votes, fit_block_trees, without_votes
+from sampleblocks.learning.classifiers import Score, count_correct, decision_tree
 from sampleblocks.operators.moments import feature_moments
-from sampleblocks.sources.store import BlockStore
+from sampleblocks.sources.blocks import Blocks
 
 
-def _in_steps(store: BlockStore, step: int, summarise: Callable[[DataFrame], list]) -> Iterator[list]:
-    """Yield the summaries of all blocks so far, ``step`` more each time, reading blocks only when asked.
+def _in_steps(store: Blocks, step: int, summarise: Callable[[list[int]], list]) -> Iterator[list]:
+    """Yield the summaries of ``step`` more blocks each time, reading blocks only when asked.
 
     ``summarise`` gives one summary per block that has rows of use. Other blocks do not count toward a step.
     """
     require_positive(step=step)
-    unread, summaries = iter(store.blocks()), []
+    unread = iter(store.blocks())
     while True:
-        n_before = len(summaries)
-        while blocks := list(islice(unread, n_before + step - len(summaries))):
-            summaries += summarise(store.read(blocks))
-        if len(summaries) == n_before:
+        summaries = []
+        while blocks := list(islice(unread, step - len(summaries))):
+            summaries += summarise(blocks)
+        if not summaries:
             return
         yield summaries
 
 
-def progressive_means(store: BlockStore, width: int, precision: float = 0.02, step: int = 5) -> DataFrame:
+def progressive_means(store: Blocks, width: int, precision: float = 0.02, step: int = 5) -> DataFrame:
     """Estimate each feature's mean from as few blocks as it needs.
 
     A feature has ``converged`` once its standard error is at most ``precision`` times its standard deviation.
     """
 
-    def block_moments(rows: DataFrame) -> list[np.ndarray]:
-        moments = collect_summary(feature_moments(rows, width, ["block_no"]), step * width)
+    def block_moments(blocks: list[int]) -> list[np.ndarray]:
+        moments = collect_summary(feature_moments(store.records(blocks), width, ["block_no"]), step * width)
         return list(np.reshape([(m.n_rows, m.mean, m.stddev or 0.0) for m in moments], (-1, width, 3)))
 
     results = {feature_no: (0, 0, None, None, False) for feature_no in range(width)}
     pending = list(results)
-    for moments in _in_steps(store, step, block_moments):
+    for moments in accumulate(_in_steps(store, step, block_moments)):
         by_feature = np.transpose(moments, (1, 2, 0))
         results.update({n: _judge_mean(*by_feature[n], precision) for n in pending})
         pending = [n for n in pending if not results[n][-1]]
@@ -68,28 +68,28 @@ def _judge_mean(sizes: np.ndarray, means: np.ndarray, deviations: np.ndarray, pr
 
 
 def progressive_tree_ensemble(
-    store: BlockStore,
+    store: Blocks,
     test: DataFrame,
     shape: RecordShape,
-    learner: TreeLearner = TreeLearner(),
+    estimator: DecisionTreeClassifier | None = None,
     min_gain: float = 0.001,
     step: int = 5,
 ) -> DataFrame:
     """Add one tree per block to a voting ensemble until ``step`` more gain less than ``min_gain`` on ``test``.
 
-    Returns the ensemble's size and accuracy after each step.
+    Returns the ensemble's size and accuracy after each step. The votes so far stay cached, so a step applies only its
+    own trees.
     """
-
-    def block_trees(rows: DataFrame) -> list:
-        return collect_models(fit_per_group(rows, shape, learner), step)
-
-    history, n_correct_before = [], 0
-    with cached(test.where(shape.is_usable()).select("label", "features")) as examples:
-        for trees in _in_steps(store, step, block_trees):
-            portions = (trees[i : i + MODELS_PER_PORTION] for i in range(0, len(trees), MODELS_PER_PORTION))
-            result = Score(*count_correct(vote(examples, shape, learner, portions)).first())
-            n_train = sum(tree["n_train"] for tree in trees)
-            history.append((len(history) + 1, len(trees), n_train, result.n_test, result.accuracy))
+    estimator = estimator or decision_tree()
+    voted = without_votes(test.where(shape.has_class()).select("label", "features"), shape)
+    history, n_models, n_train, n_correct_before = [], 0, 0, 0
+    with ExitStack() as caches:
+        for trees in _in_steps(store, step, lambda blocks: fit_block_trees(store, blocks, shape, estimator)):
+            earlier, voted = voted, caches.enter_context(cached(add_votes(voted, shape, trees)))
+            result = Score(*count_correct(voted).first())
+            earlier.unpersist()
+            n_models, n_train = n_models + len(trees), n_train + sum(tree["n_train"] for tree in trees)
+            history.append((len(history) + 1, n_models, n_train, result.n_test, result.accuracy))
             if len(history) > 1 and (result.n_correct - n_correct_before) / max(result.n_test, 1) < min_gain:
                 break
             n_correct_before = result.n_correct

@@ -6,18 +6,18 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from sampleblocks.cluster import pin
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION
+from sampleblocks.functions.draws import DEFAULT_SEED, position_in
 from sampleblocks.functions.lines import Baskets
 from sampleblocks.functions.records import RecordShape
-from sampleblocks.learning.experiments import block_vs_full
+from sampleblocks.learning.experiments import block_vs_full, block_vs_table
 from sampleblocks.operators.distribution import frequency_table
 from sampleblocks.operators.itemsets import Candidates
-from sampleblocks.operators.lines import bad_lines, parse_lines
+from sampleblocks.operators.lines import sorted_out
 from sampleblocks.plans.convert import QUARANTINE
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.labelled import as_labelled, read_labelled
+from sampleblocks.sources.blocks import Blocks
+from sampleblocks.sources.labelled import read_labelled
 from sampleblocks.sources.reports import write_block_reports, write_report
-from sampleblocks.sources.store import BlockStore
 from sampleblocks.sources.text import read_lines
 
 
@@ -32,7 +32,7 @@ def report_total_distribution(
 
 
 def report_block_distributions(
-    store: BlockStore,
+    store: Blocks,
     target: str,
     feature_no: int = 0,
     n_drawn: int = 4,
@@ -41,8 +41,8 @@ def report_block_distributions(
 ) -> DataFrame:
     """Write one feature's frequency table in each of some drawn blocks, as a CSV file per block."""
     filesystem.require_absent(store.spark, target)
-    sample = store.sample(n_drawn, seed)
-    counts = pin(frequency_table(as_labelled(sample.rows, ["block_no"]), feature_no, ["block_no"], bin_first))
+    sample = store.sample(n_drawn, seed, labelled=True)
+    counts = pin(frequency_table(sample.rows, feature_no, ["block_no"], bin_first))
     write_block_reports(counts, target, sample.blocks)
     return counts
 
@@ -61,28 +61,35 @@ def report_itemset_support(
     job.
     """
     lines = read_lines(spark, source, keyed)
-    with filesystem.publishing(spark, target) as draft:
-        asked = Candidates.of(candidates)
-        supports = asked.support(parse_lines(lines, Baskets(), strict)).select("itemset", "support")
-        write_report(supports.selectExpr("concat(itemset, ': ', support)"), f"{draft}/support", "text", asked.n_items)
+    with filesystem.publishing(spark, target) as draft, sorted_out(lines, Baskets(), strict) as (baskets, bad):
+        supports = Candidates.of(candidates).support(baskets).select("itemset", "support")
+        write_report(supports.selectExpr("concat(itemset, ': ', support)"), f"{draft}/support", "text")
         if not strict:
-            bad_lines(lines, Baskets()).write.parquet(f"{draft}/{QUARANTINE}")
+            bad.write.parquet(f"{draft}/{QUARANTINE}")
     return supports
 
 
 def report_block_vs_full(
-    store: BlockStore,
+    store: Blocks,
     target: str,
     shape: RecordShape,
     estimators: Mapping[str, Estimator],
     key: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
     whole_block: bool = True,
+    full: str | None = None,
 ) -> DataFrame:
-    """Compare training on one block with training on 90% of a store; ``target`` becomes a JSON file of results."""
-    filesystem.require_absent(store.spark, target)
-    records = as_labelled(store.read(), [*key, "block_no"])
-    results = block_vs_full(records, shape, estimators, key or FILE_POSITION, seed, whole_block)
-    with filesystem.publishing(store.spark, target) as draft:
-        filesystem.write_json(store.spark, draft, [fit.asDict() for fit in results.collect()])
+    """Compare training on one block with training on 90% of the data; ``target`` becomes a JSON file of results.
+
+    That data is the store itself, unless ``full`` is the path of a separate labelled table.
+    """
+    spark = store.spark
+    filesystem.require_absent(spark, target)
+    if full is None:
+        results = block_vs_full(store.records(), shape, estimators, key or store.row_key, seed, whole_block)
+    else:
+        table = read_labelled(spark, full, key)
+        results = block_vs_table(store, table, shape, estimators, key or position_in(spark, full), seed)
+    with filesystem.publishing(spark, target) as draft:
+        filesystem.write_json(spark, draft, [fit.asDict() for fit in results.collect()])
     return results

@@ -78,13 +78,21 @@ BAD_CSV_LINES_SQL = f"""
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read headerless CSV files as they are, every field as text."""
-    return read_csv_fields(spark, Tables(spark, data_dir).text_folder("collision_lines"), COLLISION.width + 1)
+    """Read headerless CSV files as they are: every line, with all of its fields as text."""
+    folder = Tables(spark, data_dir).text_folder("collision_lines", keyed=True)
+    return read_csv_fields(spark, folder, keyed=True).select("line_id", "fields")
+
+
+CSV_FIELDS_SQL = """
+    SELECT line_id,
+           [if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    FROM collision_lines"""
 
 
 def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of text files, one row per line."""
-    return read_lines(spark, Tables(spark, data_dir).text_folder("text_lines")).select("line")
+    return read_lines(spark, Tables(spark, data_dir).text_folder("text_lines"), keep_marks=True).select("line")
 
 
 TEXT_LINES_SQL = "SELECT line FROM text_lines"

@@ -78,9 +78,9 @@ UNITED_BATCHES_SQL = """
 
 def rebalance_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite very uneven files as 100 files of nearly equal length, to serve as batches."""
-    target, n_files = scratch_path(spark, "even-files"), 100
-    write_even_files(as_labelled(Tables(spark, data_dir).read("collision_batches"), ROW_KEY), target, n_files)
-    return read_even_files(spark, target, n_files).select("row_id", "file_no", "label", "features")
+    target = scratch_path(spark, "even-files")
+    write_even_files(as_labelled(Tables(spark, data_dir).read("collision_batches"), ROW_KEY), target, n_files=100)
+    return read_even_files(spark, target).select("row_id", "file_no", "label", "features")
 
 
 def assign_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def text_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_batches_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the listed text batches into ten blocks of unchanged lines, in arrival order."""
     folder = Tables(spark, data_dir).batch_folder("text_lines", "text")
-    parent = scratch_path(spark, "text-blocks")
-    return cut_text_batches(spark, folder, 10, parent=parent, keep_placement=True).placement
+    made = cut_text_batches(spark, folder, 10, parent=scratch_path(spark, "text-blocks"))
+    return made.store.read_in_batches().select("batch_no", "block_no", "line")
 
 
 def csv_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ RANDOMNESS_TESTS_SQL = """
 
 def block_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give summary statistics of every feature in every block, beside those of the whole."""
-    return moments.block_moments(Tables(spark, data_dir).spread("collision_blocks"), COLLISION.width)
+    return moments.block_moments(Tables(spark, data_dir).read("collision_blocks"), COLLISION.width)
 
 
 FEATURE_MOMENTS_SQL = f"""

@@ -56,7 +56,7 @@ def text_to_distribution_reports(spark: SparkSession, data_dir: str) -> DataFram
 
 def all_feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the frequency tables of all features, with the number of blocks that hold each value."""
-    return feature_frequency_tables(Tables(spark, data_dir).spread("terrain_blocks"), TERRAIN.width)
+    return feature_frequency_tables(Tables(spark, data_dir).read("terrain_blocks"), TERRAIN.width)
 
 
 FEATURE_DISTRIBUTIONS_SQL = f"""
@@ -66,7 +66,7 @@ FEATURE_DISTRIBUTIONS_SQL = f"""
 
 def block_distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the total variation distance between each block and the whole, for every feature."""
-    return total_variation(Tables(spark, data_dir).spread("terrain_blocks"), TERRAIN.width)
+    return total_variation(Tables(spark, data_dir).read("terrain_blocks"), TERRAIN.width)
 
 
 TOTAL_VARIATION_SQL = f"""
@@ -86,7 +86,7 @@ TOTAL_VARIATION_SQL = f"""
 
 def block_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build histograms of every feature on 20 shared bins, for each block and the whole."""
-    return histograms(Tables(spark, data_dir).spread("collision_blocks"), COLLISION.width)
+    return histograms(Tables(spark, data_dir).read("collision_blocks"), COLLISION.width)
 
 
 HISTOGRAMS_SQL = f"""

@@ -96,11 +96,13 @@ PROGRESSIVE_MEANS_SQL = f"""
 
 def event_value_block_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of a numeric column from four of ten blocks, beside the true counts."""
-    return estimates.value_counts_beside_exact(Tables(spark, data_dir).read("events"), "value")
+    tables = Tables(spark, data_dir)
+    return estimates.value_counts_beside_exact(tables.read("events"), "value", key=tables.position_key("events"))
 
 
 def estimate_grouped_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a grouped count and sum from ten of 100 blocks, beside the exact answer."""
-    items = Tables(spark, data_dir).read("lineitem")
-    totals = estimates.totals_beside_exact(items, ["l_returnflag", "l_linestatus"], "l_extendedprice")
+    tables = Tables(spark, data_dir)
+    items, key = tables.read("lineitem"), tables.position_key("lineitem")
+    totals = estimates.totals_beside_exact(items, ["l_returnflag", "l_linestatus"], "l_extendedprice", key=key)
     return totals.withColumnsRenamed({"total_sum": "total_price", "est_sum": "est_price"})

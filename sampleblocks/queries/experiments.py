@@ -49,6 +49,14 @@ def held_out_block_vs_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.block_vs_full(records, TERRAIN, estimators, ROW_KEY, whole_block=False)
 
 
+def block_vs_separate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all three classifiers fitted on one stored block with those fitted on 90% of the newly arrived table."""
+    tables, target = Tables(spark, data_dir), scratch_path(spark, "block-vs-table")
+    store, full = tables.store("collision_blocks"), tables.path("collision_batches")
+    results = report_block_vs_full(store, target, COLLISION, standard_estimators(), ROW_KEY, full=full)
+    return results.drop("n_correct", "fit_seconds")
+
+
 def csv_to_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from label-first CSV to 100 blocks, and compare block and full training on them."""
     source, target = Tables(spark, data_dir).text_folder("collision_lines", keyed=True), scratch_path(spark, "chain")
@@ -94,4 +102,4 @@ def block_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_on_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a tree's depth and leaf size cheaply on two blocks, then refit the best on the whole store."""
     tables = Tables(spark, data_dir)
-    return selection.tune_tree(tables.read("collision_blocks"), tables.read("collision_batches"), COLLISION)
+    return selection.tune_tree(tables.store("collision_blocks"), tables.read("collision_batches"), COLLISION)

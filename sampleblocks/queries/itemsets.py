@@ -31,7 +31,7 @@ _FREQUENT_ITEMSETS = f"""
 
 
 def _baskets(tables: Tables) -> DataFrame:
-    return parse_lines(tables.spread("basket_lines"), Baskets())
+    return parse_lines(tables.read("basket_lines"), Baskets())
 
 
 def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from sampleblocks.learning import ensembles, inspection
+from sampleblocks.learning.block_trees import block_tree_vote
 from sampleblocks.learning.classifiers import (
     FULL_CONVERGENCE,
     Classifier,
@@ -16,11 +17,11 @@ from sampleblocks.learning.classifiers import (
     with_accuracy,
 )
 from sampleblocks.plans.progressive import progressive_tree_ensemble
-from sampleblocks.queries.tables import COLLISION, Tables
+from sampleblocks.queries.tables import COLLISION, ROW_KEY, Tables
 
 
 def _fit_on_store(tables: Tables, estimator: Estimator) -> Classifier:
-    return fit(estimator, tables.read("collision_blocks"), COLLISION)
+    return fit(estimator, tables.read("collision_blocks"), COLLISION, key=ROW_KEY)
 
 
 def _predict_arrivals(tables: Tables, estimator: Estimator, with_probability: bool = False) -> DataFrame:
@@ -82,12 +83,12 @@ def block_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a decision tree on every block, and classify newly arrived records by majority vote."""
     tables = Tables(spark, data_dir)
-    arrivals = tables.spread("collision_batches").where(COLLISION.has_class()).select("row_id", "label", "features")
-    voted = ensembles.block_tree_vote(tables.read("collision_blocks"), arrivals, COLLISION)
+    arrivals = tables.read("collision_batches").where(COLLISION.has_class()).select("row_id", "label", "features")
+    voted = block_tree_vote(tables.store("collision_blocks"), arrivals, COLLISION)
     return voted.selectExpr("row_id", "label", "n_models", "votes[1] AS votes", "prediction")
 
 
 def progressive_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add per-block trees to a voting ensemble, five at a time, until its accuracy stops improving."""
     tables = Tables(spark, data_dir)
-    return progressive_tree_ensemble(tables.store("collision_blocks"), tables.spread("collision_batches"), COLLISION)
+    return progressive_tree_ensemble(tables.store("collision_blocks"), tables.read("collision_batches"), COLLISION)

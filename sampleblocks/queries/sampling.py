@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sampleblocks.functions.draws import DEFAULT_SEED
 from sampleblocks.operators.blocks import assign_splits
 from sampleblocks.queries import sql
 from sampleblocks.queries.tables import ROW_KEY, Tables
+from sampleblocks.sources.block_files import BlockFiles
 
 
 def read_chosen_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,20 @@ def sample_one_block(spark: SparkSession, data_dir: str) -> DataFrame:
 ONE_DRAWN_BLOCK_SQL = f"SELECT * FROM {sql.drawn_rows('terrain_blocks', 1)}"
 
 
+def draw_from_plain_block_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw four whole files from a folder of block files that another program wrote, as it lies."""
+    rows = BlockFiles.open(spark, Tables(spark, data_dir).block_folder("collision_blocks")).sample(4).rows
+    return rows.selectExpr("row_id", "block_no AS file_no", "_metadata.file_name", "label", "features")
+
+
+FOUR_DRAWN_FILES_SQL = f"""
+    SELECT row_id, file_no, printf('part-%05d.parquet', block_no) AS file_name, label, features
+    FROM collision_blocks JOIN (
+        SELECT * FROM (SELECT block_no, row_number() OVER (ORDER BY block_no)::INT - 1 AS file_no
+                       FROM collision_blocks GROUP BY 1)
+        ORDER BY sha256('{DEFAULT_SEED}:' || file_no) LIMIT 4) USING (block_no)"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the records at random into training and test rows, 9 to 1."""
     records = Tables(spark, data_dir).read("collision_blocks")

@@ -13,15 +13,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sampleblocks.bounds import collect_summary, input_bytes
+from sampleblocks.bounds import collect_summary
 from sampleblocks.cluster import shared_folder
+from sampleblocks.functions.draws import Key, position_in
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.operators.batches import listed_batches
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.batches import number_names, tag_batches, write_batches
+from sampleblocks.sources.batches import MARKER, number_names, tag_batches, write_batches
+from sampleblocks.sources.layout import write_named_files
 from sampleblocks.sources.store import BlockStore, is_store
 from sampleblocks.sources.text import as_text
-from sampleblocks.streaming.feeds import line_feed, parquet_feed
+from sampleblocks.streaming.feeds import BatchFeed, line_feed, parquet_feed
 
 COLLISION = RecordShape(width=28, classes=(0, 1))
 TERRAIN = RecordShape(width=54, classes=(1, 2, 3, 4, 5, 6, 7))
@@ -47,8 +49,6 @@ SCHEMAS = {
 }
 
 _MIN_FEED_FILES = 16
-_WORTHWHILE_TASK_BYTES = 256 << 10
-_SMALLEST_SCAN_TASK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -67,24 +67,20 @@ class Tables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name)).drop("arrival_no")
 
-    def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row: one too small for its scan to use half the cores is dealt out."""
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        size = input_bytes(rows)
-        if _WORTHWHILE_TASK_BYTES < size < cores * _SMALLEST_SCAN_TASK_BYTES / 2:
-            return rows.repartition(min(cores, math.ceil(size / _WORTHWHILE_TASK_BYTES)), rows.columns[0])
-        return rows
+    def position_key(self, name: str) -> Key:
+        """What tells the rows of a table without a key apart."""
+        return position_in(self.spark, self.path(name))
 
     def store(self, name: str) -> BlockStore:
         """A table of blocks as a block store, for reading only."""
         path = self.path(name)
         if not is_store(self.spark, path):
-            path = self._export(name, "store", lambda target: self.copy_as_store(name, target, balanced=True))
+            path = self._export(name, "store", lambda target: self.copy_as_store(name, target))
         return BlockStore.open(self.spark, path)
 
-    def copy_as_store(self, name: str, path: str, balanced: bool = False) -> BlockStore:
+    def copy_as_store(self, name: str, path: str) -> BlockStore:
         """Write a table of blocks as a new block store."""
-        return BlockStore.create(self.read(name), path, BLOCK_COUNTS[name], balanced=balanced)
+        return BlockStore.create(self.read(name), path, BLOCK_COUNTS[name])
 
     def text_folder(self, name: str, keyed: bool = False) -> str:
         """A table of lines as a folder of text files, with each line's id if ``keyed``."""
@@ -101,6 +97,30 @@ class Tables:
         listing_state = filesystem.fingerprint(self.spark, self.path("file_listing"))
         return self._export(name, f"{file_format}-batches-{listing_state}", write)
 
+    def block_folder(self, name: str) -> str:
+        """A table of blocks as a plain folder: one file of records per block, a marker, and nothing else."""
+
+        def write(path: str) -> None:
+            records = self.read(name).drop("batch_no")
+            with filesystem.publishing(self.spark, path) as draft:
+                write_named_files(records, draft, "block_no", BLOCK_COUNTS[name], "parquet", "part-{:05d}.parquet")
+                filesystem.write_bytes(self.spark, f"{draft}/_{MARKER}", b"")
+
+        return self._export(name, "block-files", write)
+
+    def backlog(self, name: str, n_increments: int = 3) -> tuple[BatchFeed, dict[str, int]]:
+        """A table as one waiting Parquet file per ``file_path``, several to an increment, and those paths' numbers."""
+        rows = self.read(name)
+        batches = number_names(row.file_path for row in collect_summary(rows.select("file_path").distinct()))
+        numbered = tag_batches(rows, batches).drop("file_path")
+        folder = self._export(name, "backlog", lambda path: write_batches(numbered, path, len(batches)))
+        return BatchFeed(self.spark, folder, len(batches) // n_increments + 2), batches
+
+    def text_feed(self, name: str, n_increments: int = 2) -> BatchFeed:
+        """A table of lines as text files that arrive in a few increments."""
+        folder = self._text_feed_folder(name, keyed=False)
+        return BatchFeed(self.spark, folder, self._files_per_increment(folder, n_increments))
+
     def parquet_stream(self, name: str, n_increments: int = 2) -> DataFrame:
         """A table as a stream of Parquet files that arrives in a few increments."""
         folder = self.path(name)
@@ -110,10 +130,13 @@ class Tables:
 
     def line_stream(self, name: str, keyed: bool = False, n_increments: int = 2) -> DataFrame:
         """A table of lines as a stream of text files that arrives in a few increments."""
-        lines = as_text(self.read(name), keyed)
-        folder = self._export_files(name, "keyed-text-feed" if keyed else "text-feed", lines, "text", _MIN_FEED_FILES)
+        folder = self._text_feed_folder(name, keyed)
         return line_feed(self.spark, folder, keyed, self._files_per_increment(folder, n_increments))
 
+    def _text_feed_folder(self, name: str, keyed: bool) -> str:
+        lines = as_text(self.read(name), keyed)
+        return self._export_files(name, "keyed-text-feed" if keyed else "text-feed", lines, "text", _MIN_FEED_FILES)
+
     def _export(self, name: str, layout: str, publish: Callable[[str], object]) -> str:
         state = filesystem.fingerprint(self.spark, self.path(name))
         path = f"{shared_folder(self.spark)}/exports/{state}-{layout}/{name}"

@@ -5,11 +5,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sampleblocks.bounds import broadcast_if_small, small_table
+from sampleblocks.operators.blocks import set_aside
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import arrange, write_named_files
-from sampleblocks.sources.text import as_lines, with_line_ids
+from sampleblocks.sources.layout import write_named_files
+from sampleblocks.sources.text import marked_files, read_text_files
 
 # A file whose name holds this word marks a finished write and is no batch.
 MARKER = "SUCCESS"
@@ -27,17 +29,25 @@ def number_names(names: Iterable[str], first: int = 0) -> dict[str, int]:
     return {name: batch_no for batch_no, name in enumerate(sorted(names), first)}
 
 
-def tag_batches(rows: DataFrame, batches: Mapping[str, int], name_column: str = "file_path") -> DataFrame:
-    """Add ``batch_no`` to the rows of the named batches, and leave out all other rows."""
-    numbers = small_table(rows.sparkSession, batches.items(), "_name string, batch_no int")
+def tag_batches(
+    rows: DataFrame, batches: Mapping[str, int], name_column: str = "file_path", number: str = "batch_no"
+) -> DataFrame:
+    """Add their batch's ``number`` to the rows of the named batches, and leave out all other rows."""
+    numbers = small_table(rows.sparkSession, batches.items(), f"_name string, {number} int")
     # Joined on a condition, because a join on a shared name would hide the scan's file positions.
-    return rows.join(broadcast_if_small(numbers, len(batches)), rows[name_column] == numbers["_name"]).drop("_name")
+    is_named = F.col(name_column) == F.col("_name")
+    return set_aside(rows, number).join(broadcast_if_small(numbers, len(batches)), is_named).drop("_name")
 
 
 def read_batches(
-    spark: SparkSession, folder: str, file_format: str = "parquet", batches: Mapping[str, int] | None = None
+    spark: SparkSession,
+    folder: str,
+    file_format: str = "parquet",
+    batches: Mapping[str, int] | None = None,
+    number: str = "batch_no",
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Read a batch folder in one scan, each row with its ``batch_no``. Text comes as a table of lines.
+    """Read a batch folder in one scan, each row with its batch's ``number``. Text comes as unchanged lines.
 
     ``batches`` maps the names to read to their numbers, by default all. Other entries are not opened, nor
     are those that land after the folder was listed.
@@ -47,28 +57,29 @@ def read_batches(
     if not batches:
         raise ValueError(f"there is no batch to read in {folder}")
     root = filesystem.qualify(spark, folder)
-    reader = spark.read.format(file_format).option("recursiveFileLookup", True)
-    rows = reader.load([filesystem.escape(f"{root}/{name}") for name in batches])
-    if file_format == "text":
-        rows = with_line_ids(as_lines(rows))
+    paths = [filesystem.escape(f"{root}/{name}") for name in batches]
+    rows = spark.read.load(paths, file_format, schema, recursiveFileLookup=True)
     # A scan reports URL-encoded paths. Decoding is done once per file here, not once per row.
+    uris, path_column = [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()], "_metadata.file_path"
+    if file_format == "text":
+        files = list(map(unquote, uris))
+        rows, path_column = read_text_files(spark, files, marked_files(spark, files)), "file_path"
     depth = root.count("/") + 1
-    entries = {uri.replace(":///", ":/").split("/")[depth] for uri in rows.inputFiles()}
-    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
-    numbers = {encoded: batches[unquote(encoded)] for encoded in entries}
-    return tag_batches(rows.withColumn("_entry", entry), numbers, "_entry").drop("_entry")
+    entry = F.substring_index(F.substring_index(path_column, "/", depth + 1), "/", -1)
+    numbers = {encoded: batches[unquote(encoded)] for encoded in {uri.split("/")[depth] for uri in uris}}
+    return tag_batches(rows.withColumn("_entry", entry), numbers, "_entry", number).drop("_entry")
 
 
 def write_batches(rows: DataFrame, target: str, n_batches: int, file_format: str = "parquet") -> None:
-    """Write rows that carry ``batch_no`` as a batch folder, which :func:`read_batches` numbers alike.
+    """Write rows that carry ``batch_no`` as one file per batch, whose names and times are both in batch order.
 
-    A large batch becomes a folder of files. One without rows becomes an empty folder, so that later batches
-    keep their numbers.
+    A batch without rows becomes an empty folder, so that :func:`read_batches` gives later ones their numbers.
     """
     spark = rows.sparkSession
     name = f"batch-{{:0{len(str(n_batches))}d}}.{_EXTENSIONS[file_format]}"
     with filesystem.publishing(spark, target) as draft:
-        written = write_named_files(arrange(rows, "batch_no", balanced=True), draft, "batch_no", file_format, name)
+        written = write_named_files(rows, draft, "batch_no", n_batches, file_format, name)
+        filesystem.stamp_in_order(spark, [f"{draft}/{name.format(batch_no)}" for batch_no in written])
         if n_batches and not written:
             # One empty file, from which readers can learn the schema.
             rows.drop("batch_no").limit(0).write.format(file_format).save(f"{draft}/{name.format(0)}")

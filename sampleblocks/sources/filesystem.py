@@ -7,13 +7,14 @@ finished result or does not exist. That is all a stopped job needs to know to re
 import hashlib
 import json
 import re
+import time
 import uuid
-from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The names that Spark's readers do not skip.
 VISIBLE = "[^_.]*"
@@ -76,6 +77,32 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return [base_name(path) for path in glob(spark, folder, VISIBLE)]
 
 
+def files_of(scan: DataFrame) -> list[str]:
+    """The files that a DataFrame reads, written as :func:`glob` writes them."""
+    return sorted(unquote(uri.replace(":///", ":/", 1)) for uri in scan.inputFiles())
+
+
+def starting_with(spark: SparkSession, files: Sequence[str], prefix: bytes) -> list[str]:
+    """Those of the files whose content begins with these bytes."""
+
+    def head(file: str) -> bytes:
+        system, location = _locate(spark, file)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readNBytes(len(prefix)))
+
+    return [file for file in files if head(file) == prefix]
+
+
+def stamp_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give paths on one file system ascending times, a second apart, so that a stream takes them in this order."""
+    if not paths:
+        return
+    system, _ = _locate(spark, paths[0])
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")
+    for second, path in enumerate(paths, int(time.time()) - len(paths)):
+        system.setTimes(hadoop_path(path), 1000 * second, -1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)
@@ -96,11 +123,8 @@ def rename_all(spark: SparkSession, moves: dict[str, str]) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file; fails if it exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -111,19 +135,21 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for the present state of a file or folder, which changes when that is written again."""
+    """A short name for the present state of a file or folder: the name, length and time of every file in it."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    state = status.getPath().toString(), status.getModificationTime(), system.getContentSummary(location).getLength()
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    states, pending = [], [system.getFileStatus(location)]
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending.extend(system.listStatus(status.getPath()))
+        else:
+            states.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr([path, *sorted(states)]).encode()).hexdigest()[:16]
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -166,25 +192,34 @@ def claim(spark: SparkSession, folder: str, **settings: Any) -> None:
     if not exists(spark, f"{folder}/{_SETTINGS}"):
         with publishing(spark, folder) as draft:
             write_json(spark, f"{draft}/{_SETTINGS}", settings)
-    elif (earlier := read_json(spark, f"{folder}/{_SETTINGS}")) != settings:
+    elif (earlier := claimed(spark, folder)) != settings:
         raise FileExistsError(f"{folder} was started with {earlier}, not with {settings}")
 
 
+def claimed(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The settings with which :func:`claim` started a folder."""
+    return read_json(spark, f"{folder}/{_SETTINGS}")
+
+
 class Versions:
-    """Publishes successive versions of one result, and keeps only the latest few of those it has published.
+    """Publishes successive versions of a result, and removes those of its own that are no longer needed.
 
     Versions from an earlier run are never removed.
     """
 
-    def __init__(self, spark: SparkSession, n_kept: int) -> None:
-        self._spark, self._n_kept = spark, n_kept
-        self._published: deque[str] = deque()
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._published: set[str] = set()
 
     @contextmanager
     def publishing(self, target: str) -> Iterator[str]:
         """As :func:`publishing`, for the next version."""
         with publishing(self._spark, target) as draft:
             yield draft
-        self._published.append(target)
-        if len(self._published) > self._n_kept:
-            _remove_own(self._spark, self._published.popleft())
+        self._published.add(target)
+
+    def keep_only(self, needed: Iterable[str]) -> None:
+        """Remove all other versions that were published here."""
+        for path in self._published.difference(needed):
+            _remove_own(self._spark, path)
+            self._published.remove(path)

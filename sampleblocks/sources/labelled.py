@@ -1,53 +1,74 @@
 """Labelled tables in Parquet, with features stored as arrays or as MLlib vectors."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructField, StructType
 
+from sampleblocks.bounds import require_positive
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import files_needed
 
 
-def as_labelled(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Reduce a table to the columns ``keep``, ``label double`` and ``features array<double>``.
+def parse_schema(columns: str) -> StructType:
+    """A schema from DDL in which a column may also have the type ``vector``, for which Spark has no name."""
+    fields = StructType.fromDDL(re.sub(r"(?i)\svector\s*(?=,|$)", " void", columns))
+    return StructType([StructField(f.name, VectorUDT()) if f.dataType == NullType() else f for f in fields])
+
+
+def has_vectors(schema: StructType) -> bool:
+    """Whether there is a column ``features`` of MLlib vectors."""
+    return "features" in schema.names and isinstance(schema["features"].dataType, VectorUDT)
 
-    A table without those two names is taken by position: first the label, then the features.
-    """
-    label, features = "label", "features"
-    if not {label, features} <= set(rows.columns):
-        label, features = [name for name in rows.columns if name not in keep][:2]
-    values = rows[features]
-    if isinstance(rows.schema[features].dataType, VectorUDT):
-        values = F.when(values.isNotNull(), vector_to_array(values))
-    return rows.select(
-        *keep, rows[label].cast("double").alias("label"), values.cast("array<double>").alias("features")
-    )
+
+def as_arrays(records: DataFrame) -> DataFrame:
+    """Turn ``features`` into arrays if they are vectors, dense or sparse."""
+    if not has_vectors(records.schema):
+        return records
+    return records.withColumn("features", F.when(F.isnotnull("features"), vector_to_array(F.col("features"))))
 
 
 def as_vectors(records: DataFrame) -> DataFrame:
-    """Store ``features`` as MLlib vectors, for tools that expect them. A null element becomes NaN."""
+    """Turn ``features`` into MLlib vectors if they are arrays. A null element becomes NaN."""
+    if has_vectors(records.schema):
+        return records
     filled = F.expr("transform(features, value -> coalesce(value, double('nan')))")
     return records.withColumn("features", F.when(F.isnotnull("features"), array_to_vector(filled)))
 
 
+def labelled_columns(columns: Sequence[str]) -> list[str]:
+    """The names of the label and the features: those two if they are there, or else the first two."""
+    return ["label", "features"] if {"label", "features"} <= set(columns) else list(columns[:2])
+
+
+def as_labelled(rows: DataFrame, keep: Sequence[str] = (), vectors: bool = False) -> DataFrame:
+    """Reduce a table to the columns ``keep``, ``label double`` and ``features``; see :func:`labelled_columns`.
+
+    Features become ``array<double>`` or, if ``vectors``, MLlib vectors, of which sparse ones stay sparse.
+    """
+    label, features = labelled_columns([name for name in rows.columns if name not in keep])
+    is_vector = isinstance(rows.schema[features].dataType, VectorUDT)
+    values = rows[features] if is_vector else rows[features].cast("array<double>")
+    records = rows.select(*keep, rows[label].cast("double").alias("label"), values.alias("features"))
+    return as_vectors(records) if vectors else as_arrays(records)
+
+
 def read_labelled(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Read a labelled Parquet file, folder or block store; see :func:`as_labelled`."""
     return as_labelled(spark.read.parquet(path), keep)
 
 
 def write_even_files(rows: DataFrame, target: str, n_files: int) -> None:
-    """Deal the rows out over ``n_files`` Parquet files of nearly equal length; fails if ``target`` exists.
-
-    Where those would be too long, a multiple of ``n_files`` is written.
-    """
+    """Deal the rows out over ``n_files`` Parquet files of nearly equal length; fails if ``target`` exists."""
+    require_positive(n_files=n_files)
     with filesystem.publishing(rows.sparkSession, target) as draft:
-        rows.repartition(files_needed(rows, n_files)).write.parquet(draft)
+        rows.repartition(n_files).write.parquet(draft)
 
 
-def read_even_files(spark: SparkSession, path: str, n_files: int) -> DataFrame:
-    """Read what :func:`write_even_files` wrote, with each row's ``file_no`` from 0 to ``n_files - 1``."""
-    file_no = F.expr(f"int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)) % {n_files:d}")
+def read_even_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_even_files` wrote, each row with the ``file_no`` of its file, from 0."""
+    file_no = F.expr("int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))")
     return spark.read.parquet(filesystem.escape(path)).withColumn("file_no", file_no)

@@ -1,92 +1,56 @@
-"""Writing one file per block, batch or report, without making one task write an oversized one."""
+"""Writing one file per block, batch or report. How many files there are depends on the arguments alone."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.bounds import input_bytes, require_positive
+from sampleblocks.bounds import input_bytes
 from sampleblocks.sources import filesystem
 
-MAX_FILE_ROWS_SETTING = "spark.sampleblocks.maxFileRows"
-DEFAULT_MAX_FILE_ROWS = 10_000_000
-
 # Row groups are kept short, so that many tasks can share the reading of a single block.
 _ROW_GROUP_BYTES = 16 << 20
-_SMALL_ROW_BYTES = 16
-_FEWEST_ROWS_WORTH_SPLITTING = 300_000
-
-
-def _max_file_rows(spark: SparkSession) -> int:
-    limit = int(spark.conf.get(MAX_FILE_ROWS_SETTING, str(DEFAULT_MAX_FILE_ROWS)))
-    require_positive(**{MAX_FILE_ROWS_SETTING: limit})
-    return limit
+_INPUT_BYTES_PER_TASK = 32 << 20
 
 
-def _may_exceed(rows: DataFrame, n_rows: int) -> bool:
-    """Whether the input of ``rows`` is large enough for so many rows. If not, counting is not worth a job."""
-    return input_bytes(rows) > n_rows * _SMALL_ROW_BYTES
+def quoted(names: Sequence[str]) -> list[str]:
+    """Column names in the form in which Spark takes them literally, dots and all."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
-def files_needed(rows: DataFrame, n_files: int = 1, max_rows: int | None = None) -> int:
-    """``n_files``, or the lowest multiple of it that keeps even files of these rows from growing too long.
+def arrange(
+    rows: DataFrame, number: str, n_numbers: int, order: Sequence[str] = (), files_per_number: int = 1
+) -> DataFrame:
+    """Shuffle and sort ``rows`` once, so that each value of the int column ``number`` becomes one file in ``order``.
 
-    A caller that knows a bound on the number of rows passes it as ``max_rows``, which saves counting them.
+    With ``files_per_number``, its rows are dealt by content over that many files, each in order and each written by a
+    task of its own.
     """
-    require_positive(n_files=n_files)
-    capacity = n_files * _max_file_rows(rows.sparkSession)
-    if max_rows is None:
-        max_rows = rows.count() if _may_exceed(rows, capacity) else capacity
-    return n_files * max(1, math.ceil(max_rows / capacity))
-
-
-def in_even_ranges(rows: DataFrame, n_tasks: int, columns: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows`` into ascending ranges of equal length, splitting even a long run of equal values."""
-    tagged = rows.withColumn("_source_task", F.spark_partition_id())
-    return tagged.repartitionByRange(n_tasks, *columns, "_source_task").drop("_source_task")
-
-
-def arrange(rows: DataFrame, number: str, order: Sequence[str] = (), balanced: bool = False) -> DataFrame:
-    """Shuffle and sort ``rows`` once, so that each value of the int column ``number`` is one file in ``order``.
-
-    If some number has more rows than a file should hold, the rows are cut into even ranges instead: a large
-    number then spans several tasks, and its files are in order by name. If ``balanced``, that happens as soon
-    as a number has more than a core's share of the rows, which trades single files for speed.
-    """
-    n_tasks = cores = rows.sparkSession.sparkContext.defaultParallelism
-    limit = _max_file_rows(rows.sparkSession)
-    lowest_limit = min(limit, _FEWEST_ROWS_WORTH_SPLITTING) if balanced else limit
-    if _may_exceed(rows, lowest_limit):
-        sizes = rows.groupBy(number).count()
-        largest, total, highest = sizes.agg(F.max("count"), F.sum("count"), F.max(number)).fillna(0).first()
-        if largest > min(limit, max(lowest_limit, total / cores)):
-            ranges = in_even_ranges(rows, max(cores, math.ceil(total / limit)), [number, *order])
-            return ranges.sortWithinPartitions(number, *order)
-        n_tasks = max(cores, min(highest + 1, total // _FEWEST_ROWS_WORTH_SPLITTING))
-    return rows.repartitionById(n_tasks, F.col(number)).sortWithinPartitions(number, *order)
+    if files_per_number == 1:
+        # A task may write several small files.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks, task = min(n_numbers, max(cores, input_bytes(rows) // _INPUT_BYTES_PER_TASK)), F.col(number)
+    else:
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        part = F.pmod(F.hash(*quoted(hashable)), F.lit(files_per_number))
+        n_tasks, task = n_numbers * files_per_number, F.col(number) * files_per_number + part
+    return rows.repartitionById(max(1, n_tasks), task).sortWithinPartitions(number, *order)
 
 
 def write_partitioned(arranged: DataFrame, folder: str, number: str, file_format: str) -> None:
     """Write the result of :func:`arrange` with a subfolder per number."""
     writer = arranged.write.format(file_format).option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy(number).save(folder)
+    writer.option("maxRecordsPerFile", 0).partitionBy(number).save(folder)
 
 
-def write_named_files(arranged: DataFrame, folder: str, number: str, file_format: str, name: str) -> list[int]:
-    """Write the result of :func:`arrange` to ``folder/name.format(number)``, and return the numbers written.
-
-    Where a number has several files, its name is given to a folder of them.
-    """
-    spark, files = arranged.sparkSession, defaultdict(list)
+def write_named_files(
+    rows: DataFrame, folder: str, number: str, n_numbers: int, file_format: str, name: str
+) -> list[int]:
+    """Write the rows of each number to the file ``folder/name.format(number)``, and return the numbers written."""
+    spark = rows.sparkSession
     with filesystem.temporary_folder(spark, folder) as parts:
-        write_partitioned(arranged, parts, number, file_format)
-        for path in filesystem.glob(spark, parts, f"{number}=*/part-*"):
-            files[path.rpartition("/")[0]].append(path)
-        written = {
-            int(subfolder.rpartition("=")[2]): paths[0] if len(paths) == 1 else subfolder
-            for subfolder, paths in files.items()
-        }
-        filesystem.rename_all(spark, {path: f"{folder}/{name.format(n)}" for n, path in written.items()})
-    return sorted(written)
+        write_partitioned(arrange(rows, number, n_numbers), parts, number, file_format)
+        paths = filesystem.glob(spark, parts, f"{number}=*/part-*")
+        files = {int(path.split("/")[-2].partition("=")[2]): path for path in paths}
+        filesystem.rename_all(spark, {path: f"{folder}/{name.format(n)}" for n, path in files.items()})
+    return sorted(files)

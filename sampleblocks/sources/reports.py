@@ -1,15 +1,15 @@
-"""Report files for people and plotting tools. A report too long for one file becomes a folder of parts."""
+"""Report files for people and plotting tools."""
 
 from pyspark.sql import DataFrame
 
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import arrange, files_needed, write_named_files
+from sampleblocks.sources.layout import write_named_files
 
 
-def write_report(rows: DataFrame, target: str, file_format: str = "csv", max_rows: int | None = None) -> None:
+def write_report(rows: DataFrame, target: str, file_format: str = "csv") -> None:
     """Write the rows as one headerless file in the folder ``target``; fails if that exists."""
     with filesystem.publishing(rows.sparkSession, target) as draft:
-        rows.repartition(files_needed(rows, max_rows=max_rows)).write.format(file_format).save(draft)
+        rows.repartition(1).write.format(file_format).save(draft)
 
 
 def write_block_reports(rows: DataFrame, target: str, blocks: list[int]) -> None:
@@ -17,6 +17,6 @@ def write_block_reports(rows: DataFrame, target: str, blocks: list[int]) -> None
     spark = rows.sparkSession
     name = "block-{}.csv"
     with filesystem.publishing(spark, target) as draft:
-        written = write_named_files(arrange(rows, "block_no"), draft, "block_no", "csv", name)
+        written = write_named_files(rows, draft, "block_no", max(blocks, default=0) + 1, "csv", name)
         for block in set(blocks).difference(written):
             filesystem.write_bytes(spark, f"{draft}/{name.format(block)}", b"")

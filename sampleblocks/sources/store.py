@@ -2,63 +2,48 @@
 
 ::
 
-    store/_store.json                                block count, file format and schema
+    store/_store.json                                block count, files per block, file format and schema
     store/arrival_no=0/block_no=17/part-....parquet  what the first increment brought to block 17
-    store/arrival_no=0/_batches.json                 the batch files that this increment took in
+    store/arrival_no=0/_manifest.json                the blocks that this increment has rows for
+    store/arrival_no=0/_batches.json                 the batch files that it took in
+    store/arrival_no=0/_index/starts                 in a text store, the line at which each batch starts in each block
 
 It is an ordinary partitioned data set, so ``spark.read.parquet(store)`` reads it too. An increment appears
-in one rename, together with its list of batch files: readers and reruns see all of it or none.
+in one rename, together with all that describes it: readers and reruns see all of it or none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sampleblocks.bounds import broadcast_if_small, require_positive
-from sampleblocks.functions.draws import DEFAULT_SEED, draw_blocks
+from sampleblocks.functions.draws import Key
 from sampleblocks.sources import filesystem
-from sampleblocks.sources.layout import arrange, write_partitioned
+from sampleblocks.sources.blocks import Blocks
+from sampleblocks.sources.layout import arrange, quoted, write_partitioned
+from sampleblocks.sources.text import marked_files, read_text_files
 
 # Where a stream keeps its checkpoint, inside the store or other folder that it writes.
 CHECKPOINT = "_checkpoint"
 
 _DESCRIPTION = "_store.json"
+_MANIFEST = "_manifest.json"
 _BATCH_LIST = "_batches.json"
+_BATCH_STARTS = "_index/starts"
 
 
 @dataclass(frozen=True)
-class BlockSample:
-    """The rows of some blocks, drawn from the ``n_present`` blocks of a store that have rows."""
-
-    rows: DataFrame
-    blocks: list[int]
-    n_present: int
-
-    @property
-    def scale(self) -> float:
-        """The factor that turns a count in the sample into an estimate for the whole."""
-        return self.n_present / len(self.blocks) if self.blocks else 0.0
-
-    @property
-    def block_list(self) -> str:
-        """The drawn blocks in ascending order, like ``3,17``."""
-        return ",".join(str(block) for block in sorted(self.blocks))
-
-
-@dataclass(frozen=True)
-class BlockStore:
+class BlockStore(Blocks):
     """A handle on a store. Get one from :meth:`create`, :meth:`open` or :meth:`open_or_start`."""
 
-    spark: SparkSession
-    path: str
-    n_blocks: int
     file_format: str
     schema: StructType
+    files_per_block: int = 1
 
     @classmethod
     def create(
@@ -68,18 +53,18 @@ class BlockStore:
         n_blocks: int,
         file_format: str = "parquet",
         batches: Mapping[str, int] | None = None,
-        balanced: bool = False,
+        files_per_block: int = 1,
     ) -> BlockStore:
         """Write rows that carry ``block_no`` as a new store; fails if ``path`` exists.
 
-        If the rows have ``batch_no``, each block is ordered by it. A ``text`` store holds only the column
-        ``line``. ``batches`` records which batch files the rows came from, with their numbers. If
-        ``balanced``, a block that would hold up the write is split over several files.
+        If the rows have ``batch_no``, each file is ordered by it. A ``text`` store holds only the column ``line``.
+        ``batches`` records which batch files the rows came from, with their numbers. Every increment writes one file
+        per block however large it is, unless ``files_per_block`` lets several tasks share a Parquet block.
         """
-        store = cls._describe(rows, path, n_blocks, file_format)
+        store = cls._describe(rows, path, n_blocks, file_format, files_per_block)
         with filesystem.publishing(store.spark, path) as draft:
             replace(store, path=draft)._save_description()
-            store._write_increment(rows, f"{draft}/arrival_no=0", batches, balanced)
+            store._write_increment(rows, f"{draft}/arrival_no=0", batches)
         return store
 
     @classmethod
@@ -88,7 +73,8 @@ class BlockStore:
         if not is_store(spark, path):
             raise FileNotFoundError(f"{path} is not a block store")
         saved = filesystem.read_json(spark, f"{path}/{_DESCRIPTION}")
-        return cls(spark, path, saved["n_blocks"], saved["format"], StructType.fromJson(saved["schema"]))
+        schema = StructType.fromJson(saved["schema"])
+        return cls(spark, path, saved["n_blocks"], saved["format"], schema, saved.get("files_per_block", 1))
 
     @classmethod
     def open_or_start(cls, like: DataFrame, path: str, n_blocks: int, file_format: str = "parquet") -> BlockStore:
@@ -132,80 +118,127 @@ class BlockStore:
         return _partition_numbers(self.spark, self.path, "arrival_no=*")
 
     def blocks(self) -> list[int]:
-        """The numbers of the blocks that have rows, ascending. Only folder names are read."""
-        return _partition_numbers(self.spark, self.path, "arrival_no=*/block_no=*")
+        """The numbers of the blocks that have rows, ascending. Usually one increment's manifest names them all."""
+        present: set[int] = set()
+        for increment in filesystem.glob(self.spark, self.path, "arrival_no=*"):
+            present.update(self._manifest(increment)["blocks"])
+            if len(present) == self.n_blocks:
+                break
+        return sorted(present)
+
+    def batches_by_arrival(self) -> Iterator[tuple[int, dict[str, int]]]:
+        """Each increment that took in batch files, the latest first, with their names and batch numbers."""
+        paths = filesystem.glob(self.spark, self.path, f"arrival_no=*/{_BATCH_LIST}")
+        for arrival_no, path in sorted(((_number_in(path.split("/")[-2]), path) for path in paths), reverse=True):
+            yield arrival_no, filesystem.read_json(self.spark, path)
 
     def batches(self) -> dict[str, int]:
         """The batch files that the store has taken in, with their batch numbers."""
-        taken = {}
-        for path in filesystem.glob(self.spark, self.path, f"arrival_no=*/{_BATCH_LIST}"):
-            taken.update(filesystem.read_json(self.spark, path))
-        return taken
+        return {name: batch_no for _, taken in self.batches_by_arrival() for name, batch_no in taken.items()}
 
-    def read(self, blocks: Iterable[int] | None = None, with_arrival: bool = False) -> DataFrame:
-        """The rows of the named blocks, or of all. The files of other blocks are not even listed.
+    @property
+    def row_key(self) -> Key:
+        """What tells the rows of :meth:`read_in_batches` apart if no column of theirs does."""
+        return ["line_id"] if self.file_format == "text" else super().row_key
 
-        A block named twice comes once, and a block without rows adds nothing.
-        """
-        names = "*" if blocks is None else "{" + ",".join(f"{block:d}" for block in sorted(set(blocks))) + "}"
-        folders = filesystem.glob(self.spark, self.path, f"arrival_no=*/block_no={names}")
-        if blocks is None:
-            folders = sorted({folder.rpartition("/")[0] for folder in folders})
-        schema = StructType([*self.schema, StructField("arrival_no", LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        # With no folder to take block_no from, only Parquet accepts the schema.
-        rows = reader.load(list(map(filesystem.escape, folders)), self.file_format if folders else "parquet")
-        return rows.select(_quoted(schema if with_arrival else self.schema))
+    def read(self, blocks: Iterable[int] | None = None, with_arrival: bool = False) -> DataFrame:
+        """The rows of the named blocks, or of all. The files of other blocks are not even listed."""
+        return self._scan(blocks).select(quoted(self.schema.names + ["arrival_no"] * with_arrival))
 
     def read_in_batches(self) -> DataFrame:
-        """All rows with their ``batch_no``. In a store that a stream has grown, an increment is a batch."""
+        """All rows with their ``batch_no``, and lines with ``line_id``. If rows came with none, an increment is one."""
         if "batch_no" in self.schema.names:
             return self.read()
-        if self.batches():
-            raise ValueError(f"the lines of {self.path} are in batch order, but do not say which batch")
-        return self.read(with_arrival=True).withColumn("batch_no", F.expr("int(arrival_no)")).drop("arrival_no")
+        indexes = filesystem.glob(self.spark, self.path, f"arrival_no=*/{_BATCH_STARTS}")
+        if not indexes:
+            return self._scan().withColumn("batch_no", F.expr("int(arrival_no)")).drop("arrival_no")
+        reader = self.spark.read.schema("block_no int, batch_no int, line_no bigint")
+        starts = reader.parquet(*map(filesystem.escape, indexes))
+        starts = starts.withColumn("arrival_no", _folder_number("_metadata.file_path", "arrival_no"))
+        n_starts = self.n_blocks * len(self.batches()) or starts.count()
+        in_file = "OVER (PARTITION BY arrival_no, block_no ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
+        return (
+            self._scan()
+            .selectExpr("*", f"count(*) {in_file} - 1 AS line_no")
+            .join(broadcast_if_small(starts, n_starts), ["arrival_no", "block_no", "line_no"], "left")
+            .selectExpr("line_id", "block_no", "line", f"max(batch_no) {in_file} AS batch_no")
+        )
 
     def read_numbered(self) -> DataFrame:
         """The rows of a Parquet store with ``row_no``, their position in their block in stored order."""
+        columns, n_files = quoted(self.schema.names), len(self.arrivals()) * self.files_per_block
         rows = self.read(with_arrival=True).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index")
-        n_files = len(filesystem.glob(self.spark, self.path, "arrival_no=*/block_no=*/part-*"))
-        if n_files == len(self.blocks()):
-            return rows.selectExpr(*_quoted(self.schema), "row_index AS row_no")
+        if n_files <= 1:
+            return rows.selectExpr(*columns, "row_index AS row_no")
         file = ["block_no", "arrival_no", "_file"]
         rows_before = "sum(count) OVER (PARTITION BY block_no ORDER BY arrival_no, length(_file), _file) - count"
         starts = rows.groupBy(file).count().selectExpr(*file, f"{rows_before} AS _start")
-        numbered = rows.join(broadcast_if_small(starts, n_files), file)
-        return numbered.selectExpr(*_quoted(self.schema), "_start + row_index AS row_no")
+        numbered = rows.join(broadcast_if_small(starts, self.n_blocks * n_files), file)
+        return numbered.selectExpr(*columns, "_start + row_index AS row_no")
 
-    def sample(self, n_drawn: int = 1, seed: int = DEFAULT_SEED) -> BlockSample:
-        """Draw whole blocks uniformly from those that have rows, or take all if there are fewer."""
-        present = self.blocks()
-        drawn = draw_blocks(present, n_drawn, seed)
-        return BlockSample(self.read(drawn), drawn, len(present))
+    def _scan(self, blocks: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows with ``arrival_no``."""
+        names = "*" if blocks is None else "{" + ",".join(f"{block:d}" for block in sorted(set(blocks))) + "}"
+        if self.file_format == "text":
+            return self._scan_text(filesystem.glob(self.spark, self.path, f"arrival_no=*/block_no={names}/part-*"))
+        pattern = "arrival_no=*" if blocks is None else f"arrival_no=*/block_no={names}"
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("arrival_no", LongType())]))
+        folders = filesystem.glob(self.spark, self.path, pattern)
+        return reader.option("basePath", self.path).parquet(*map(filesystem.escape, folders))
+
+    def _scan_text(self, files: list[str]) -> DataFrame:
+        increments = {file.rsplit("/", 2)[0] for file in files}
+        marked = [f"{folder}/{file}" for folder in increments for file in self._manifest(folder).get("marked", [])]
+        return read_text_files(self.spark, files, marked).select(
+            "line_id",
+            _folder_number("file_path", "block_no").cast("int").alias("block_no"),
+            "line",
+            _folder_number("file_path", "arrival_no").alias("arrival_no"),
+        )
+
+    def _manifest(self, increment: str) -> dict:
+        """An increment's manifest, or what its folder names tell if it has none."""
+        if filesystem.exists(self.spark, f"{increment}/{_MANIFEST}"):
+            return filesystem.read_json(self.spark, f"{increment}/{_MANIFEST}")
+        return {"blocks": _partition_numbers(self.spark, increment, "block_no=*")}
 
     @classmethod
-    def _describe(cls, rows: DataFrame, path: str, n_blocks: int, file_format: str) -> BlockStore:
-        require_positive(n_blocks=n_blocks)
+    def _describe(
+        cls, rows: DataFrame, path: str, n_blocks: int, file_format: str, files_per_block: int = 1
+    ) -> BlockStore:
+        require_positive(n_blocks=n_blocks, files_per_block=files_per_block)
         if file_format not in ("parquet", "text"):
             raise ValueError(f"file_format must be 'parquet' or 'text', got {file_format!r}")
+        if file_format == "text" and files_per_block > 1:
+            raise ValueError("a text block is always one file")
         stored = rows.select("block_no", "line") if file_format == "text" else rows
         if ("block_no", "int") not in stored.dtypes or "arrival_no" in stored.columns:
             raise ValueError("rows need an int column block_no and must not have a column arrival_no")
-        return cls(rows.sparkSession, path, n_blocks, file_format, stored.schema.toNullable())
+        return cls(rows.sparkSession, path, n_blocks, file_format, stored.schema.toNullable(), files_per_block)
 
     def _save_description(self) -> None:
-        content = {"n_blocks": self.n_blocks, "format": self.file_format, "schema": self.schema.jsonValue()}
+        content = {
+            "n_blocks": self.n_blocks,
+            "files_per_block": self.files_per_block,
+            "format": self.file_format,
+            "schema": self.schema.jsonValue(),
+        }
         filesystem.write_json(self.spark, f"{self.path}/{_DESCRIPTION}", content)
 
-    def _write_increment(
-        self, rows: DataFrame, folder: str, batches: Mapping[str, int] | None, balanced: bool = False
-    ) -> None:
-        arranged = arrange(rows, "block_no", ["batch_no"] if "batch_no" in rows.columns else [], balanced)
-        write_partitioned(arranged.select(_quoted(self.schema)), folder, "block_no", self.file_format)
-        written = _partition_numbers(self.spark, folder, "block_no=*")
-        strays = [block for block in written if not 0 <= block < self.n_blocks]
+    def _write_increment(self, rows: DataFrame, folder: str, batches: Mapping[str, int] | None) -> None:
+        order = ["batch_no"] if "batch_no" in rows.columns else []
+        arranged = arrange(rows, "block_no", self.n_blocks, order, self.files_per_block)
+        write_partitioned(arranged.select(quoted(self.schema.names)), folder, "block_no", self.file_format)
+        manifest = self._manifest(folder)
+        strays = [block for block in manifest["blocks"] if not 0 <= block < self.n_blocks]
         if strays:
             raise ValueError(f"block_no must be from 0 to {self.n_blocks - 1}, got {strays[0]}")
+        if self.file_format == "text":
+            marked = marked_files(self.spark, filesystem.glob(self.spark, folder, "block_no=*/part-*"))
+            manifest["marked"] = ["/".join(path.split("/")[-2:]) for path in marked]
+            if order:
+                _batch_starts(rows).write.parquet(f"{folder}/{_BATCH_STARTS}")
+        filesystem.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
         if batches:
             filesystem.write_json(self.spark, f"{folder}/{_BATCH_LIST}", dict(batches))
 
@@ -215,13 +248,23 @@ def is_store(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/{_DESCRIPTION}")
 
 
+def _batch_starts(lines: DataFrame) -> DataFrame:
+    n_before = "sum(count) OVER (PARTITION BY block_no ORDER BY batch_no) - count"
+    counts = lines.groupBy("block_no", "batch_no").count()
+    return counts.selectExpr("block_no", "int(batch_no) AS batch_no", f"{n_before} AS line_no")
+
+
+def _folder_number(path_column: str, name: str) -> Column:
+    return F.expr(f"bigint(substring_index(substring_index({path_column}, '/{name}=', -1), '/', 1))")
+
+
+def _number_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _partition_numbers(spark: SparkSession, folder: str, pattern: str) -> list[int]:
-    return sorted({int(path.rpartition("=")[2]) for path in filesystem.glob(spark, folder, pattern)})
+    return sorted(map(_number_in, filesystem.glob(spark, folder, pattern)))
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _quoted(schema: StructType) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in schema.names]

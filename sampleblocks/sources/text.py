@@ -1,9 +1,30 @@
 """Text files as tables of lines.
 
-In a *keyed* file every line starts with its own id and a tab, so that ids given upstream reach the output.
+In a *keyed* file every line starts with its own id and a tab, so that ids given upstream reach the output. Other lines
+get ids from their places, which depend on nothing but the files' names and contents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sampleblocks.bounds import small_table
+from sampleblocks.sources import filesystem
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# Files are cut at the same offsets on every cluster, and each piece is a task of its own.
+_SPLIT_BYTES = 64 << 20
+_FIXED_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
+    "spark.sql.files.openCostInBytes": _SPLIT_BYTES,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+# The ids that Spark generates count a task's rows in their lowest 33 bits.
+_IDS_PER_TASK = 2**33
+
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
 def as_lines(scan: DataFrame, keyed: bool = False) -> DataFrame:
@@ -17,20 +38,42 @@ def as_lines(scan: DataFrame, keyed: bool = False) -> DataFrame:
     )
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines that have no ``line_id`` a unique one.
+def marked_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Those of the files that begin with U+FEFF, which Spark's reader takes for a byte order mark and drops."""
+    return filesystem.starting_with(spark, files, _BYTE_ORDER_MARK.encode())
+
 
-    Call this straight after a scan: a task that is run again reads the same lines in the same order, and so
-    gives the same ids. After a shuffle that would no longer hold.
+def read_text_files(spark: SparkSession, files: Sequence[str], marked: Sequence[str] = ()) -> DataFrame:
+    """Read files as ``line_id``, ``file_path`` and ``line``. The first lines of ``marked`` get their U+FEFF back.
+
+    The ids are unique, and the same wherever the files lie and however the session would split them.
     """
-    if "line_id" in lines.columns:
-        return lines
-    return lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
+    no_lines = small_table(spark, [], "line_id bigint, file_path string, line string")
+    if not files:
+        return no_lines
+    # A scan follows the settings of the session that made it, also once the union has handed it to the caller's.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in _FIXED_SPLITS.items():
+        session.conf.set(name, value)
+    scan = session.read.text([filesystem.escape(file) for file in sorted(files)]).selectExpr(
+        "monotonically_increasing_id() AS line_id", "_metadata.file_path", "_metadata.file_block_start", "value"
+    )
+    opens_file = F.expr(f"file_block_start = 0 AND line_id % {_IDS_PER_TASK} = 0")
+    is_marked = F.expr("url_decode(replace(file_path, '+', '%2B'))").isin(list(marked))
+    line = F.when(opens_file & is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
+    return no_lines.union(scan.select("line_id", "file_path", line if marked else "value"))
+
 
+def read_lines(spark: SparkSession, path: str, keyed: bool = False, keep_marks: bool = False) -> DataFrame:
+    """Read a text file or folder as ``line_id``, ``file_path`` and ``line``, empty lines included.
 
-def read_lines(spark: SparkSession, path: str, keyed: bool = False) -> DataFrame:
-    """Read a text file or folder as ``line_id``, ``file_path`` and ``line``, empty lines included."""
-    return with_line_ids(as_lines(spark.read.text(path), keyed))
+    A byte order mark at the start of a file is dropped, unless ``keep_marks`` makes it a part of the first line.
+    """
+    scan = spark.read.text(path)
+    if keyed:
+        return as_lines(scan, keyed)
+    files = filesystem.files_of(scan)
+    return read_text_files(spark, files, marked_files(spark, files) if keep_marks else ())
 
 
 def as_text(lines: DataFrame, keyed: bool = False) -> DataFrame:
@@ -38,11 +81,16 @@ def as_text(lines: DataFrame, keyed: bool = False) -> DataFrame:
     return lines.selectExpr(r"concat(line_id, '\t', line) AS value" if keyed else "line AS value")
 
 
-def read_csv_fields(spark: SparkSession, path: str, n_fields: int | None = None) -> DataFrame:
-    """Read headerless CSV with every field as text, in the columns ``_c0``, ``_c1`` and so on.
+def read_csv_fields(spark: SparkSession, path: str, keyed: bool = False) -> DataFrame:
+    """Read headerless CSV as ``line_id``, ``file_path`` and ``fields``: all of a line's fields, as text.
 
-    Short lines are filled up with nulls and blank lines are skipped. Without ``n_fields``, the first line
-    sets the number of columns.
+    A blank line is one empty field. A field in double quotes may hold commas and doubled quotes, but no line break.
     """
-    schema = None if n_fields is None else ", ".join(f"_c{i} string" for i in range(n_fields))
-    return spark.read.csv(path, schema=schema)
+
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
+
+    raw = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    fields = F.when(F.col("line").contains('"'), F.transform(raw, unquote)).otherwise(F.split("line", ","))
+    return read_lines(spark, path, keyed).select("line_id", "file_path", fields.alias("fields"))

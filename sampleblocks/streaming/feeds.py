@@ -1,12 +1,15 @@
 """Folders of arriving files as streams, and running a job on each increment of a stream."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from sampleblocks.bounds import collect_summary
 from sampleblocks.sources import filesystem
+from sampleblocks.sources.batches import MARKER, list_batches
 from sampleblocks.sources.store import CHECKPOINT
 from sampleblocks.sources.text import as_lines
 
@@ -31,6 +34,34 @@ def line_feed(
     return as_lines(_reader(spark, files_per_increment).text(folder), keyed)
 
 
+@dataclass(frozen=True)
+class BatchFeed:
+    """The files that land directly in a folder, as a stream of whole batches."""
+
+    spark: SparkSession
+    folder: str
+    files_per_increment: int | None = None
+    poll_seconds: int | None = None
+
+    def first_file(self) -> str:
+        """The path of the first batch that is there."""
+        names = list_batches(self.spark, self.folder)
+        if not names:
+            raise FileNotFoundError(f"{self.folder} holds no batch yet")
+        return filesystem.escape(f"{self.folder}/{names[0]}")
+
+    def run(self, target: str, take_in: Callable[[list[str], int], None]) -> None:
+        """As :func:`run_increments`, with the names of each increment's batches. Listing them opens no file."""
+
+        def name_batches(files: DataFrame, arrival_no: int) -> None:
+            names = (filesystem.base_name(file.path) for file in collect_summary(files))
+            take_in([name for name in names if MARKER not in name], arrival_no)
+
+        reader = _reader(self.spark, self.files_per_increment).format("binaryFile")
+        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        run_increments(files.load(self.folder).select("path"), target, name_batches, self.poll_seconds)
+
+
 def run_increments(
     stream: DataFrame, target: str, take_in: Callable[[DataFrame, int], None], poll_seconds: int | None = None
 ) -> None:

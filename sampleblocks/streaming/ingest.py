@@ -1,39 +1,45 @@
 """Taking arriving data in: converting raw lines, and growing block stores."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key
+from sampleblocks.bounds import small_table
+from sampleblocks.functions.draws import DEFAULT_SEED, FILE_POSITION, Key, position_in
 from sampleblocks.functions.lines import LineFormat
-from sampleblocks.operators.blocks import assign_blocks
-from sampleblocks.operators.lines import bad_lines, parse_lines
+from sampleblocks.operators.blocks import assign_blocks, set_aside
+from sampleblocks.operators.lines import parse_lines, sorted_out
 from sampleblocks.plans.convert import QUARANTINE, RECORDS
+from sampleblocks.sources import filesystem
+from sampleblocks.sources.batches import number_names, read_batches
+from sampleblocks.sources.labelled import as_vectors
 from sampleblocks.sources.store import BlockStore
-from sampleblocks.sources.text import with_line_ids
-from sampleblocks.streaming.feeds import run_increments
-from sampleblocks.streaming.tables import append_once, no_rows_of, read_appended
+from sampleblocks.streaming.feeds import BatchFeed, run_increments
+from sampleblocks.streaming.tables import append_once, read_appended
 
 
 def ingest_lines(
-    lines: DataFrame, target: str, line_format: LineFormat, poll_seconds: int | None = None
+    lines: DataFrame, target: str, line_format: LineFormat, poll_seconds: int | None = None, vectors: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Append good lines, converted, to ``target/records`` and bad ones to ``target/quarantine``.
+    """Append good lines, converted, to ``target/records`` and bad ones to ``target/quarantine``; returns both.
 
-    Returns the two tables.
+    Features are arrays or, if ``vectors``, MLlib vectors. A restart must ask for the same format.
     """
+    spark, good_table, bad_table = lines.sparkSession, f"{target}/{RECORDS}", f"{target}/{QUARANTINE}"
+    filesystem.claim(spark, target, job="convert", format=repr(line_format), columns=lines.columns, vectors=vectors)
 
-    def sort_out(rows: DataFrame) -> dict[str, DataFrame]:
-        return {RECORDS: parse_lines(rows.drop("file_path"), line_format), QUARANTINE: bad_lines(rows, line_format)}
+    def as_stored(records: DataFrame) -> DataFrame:
+        return as_vectors(records) if vectors else records
 
     def take_in(rows: DataFrame, arrival_no: int) -> None:
-        for name, output in sort_out(rows).items():
-            append_once(output, f"{target}/{name}", arrival_no)
+        with sorted_out(rows, line_format) as (records, bad):
+            append_once(as_stored(records), good_table, arrival_no)
+            append_once(bad, bad_table, arrival_no)
 
     run_increments(lines, target, take_in, poll_seconds)
-    records, quarantine = (
-        read_appended(lines.sparkSession, f"{target}/{name}", output.schema) for name, output in sort_out(lines).items()
-    )
-    return records, quarantine
+    schema = as_stored(parse_lines(lines.drop("file_path"), line_format)).schema
+    return read_appended(spark, good_table, schema), read_appended(spark, bad_table, lines.schema)
 
 
 def grow_store(
@@ -44,21 +50,55 @@ def grow_store(
     seed: int = DEFAULT_SEED,
     poll_seconds: int | None = None,
 ) -> BlockStore:
-    """Scatter every increment over the same blocks, so that each stays a random sample of the stream so far."""
-    assigned = assign_blocks(stream, n_blocks, key, seed)
+    """Scatter every increment of any stream over the same blocks, so that each stays a random sample of it so far."""
+    assigned = assign_blocks(set_aside(stream, "block_no", "arrival_no"), n_blocks, key, seed)
     store = BlockStore.open_or_start(assigned, target, n_blocks)
     run_increments(assigned, target, store.append, poll_seconds)
     return store
 
 
-def grow_text_store(
-    lines: DataFrame, target: str, n_blocks: int, seed: int = DEFAULT_SEED, poll_seconds: int | None = None
+def grow_batch_store(
+    feed: BatchFeed,
+    target: str,
+    n_blocks: int,
+    key: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
+    schema: StructType | None = None,
 ) -> BlockStore:
-    """As :func:`grow_store` for text lines, which have no key and are told apart by where they arrived."""
+    """As :func:`grow_store` for arriving Parquet files, each of which is a batch.
+
+    Rows get the ``batch_no`` of their file, and blocks keep batches in order even if a backlog comes as one
+    increment. Without a ``schema``, there must be a file to take it from.
+    """
+    spark = feed.spark
+    schema = schema or spark.read.parquet(feed.first_file()).schema
+
+    def assign(batches: dict[str, int]) -> DataFrame:
+        rows = set_aside(read_batches(spark, feed.folder, "parquet", batches, schema=schema), "block_no", "arrival_no")
+        return assign_blocks(rows, n_blocks, key or position_in(spark, feed.folder), seed)
+
+    columns = set_aside(small_table(spark, [], schema), "batch_no", "block_no", "arrival_no")
+    store = BlockStore.open_or_start(columns.selectExpr("*", "0 AS batch_no", "0 AS block_no"), target, n_blocks)
+    return _follow(feed, store, assign)
+
+
+def grow_text_store(feed: BatchFeed, target: str, n_blocks: int, seed: int = DEFAULT_SEED) -> BlockStore:
+    """As :func:`grow_batch_store` for text lines, which have no key and are told apart by where they arrived."""
+
+    def assign(batches: dict[str, int]) -> DataFrame:
+        lines = read_batches(feed.spark, feed.folder, "text", batches)
+        return assign_blocks(lines, n_blocks, ["batch_no", "line_id"], seed)
+
+    like = small_table(feed.spark, [], "block_no int, line string")
+    return _follow(feed, BlockStore.open_or_start(like, target, n_blocks, "text"), assign)
+
 
-    def assign(rows: DataFrame, arrival_no: int) -> DataFrame:
-        return assign_blocks(with_line_ids(rows), n_blocks, [F.lit(arrival_no), "line_id"], seed)
+def _follow(feed: BatchFeed, store: BlockStore, assign: Callable[[dict[str, int]], DataFrame]) -> BlockStore:
+    def take_in(names: list[str], arrival_no: int) -> None:
+        latest, taken = next(store.batches_by_arrival(), (-1, {}))
+        if names and latest < arrival_no:
+            batches = number_names(names, max(taken.values(), default=-1) + 1)
+            store.append(assign(batches), arrival_no, batches)
 
-    store = BlockStore.open_or_start(assign(no_rows_of(lines), 0), target, n_blocks, "text")
-    run_increments(lines, target, lambda rows, n: store.append(assign(rows, n), n), poll_seconds)
+    feed.run(store.path, take_in)
     return store

@@ -13,15 +13,13 @@ from sampleblocks.operators.distribution import all_features, block_value_counts
 from sampleblocks.operators.itemsets import Candidates
 from sampleblocks.operators.lines import parse_lines
 from sampleblocks.operators.moments import feature_moments
-from sampleblocks.sources.filesystem import claim
-from sampleblocks.streaming.tables import keep_totals
+from sampleblocks.streaming.totals import keep_totals
 
 
 def watch_distribution(
     records: DataFrame, target: str, feature_no: int = 0, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep one feature's frequency table, per block and for the whole, as rows with ``block_no`` arrive."""
-    claim(records.sparkSession, target, job="distribution", feature_no=feature_no)
     return keep_totals(
         records.select("block_no", "features"),
         target,
@@ -29,6 +27,7 @@ def watch_distribution(
         ["block_no", "value"],
         with_total_counts,
         poll_seconds,
+        feature_no=feature_no,
     )
 
 
@@ -36,13 +35,13 @@ def watch_daily_labels(
     records: DataFrame, target: str, time_column: str = "recorded_at", poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep the class mix per day of measurement. A late row corrects its own day."""
-    claim(records.sparkSession, target, job="daily labels", time_column=time_column)
     return keep_totals(
         records.select(time_column, "label"),
         target,
         lambda rows: daily_label_counts(rows, time_column),
         ["day"],
         poll_seconds=poll_seconds,
+        time_column=time_column,
     )
 
 
@@ -53,7 +52,6 @@ def watch_itemset_support(
 
     A candidate that is added at a restart is counted from then on, as its ``n_baskets`` shows.
     """
-    claim(lines.sparkSession, target, job="itemset support")
     baskets = parse_lines(lines.select("line"), Baskets())
     return keep_totals(baskets, target, Candidates.of(candidates).support, ["itemset"], poll_seconds=poll_seconds)
 
@@ -73,7 +71,6 @@ def watch_block_means(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Assign arriving records to blocks, and keep each block's feature means beside the whole stream's."""
-    claim(records.sparkSession, target, job="block means", width=width, n_blocks=n_blocks)
     empty_cells = records.sparkSession.range(n_blocks * width, numPartitions=1).selectExpr(
         f"int(id div {width}) AS block_no", f"int(id % {width}) AS feature_no", "0L AS n_rows", "0D AS total"
     )
@@ -100,6 +97,8 @@ def watch_block_means(
         ["block_no", "feature_no"],
         with_means,
         poll_seconds,
+        width=width,
+        n_blocks=n_blocks,
     )
 
 
@@ -112,7 +111,6 @@ def watch_drift(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each arriving batch's feature means and their ``drift``, in standard deviations of ``stored``."""
-    claim(records.sparkSession, target, job="drift", width=width, batch=batch)
     baseline = pin(feature_moments(stored, width).selectExpr("feature_no", "mean AS stored_mean", "stddev"))
 
     def with_drift(sums: DataFrame) -> DataFrame:
@@ -127,4 +125,5 @@ def watch_drift(
         [batch, "feature_no"],
         with_drift,
         poll_seconds,
+        width=width,
     )

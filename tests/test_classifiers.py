@@ -7,6 +7,7 @@ from sampleblocks.bounds import small_table
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning import classifiers, experiments, inspection, selection
 from sampleblocks.learning.classifiers import Classifier, decision_tree, fit, score
+from sampleblocks.sources.store import BlockStore
 from tests.helpers import RECORDS, assert_same_rows, noisy_examples, plain_logistic, records_of, rows_of
 
 SHAPE = RecordShape(4)
@@ -52,13 +53,30 @@ def test_a_saved_classifier_predicts_the_same_labels_and_skips_incomplete_rows(s
     assert accuracy > 0.8
 
 
-def test_only_lopsided_training_rows_are_dealt_out_again(spark):
-    cores = spark.sparkContext.defaultParallelism
-    n_rows = 60_000 * cores
-    even, lopsided = spark.range(n_rows, numPartitions=3 * cores), spark.range(n_rows, numPartitions=1)
+def test_a_key_gives_the_same_forest_under_any_partitioning(train):
+    def forest(records, n_partitions=None):
+        fitted = fit(classifiers.random_forest(3), records, SHAPE, key=["row_id"], n_partitions=n_partitions)
+        return fitted.model.toDebugString.partition("\n")[2]
 
-    assert classifiers._for_many_passes(even, n_rows) is even
-    assert (classifiers._for_many_passes(lopsided, n_rows) is lopsided) == (cores <= 2)
+    assert forest(train.coalesce(1)) == forest(train.repartition(7)) != forest(train, n_partitions=5)
+    assert [classifiers.partitions_for(n_rows) for n_rows in (1, 64_000, 10**8, 10**10)] == [1, 8, 317, 10_000]
+
+
+def test_timed_fits_are_warmed_up_and_read_no_source_file(train, tmp_path):
+    store, fitted_on = BlockStore.create(train, f"{tmp_path}/store", 3), []
+
+    class TreeWithoutSource:
+        def fit(self, examples):
+            (tmp_path / "store").rename(tmp_path / "out of reach")
+            try:
+                fitted_on.append(examples.count())
+                return decision_tree(2).fit(examples)
+            finally:
+                (tmp_path / "out of reach").rename(tmp_path / "store")
+
+    full, block = experiments.block_vs_full(store.records(), SHAPE, {"tree": TreeWithoutSource()}).collect()
+
+    assert fitted_on == [block.n_train, block.n_train, full.n_train]
 
 
 def test_accuracy_of_nothing_is_null(spark):
@@ -101,11 +119,27 @@ def test_a_lone_fold_has_nothing_to_train_on(held_out):
     assert rows_of(selection.cross_validate(held_out, SHAPE, decision_tree())) == [(0, 0, 500, None)]
 
 
-def test_tuning_prefers_the_simplest_of_equal_trees(spark):
+def test_tuning_prefers_the_simplest_of_equal_trees(spark, tmp_path):
     labels = np.arange(400.0) // 200
     records = records_of(spark, np.tile(labels[:, None], 4), labels, n_blocks=2)
+    store = BlockStore.create(records, f"{tmp_path}/store", 2)
 
-    result = selection.tune_tree(records, records, SHAPE, max_depths=[2, 1], min_leaves=[1, 5]).collect()
+    result = selection.tune_tree(store, records, SHAPE, max_depths=[2, 1], min_leaves=[1, 5]).collect()
 
     assert {row.check_accuracy for row in result} == {1.0}
     assert [(row.max_depth, row.min_leaf, row.final_accuracy) for row in result if row.chosen] == [(1, 5, 1.0)]
+
+
+def test_tuning_finds_the_one_good_setting_on_two_blocks(spark, tmp_path, monkeypatch):
+    """The class needs three splits, and is too rare for large leaves."""
+    matrix = np.random.default_rng(0).integers(0, 2, (1600, 4)).astype(float)
+    records = records_of(spark, matrix, matrix[:, :3].prod(axis=1), n_blocks=4)
+    store, opened, read = BlockStore.create(records, f"{tmp_path}/store", 4), [], BlockStore.read
+    monkeypatch.setattr(BlockStore, "read", lambda self, blocks: opened.append(blocks) or read(self, blocks))
+
+    result = selection.tune_tree(store, records, SHAPE, max_depths=[1, 3], min_leaves=[5, 150]).collect()
+
+    (best,) = (row for row in result if row.chosen)
+    assert (best.max_depth, best.min_leaf, best.check_accuracy, best.final_accuracy) == (3, 5, 1.0, 1.0)
+    assert all(row.check_accuracy < 0.93 and row.final_accuracy is None for row in result if not row.chosen)
+    assert ({block for (block,) in opened[:-1]}, opened[-1]) == ({best.train_block, best.check_block}, None)

@@ -5,6 +5,7 @@ import re
 import shlex
 
 import pytest
+from pyspark.ml.linalg import VectorUDT
 
 from sampleblocks.cli import build_parser, main
 from sampleblocks.sources.store import BlockStore
@@ -90,6 +91,21 @@ def test_streams_take_paths(spark, home):
     assert (store.arrivals(), store.read().count()) == ([0, 1], 900)
 
 
+def test_vectors_go_from_raw_lines_through_blocks_and_streams_to_a_model(spark, home):
+    run(home, "convert ~/raw ~/vectors --format label-first --width 4 --files 2 --vectors")
+    run(home, "cut-batches ~/vectors/records ~/vector-store --vectors --files-per-block 2")
+    run(home, "stream-blocks ~/vectors/records ~/vector-stream --blocks 2 --schema 'label double, features vector'")
+    run(home, "watch-block-means ~/vectors/records ~/means --width 4 --blocks 1 --schema 'features vector'")
+    run(home, "totals ~/means --output ~/sums")
+
+    assert [row.n_rows for row in spark.read.parquet(f"{home}/sums").collect()] == [900] * 4
+    for name in ("vector-store", "vector-stream"):
+        run(home, f"train ~/{name} ~/{name}-model --width 4 --draw 1 --max-depth 4")
+        run(home, f"predict ~/{name}-model ~/{name} --output ~/{name}-predicted")
+        assert spark.read.parquet(f"{home}/{name}").schema["features"].dataType == VectorUDT()
+        assert spark.read.parquet(f"{home}/{name}-predicted").where("label = prediction").count() > 720
+
+
 def test_itemset_support_takes_a_table_of_candidates(home):
     run(home, "itemset-support ~/baskets ~/candidates.parquet ~/support")
     assert sorted(lines_in(home / "support/support")) == ["{1,2}: 2", "{2,3}: 1"]
@@ -103,6 +119,7 @@ TABLES_WRITTEN = {
     "merge ~/store @ --blocks 1": 900,
     "split ~/store @ --factor 2": 900,
     "expire ~/store @ --keep 1": 300,
+    "reconcile ~/converted/records ~/store --output @": 0,
     "bad-lines ~/raw --width 4 --output @": 1,
     "audit ~/converted/records --width 4 --output @": 3,
     "compare cdf-gaps ~/store --width 4 --output @": 12,
@@ -130,6 +147,7 @@ def test_a_command_writes_its_table(spark, home, tmp_path, line):
     assert spark.read.parquet(f"{tmp_path}/out").count() == TABLES_WRITTEN[line]
 
 
+FIRST_RUN = "increments-0000000000-0000000000"
 FOLDERS_WRITTEN = {
     "cut-text ~/raw --blocks 2 --parent @": "raw_2_blocks",
     "cut-text-batches ~/raw --blocks 2 --parent @": "raw_2_ordered_blocks",
@@ -138,10 +156,10 @@ FOLDERS_WRITTEN = {
     "total-distribution ~/store @": "_SUCCESS",
     "stream-convert ~/baskets @ --format baskets": "records/arrival_no=0",
     "stream-text-blocks ~/raw @ --blocks 2": "arrival_no=0/block_no=1",
-    "watch-distribution ~/store @ --schema 'block_no int, features array<double>'": "after-0000000000",
-    "watch-block-means ~/converted/records @ --width 4 --blocks 2": "after-0000000000",
-    "watch-drift ~/converted/records @ ~/store --width 4": "after-0000000000",
-    "watch-itemsets ~/baskets @ ~/candidates.parquet": "after-0000000000",
+    "watch-distribution ~/store @ --schema 'block_no int, features array<double>'": FIRST_RUN,
+    "watch-block-means ~/converted/records @ --width 4 --blocks 2": FIRST_RUN,
+    "watch-drift ~/converted/records @ ~/store --width 4": FIRST_RUN,
+    "watch-itemsets ~/baskets @ ~/candidates.parquet": FIRST_RUN,
     "stream-score ~/converted/records @ ~/store --width 4 --max-depth 2": "scored/_spark_metadata/0",
     "stream-refit ~/converted/records @ --width 4 --max-depth 2 --blocks 2": "models/after-0000000000",
 }

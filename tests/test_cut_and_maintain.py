@@ -1,15 +1,21 @@
 """Cutting files into blocks, and keeping a store in shape."""
 
+import shutil
+
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from sampleblocks.bounds import small_table
+from sampleblocks.functions.lines import LabelLast
 from sampleblocks.operators.batches import union_batches
-from sampleblocks.plans import cut, maintain
+from sampleblocks.plans import chains, cut, maintain
+from sampleblocks.plans.reconcile import reconcile, reconcile_store
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.batches import read_batches
 from sampleblocks.sources.labelled import read_labelled
 from sampleblocks.sources.store import BlockStore
 from tests.helpers import (
+    NAN,
     assert_same_rows,
     assert_uniform,
     block_files,
@@ -100,15 +106,74 @@ def test_text_batches_keep_arrival_order_and_empty_files_count(spark, tmp_path):
     for name, lines in {"feed-9": ["late"] * 90, "feed-10": ["soon"] * 30, "feed-5": []}.items():
         write_lines(tmp_path / "feeds" / name, lines)
 
-    made = cut.cut_text_batches(spark, f"{tmp_path}/feeds/", 2, keep_placement=True)
+    made = cut.cut_text_batches(spark, f"{tmp_path}/feeds/", 2)
+    split = maintain.split_store(made.store, f"{tmp_path}/split", 2)
 
     assert (made.n_batches_read, made.n_blocks_made) == (3, 2)
-    assert set(rows_of(made.placement.select("batch_no", "line"))) == {(0, "soon"), (2, "late")}
-    assert_same_rows(made.store.read(), made.placement.drop("batch_no"))
-    for (file,) in block_files(made.store).values():
-        assert lines_in(file) == sorted(lines_in(file), reverse=True)
-    with pytest.raises(ValueError, match="which batch"):
-        maintain.compact_store(made.store, f"{tmp_path}/compact")
+    for store in (made.store, split):
+        placed = store.read_in_batches()
+        assert_same_rows(placed.select("batch_no", "line"), [(0, "soon")] * 30 + [(2, "late")] * 90)
+        assert_same_rows(store.read(), placed.select("block_no", "line"))
+        for (file,) in block_files(store).values():
+            assert lines_in(file) == sorted(lines_in(file), reverse=True)
+
+
+def test_lines_keep_a_leading_zero_width_no_break_space(spark, tmp_path):
+    lines = [f"\ufeff{i}" for i in range(30)] + ["\ufeff", "\ufeff\ufeff", "plain"]
+    write_lines(tmp_path / "a+b é" / "feed.txt", lines)
+
+    store = cut.cut_text(spark, f"{tmp_path}/a+b é", 12)
+
+    assert sorted(line for (file,) in block_files(store).values() for line in lines_in(file)) == sorted(lines)
+    assert sorted(row.line for row in store.read().collect()) == sorted(lines)
+    assert reconcile_store(store, f"{tmp_path}/a+b é")[1:] == (0, 0)
+
+
+def test_keyless_draws_survive_a_move_and_other_split_settings(spark, folder, tmp_path):
+    for name in "abc":
+        write_lines(tmp_path / "text" / name, [f"{ord(name)},{i}" for i in range(400)])
+    for source in (folder, tmp_path / "text"):
+        shutil.copytree(source, tmp_path / "moved/deeper" / source.name)
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", "700")
+
+    def cut_all(session, home):
+        stores = [
+            cut.cut_batches(session, f"{home}/{folder.name}", f"{home}/batches", 5),
+            cut.cut_table(session, f"{home}/{folder.name}/B.parquet", f"{home}/table", 5),
+            cut.cut_text(session, f"{home}/text", 5),
+            chains.lines_to_blocks(session, f"{home}/text", f"{home}/chain", LabelLast(), 2),
+        ]
+        return [sorted(rows_of(store.read().drop("batch_no"))) for store in stores]
+
+    assert cut_all(spark, tmp_path) == cut_all(other, tmp_path / "moved/deeper")
+
+
+def test_cutting_keeps_columns_named_like_its_own_and_can_cut_a_store_anew(spark, tmp_path):
+    write_parquet(tmp_path / "table.parquet", block_no=["mine"] * 90, arrival_no=list(range(90)))
+
+    first = cut.cut_table(spark, f"{tmp_path}/table.parquet", f"{tmp_path}/first", 2)
+    second = cut.cut_table(spark, first.path, f"{tmp_path}/second", 3).read()
+
+    assert_same_rows(first.read().select("source_block_no", "source_arrival_no"), [("mine", i) for i in range(90)])
+    assert_same_rows(second.select("source_block_no", "source_arrival_no", "source_source_block_no"), first.read())
+    assert_uniform([row.block_no for row in second.collect()], 3)
+
+
+def test_reconciling_tells_lost_doubled_and_changed_records(spark, store, folder):
+    def table(rows):
+        return small_table(spark, rows, "label double, features array<double>")
+
+    same = [(None, None), (NAN, [NAN, None]), (1.0, [1.0])]
+    source = table([*same, (0.0, [-0.0]), (1.0, [1.0]), (1.0, []), (2.0, [None, 1.0])])
+    stored = table([*same, (-0.0, [0.0]), (None, None), (None, None), (1.0, None), (2.0, [1.0, None])])
+
+    differences, n_missing, n_surplus = reconcile(source, stored)
+
+    lost = [(1.0, [1.0], 2, 1), (1.0, [], 1, 0), (2.0, [None, 1.0], 1, 0)]
+    assert_same_rows(differences, [*lost, (None, None, 1, 3), (1.0, None, 0, 1), (2.0, [1.0, None], 0, 1)])
+    assert (n_missing, n_surplus) == (3, 4)
+    assert reconcile_store(store, f"{folder}/B.parquet")[1:] == (0, 600)
 
 
 def test_there_must_be_a_batch(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from sampleblocks.bounds import small_table
 from sampleblocks.functions.lines import Baskets, LabelFirst, LabelLast
-from sampleblocks.operators.lines import bad_lines, explain_bad_csv_lines, parse_lines
+from sampleblocks.operators.lines import bad_lines, explain_bad_csv_lines, parse_lines, sorted_out
 from sampleblocks.plans.convert import convert_lines
 from sampleblocks.sources.text import read_csv_fields, read_lines
 from tests.helpers import INF, NAN, assert_same_rows, rows_of, stored_column, write_lines
@@ -102,6 +102,28 @@ def test_keyed_lines_keep_their_ids_and_their_own_tabs(spark, tmp_path):
     assert_same_rows(lines.select("line_id", "line"), [(7, "x\ty"), (-1, "")])
 
 
-def test_csv_fields_are_read_as_text(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", ['01,"2,5"', "3"])
-    assert_same_rows(read_csv_fields(spark, str(tmp_path)), [("01", "2,5"), ("3", None)])
+def test_csv_keeps_every_field_of_every_line_as_text(spark, tmp_path):
+    wide = [str(i) for i in range(174)]
+    write_lines(tmp_path / "a.csv", ['01,"2,5"', "", ",".join(wide), '"a ""b""","",x"y,"z,', "3,,"])
+    fields = [row.fields for row in sorted(read_csv_fields(spark, str(tmp_path)).collect())]
+    assert fields == [["01", "2,5"], [""], wide, ['a "b"', "", 'x"y', '"z', ""], ["3", "", ""]]
+
+
+def test_records_and_quarantine_come_from_one_reading(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_lines(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = lines_of(spark, ["1,2", "oops", None]).selectExpr("'a' AS file_path", "line")
+    with sorted_out(lines.mapInArrow(count_lines, lines.schema), LabelLast()) as (records, bad):
+        assert_same_rows(records, [(2.0, [1.0])])
+        assert_same_rows(bad, [("a", "oops"), ("a", None)])
+    assert n_read.value == 3
+
+
+def test_a_byte_order_mark_does_not_spoil_the_first_record(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", ["\ufeff1,2"])
+    assert convert_lines(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out", LabelFirst(1), strict=True).count() == 1

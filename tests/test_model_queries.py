@@ -1,9 +1,11 @@
-"""The model queries on the standard tables, judged by their counts and their accuracy on held-out rows."""
+"""The model and estimate queries on the standard tables, judged by counts, NumPy and accuracy on held-out rows."""
 
 import numpy as np
 import pytest
 
-from sampleblocks.queries import experiments, models, sql, streams
+from sampleblocks.functions.draws import draw_blocks
+from sampleblocks.queries import diagnostics, estimates, experiments, models, sql, streams
+from sampleblocks.queries.conversion import LABEL_FIRST_RECORDS_SQL
 from tests.helpers import plain_logistic, run_sql
 
 
@@ -58,12 +60,167 @@ def test_the_worst_block_trains_a_better_model_than_the_worst_batch(spark, data_
     assert min(row.accuracy for row in blocks) > min(row.accuracy for row in batches) + 0.1
 
 
-def test_a_block_fit_uses_its_whole_block(spark, data_dir, stored):
-    full, block = experiments.logistic_regression_block_vs_full(spark, data_dir).collect()
+@pytest.mark.parametrize(
+    ("query", "least_accuracy"),
+    [
+        (experiments.decision_tree_block_vs_full, 0.72),
+        (experiments.random_forest_block_vs_full, 0.75),
+        (experiments.logistic_regression_block_vs_full, 0.75),
+    ],
+)
+def test_a_block_fit_uses_its_whole_block(spark, data_dir, stored, query, least_accuracy):
+    full, block = query(spark, data_dir).collect()
 
     assert full.n_usable == full.n_train + full.n_test == len(stored[0])
     assert block.n_train == np.sum(stored[0] == block.block_no)
-    assert 0.75 < full.accuracy == full.n_correct / full.n_test < 0.9
+    assert block.n_test == full.n_test == pytest.approx(full.n_usable / 10, rel=0.15)
+    assert least_accuracy < full.accuracy == full.n_correct / full.n_test < 0.9
+    assert 0.5 < block.accuracy < full.accuracy
+
+
+def test_a_held_out_block_fit_leaves_the_test_rows_out(spark, data_dir):
+    full, block = experiments.held_out_block_vs_full(spark, data_dir).collect()
+    in_block = f"block_no = {block.block_no} AND label BETWEEN 1 AND 7 AND {sql.is_complete(54)}"
+    [(n_in_block,)] = run_sql(data_dir, f"SELECT count(*) FROM terrain_blocks WHERE {in_block}")[1]
+
+    assert 0.84 < block.n_train / n_in_block < 0.96
+    assert 0.55 < block.accuracy < full.accuracy < 0.95
+    assert min(block.fit_seconds, full.fit_seconds) > 0
+
+
+def test_a_stored_block_is_compared_with_a_separate_table(spark, data_dir, stored, arrived):
+    rows = experiments.block_vs_separate_table(spark, data_dir).collect()
+
+    assert len({(row.algorithm, row.trained_on) for row in rows}) == 6
+    for full, block in zip(rows[::2], rows[1::2]):
+        assert (full.block_no, full.n_usable, full.n_train + block.n_test) == (None, len(arrived[0]), len(arrived[0]))
+        assert block.n_train == np.sum(stored[0] == rows[1].block_no)
+        assert 0.5 < block.accuracy < full.accuracy and 0.72 < full.accuracy < 0.9
+
+
+def test_the_csv_chain_compares_models_on_all_usable_lines(spark, data_dir):
+    rows = experiments.csv_to_model_comparison(spark, data_dir).collect()
+    n_usable = len(usable(data_dir, f"({LABEL_FIRST_RECORDS_SQL})", "label"))
+    full, block = ([row for row in rows if row.trained_on == kind] for kind in ("full", "block"))
+
+    assert len({row.algorithm for row in full}) == len({row.algorithm for row in block}) == 3
+    assert all(row.n_usable == row.n_train + row.n_test == n_usable and 0.62 < row.accuracy < 0.92 for row in full)
+    assert all(0 < row.n_train < n_usable / 30 for row in block)
+
+
+def test_fit_times_are_measured_on_one_ten_and_all_blocks(spark, data_dir, stored):
+    rows = sorted(experiments.training_time_scaling(spark, data_dir).collect())
+
+    assert [row.n_blocks for row in rows] == [1, 10, len(set(stored[0]))] * 3
+    for one, ten, whole in zip(rows[::3], rows[1::3], rows[2::3]):
+        assert 5 * one.n_train < ten.n_train < whole.n_train == len(stored[0]) - one.n_test
+        assert (ten.speedup, whole.speedup) == (whole.fit_seconds / ten.fit_seconds, 1)
+        assert one.accuracy < whole.accuracy < 0.9
+
+
+def test_tuning_chooses_the_setting_that_did_best(spark, data_dir):
+    rows = experiments.tune_on_blocks(spark, data_dir).collect()
+    best = max(rows, key=lambda row: (row.check_accuracy, -row.max_depth, row.min_leaf))
+
+    assert {row[:2] for row in rows} == {(depth, leaf) for depth in (5, 10, 15) for leaf in (1, 10, 100)}
+    assert [row for row in rows if row.chosen or row.final_accuracy] == [best]
+    assert best.train_block != best.check_block and 0.7 < best.final_accuracy < 0.9
+    assert best.check_accuracy > min(row.check_accuracy for row in rows)
+
+
+def test_the_ensemble_grows_until_it_stops_gaining(spark, data_dir, stored, arrived):
+    rows = models.progressive_ensemble(spark, data_dir).collect()
+    sizes = np.cumsum(np.unique(stored[0], return_counts=True)[1])
+    *gains, last_gain = np.diff([row.accuracy for row in rows])
+
+    assert [row[:4] for row in rows] == [(n, 5 * n, sizes[5 * n - 1], len(arrived[0])) for n in range(1, len(rows) + 1)]
+    assert last_gain < 0.001 <= min(gains, default=1)
+    assert 0.7 < rows[-1].accuracy < 0.9
+
+
+def test_correct_predictions_add_up_to_the_accuracy_of_one_block(spark, data_dir, stored, arrived):
+    blocks, labels, matrix = stored
+    in_block = blocks == draw_blocks(set(blocks.tolist()), 1)[0]
+    margins = plain_logistic(matrix[in_block], labels[in_block])[2](arrived[2])
+    correct = models.correctly_predicted(spark, data_dir).collect()
+
+    disputed = {row.row_id for row in correct} ^ set(arrived[0][(margins > 0) == arrived[1]])
+    assert disputed <= set(arrived[0][np.abs(margins) < 1e-3])
+    counts = [(label, np.sum(arrived[1] == label), sum(row.label == label for row in correct)) for label in (0, 1)]
+    assert sorted(models.accuracy_by_label(spark, data_dir).collect()) == [(*row, row[2] / row[1]) for row in counts]
+
+
+def test_the_listed_tree_splits_the_stored_rows_as_it_says(spark, data_dir, stored):
+    nodes = {node.node_no: node for node in models.decision_tree_nodes(spark, data_dir).collect()}
+    pending = [(0, 0, np.arange(len(stored[0])))]
+    for node_no, depth, rows in pending:
+        node = nodes[node_no]
+        assert node.n_rows == len(rows) >= 10 and depth <= 10
+        assert np.mean(stored[1][rows] == node.prediction) >= 0.5
+        if node.left_node is not None:
+            left = stored[2][rows, node.feature_no] <= node.threshold
+            pending += [(node.left_node, depth + 1, rows[left]), (node.right_node, depth + 1, rows[~left])]
+    assert len(pending) == len(nodes) > 100
+
+
+def test_the_forest_favours_a_feature_that_goes_with_the_label(spark, data_dir, stored):
+    importances = [row.importance for row in sorted(models.random_forest_importances(spark, data_dir).collect())]
+    strengths = [abs(np.corrcoef(values.argsort().argsort(), stored[1])[0, 1]) for values in stored[2].T]
+
+    assert len(importances) == 28 and sum(importances) == pytest.approx(1)
+    assert np.argmax(importances) in np.argsort(strengths)[-3:]
+
+
+def test_odds_ratios_are_those_of_the_unique_minimum(spark, data_dir, stored):
+    intercept, weights, _ = plain_logistic(stored[2], stored[1])
+    ratios = [row.odds_ratio for row in sorted(models.logistic_weights(spark, data_dir).collect())]
+    assert ratios == pytest.approx(np.exp([intercept, *weights]), rel=1e-5)
+
+
+def complete(data_dir, table, group):
+    rows = run_sql(data_dir, f"SELECT {group}, features FROM {table} WHERE {sql.is_complete(28)}")[1]
+    return [np.array(column) for column in zip(*rows)]
+
+
+def test_estimated_quantiles_have_their_ranks_in_the_drawn_blocks(spark, data_dir):
+    blocks, matrix = complete(data_dir, "collision_blocks", "block_no")
+    rows = estimates.estimate_quantiles(spark, data_dir).collect()
+    drawn = matrix[np.isin(blocks, [int(block) for block in rows[0].blocks.split(",")])]
+
+    assert len(rows) == 28 * 7 and {row.n_rows for row in rows} == {len(drawn)}
+    for row in rows:
+        values = drawn[:, row.feature_no]
+        assert np.mean(values < row.estimate) - 0.003 <= row.percent / 100 <= np.mean(values <= row.estimate) + 0.003
+
+
+def test_joint_distances_match_numpy(spark, data_dir):
+    blocks, matrix = complete(data_dir, "collision_blocks", "block_no")
+    precision, rows = np.linalg.inv(np.cov(matrix.T)), diagnostics.block_joint_distance(spark, data_dir).collect()
+
+    assert {row[0] for row in rows} == set(blocks)
+    for block, n_rows, distance in rows:
+        offset = matrix[blocks == block].mean(axis=0) - matrix.mean(axis=0)
+        assert (n_rows, distance) == (np.sum(blocks == block), pytest.approx(n_rows * offset @ precision @ offset))
+
+
+def test_streamed_block_means_pool_to_the_mean_of_the_table(spark, data_dir):
+    _, matrix = complete(data_dir, "collision_batches", "row_id")
+    cells = np.reshape(sorted(streams.stream_block_statistics(spark, data_dir).collect()), (10, 28, 6))
+    _, _, sizes, means, total_rows, total_means = cells.transpose(2, 0, 1)
+
+    assert set(sizes.sum(axis=0)) == set(total_rows.ravel()) == {len(matrix)}
+    assert np.allclose(sizes, len(matrix) / 10, rtol=0.15)
+    assert np.allclose([*total_means, np.average(means, axis=0, weights=sizes)], matrix.mean(axis=0))
+
+
+def test_refreshed_models_score_all_but_the_first_increment(spark, data_dir, arrived):
+    rows = streams.stream_model_refresh(spark, data_dir).collect()
+    n_trains = [n_train for _, n_train in sorted({(row.arrival_no, row.n_train) for row in rows})]
+    n_scored = sum(row.n_scored for row in rows)
+
+    assert n_trains[0] == 0 and n_trains == sorted(set(n_trains)) and len(n_trains) == 8
+    assert n_scored > 0.85 * len(arrived[0])
+    assert 0.7 < sum(row.n_correct for row in rows) / n_scored < 0.9
 
 
 def test_all_classifiers_learn_seven_classes_from_one_block(spark, data_dir):

@@ -9,10 +9,10 @@ from pyspark import cloudpickle
 
 from sampleblocks.functions.records import RecordShape
 from sampleblocks.kernels import cdf, covariance, logistic, models, trees
-from sampleblocks.learning import ensembles
-from sampleblocks.learning.learners import LogisticLearner, TreeLearner
+from sampleblocks.learning import block_trees, ensembles
+from sampleblocks.learning.classifiers import decision_tree, fit
 from sampleblocks.learning.per_group import fit_per_group, in_portions
-from sampleblocks.plans.progressive import progressive_tree_ensemble
+from sampleblocks.plans import progressive
 from sampleblocks.sources.store import BlockStore
 from tests.helpers import assert_same_rows, block_files, noisy_examples, plain_logistic, records_of
 
@@ -31,42 +31,19 @@ def walk(tree, matrix):
     return np.array([tree["class_no"][path_to_leaf(tree, row)[-1]] for row in matrix])
 
 
-def gini(labels):
-    return 1 - ((np.bincount(labels) / len(labels)) ** 2).sum()
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_a_tree_takes_the_best_split_and_respects_its_limits(seed):
-    rng = np.random.default_rng(seed)
-    matrix = rng.integers(0, 20, (300, 3)).astype(float)
-    labels = ((matrix[:, 1] + rng.integers(0, 15, 300)) // 12).astype(int)
-
-    def impurity(feature, threshold):
-        sides = [labels[matrix[:, feature] <= threshold], labels[matrix[:, feature] > threshold]]
-        return sum(len(side) * gini(side) for side in sides) if min(map(len, sides)) >= 12 else np.inf
-
-    tree = trees.grow_tree(matrix, labels, max_depth=3, min_leaf=12, n_bins=32)
-
-    paths = [path_to_leaf(tree, row) for row in matrix]
-    best = min(impurity(feature, threshold) for feature in range(3) for threshold in range(20))
-    assert impurity(tree["feature"][0], tree["threshold"][0]) == pytest.approx(best)
-    assert max(map(len, paths)) == 4
-    assert np.unique([path[-1] for path in paths], return_counts=True)[1].min() >= 12
-
-
 def test_kernels_load_where_the_package_is_not_installed():
     shipped = cloudpickle.dumps([cdf, covariance, logistic, models, trees])
     load = "import pickle, sys; sys.modules['sampleblocks'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
 
 
-def test_the_top_of_a_deep_tree_is_the_shallow_tree():
-    matrix, labels = noisy_examples(500)
-    shallow, deep = (trees.grow_tree(matrix, labels.astype(int), depth, 1, 32) for depth in (3, 9))
-    deep = {name: np.array(values) for name, values in deep.items()}
+def test_a_flattened_tree_predicts_exactly_as_its_model(spark):
+    matrix, labels = noisy_examples(900)
+    shape, records = RecordShape(4, (0, 1, 2)), records_of(spark, matrix * 1e-7, labels + (matrix[:, 2] > 50))
+    fitted = fit(decision_tree(12, 1), records.where("row_id < 500"), shape)
 
-    assert list(trees.predict(trees.cut_to_depth(deep, 3), matrix)) == list(walk(shallow, matrix))
-    assert list(trees.predict(deep, matrix)) == list(walk(deep, matrix)) != list(walk(shallow, matrix))
+    expected = [row.prediction for row in sorted(fitted.predict(records.where("row_id < 900")).collect())]
+    assert list(trees.predict(block_trees.flatten_tree(fitted), matrix * 1e-7)) == expected
 
 
 @pytest.mark.parametrize("max_task_values", [10**6, 4 * 150, 0], ids=["in tasks", "mixed", "on the cluster"])
@@ -75,7 +52,7 @@ def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_value
     matrix[:, 2] = 0.1
     records = records_of(spark, matrix, labels).selectExpr("int(row_id >= 100) AS block_no", "label", "features")
 
-    fitted = sorted(fit_per_group(records, SHAPE, LogisticLearner(), max_task_values=max_task_values).collect())
+    fitted = sorted(fit_per_group(records, SHAPE, max_task_values=max_task_values).collect())
 
     assert [(model.block_no, model.n_train) for model in fitted] == [(0, 100), (1, 400)]
     for model, rows in zip(fitted, [slice(100), slice(100, 500)]):
@@ -87,7 +64,7 @@ def test_logistic_models_reach_the_same_minimum_either_way(spark, max_task_value
 @pytest.mark.parametrize("max_task_values", [10**6, 0], ids=["in tasks", "on the cluster"])
 def test_groups_of_one_class_or_no_usable_row_are_fitted_alike(spark, max_task_values):
     records = records_of(spark, np.eye(4), [0.0, 1.0, None, 0.0], n_blocks=3)
-    fitted = fit_per_group(records, SHAPE, LogisticLearner(), max_task_values=max_task_values)
+    fitted = fit_per_group(records, SHAPE, max_task_values=max_task_values)
     assert_same_rows(fitted.select("block_no", "n_train", "intercept"), [(0, 2, -np.inf), (1, 1, np.inf)])
 
 
@@ -100,26 +77,32 @@ def test_the_search_recovers_from_a_step_that_goes_too_far():
     assert [errors.mean(), *slope] == pytest.approx([0, 0], abs=1e-9)
 
 
-def test_many_large_groups_each_get_their_own_tree(spark):
+def test_models_come_in_portions(spark):
+    fitted = fit_per_group(records_of(spark, *noisy_examples(90), n_blocks=3), SHAPE)
+    portions = [[model["block_no"] for model in portion] for portion in in_portions(fitted, 2)]
+    assert [len(portion) for portion in portions] == [2, 1]
+    assert sorted(sum(portions, [])) == [0, 1, 2]
+
+
+def test_each_block_with_usable_rows_gets_its_own_tree(spark, tmp_path):
     labels = [None if i % 6 == 5 else float(i % 2) for i in range(60)]
-    records = records_of(spark, noisy_examples(60)[0], labels, n_blocks=6)
-    fitted = fit_per_group(records, SHAPE, TreeLearner(), max_task_values=0)
-    assert_same_rows(fitted.select("block_no", "n_train", "class_no"), [(block, 10, [block % 2]) for block in range(5)])
+    store = BlockStore.create(records_of(spark, noisy_examples(60)[0], labels, n_blocks=6), f"{tmp_path}/store", 6)
+    fitted = block_trees.fit_block_trees(store, store.blocks(), SHAPE, decision_tree())
+    assert [(tree["n_train"], list(tree["class_no"])) for tree in fitted] == [(10, [block % 2]) for block in range(5)]
 
 
-def test_trees_fitted_either_way_vote_together_in_any_portions(spark):
+def test_trees_vote_together_in_any_portions(spark, tmp_path):
     stored = records_of(spark, *noisy_examples(1800)).selectExpr(
         "int(least(row_id div 400, 2)) AS block_no", "label", "features"
     )
     matrix, labels = noisy_examples(400, seed=1)
-    fitted = fit_per_group(stored, SHAPE, TreeLearner(), max_task_values=4 * 500)
-    portions = list(in_portions(fitted, 2))
-    guesses = [walk(tree, matrix) for portion in portions for tree in portion]
+    store = BlockStore.create(stored, f"{tmp_path}/store", 3)
+    fitted = block_trees.fit_block_trees(store, range(3), SHAPE, decision_tree())
+    guesses = [walk(tree, matrix) for tree in fitted]
 
-    voted = ensembles.vote(records_of(spark, matrix, labels), SHAPE, TreeLearner(), portions)
+    voted = block_trees.vote(records_of(spark, matrix, labels), SHAPE, [fitted[:2], fitted[2:]])
 
-    assert sorted(tree["n_train"] for portion in portions for tree in portion) == [400, 400, 1000]
-    assert [len(portion) for portion in portions] == [2, 1]
+    assert [tree["n_train"] for tree in fitted] == [400, 400, 1000]
     assert all(np.mean(guess == labels) > 0.8 for guess in guesses)
     assert_same_rows(
         voted.select("row_id", "n_models", "votes", "prediction"),
@@ -127,9 +110,9 @@ def test_trees_fitted_either_way_vote_together_in_any_portions(spark):
     )
 
 
-def test_a_tied_vote_goes_to_the_lower_label(spark):
+def test_a_tied_vote_goes_to_the_lower_label(spark, tmp_path):
     stored = records_of(spark, np.ones((2, 4)), [1.0, 0.0], n_blocks=2)
-    voted = ensembles.block_tree_vote(stored, stored, SHAPE)
+    voted = block_trees.block_tree_vote(BlockStore.create(stored, f"{tmp_path}/store", 2), stored, SHAPE)
     assert_same_rows(voted.select("votes", "prediction"), [([1, 1], 0.0)] * 2)
 
 
@@ -148,14 +131,22 @@ def test_a_unit_of_one_class_always_predicts_it(spark):
     assert_same_rows(untested, [("block", 0, 300, 0, None)])
 
 
-def test_a_growing_ensemble_skips_useless_blocks_and_stops_reading(spark, tmp_path):
+def test_a_growing_ensemble_skips_useless_blocks_and_stops_reading(spark, tmp_path, monkeypatch):
     records = records_of(spark, *noisy_examples(1400), n_blocks=7)
     unlabelled_block = records.selectExpr("block_no", "if(block_no = 1, NULL, label) AS label", "features")
     store = BlockStore.create(unlabelled_block, f"{tmp_path}/store", 7)
     block_files(store)[5][0].write_bytes(b"made-up damage")
-    test = records_of(spark, *noisy_examples(300, seed=1))
+    matrix, labels = noisy_examples(300, seed=1)
+    applied = []
+
+    def note_voters(voted, shape, voters):
+        applied.extend(voters)
+        return block_trees.add_votes(voted, shape, voters)
 
-    history = progressive_tree_ensemble(store, test, SHAPE, min_gain=0.2, step=2).collect()
+    monkeypatch.setattr(progressive, "add_votes", note_voters)
+    test = records_of(spark, matrix, labels)
+    history = progressive.progressive_tree_ensemble(store, test, SHAPE, min_gain=0.2, step=2).collect()
 
     assert [tuple(row)[:4] for row in history] == [(1, 2, 400, 300), (2, 4, 800, 300)]
-    assert history[-1].accuracy > 0.8
+    assert len(applied) == 4
+    assert history[-1].accuracy == np.mean((sum(walk(tree, matrix) for tree in applied) > 2) == labels) > 0.8

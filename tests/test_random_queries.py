@@ -18,6 +18,10 @@ GROWN_STORE = """
     SELECT dense_rank() OVER (ORDER BY file_path) + (SELECT max(batch_no) FROM collision_blocks),
            row_id, true, label, features
     FROM collision_batches"""
+BACKLOG = """
+    SELECT row_id, file_path, dense_rank() OVER (ORDER BY file_path) - 1 AS batch_no,
+           batch_no // (count(DISTINCT file_path) OVER () // 3 + 2) AS arrival_no, label, features
+    FROM collision_batches"""
 
 SCATTERED = [
     (cutting.assign_blocks, 100, "SELECT row_id, file_path FROM collision_batches"),
@@ -66,8 +70,9 @@ def test_split_blocks_stay_within_their_old_block(spark, odd_dir):
     [
         (maintenance.order_blocks_by_arrival, "SELECT row_id, block_no, batch_no FROM collision_blocks"),
         (maintenance.compact_grown_store, "SELECT row_id, label, features FROM collision_batches"),
+        (streams.stream_backlog_in_batch_order, BACKLOG),
     ],
-    ids=["stored", "grown"],
+    ids=["stored", "grown", "backlog"],
 )
 def test_row_numbers_follow_arrival_order(spark, odd_dir, query, sql):
     rows = query(spark, odd_dir).collect()

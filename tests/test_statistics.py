@@ -6,7 +6,8 @@ import pytest
 from sampleblocks.bounds import small_table
 from sampleblocks.operators import cdf, coverage, estimates, moments
 from sampleblocks.plans.progressive import progressive_means
-from sampleblocks.sources.store import BlockSample, BlockStore
+from sampleblocks.sources.blocks import BlockSample
+from sampleblocks.sources.store import BlockStore
 from tests.helpers import RECORDS, assert_same_rows, block_files, records_of, rows_of
 
 
@@ -48,6 +49,16 @@ def test_the_error_curve_is_exact_and_ends_at_zero(spark, matrix, rows_per_range
     assert curve[-1][-1] == 0
 
 
+def test_the_error_curve_finds_gaps_inside_long_ranges_of_distinct_values(spark):
+    values = np.random.default_rng(5).normal(size=20_000)
+    blocks = (np.arange(20_000) % 7)[np.argsort(values)]
+    gaps = [np.abs(np.cumsum((blocks < n) / np.sum(blocks < n) - 1 / 20_000)).max() for n in range(1, 8)]
+
+    curve = cdf.error_curve(records_of(spark, values[:, None], np.zeros(20_000), 7).where("row_id < 20000"))
+
+    assert [row.cdf_gap for row in sorted(curve.collect())] == pytest.approx(gaps, abs=1e-10)
+
+
 def test_only_a_value_that_many_rows_share_is_spread_over_tasks(spark, matrix):
     vectors = small_table(spark, [[row] for row in matrix], "features array<double>")
     (_, spread_of_distinct), (values, spread), *_ = cdf._cut_points(vectors, 4, 600, 20)

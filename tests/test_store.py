@@ -6,12 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from sampleblocks.bounds import collect_summary, small_table
+from sampleblocks.bounds import collect_summary, gathered, small_table
 from sampleblocks.cluster import cached, pin, shared_folder
 from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.sources import filesystem
 from sampleblocks.sources.labelled import read_even_files, write_even_files
-from sampleblocks.sources.layout import MAX_FILE_ROWS_SETTING
 from sampleblocks.sources.reports import write_block_reports, write_report
 from sampleblocks.sources.store import BlockStore
 from sampleblocks.sources.text import read_lines
@@ -26,13 +25,6 @@ def rows(spark):
     )
 
 
-@pytest.fixture
-def short_files(spark):
-    spark.conf.set(MAX_FILE_ROWS_SETTING, "500")
-    yield
-    spark.conf.unset(MAX_FILE_ROWS_SETTING)
-
-
 def test_each_block_is_one_file_in_batch_order(spark, rows, tmp_path):
     BlockStore.create(rows, f"{tmp_path}/odd name [1]", 5)
     store = BlockStore.open(spark, f"{tmp_path}/odd name [1]")
@@ -44,18 +36,38 @@ def test_each_block_is_one_file_in_batch_order(spark, rows, tmp_path):
         assert stored_column(files, "batch_no") == sorted(stored_column(files, "batch_no"))
 
 
-def test_an_oversized_block_is_spread_over_files_that_stay_in_order(rows, tmp_path, short_files):
-    store = BlockStore.create(rows, f"{tmp_path}/store", 5)
+def test_a_block_is_several_ordered_files_only_on_request(spark, rows, tmp_path):
+    BlockStore.create(rows.where("id < 1000"), f"{tmp_path}/store", 5, files_per_block=3)
+    store = BlockStore.open(spark, f"{tmp_path}/store")
+    store.append(rows.where("id >= 1000"))
     files = block_files(store)[3]
 
-    assert len(files) >= 4
-    assert max(len(stored_column([file], "id")) for file in files) < 800
-    assert stored_column(files, "batch_no") == sorted(stored_column(files, "batch_no"))
+    assert [len(own) for own in block_files(store).values()] == [6, 6, 6]
+    assert max(len(stored_column([file], "id")) for file in files) < 700
+    assert all(stored_column([file], "batch_no") == sorted(stored_column([file], "batch_no")) for file in files)
     numbered = store.read_numbered().where("block_no = 3").select("row_no", "id")
     assert_same_rows(numbered, list(enumerate(stored_column(files, "id"))))
     assert_same_rows(store.read(), rows)
 
 
+def test_rows_are_read_once_however_large_they_seem(spark, rows, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    huge = rows.mapInArrow(count_rows, rows.schema).union(spark.range(10**15).selectExpr("id", "0", "0").limit(0))
+    store = BlockStore.create(huge, f"{tmp_path}/store", 5)
+    write_even_files(huge, f"{tmp_path}/even", 2)
+    write_report(huge, f"{tmp_path}/report")
+
+    assert n_read.value == 3 * 3000
+    assert [len(files) for files in block_files(store).values()] == [1, 1, 1]
+    assert [len(list((tmp_path / name).glob("part-*"))) for name in ("even", "report")] == [2, 1]
+
+
 def test_reading_chosen_blocks_opens_no_others(rows, tmp_path):
     store = BlockStore.create(rows, f"{tmp_path}/store", 5)
     block_files(store)[3][0].write_bytes(b"made-up damage")
@@ -109,22 +121,22 @@ def test_publishing_never_touches_what_another_job_published_meanwhile(spark, tm
     assert [path.name for path in tmp_path.rglob("*.json")] == ["theirs.json"]
 
 
-def test_a_report_is_one_file_unless_it_is_too_long(rows, tmp_path, short_files):
+def test_a_report_is_always_one_file(rows, tmp_path):
     write_report(rows.where("id < 3").select("id", "batch_no"), f"{tmp_path}/short")
-    write_report(rows.select("id"), f"{tmp_path}/long")
     write_block_reports(rows.select("block_no", "id"), f"{tmp_path}/blocks", [0, 1, 2, 3])
+    reports = [tmp_path / f"blocks/block-{block}.csv" for block in range(4)]
 
-    assert len(list((tmp_path / "short").glob("part-*"))) == 1 < len(list((tmp_path / "long").glob("part-*")))
     assert sorted(lines_in(tmp_path / "short")) == ["0,0", "1,2", "2,2"]
-    assert len(lines_in(tmp_path / "long")) == 3000
-    assert [len(lines_in(tmp_path / f"blocks/block-{block}.csv")) for block in range(4)] == [150, 150, 0, 2700]
+    assert [len(lines_in(report)) for report in reports if report.is_file()] == [150, 150, 0, 2700]
 
 
-def test_even_files_multiply_rather_than_grow_too_long(spark, rows, tmp_path, short_files):
+def test_a_file_number_names_one_even_file(spark, rows, tmp_path):
     write_even_files(rows, f"{tmp_path}/even", 2)
+    files = [stored_column([file], "id") for file in sorted((tmp_path / "even").glob("part-*"))]
 
-    assert len(list((tmp_path / "even").glob("part-*"))) == 6
-    assert_same_rows(read_even_files(spark, f"{tmp_path}/even", 2).groupBy("file_no").count(), [(0, 1500), (1, 1500)])
+    assert [len(ids) for ids in files] == [1500, 1500]
+    expected = [(file_no, row_id) for file_no, ids in enumerate(files) for row_id in ids]
+    assert_same_rows(read_even_files(spark, f"{tmp_path}/even").select("file_no", "id"), expected)
 
 
 def test_tasks_that_fail_once_give_the_same_store(spark, tmp_path):
@@ -176,3 +188,5 @@ def test_a_summary_is_never_cut_short(spark):
     assert collect_summary(rows, 3) == [(1,), (2,), (3,)]
     with pytest.raises(ValueError):
         collect_summary(rows, 2)
+    with pytest.raises(ValueError):
+        gathered(rows, 2)

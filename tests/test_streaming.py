@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
+import numpy as np
 import pytest
 
 from sampleblocks.functions.lines import LabelFirst
@@ -12,16 +13,20 @@ from sampleblocks.functions.records import RecordShape
 from sampleblocks.learning.classifiers import decision_tree
 from sampleblocks.operators.blocks import assign_blocks
 from sampleblocks.operators.distribution import block_value_counts, with_total_counts
+from sampleblocks.plans.cut import cut_batches
 from sampleblocks.plans.maintain import append_batch_folder, compact_store
 from sampleblocks.sources.store import CHECKPOINT
 from sampleblocks.streaming import ingest, monitors, scoring
-from sampleblocks.streaming.feeds import line_feed, parquet_feed
+from sampleblocks.streaming.feeds import BatchFeed, line_feed, parquet_feed
+from sampleblocks.streaming.totals import read_totals
 from tests.helpers import (
     assert_same_rows,
     assert_uniform,
+    block_files,
     noisy_examples,
     records_of,
     rows_of,
+    stored_column,
     write_lines,
     write_parquet,
 )
@@ -61,6 +66,26 @@ def test_a_grown_store_equals_one_cut_at_once(spark, tmp_path):
     assert_same_rows(compact_store(store, f"{tmp_path}/compact").read(), expected)
 
 
+def test_a_backlog_in_one_increment_keeps_its_batches_in_order(spark, tmp_path):
+    source, target = tmp_path / "in é", tmp_path / "store"
+    for batch_no in (2, 0, 1):
+        deliver(source, batch_no)
+    write_lines(source / "SUCCESS.flag", ["done"])
+    ingest.grow_batch_store(BatchFeed(spark, str(source)), str(target), 3)
+    forget_last_commit(target)
+    deliver(source, 3)
+    (source / "3.parquet").rename(source / "3 +%20[é].parquet")
+
+    store = ingest.grow_batch_store(BatchFeed(spark, str(source)), str(target), 3)
+
+    rows = store.read(with_arrival=True)
+    assert rows.where("batch_no != row_id div 1000 OR arrival_no != batch_no div 3").count() == 0
+    at_once = cut_batches(spark, str(source), f"{tmp_path}/at-once", 3).read()
+    assert_same_rows(rows.select(at_once.columns), at_once)
+    for files in [*block_files(store).values(), *block_files(compact_store(store, f"{tmp_path}/compact")).values()]:
+        assert stored_column(files, "batch_no") == sorted(stored_column(files, "batch_no"))
+
+
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "store"
 
@@ -103,7 +128,7 @@ def test_equal_lines_scatter_within_and_across_increments(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "store"
     for name in "ab":
         write_lines(source / name, ["same"] * 400 + [f"line {i}" for i in range(100)] + [""])
-        store = ingest.grow_text_store(line_feed(spark, str(source)), str(target), 4)
+        store = ingest.grow_text_store(BatchFeed(spark, str(source)), str(target), 4)
         forget_last_commit(target)
 
     rows = rows_of(store.read(with_arrival=True))
@@ -130,6 +155,8 @@ def test_ingest_finishes_an_increment_that_stopped_between_its_two_tables(spark,
 
     assert_same_rows(records, [(0.0, [2.0], 0)] * 2)
     assert_same_rows(quarantine.select("line"), [("oops",)])
+    with pytest.raises(FileExistsError, match="was started with"):
+        ingest.ingest_lines(line_feed(spark, str(source)), str(target), LabelFirst(2))
 
 
 def test_late_rows_correct_their_day_and_a_replay_counts_nothing_twice(spark, tmp_path):
@@ -150,7 +177,32 @@ def test_late_rows_correct_their_day_and_a_replay_counts_nothing_twice(spark, tm
     os.utime(source / "late", (0, 0))
 
     assert_same_rows(run(), [(date(2020, 3, 1), 2, 1, 1, 0), (date(2025, 3, 1), 3, 0, 2, 1)])
-    assert [int(path.name[-1]) for path in sorted(target.glob("after-*"))] == [0, 2, 3, 4]
+    runs = [tuple(map(int, path.name.split("-")[1:])) for path in sorted(target.glob("increments-*"))]
+    assert runs == [(0, 0), (0, 1), (0, 3), (2, 2), (4, 4)]
+
+
+def test_block_means_match_numpy_and_leave_earlier_state_alone(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "means"
+
+    def run():
+        return monitors.watch_block_means(parquet_feed(spark, str(source), SCHEMA, 1), str(target), 4, 3, ["row_id"])
+
+    deliver(source, 0)
+    deliver(source, 1)
+    run()
+    state = {file: file.stat().st_mtime_ns for file in target.glob("increments-*/part-*")}
+    forget_last_commit(target)
+    deliver(source, 2, n_rows=50)
+    means = run().select("block_no", "feature_no", "n_rows", "mean", "total_rows", "total_mean")
+
+    rows = assign_blocks(spark.read.parquet(str(source)), 3, ["row_id"]).collect()
+    whole = np.array([row.features for row in rows])
+    blocks = [whole[[row.block_no == block for row in rows]] for block in range(3)]
+    cells = [(block, n, part[:, n]) for block, part in enumerate(blocks) for n in range(4)]
+    assert_same_rows(means, [(block, n, len(own), own.mean(), 650, whole[:, n].mean()) for block, n, own in cells])
+    assert_same_rows(read_totals(spark, str(target)).select("n_rows"), means.select("n_rows"))
+    assert all(file.stat().st_mtime_ns == written for file, written in state.items())
+    assert sum(stored_column(set(target.glob("increments-*/part-*")) - set(state), "n_rows")) == 4 * 50
 
 
 def test_an_empty_stream_gives_empty_blocks_whose_number_is_then_fixed(spark, tmp_path):
@@ -199,3 +251,16 @@ def test_each_increment_is_scored_by_a_model_of_earlier_ones(spark, tmp_path):
     assert (first[1], second[1], third[1]) == pytest.approx((0, 300, 600), abs=70)
     assert all(row.prediction is None for row in scored if row.arrival_no == 0)
     assert sum(row.label == row.prediction for row in scored) > 0.8 * 1200
+
+
+def test_refits_take_a_bounded_uniform_sample_of_the_block(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    for batch_no in range(3):
+        deliver(source, batch_no, 600)
+    feed = parquet_feed(spark, str(source), SCHEMA, 1)
+
+    scored = scoring.score_and_refit(feed, str(target), SHAPE, decision_tree(2), n_blocks=2, max_train_rows=40)
+
+    assert set(rows_of(scored.select("arrival_no", "n_train"))) == {(0, 0), (1, 40), (2, 40)}
+    draws = {name: sorted(stored_column(target.glob(f"{name}/*/part-*"), "draw")) for name in ("block", "samples")}
+    assert draws["samples"] == draws["block"][:40]

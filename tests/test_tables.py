@@ -1,9 +1,12 @@
 """The standard tables, and when they are exported."""
 
+import os
+
 from sampleblocks.queries.maintenance import split_blocks
 from sampleblocks.queries.tables import Tables
+from sampleblocks.sources.filesystem import fingerprint
 from sampleblocks.sources.store import BlockStore
-from tests.helpers import noisy_examples, records_of
+from tests.helpers import noisy_examples, records_of, write_lines
 
 
 def test_a_table_that_is_a_store_is_read_in_place(spark, tmp_path):
@@ -26,3 +29,12 @@ def test_an_export_is_reused_only_while_its_table_is_unchanged(spark, tmp_path):
     records.write.mode("append").parquet(tables.path("terrain_blocks"))
 
     assert tables.store("terrain_blocks").read().count() == 2 * first.read().count()
+
+
+def test_a_rewrite_of_equal_size_in_a_subfolder_changes_the_fingerprint(spark, tmp_path):
+    file = tmp_path / "day=1" / "part-0.txt"
+    write_lines(file, ["old"])
+    os.utime(file, (0, 0))
+    before = fingerprint(spark, str(tmp_path))
+    write_lines(file, ["new"])
+    assert fingerprint(spark, str(tmp_path)) != before
