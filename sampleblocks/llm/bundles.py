@@ -121,7 +121,9 @@ def ask(bundles: DataFrame, questions: Callable[[bytes], Sequence[np.ndarray]])
     return bundles.select("bundle", "payload").mapInArrow(each, MESSAGES)
 
 
-def deliver(bundles: DataFrame, replies: DataFrame, use: Callable[[bytes, pa.Table], pa.Table], schema: str) -> DataFrame:
+def deliver(
+    bundles: DataFrame, replies: DataFrame, use: Callable[[bytes, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Call ``use`` with each bundle's payload and the replies to it, and unite the tables that it returns."""
     together = bundles.select("bundle", "payload").groupBy("bundle").cogroup(replies.groupBy("bundle"))
     return together.applyInArrow(lambda bundle, messages: use(bundle["payload"][0].as_py(), messages), schema)

@@ -33,7 +33,8 @@ def escaper(control_strings: Iterable[str]) -> Callable[[str], str]:
     controls = list(control_strings)
     if any(len(control) < 2 or "\\" in control for control in controls):
         raise ValueError("a control string needs two characters or more, and no backslash")
-    starts = re.compile("|".join([r"\\", *(f"{re.escape(first)}(?={re.escape(''.join(rest))})" for first, *rest in controls)]))
+    openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+    starts = re.compile("|".join([r"\\", *openings]))
     return lambda text: starts.sub(r"\g<0>\\", text)
 
 

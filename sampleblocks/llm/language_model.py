@@ -72,7 +72,8 @@ class _Layout:
         bounds = reduce(np.minimum, (bundle.word_counts[context] for context in contexts))
         n_slots = np.minimum(bounds // self.context_tokens + 1, self.n_shards)
         spread = np.flatnonzero(n_slots > 1)
-        backoffs = np.where((n_slots > 1)[parents], len(last) + np.cumsum(n_slots > 1)[parents] - 1, np.arange(len(last)))
+        extra_rows = len(last) + np.cumsum(n_slots > 1) - 1
+        backoffs = np.where((n_slots > 1)[parents], extra_rows[parents], np.arange(len(last)))
         parents, last = np.append(parents, spread), np.append(bundle.word_ids[last], np.full(len(spread), UNKNOWN))
         contexts, n_slots = [bundle.word_ids[context] for context in contexts], n_slots[parents]
         slots = (last.view(np.uint64) * GOLDEN >> 32).view(np.int64) * n_slots >> 32
@@ -134,8 +135,9 @@ class NgramModel:
             chances = base = (counts + _PSEUDO_COUNT) / mass
             for length in lengths:
                 ngrams = layout.ngrams(bundle, length)
-                own, backoff = Inbox(replies.filter(pc.equal(replies["length"], length)), 2).columns
-                chances = PROBABILITIES[own[ngrams.of_token]] + PROBABILITIES[backoff[ngrams.backoff_of_token]] * chances
+                codes = Inbox(replies.filter(pc.equal(replies["length"], length)), 2).columns
+                own, backoff = (PROBABILITIES[column] for column in codes)
+                chances = own[ngrams.of_token] + backoff[ngrams.backoff_of_token] * chances
             starts = offsets_of(bundle.n_tokens)[:-1]
             return pa.table(
                 {
@@ -221,7 +223,8 @@ def _count_shard(shard: int, columns: Sequence[np.ndarray], discount: float) ->
     body = pack(*(column[parents] for column in (totals, n_kinds, *contexts)), last[needed], counts[needed])
     spelled = np.column_stack([context[is_spread] for context in contexts])
     spelled = list_column(spelled.ravel(), np.arange(len(spelled) + 1) * len(contexts))
-    parts = pa.StructArray.from_arrays([spelled, totals[is_spread], n_kinds[is_spread]], ["context", "total", "n_kinds"])
+    fields = {"context": spelled, "total": totals[is_spread], "n_kinds": n_kinds[is_spread]}
+    parts = pa.record_batch(fields).to_struct_array()
     return pa.table({"shard": [shard], "body": [body], "parts": list_column(parts, np.array([0, len(parts)]))})
 
 

@@ -103,7 +103,8 @@ def quality_verdicts(
     group = F.to_json(F.array(F.lit("by"), *(F.col(name).cast("string") for name in group_cols)))
     whole_corpus = F.lit("all")
     fails = f"n_words < {max(1, min_words):d} OR 100 * n_repeat_words > {max_repeat_percent:d} * n_words"
-    counted = docs.select(F.col(id_col).alias("id"), group.alias("group"), text_statistics(text_of(text_col)).alias("n"))
+    statistics = text_statistics(text_of(text_col))
+    counted = docs.select(F.col(id_col).alias("id"), group.alias("group"), statistics.alias("n"))
     counts = counted.schema["n"].dataType.names
     rows = keep(counted).selectExpr("id", "group", "n.*").selectExpr("*", f"{fails} AS base_failed")
     rows = rows.selectExpr("*", *(f"if(base_failed, NULL, {value}) AS x{i}" for i, value in enumerate(COORDINATES)))

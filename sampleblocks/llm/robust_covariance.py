@@ -92,13 +92,14 @@ class MinimumCovariance:
         def start(name: str, centre: str, spread: str) -> str:
             fields = [f"'{name}' AS start", "double('inf') AS log_determinant"]
             fields += [f"{centre.format(i=i)} AS m{i}" for i in self._axes]
-            for i, j in self._pairs:
-                fields.append(f"hypot({spread.format(i=i)}, {self.floors[i]}) AS l{i}_{j}" if i == j else f"0D AS l{i}_{j}")
+            fields += [f"hypot({spread.format(i=i)}, {self.floors[i]}) AS l{i}_{i}" for i in self._axes]
+            fields += [f"0D AS l{i}_{j}" for i, j in self._pairs if i != j]
             return f"struct({', '.join(fields)})"
 
         # Exact quartiles keep a count per distinct value, and rounding leaves few of those.
         quartiles = "percentile(round(x{i}, 2), array(0.25, 0.5, 0.75))"
-        robust = start("median", f"{quartiles}[1]", f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_INTERQUARTILE_RANGE}")
+        spread = f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_INTERQUARTILE_RANGE}"
+        robust = start("median", f"{quartiles}[1]", spread)
         classical = start("mean", "avg(x{i})", "stddev_pop(x{i})")
         starts = points.groupBy("group").agg(F.expr(f"array({robust}, {classical}) AS starts"))
         return starts.select("group", F.inline("starts"))
@@ -121,10 +122,12 @@ class MinimumCovariance:
     def _factorise(self, moments: DataFrame) -> DataFrame:
         """From means and mean products to Cholesky factors, a column at a time."""
         # The nearest points of a normal distribution vary less than all of them, by this factor.
-        shrinkage = chi_square_cdf(chi_square_quantile(self.support, len(self.floors)), len(self.floors) + 2) / self.support
+        reach = chi_square_quantile(self.support, len(self.floors))
+        shrinkage = chi_square_cdf(reach, len(self.floors) + 2) / self.support
 
         def remainder(i: int, j: int) -> str:
-            return f"((p{i}_{j} - m{i} * m{j}) / {shrinkage}D" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)) + ")"
+            explained = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            return f"((p{i}_{j} - m{i} * m{j}) / {shrinkage}D{explained})"
 
         for j in self._axes:
             pivot = f"sqrt({remainder(j, j)} + pow({self.floors[j]}, 2))"

@@ -16,7 +16,8 @@ from tests.llm.corpora import with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = [{"role": "user", "text": " Hi "}, {"role": "assistant", "text": "Yo"}]
-FRAGMENTS = st.lists(st.sampled_from([*CONTROL_STRINGS.values(), "\\", "<", "/turn>", "\n", "é", "{{ 1 }}"])).map("".join)
+AWKWARD = [*CONTROL_STRINGS.values(), "\\", "<", "/turn>", "\n", "é", "{{ 1 }}"]
+FRAGMENTS = st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 def each(body):
@@ -106,7 +107,8 @@ def test_digests_of_odd_conversations(spark):
         None: [(0, "system", "long " * 400_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    found = {row[0]: row[1:5] for row in rows_of(chat_round_trip(with_clashes(small_table(spark, rows, TURNS), "section")))}
+    table = with_clashes(small_table(spark, rows, TURNS), "section", "formatted")
+    found = {row[0]: row[1:5] for row in rows_of(chat_round_trip(table))}
     assert found.keys() == conversations.keys()
     for conv_id, turns in conversations.items():
         plain = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)

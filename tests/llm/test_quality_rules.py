@@ -29,8 +29,8 @@ def plain_statistics(doc_id, text):
 
 
 def test_statistics_of_odd_rows(spark):
-    texts = ["a a a", "a a a a", "a b c a b c d", "x\n\nx\r\nx\n \n \nx", "#*$%&|<> -", "a\x85b\u2028c", prose(1, 60_000)]
-    rows = [*enumerate(texts + [prose(2, 49), prose(2, 50)]), *ODD_TEXTS]
+    texts = ["a a a", "a a a a", "a b c a b c d", "x\n\nx\r\nx\n \n \nx", "#*$%&|<> -", "a\x85b\u2028c"]
+    rows = [*enumerate(texts + [prose(1, 60_000), prose(2, 49), prose(2, 50)]), *ODD_TEXTS]
     verdicts = quality_verdicts(with_clashes(documents(spark, rows), "n", "n_words", "kept", "x0"))
     assert Counter(rows_of(verdicts.select(*BASE))) == Counter(plain_statistics(*row) for row in rows)
     assert verdicts.where("kept IS NULL OR kept AND base_failed").count() == 0
@@ -39,7 +39,7 @@ def test_statistics_of_odd_rows(spark):
 
 def test_each_source_is_judged_by_its_own_habits(spark):
     def table(seed):
-        return prose(seed, 150).replace(" ", " | ")
+        return prose(seed, 150).replace(" ", "| ")
 
     rows = [(i, prose(i, 150), "en", "news") for i in range(80)] + [(i, table(i), None, None) for i in range(80, 135)]
     rows += [(i, prose(i, 150), "en", "more news") for i in range(200, 400)]

@@ -49,8 +49,10 @@ def test_matches_a_set_of_all_windows(spark, length, max_group, grain):
     docs = with_clashes(documents(spark, rows), "n_bytes")
     cleaned = remove_repeated_passages(docs, length, max_group=max_group, grain=grain).collect()
     assert all(row.identity == row.edges == "mine" for row in cleaned)
-    found = [(r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in cleaned]
-    assert Counter(found) == Counter(
+    assert Counter(
+        (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes))
+        for row in cleaned
+    ) == Counter(
         (doc_id, len(data), len(data) - len(kept), tuple(spans), kept)
         for doc_id, data, spans, kept in remember_all_windows(rows, length)
     )
