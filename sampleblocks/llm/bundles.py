@@ -2,8 +2,12 @@
 
 One Spark row per token would make shuffles many times larger than the text. So documents are stored in *bundles* of a
 few megabytes. A bundle sends each of its distinct keys once, in one packed array per *shard* of the key space, and gets
-answers back in the same order. Spark shuffles and groups these messages. Bundles and shards are of bounded size, their
-numbers grow with the corpus, and a key that is in every document reaches its shard only once per bundle.
+answers back in the same order. Spark shuffles and groups these messages. Bundles and shards are of bounded size, and
+their numbers grow with the corpus.
+
+If every bundle wrote to every shard, messages would shrink to single keys on a large corpus. So nothing writes to more
+than a few hundred addresses. Beyond that, messages go by way of *relays*, each of which merges what some senders have
+for one range of shards. A key that is in every document thus reaches no task more than a few hundred times.
 """
 
 import math
@@ -30,17 +34,23 @@ class Grain:
 
     bundle_bytes: int = 3 << 20
     shard_keys: int = 1 << 20
+    fan_out: int = 512
 
     def n_shards(self, n_keys: float) -> int:
         """The number of shards for about this many keys."""
         return max(1, math.ceil(n_keys / self.shard_keys))
 
+    def spans(self, n_shards: int) -> list[int]:
+        """How many shards an address stands for at each hop, the last of which reaches single shards."""
+        n_hops = max(1, math.ceil(math.log(n_shards, self.fan_out)))
+        return [math.ceil(n_shards ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops))]
+
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress arrays of non-negative integers, byte plane by byte plane, without the planes that are all zero."""
+    """Compress arrays of unsigned or 64-bit integers, byte plane by byte plane, leaving out high planes of zeros."""
     header, planes = [len(columns)], []
     for column in columns:
-        width = (int(column.max(initial=0)).bit_length() + 7) // 8
+        width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
         header += [len(column), width]
         planes.append(np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T[:width].tobytes())
     return zstandard.compress(b"".join([np.array(header, np.int64).tobytes(), *planes]), 1)
@@ -66,21 +76,22 @@ def _messages(bundles: Any, shards: Any, offsets: np.ndarray, columns: Sequence[
     return pa.table({"bundle": bundles, "shard": shards, "body": pa.array(bodies, pa.binary())})
 
 
-def send(bundle: int, shards: np.ndarray, *columns: np.ndarray) -> list[pa.RecordBatch]:
-    """A bundle's messages, from columns whose rows are sorted by ``shards``."""
-    starts = np.flatnonzero(run_starts(shards))
-    senders = np.full(len(starts), bundle, np.int64)
-    return _messages(senders, shards[starts].astype(np.int64), np.append(starts, len(shards)), columns).to_batches()
+def _send(sender: int, span: int, shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """A message per ``span`` shards, from columns whose rows are sorted by shard. Relays are told the shards too."""
+    addresses = shards.astype(np.int64) // span
+    starts = np.flatnonzero(run_starts(addresses))
+    content = (shards, *columns) if span > 1 else columns
+    return _messages(np.full(len(starts), sender), addresses[starts], np.append(starts, len(shards)), content)
 
 
 class Inbox:
-    """The messages that reached a shard or a bundle. ``columns`` holds their rows end to end, in order of shards."""
+    """The messages that reached a shard, relay or bundle. ``columns`` holds their rows end to end, in shard order."""
 
-    def __init__(self, messages: pa.Table, n_columns: int) -> None:
+    def __init__(self, messages: pa.Table, n_columns: int = 0) -> None:
         self._messages = messages.sort_by("shard")
         parts = [unpack(body.as_py()) for body in self._messages["body"]]
         self._offsets = offsets_of(np.array([len(part[0]) for part in parts], np.int64))
-        self.columns = [np.concatenate([np.empty(0, np.int64), *(part[i] for part in parts)]) for i in range(n_columns)]
+        self.columns = list(map(np.concatenate, zip(*parts))) or [np.empty(0, np.int64)] * n_columns
 
     def reply(self, *answers: np.ndarray) -> pa.Table:
         """The messages that take one answer per row back to the senders."""
@@ -110,15 +121,60 @@ def documents_in(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def ask(bundles: DataFrame, questions: Callable[[bytes], Sequence[np.ndarray]]) -> DataFrame:
-    """The messages of all bundles. ``questions`` turns a payload into sorted shards and the columns to send there."""
+class Exchange:
+    """The questions of all bundles on their way to the shards, and the way back.
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, payload in zip(batch["bundle"], batch["payload"]):
-                yield from send(bundle.as_py(), *questions(payload.as_py()))
+    ``questions`` turns a payload into sorted shards and the columns to send there. The first ``n_key_columns`` of those
+    name what is asked; any others are counts, which relays add up.
+    """
 
-    return bundles.select("bundle", "payload").mapInArrow(each, MESSAGES)
+    def __init__(
+        self,
+        bundles: DataFrame,
+        questions: Callable[[bytes], Sequence[np.ndarray]],
+        spans: Sequence[int],
+        n_key_columns: int = 1,
+    ) -> None:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bundle, payload in zip(batch["bundle"], batch["payload"]):
+                    yield from _send(bundle.as_py(), spans[0], *questions(payload.as_py())).to_batches()
+
+        messages = bundles.select("bundle", "payload").mapInArrow(ask, MESSAGES)
+        self._relays, self._n_key_columns = [], n_key_columns
+        for span, next_span in zip(spans, spans[1:]):
+            relay = F.col("shard") * span + F.pmod(F.xxhash64("bundle"), F.lit(span))
+            self._relays.append(messages.withColumn("relay", relay).groupBy("relay"))
+            messages = self._relays[-1].applyInArrow(_forwarder(next_span, n_key_columns), MESSAGES)
+        self.at_shards = messages.groupBy("shard")
+
+    def to_bundles(self, replies: DataFrame) -> DataFrame:
+        """Take the shards' replies back through the relays."""
+        n_key_columns = self._n_key_columns
+
+        def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+            inbox = Inbox(messages)
+            _, numbers = _merge_rows(inbox.columns, n_key_columns)
+            return inbox.reply(*(column[numbers] for column in Inbox(answers).columns))
+
+        for relays in reversed(self._relays):
+            replies = relays.cogroup(replies.groupBy("bundle")).applyInArrow(hand_back, MESSAGES)
+        return replies
+
+
+def _forwarder(span: int, n_key_columns: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    return lambda key, messages: _send(key[0].as_py(), span, *_merge_rows(Inbox(messages).columns, n_key_columns)[0])
+
+
+def _merge_rows(columns: Sequence[np.ndarray], n_key_columns: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """One row per distinct shard and key, in order and with counts summed, and each given row's number among them."""
+    keys, counts = columns[: 1 + n_key_columns], columns[1 + n_key_columns :]
+    order = np.lexsort(keys[::-1])
+    is_new = np.logical_or.reduce([run_starts(column[order]) for column in keys])
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    sums = (np.add.reduceat(column[order], np.flatnonzero(is_new)) for column in counts)
+    return [*(column[order[is_new]] for column in keys), *sums], numbers
 
 
 def deliver(
@@ -131,17 +187,19 @@ def deliver(
 
 def with_frequencies(
     bundles: DataFrame,
-    n_shards: int,
+    grain: Grain,
+    n_keys: float,
     extract: Callable[[pa.RecordBatch], Any],
     use: Callable[[pa.RecordBatch, Any, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call ``use(documents, found, frequencies)`` for each bundle, where ``found`` is ``extract(documents)``.
 
-    ``found.keys`` are 64-bit hashes, and ``frequencies`` tells how often each occurs in all bundles together. Only 32
-    bits of a key travel to its shard, so a few keys in ten thousand share a count. A frequency is thus never too low,
-    and is the same wherever a key occurs.
+    ``found.keys`` are 64-bit hashes, about ``n_keys`` in all bundles together, and ``frequencies`` tells how often each
+    occurs there. Only 32 bits of a key travel to its shard, so a few keys in ten thousand share a count. A frequency is
+    thus never too low, and is the same wherever a key occurs.
     """
+    n_shards = grain.n_shards(n_keys)
 
     def cells_of(keys: np.ndarray) -> np.ndarray:
         return (keys >> 32) * np.uint64(n_shards) >> 32 << 32 | keys & np.uint64(0xFFFFFFFF)
@@ -151,7 +209,7 @@ def with_frequencies(
         return cells >> 32, cells.astype(np.uint32), counts
 
     def add_up(messages: pa.Table) -> pa.Table:
-        inbox = Inbox(messages, 2)
+        inbox = Inbox(messages)
         cells, counts = inbox.columns
         _, inverse = np.unique(cells, return_inverse=True)
         return inbox.reply(np.bincount(inverse, counts).astype(np.int64)[inverse])
@@ -162,4 +220,5 @@ def with_frequencies(
         _, inverse = np.unique(cells_of(found.keys), return_inverse=True)
         return use(documents, found, Inbox(replies, 1).columns[0][inverse])
 
-    return deliver(bundles, ask(bundles, questions).groupBy("shard").applyInArrow(add_up, MESSAGES), finish, schema)
+    exchange = Exchange(bundles, questions, grain.spans(n_shards))
+    return deliver(bundles, exchange.to_bundles(exchange.at_shards.applyInArrow(add_up, MESSAGES)), finish, schema)

@@ -143,8 +143,8 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     with temporary_tables(docs.sparkSession) as scratch:
         with temporary_tables(docs.sparkSession) as texts:
             bundles, n_bytes = bundle_documents(rows, texts, grain)
-            n_shards = grain.n_shards(n_bytes / _BYTES_PER_WORD)
-            sets = scratch.keep(with_frequencies(bundles, n_shards, similarity.shingles, describe, _SETS))
+            n_shingles = n_bytes / _BYTES_PER_WORD
+            sets = scratch.keep(with_frequencies(bundles, grain, n_shingles, similarity.shingles, describe, _SETS))
         nodes = scratch.keep(_distinct_sets(sets))
         tiles = _tiles(nodes, scratch, grain).groupBy("leader", "low_block", "high_block")
         forests = scratch.keep(tiles.applyInArrow(search, "node long, parent long, n_links long"))

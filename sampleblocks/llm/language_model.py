@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.llm.arrays import GOLDEN, list_column, mix, offsets_of
-from sampleblocks.llm.bundles import MESSAGES, Grain, Inbox, ask, bundle_documents, deliver, pack
+from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, bundle_documents, deliver, pack
 from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.ngram_trie import PROBABILITIES, NgramTrie, extend_prefixes, quantise
 from sampleblocks.llm.scratch import Scratch, keep, new_folder, temporary_tables
@@ -46,10 +46,22 @@ class _Ngrams(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layout:
-    """Where n-grams live. No context puts much more than ``context_tokens`` of its occurrences in one shard."""
+    """Where n-grams live. No context fills much more than a quarter of a shard."""
 
     n_shards: int
-    context_tokens: int
+    grain: Grain
+
+    def exchange(self, encoded: DataFrame, length: int, with_counts: bool = False) -> Exchange:
+        """Send the bundles' n-grams to their shards, on request with their counts and whether they are spread."""
+
+        def questions(payload: bytes) -> tuple[np.ndarray, ...]:
+            ngrams = self.ngrams(EncodedBundle.of(payload), length)
+            if not with_counts:
+                return ngrams.shards, *ngrams.words
+            counts = np.bincount(ngrams.of_token, minlength=len(ngrams.shards))
+            return ngrams.shards, *ngrams.words, counts, ngrams.is_spread
+
+        return Exchange(encoded, questions, self.grain.spans(self.n_shards), n_key_columns=length)
 
     def homes(self, contexts: Sequence[np.ndarray]) -> np.ndarray:
         """The first shard of each context."""
@@ -70,7 +82,7 @@ class _Layout:
 
         # A context occurs no more often than its rarest word.
         bounds = reduce(np.minimum, (bundle.word_counts[context] for context in contexts))
-        n_slots = np.minimum(bounds // self.context_tokens + 1, self.n_shards)
+        n_slots = np.minimum(4 * bounds // self.grain.shard_keys + 1, self.n_shards)
         spread = np.flatnonzero(n_slots > 1)
         extra_rows = len(last) + np.cumsum(n_slots > 1) - 1
         backoffs = np.where((n_slots > 1)[parents], extra_rows[parents], np.arange(len(last)))
@@ -95,7 +107,6 @@ class NgramModel:
     layout: _Layout
     folder: str
     tries: DataFrame
-    grain: Grain
 
     @classmethod
     def fit(
@@ -114,11 +125,11 @@ class NgramModel:
         with temporary_tables(spark) as scratch:
             with temporary_tables(spark) as texts:
                 bundles, n_bytes = bundle_documents(rows, texts, grain)
-                vocabulary = Vocabulary.count(bundles, grain.n_shards(n_bytes / _BYTES_PER_BUNDLE_WORD))
-                encoded = scratch.keep(vocabulary.encode(bundles))
-            layout = _Layout(grain.n_shards(vocabulary.n_tokens), max(1, grain.shard_keys // 4))
+                vocabulary = Vocabulary.count(bundles, grain.n_shards(n_bytes / _BYTES_PER_BUNDLE_WORD), grain)
+                encoded = scratch.keep(vocabulary.encode(bundles, grain))
+            layout = _Layout(grain.n_shards(vocabulary.n_tokens), grain)
             tries = [_build_tries(encoded, layout, length, discount, folder, scratch) for length in range(2, order + 1)]
-            return cls(order, vocabulary, layout, folder, keep(reduce(DataFrame.union, tries)), grain)
+            return cls(order, vocabulary, layout, folder, keep(reduce(DataFrame.union, tries)))
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -135,7 +146,7 @@ class NgramModel:
             chances = base = (counts + _PSEUDO_COUNT) / mass
             for length in lengths:
                 ngrams = layout.ngrams(bundle, length)
-                codes = Inbox(replies.filter(pc.equal(replies["length"], length)), 2).columns
+                codes = Inbox(replies.filter(pc.equal(replies["length"], length))).columns
                 own, backoff = (PROBABILITIES[column] for column in codes)
                 chances = own[ngrams.of_token] + backoff[ngrams.backoff_of_token] * chances
             starts = offsets_of(bundle.n_tokens)[:-1]
@@ -152,17 +163,14 @@ class NgramModel:
         rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), bytes_of(text_col).alias("text"))
         with temporary_tables(spark) as scratch:
             with temporary_tables(spark) as texts:
-                encoded = scratch.keep(self.vocabulary.encode(bundle_documents(rows, texts, self.grain)[0]))
+                bundles, _ = bundle_documents(rows, texts, layout.grain)
+                encoded = scratch.keep(self.vocabulary.encode(bundles, layout.grain))
             replies = reduce(DataFrame.union, [scratch.keep(self._look_up(encoded, length)) for length in lengths])
             schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
             return keep(deliver(encoded, replies, add_up, schema)).withColumnRenamed("doc_id", id_col)
 
     def _look_up(self, encoded: DataFrame, length: int) -> DataFrame:
-        layout, folder = self.layout, self.folder
-
-        def questions(payload: bytes) -> tuple[np.ndarray, ...]:
-            ngrams = layout.ngrams(EncodedBundle.of(payload), length)
-            return ngrams.shards, *ngrams.words
+        exchange, folder = self.layout.exchange(encoded, length), self.folder
 
         def answer(messages: pa.Table, files: pa.Table) -> pa.Table:
             inbox = Inbox(messages, length)
@@ -170,8 +178,8 @@ class NgramModel:
             return inbox.reply(*trie.lookup(inbox.columns))
 
         files = self.tries.where(F.col("length") == length).groupBy("shard")
-        replies = ask(encoded, questions).groupBy("shard").cogroup(files).applyInArrow(answer, MESSAGES)
-        return replies.withColumn("length", F.lit(length))
+        replies = exchange.at_shards.cogroup(files).applyInArrow(answer, MESSAGES)
+        return exchange.to_bundles(replies).withColumn("length", F.lit(length))
 
 
 def _number_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -188,20 +196,15 @@ def _build_tries(
 ) -> DataFrame:
     """Count the n-grams of one length. Computing the result writes their tries, and lists them."""
 
-    def questions(payload: bytes) -> tuple[np.ndarray, ...]:
-        ngrams = layout.ngrams(EncodedBundle.of(payload), length)
-        counts = np.bincount(ngrams.of_token, minlength=len(ngrams.shards))
-        return ngrams.shards, *ngrams.words, counts, ngrams.is_spread
-
     def count(key: tuple, messages: pa.Table) -> pa.Table:
-        return _count_shard(key[0].as_py(), Inbox(messages, length + 2).columns, discount)
+        return _count_shard(key[0].as_py(), Inbox(messages).columns, discount)
 
     def write(counted: pa.Table, sums: pa.Table) -> pa.Table:
-        content = _encode_shard(Inbox(counted, length + 3).columns, sums, discount)
+        content = _encode_shard(Inbox(counted).columns, sums, discount)
         return pa.table({"shard": counted["shard"], "file": [NgramTrie.save(content, folder)]})
 
     schema = "shard long, body binary, parts array<struct<context: array<long>, total: long, n_kinds: long>>"
-    counted = scratch.keep(ask(encoded, questions).groupBy("shard").applyInArrow(count, schema))
+    counted = scratch.keep(layout.exchange(encoded, length, with_counts=True).at_shards.applyInArrow(count, schema))
     parts = counted.select(F.col("shard").alias("owner"), F.inline("parts"))
     sums = parts.groupBy("context").agg(F.sum("total").alias("total"), F.sum("n_kinds").alias("n_kinds"))
     sums = parts.select("owner", "context").join(sums, "context")

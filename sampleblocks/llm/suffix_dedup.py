@@ -74,9 +74,8 @@ def remove_repeated_passages(
     with temporary_tables(docs.sparkSession) as scratch:
         with temporary_tables(docs.sparkSession) as texts:
             bundles, n_bytes = bundle_documents(_segments(docs, min_length, id_col, text_col, grain), texts, grain)
-            n_shards = grain.n_shards(3 * n_bytes / min_length)
-            cut = partial(_cut_pieces, window=min_length)
-            found = scratch.keep(with_frequencies(bundles, n_shards, find_runs, cut, _PIECES))
+            n_anchors, cut = 3 * n_bytes / min_length, partial(_cut_pieces, window=min_length)
+            found = scratch.keep(with_frequencies(bundles, grain, n_anchors, find_runs, cut, _PIECES))
         firsts = (
             _split_large_groups(found.where(F.col("key").isNotNull()), min_length, max_group, scratch)
             .drop("lead", "n_windows")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampleblocks.llm.arrays import flat_bytes
-from sampleblocks.llm.bundles import MESSAGES, Inbox, ask, deliver, documents_in, pack, unpack
+from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, deliver, documents_in, pack, unpack
 from sampleblocks.llm.scratch import keep
 from sampleblocks.llm.words import split_words
 
@@ -45,7 +45,7 @@ class Vocabulary:
     n_tokens: int
 
     @classmethod
-    def count(cls, bundles: DataFrame, n_shards: int) -> "Vocabulary":
+    def count(cls, bundles: DataFrame, n_shards: int, grain: Grain) -> "Vocabulary":
         """Count the words in bundles of documents, and one end for each text."""
 
         def questions(payload: bytes) -> tuple[np.ndarray, ...]:
@@ -53,7 +53,7 @@ class Vocabulary:
             return _shards_of(hashes, n_shards), hashes, counts
 
         def add_up(key: tuple, messages: pa.Table) -> pa.Table:
-            hashes, counts = Inbox(messages, 2).columns
+            hashes, counts = Inbox(messages).columns
             hashes, inverse = np.unique(hashes, return_inverse=True)
             counts, ids = np.bincount(inverse, counts).astype(np.int64), np.empty_like(hashes)
             ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * n_shards + key[0].as_py() + 1
@@ -61,11 +61,11 @@ class Vocabulary:
             return pa.table({"shard": key, "body": [body], "n_words": [len(ids)], "n_tokens": [counts.sum()]})
 
         schema = "shard long, body binary, n_words long, n_tokens long"
-        shards = keep(ask(bundles, questions).groupBy("shard").applyInArrow(add_up, schema))
+        shards = keep(Exchange(bundles, questions, grain.spans(n_shards)).at_shards.applyInArrow(add_up, schema))
         n_words, n_tokens = shards.agg(F.sum("n_words"), F.sum("n_tokens")).first()
         return cls(shards.select("shard", "body"), n_shards, n_words or 0, n_tokens or 0)
 
-    def encode(self, bundles: DataFrame) -> DataFrame:
+    def encode(self, bundles: DataFrame, grain: Grain) -> DataFrame:
         """Turn bundles of ``doc_id`` and ``text`` into bundles whose payload is a packed :class:`EncodedBundle`."""
         n_shards = self.n_shards
 
@@ -86,11 +86,12 @@ class Vocabulary:
             _, tokens = np.unique(hashes, return_inverse=True)
             doc_ids = documents["doc_id"].fill_null(0).to_numpy().view(np.uint64)
             lacks_id = documents["doc_id"].is_null().to_numpy(zero_copy_only=False)
-            encoded = EncodedBundle(doc_ids, lacks_id, n_tokens, tokens, *Inbox(replies, 2).columns)
+            encoded = EncodedBundle(doc_ids, lacks_id, n_tokens, tokens, *Inbox(replies).columns)
             return pa.table({"bundle": replies["bundle"][:1], "payload": [pack(*encoded)]})
 
-        asked = ask(bundles, questions).groupBy("shard").cogroup(self.shards.groupBy("shard"))
-        return deliver(bundles, asked.applyInArrow(answer, MESSAGES), finish, "bundle long, payload binary")
+        exchange = Exchange(bundles, questions, grain.spans(n_shards))
+        answers = exchange.at_shards.cogroup(self.shards.groupBy("shard")).applyInArrow(answer, MESSAGES)
+        return deliver(bundles, exchange.to_bundles(answers), finish, "bundle long, payload binary")
 
 
 def _tokenise(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,8 @@ from sampleblocks.llm.bundles import Grain
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
-# Small enough that a test corpus takes many bundles, shards and tiles.
-FINE = Grain(bundle_bytes=4000, shard_keys=400)
+# Small enough that a test corpus takes many bundles, relays, shards and tiles.
+FINE = Grain(bundle_bytes=4000, shard_keys=400, fan_out=6)
 
 ODD_TEXTS = [
     (9000, None),
