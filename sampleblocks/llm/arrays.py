@@ -50,6 +50,31 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative 64-bit integers, ascending, and the number of each value among them.
+
+    Sorting is several times faster than arg-sorting, so positions ride in the low bits of the sort keys. Values that
+    leave no room for them give up their own low bits at first, and the few that this misplaces are put right after.
+    """
+    place_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    keys = values.view(np.uint64) >> dropped
+    keys <<= place_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = (keys & np.uint64((1 << place_bits) - 1)).view(np.int64)
+    keys >>= place_bits
+    if dropped:
+        keys = values[order]
+        if (keys[1:] < keys[:-1]).any():
+            order = order[np.argsort(keys, kind="stable")]
+            keys = values[order]
+    starts, numbers = run_starts(keys), np.empty_like(order)
+    numbers[order] = np.cumsum(starts)
+    numbers -= 1
+    return keys[np.flatnonzero(starts)].view(values.dtype), numbers
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join ranges that touch or overlap. Starts and ends must both ascend."""
     apart = np.ones(len(starts) + 1, bool)

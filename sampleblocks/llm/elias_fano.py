@@ -8,6 +8,8 @@ from functools import cached_property
 
 import numpy as np
 
+from sampleblocks.llm.arrays import merge_ranges, ranges, run_starts
+
 _HEADER_BYTES = 24
 
 
@@ -74,14 +76,16 @@ class EliasFano:
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return self._ones[indexes] - indexes << self._lows.width | self._lows[indexes]
 
-    def successors(self, targets: np.ndarray) -> np.ndarray:
-        """The index of the first value at or above each target, or the length if there is none."""
+    def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index and the value of the first element at or above each target; the length and -1 if there is none.
+
+        Targets must ascend. Their high bits lead straight to a bucket, and only the buckets led to are decoded.
+        """
         buckets = np.minimum(targets >> self._lows.width, len(self._bucket_starts) - 2)
-        low, high = self._bucket_starts[buckets], self._bucket_starts[buckets + 1]
-        wanted, pending = targets & (1 << self._lows.width) - 1, np.flatnonzero(low < high)
-        while len(pending):
-            middle = low[pending] + high[pending] >> 1
-            below = self._lows[middle] < wanted[pending]
-            low[pending[below]], high[pending[~below]] = middle[below] + 1, middle[~below]
-            pending = pending[low[pending] < high[pending]]
-        return low
+        buckets = buckets[run_starts(buckets)]
+        ends = np.minimum(self._bucket_starts[buckets + 1] + 1, len(self))
+        starts, ends = merge_ranges(self._bucket_starts[buckets], ends)
+        indexes = ranges(starts, ends - starts)
+        values = self[indexes]
+        places = np.searchsorted(values, targets)
+        return np.append(indexes, len(self))[places], np.append(values, -1)[places]

@@ -12,7 +12,7 @@ An n-gram's shard follows from its context. A context of only frequent words mig
 over several by the next word. Its totals are summed over those, and its back-off is found with the unknown word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.llm.arrays import GOLDEN, list_column, mix, offsets_of
+from sampleblocks.llm.arrays import GOLDEN, list_column, offsets_of, run_starts
 from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, bundle_documents, deliver, pack
 from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.ngram_trie import PROBABILITIES, NgramTrie, extend_prefixes, quantise
@@ -34,16 +34,6 @@ _PSEUDO_COUNT = 0.5
 _BYTES_PER_BUNDLE_WORD = 24
 
 
-class _Ngrams(NamedTuple):
-    """A bundle's distinct n-grams in order of shards, and for each token, its n-gram and the one with its back-off."""
-
-    shards: np.ndarray
-    words: list[np.ndarray]
-    is_spread: np.ndarray
-    of_token: np.ndarray
-    backoff_of_token: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Layout:
     """Where n-grams live. No context fills much more than a quarter of a shard."""
@@ -54,48 +44,79 @@ class _Layout:
     def exchange(self, encoded: DataFrame, length: int, with_counts: bool = False) -> Exchange:
         """Send the bundles' n-grams to their shards, on request with their counts and whether they are spread."""
 
-        def questions(payload: bytes) -> tuple[np.ndarray, ...]:
-            ngrams = self.ngrams(EncodedBundle.of(payload), length)
-            if not with_counts:
-                return ngrams.shards, *ngrams.words
-            counts = np.bincount(ngrams.of_token, minlength=len(ngrams.shards))
-            return ngrams.shards, *ngrams.words, counts, ngrams.is_spread
+        def questions(payload: bytes) -> list[np.ndarray]:
+            bundle = EncodedBundle.of(payload)
+            *_, ngrams = _distinct_ngrams(bundle, length)
+            return _Placement(bundle, ngrams, self).questions(with_counts)
 
         return Exchange(encoded, questions, self.grain.spans(self.n_shards), n_key_columns=length)
 
-    def homes(self, contexts: Sequence[np.ndarray]) -> np.ndarray:
-        """The first shard of each context."""
-        hashes = reduce(lambda hashes, words: hashes * GOLDEN + words.view(np.uint64), contexts, np.uint64(0))
-        return ((mix(hashes) >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
-
-    def ngrams(self, bundle: EncodedBundle, length: int) -> _Ngrams:
-        """The n-grams that end at a bundle's tokens. Ends of text stand before each text's first word."""
-        offsets, columns = offsets_of(bundle.n_tokens), [bundle.tokens]
-        for _ in range(length - 1):
-            columns.insert(0, np.roll(columns[0], 1))
-            columns[0][offsets[:-1]] = 0
-        of_token, words = columns[0], [np.arange(len(bundle.word_ids))]
-        for column in columns[1:]:
-            contexts = words
-            parents, last, of_token = extend_prefixes(of_token, column)
-            words = [*(context[parents] for context in contexts), last]
+
+class _Ngrams(NamedTuple):
+    """A bundle's distinct n-grams of one length, as a context and a last word, and the one that ends at each token."""
+
+    contexts: list[np.ndarray]
+    context_of: np.ndarray
+    last: np.ndarray
+    of_token: np.ndarray
+
+
+def _distinct_ngrams(bundle: EncodedBundle, order: int) -> Iterator[_Ngrams]:
+    """The n-grams of each length from 2 to ``order``. Ends of text stand before each text's first word."""
+    starts = offsets_of(bundle.n_tokens)[:-1]
+    contexts, ending_at = [np.arange(len(bundle.word_ids))], bundle.tokens
+    for length in range(2, order + 1):
+        # A token's context is the shorter n-gram that ends before it. Context 0 is the one of nothing but ends.
+        before = np.roll(ending_at, 1)
+        before[starts] = 0
+        ngrams = _Ngrams(contexts, *extend_prefixes(before, bundle.tokens))
+        yield ngrams
+        if length < order:
+            spelled = *(context[ngrams.context_of] for context in contexts), ngrams.last
+            contexts, ending_at = [np.append(0, words) for words in spelled], ngrams.of_token + 1
+
+
+class _Placement:
+    """The rows that a bundle sends: its n-grams, and each spread context with the unknown word, sorted by shard."""
+
+    def __init__(self, bundle: EncodedBundle, ngrams: _Ngrams, layout: _Layout) -> None:
+        self._ngrams, n_shards = ngrams, np.uint64(layout.n_shards)
+        self._contexts = [bundle.word_ids[words] for words in ngrams.contexts]
+        self._last = bundle.word_ids[ngrams.last]
+        hashes = reduce(lambda so_far, words: (so_far + words.view(np.uint64)) * GOLDEN, self._contexts, np.uint64(0))
+        homes = ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
 
         # A context occurs no more often than its rarest word.
-        bounds = reduce(np.minimum, (bundle.word_counts[context] for context in contexts))
-        n_slots = np.minimum(4 * bounds // self.grain.shard_keys + 1, self.n_shards)
-        spread = np.flatnonzero(n_slots > 1)
-        extra_rows = len(last) + np.cumsum(n_slots > 1) - 1
-        backoffs = np.where((n_slots > 1)[parents], extra_rows[parents], np.arange(len(last)))
-        parents, last = np.append(parents, spread), np.append(bundle.word_ids[last], np.full(len(spread), UNKNOWN))
-        contexts, n_slots = [bundle.word_ids[context] for context in contexts], n_slots[parents]
-        slots = (last.view(np.uint64) * GOLDEN >> 32).view(np.int64) * n_slots >> 32
-        shards = ((self.homes(contexts)[parents] + slots) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
-
-        order = np.argsort(shards, kind="stable")
-        places, parents = np.empty_like(order), parents[order]
-        places[order] = np.arange(len(order))
-        words = [*(context[parents] for context in contexts), last[order]]
-        return _Ngrams(shards[order], words, (n_slots > 1)[order], places[of_token], places[backoffs][of_token])
+        by_word = np.minimum(4 * bundle.word_counts // layout.grain.shard_keys + 1, layout.n_shards).astype(homes.dtype)
+        n_slots = reduce(np.minimum, (by_word[words] for words in ngrams.contexts))
+        self._spread_contexts = np.flatnonzero(n_slots > 1)
+        n_slots, shards = n_slots[ngrams.context_of], homes[ngrams.context_of]
+        self._spread_ngrams = moved = np.flatnonzero(n_slots > 1)
+        slots = (self._last[moved].view(np.uint64) * GOLDEN >> 32) * n_slots[moved] >> 32
+        shards[moved] = (shards[moved] + slots) % n_shards
+        self._shards = np.append(shards, homes[self._spread_contexts])
+        self._order = np.argsort(self._shards, kind="stable")
+
+    def questions(self, with_counts: bool) -> list[np.ndarray]:
+        """Each row's shard and word ids, and on request its count and whether its context is spread."""
+        order, n_ngrams = self._order, len(self._last)
+        context_of = np.append(self._ngrams.context_of, self._spread_contexts)[order]
+        last = np.append(self._last, np.full(len(self._spread_contexts), UNKNOWN))
+        columns = [self._shards[order], *(words[context_of] for words in self._contexts), last[order]]
+        if with_counts:
+            is_spread = np.zeros(len(order), bool)
+            is_spread[self._spread_ngrams] = is_spread[n_ngrams:] = True
+            columns += [np.bincount(self._ngrams.of_token, minlength=len(order))[order], is_spread[order]]
+        return columns
+
+    def interpolate(self, shorter: np.ndarray, answers: Sequence[np.ndarray]) -> np.ndarray:
+        """Each token's probability, from that by shorter n-grams and the codes that came back for the rows."""
+        own, backoffs = np.empty((2, len(self._order)), np.uint16)
+        own[self._order], backoffs[self._order] = answers
+        extra_rows = np.searchsorted(self._spread_contexts, self._ngrams.context_of[self._spread_ngrams])
+        backoffs[self._spread_ngrams] = backoffs[len(self._last) + extra_rows]
+        of_token = self._ngrams.of_token
+        return PROBABILITIES[own[of_token]] + PROBABILITIES[backoffs[of_token]] * shorter
 
 
 @dataclass(frozen=True)
@@ -144,11 +165,9 @@ class NgramModel:
             bundle = EncodedBundle.of(payload)
             counts = bundle.word_counts[bundle.tokens]
             chances = base = (counts + _PSEUDO_COUNT) / mass
-            for length in lengths:
-                ngrams = layout.ngrams(bundle, length)
-                codes = Inbox(replies.filter(pc.equal(replies["length"], length))).columns
-                own, backoff = (PROBABILITIES[column] for column in codes)
-                chances = own[ngrams.of_token] + backoff[ngrams.backoff_of_token] * chances
+            for length, ngrams in zip(lengths, _distinct_ngrams(bundle, lengths[-1])):
+                answers = Inbox(replies.filter(pc.equal(replies["length"], length))).columns
+                chances = _Placement(bundle, ngrams, layout).interpolate(chances, answers)
             starts = offsets_of(bundle.n_tokens)[:-1]
             return pa.table(
                 {
@@ -184,11 +203,13 @@ class NgramModel:
 
 def _number_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of some columns of word ids, and the number of each row among them."""
+    # Equal rows mostly come in runs, of which only the first need be sorted.
+    firsts = np.flatnonzero(np.logical_or.reduce([run_starts(column) for column in columns]))
     distinct, numbers = [], 0
     for column in columns:
-        parents, last, numbers = extend_prefixes(numbers, column)
+        parents, last, numbers = extend_prefixes(numbers, column[firsts])
         distinct = [*(earlier[parents] for earlier in distinct), last]
-    return distinct, numbers
+    return distinct, np.repeat(numbers, np.diff(firsts, append=len(columns[0])))
 
 
 def _build_tries(

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from sampleblocks.llm.arrays import offsets_of
+from sampleblocks.llm.arrays import number_values, offsets_of, run_starts
 from sampleblocks.llm.elias_fano import EliasFano, PackedArray
 
 # A probability is stored as the nearest multiple of 1/256 in its negative log10. The last code stands for zero.
@@ -31,7 +31,7 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 def extend_prefixes(prefixes: np.ndarray | int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a numbered prefix and a word, sorted and as two columns, and the number of each row's."""
     n_bits = int(words.max(initial=0)).bit_length()
-    pairs, numbers = np.unique(prefixes << n_bits | words, return_inverse=True)
+    pairs, numbers = number_values(prefixes << n_bits | words)
     return pairs >> n_bits, pairs & (1 << n_bits) - 1, numbers
 
 
@@ -87,14 +87,32 @@ class NgramTrie:
 
     def lookup(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The probability and back-off codes of n-grams. A missing n-gram has zero, and a missing context one."""
-        rows = np.arange(len(ngrams[0]))
-        nodes, backoffs, probabilities = np.zeros_like(rows), np.zeros_like(rows), np.full_like(rows, ZERO)
-        for level, ((pointers, labels), words) in enumerate(zip(self._levels, ngrams), 1):
-            if level == len(ngrams):
-                backoffs[rows] = self._backoffs[nodes]
-            targets = labels[pointers[nodes]] + words[rows] + 1
-            places = np.minimum(labels.successors(targets), pointers[nodes + 1])
-            found = labels[places] == targets
-            rows, nodes = rows[found], places[found] - 1
-        probabilities[rows] = self._probabilities[nodes]
-        return probabilities, backoffs
+        # Neighbouring n-grams with a common prefix walk it together. A node of -1 is one that the trie lacks.
+        is_new = np.arange(len(ngrams[0])) == 0
+        nodes, prefix_of = np.zeros(1, np.int64), np.zeros(len(is_new), np.int64)
+        for level, words in enumerate(ngrams[:-1]):
+            is_new |= run_starts(words)
+            firsts = np.flatnonzero(is_new)
+            nodes, prefix_of = self._children(level, nodes, prefix_of[firsts], words[firsts]), np.cumsum(is_new) - 1
+        leaves = self._children(len(ngrams) - 1, nodes, prefix_of, ngrams[-1])
+        return _codes_of(leaves, self._probabilities, ZERO), _codes_of(nodes, self._backoffs, 0)[prefix_of]
+
+    def _children(self, level: int, parents: np.ndarray, parent_of: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of each word under ``parents[parent_of]``."""
+        pointers, labels = self._levels[level]
+        known = np.flatnonzero(parents >= 0)
+        bases, reaches = np.zeros((2, len(parents)), np.int64)
+        bases[known] = labels[pointers[parents[known]]]
+        reaches[known] = labels[pointers[parents[known] + 1]] - bases[known]
+        rows = np.flatnonzero(words < reaches[parent_of])
+        targets, numbers = number_values(bases[parent_of[rows]] + words[rows] + 1)
+        places, successors = labels.successors(targets)
+        children = np.full(len(words), -1)
+        children[rows] = np.where(successors == targets, places - 1, -1)[numbers]
+        return children
+
+
+def _codes_of(nodes: np.ndarray, stored: PackedArray, missing: int) -> np.ndarray:
+    codes, found = np.full(len(nodes), missing, np.uint16), np.flatnonzero(nodes >= 0)
+    codes[found] = stored[nodes[found]]
+    return codes

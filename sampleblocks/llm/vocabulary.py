@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.llm.arrays import flat_bytes
+from sampleblocks.llm.arrays import flat_bytes, number_values
 from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, deliver, documents_in, pack, unpack
 from sampleblocks.llm.scratch import keep
 from sampleblocks.llm.words import split_words
@@ -83,7 +83,7 @@ class Vocabulary:
         def finish(payload: bytes, replies: pa.Table) -> pa.Table:
             documents = documents_in(payload)
             hashes, n_tokens = _tokenise(documents)
-            _, tokens = np.unique(hashes, return_inverse=True)
+            _, tokens = number_values(hashes)
             doc_ids = documents["doc_id"].fill_null(0).to_numpy().view(np.uint64)
             lacks_id = documents["doc_id"].is_null().to_numpy(zero_copy_only=False)
             encoded = EncodedBundle(doc_ids, lacks_id, n_tokens, tokens, *Inbox(replies).columns)

@@ -4,10 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sampleblocks.llm.arrays import GOLDEN, LOW_BYTES, eight_bytes, mix, offsets_of, ranges
+from sampleblocks.llm.arrays import GOLDEN, LOW_BYTES, bounded_slices, eight_bytes, mix, offsets_of, ranges
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Texts are taken so few at a time that the many intermediate arrays stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 17
+
 
 class Words(NamedTuple):
     """The words of some texts. Those of text ``i`` are numbered from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -20,6 +23,16 @@ class Words(NamedTuple):
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Find the words in UTF-8 texts laid end to end, and hash each to 64 bits with A-Z in lower case."""
+    parts = [(np.empty(0, np.uint64), *np.empty((2, 0), np.int64))]
+    for texts in bounded_slices(np.diff(offsets), _BYTES_AT_ONCE):
+        bounds = offsets[texts.start : texts.stop + 1]
+        hashes, starts, lengths = _find_words(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+        parts.append((hashes, starts + bounds[0], lengths))
+    hashes, starts, lengths = map(np.concatenate, zip(*parts))
+    return Words(hashes, starts, lengths, np.searchsorted(starts, offsets))
+
+
+def _find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
@@ -27,7 +40,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts = np.flatnonzero(in_word & ~joined[:-1])
     lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
     lowered = data + (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(ord("a") - ord("A"))
-    return Words(_hash_spans(lowered, starts, lengths), starts, lengths, np.searchsorted(starts, offsets))
+    return _hash_spans(lowered, starts, lengths), starts, lengths
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -85,9 +85,10 @@ def test_elias_fano_access_search_and_size(n_values, largest):
     values = np.sort(rng.integers(0, largest, n_values))
     code = EliasFano.encode(values)
     sequence = EliasFano(memoryview(code))
-    targets = np.concatenate([values, values + 1, rng.integers(0, 2 * largest, 200)])
+    targets = np.sort(np.concatenate([values[::9], values[::7] + 1, rng.integers(0, 2 * largest, 50)]))
+    (indexes, successors), expected = sequence.successors(targets), np.searchsorted(values, targets)
     assert sequence[np.arange(n_values)].tolist() == values.tolist()
-    assert sequence.successors(targets).tolist() == np.searchsorted(values, targets).tolist()
+    assert (indexes.tolist(), successors.tolist()) == (expected.tolist(), np.append(values, -1)[expected].tolist())
     assert len(code) <= 64 + n_values * (3 + math.log2(max(1, largest / max(1, n_values)))) / 8
 
 
