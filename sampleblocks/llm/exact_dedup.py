@@ -60,12 +60,13 @@ def mark_exact_duplicates(
 
     If the owner's row is repeated, one of the repeats is kept.
     """
-    group = spare_name(docs, "group")
-    owners = text_owners(docs, keep, id_col, text_col).select(F.struct("*").alias(group))
+    group, digest = spare_name(docs, "group"), spare_name(docs, "digest")
+    owners = text_owners(docs, keep, id_col, text_col).select(F.col("text_sha256"), F.struct("*")).toDF(digest, group)
     # A sort-merge join, so that adaptive execution splits the rows of a much-copied text over many tasks.
-    marked = docs.join(owners.hint("merge"), F.sha2(bytes_of(text_col), 256) == F.col(group)["text_sha256"], "left")
+    marked = docs.withColumn(digest, F.sha2(bytes_of(text_col), 256)).join(owners.hint("merge"), digest, "left")
     repeat_no = F.row_number().over(Window.partitionBy("text_sha256", id_col).orderBy(id_col))
-    return unnest(marked, group).withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")) & (repeat_no == 1))
+    is_owner = F.col(id_col).eqNullSafe(F.col("keep_id"))
+    return unnest(marked.drop(digest), group).withColumn("kept", is_owner & (repeat_no == 1))
 
 
 def drop_exact_duplicates(
