@@ -13,22 +13,24 @@ over several by the next word. Its totals are summed over those, and its back-of
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sampleblocks.cluster import scratch_path
 from sampleblocks.llm.arrays import GOLDEN, list_column, offsets_of, run_starts
 from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, bundle_documents, deliver, pack
 from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.ngram_trie import PROBABILITIES, NgramTrie, extend_prefixes, quantise
-from sampleblocks.llm.scratch import Scratch, keep, new_folder, temporary_tables
+from sampleblocks.llm.scratch import Scratch, keep, temporary_tables
 from sampleblocks.llm.vocabulary import UNKNOWN, EncodedBundle, Vocabulary
+from sampleblocks.sources import filesystem
 
 _PSEUDO_COUNT = 0.5
 _BYTES_PER_BUNDLE_WORD = 24
@@ -131,26 +133,47 @@ class NgramModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, discount: float = 1.0, text_col: str = "text", grain: Grain = Grain()
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        discount: float = 1.0,
+        target: str | None = None,
+        text_col: str = "text",
+        grain: Grain = Grain(),
     ) -> "NgramModel":
-        """Count all n-grams of up to ``order`` tokens in all texts.
+        """Count all n-grams of up to ``order`` tokens in all texts, and write the model to ``target``.
 
-        A text's tokens are its words, with A-Z in lower case, and one end. A null or empty text is just an end, and
-        repeated rows count each time. With the default ``discount`` of 1, an n-gram seen once adds nothing but
-        back-off mass: it takes no room, and a training text earns nothing for merely containing itself.
+        That defaults to a new place in the shared folder. A text's tokens are its words, with A-Z in lower case, and
+        one end. A null or empty text is just an end, and repeated rows count each time. With the default ``discount``
+        of 1, an n-gram seen once adds nothing but back-off mass: it takes no room, and a training text earns nothing
+        for merely containing itself.
         """
         if order < 2 or not 0 < discount <= 1:
             raise ValueError("the order must be at least 2, and the discount above 0 and at most 1")
-        spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "tries")
+        spark, target = docs.sparkSession, target or scratch_path(docs.sparkSession, "language-model")
         rows = docs.select(F.lit(0).cast("long").alias("doc_id"), bytes_of(text_col).alias("text"))
-        with temporary_tables(spark) as scratch:
+        with filesystem.publishing(spark, filesystem.qualify(spark, target)) as draft, temporary_tables(spark) as work:
             with temporary_tables(spark) as texts:
                 bundles, n_bytes = bundle_documents(rows, texts, grain)
-                vocabulary = Vocabulary.count(bundles, grain.n_shards(n_bytes / _BYTES_PER_BUNDLE_WORD), grain)
-                encoded = scratch.keep(vocabulary.encode(bundles, grain))
-            layout = _Layout(grain.n_shards(vocabulary.n_tokens), grain)
-            tries = [_build_tries(encoded, layout, length, discount, folder, scratch) for length in range(2, order + 1)]
-            return cls(order, vocabulary, layout, folder, keep(reduce(DataFrame.union, tries)))
+                n_word_shards = grain.n_shards(n_bytes / _BYTES_PER_BUNDLE_WORD)
+                vocabulary = Vocabulary.count(bundles, n_word_shards, grain, Scratch(draft))
+                encoded = work.keep(vocabulary.encode(bundles, grain))
+            layout, folder = _Layout(grain.n_shards(vocabulary.n_tokens), grain), f"{draft}/tries"
+            filesystem.make_folder(spark, folder)
+            tries = [_build_tries(encoded, layout, length, discount, folder, work) for length in range(2, order + 1)]
+            Scratch(draft).keep(reduce(DataFrame.union, tries), "index")
+            settings = {"order": order, "discount": discount, "n_word_shards": n_word_shards, **asdict(layout)}
+            filesystem.write_json(spark, f"{draft}/model.json", settings)
+        return cls.load(spark, target)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        """Open a model that :meth:`fit` wrote."""
+        path, saved = filesystem.qualify(spark, path), filesystem.read_json(spark, f"{path}/model.json")
+        vocabulary = Vocabulary.load(spark, path, saved["n_word_shards"])
+        layout = _Layout(saved["n_shards"], Grain(**saved["grain"]))
+        index = spark.read.schema("shard long, file string, length int").parquet(filesystem.escape(f"{path}/index"))
+        return cls(saved["order"], vocabulary, layout, f"{path}/tries", index)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.

@@ -7,6 +7,7 @@ previous parent, so that one successor search, relative to that context, finds a
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ class NgramTrie:
     @staticmethod
     def save(content: bytes, folder: str) -> str:
         """Write a trie under a name of its own, so that a repeated task never touches another's file; returns it."""
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = _locate(folder)
         name = f"{uuid.uuid4().hex}.trie"
         with system.open_output_stream(f"{path}/{name}") as stream:
             stream.write(content)
@@ -81,7 +82,7 @@ class NgramTrie:
     @classmethod
     def open(cls, location: str, length: int) -> "NgramTrie":
         """Map a trie's file into memory, or read it if its file system is not mounted."""
-        system, path = fs.FileSystem.from_uri(location)
+        system, path = _locate(location)
         with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as file:
             return cls(memoryview(file.read_buffer()), length)
 
@@ -112,6 +113,11 @@ class NgramTrie:
         return children
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """A path as Hadoop writes it, for Arrow's file systems."""
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe=":/@"))
+
+
 def _codes_of(nodes: np.ndarray, stored: PackedArray, missing: int) -> np.ndarray:
     codes, found = np.full(len(nodes), missing, np.uint16), np.flatnonzero(nodes >= 0)
     codes[found] = stored[nodes[found]]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.bounds import broadcast_if_small, collect_summary, require_positive, small_table
@@ -14,6 +14,7 @@ from sampleblocks.llm.attention import AttentionNetwork
 from sampleblocks.llm.columns import bytes_of, with_computed
 from sampleblocks.llm.passages import N_FEATURES, Bags, describe_passages
 from sampleblocks.llm.scratch import temporary_tables
+from sampleblocks.sources import filesystem
 
 _PASSAGE_BYTES = N_FEATURES * np.dtype(np.float16).itemsize
 
@@ -69,6 +70,20 @@ class QualityClassifier:
             network.train(bags, examples["label"].to_numpy(), n_steps, seed)
         return cls(network)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier as a JSON file; fails if ``path`` exists."""
+        arrays = {"centre": self.network.centre, **self.network.weights}
+        with filesystem.publishing(spark, path) as draft:
+            filesystem.write_json(spark, draft, {name: values.tolist() for name, values in arrays.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """Read a classifier that :meth:`save` wrote."""
+        network = AttentionNetwork(N_FEATURES, seed=0)
+        network.weights = {name: np.array(values) for name, values in filesystem.read_json(spark, path).items()}
+        network.centre = network.weights.pop("centre")
+        return cls(network)
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1, and ``attention``, the weights of the text's passages in order.
 

@@ -40,12 +40,12 @@ class Scratch:
 
     path: str
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as read from a table. The shuffle files on the way are freed."""
-        spark, path = rows.sparkSession, f"{self.path}/table-{uuid.uuid4().hex}"
+        spark, path = rows.sparkSession, f"{self.path}/{name or uuid.uuid4().hex}"
         with _switched_on(spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        return spark.read.schema(rows.schema).parquet(filesystem.escape(path))
 
 
 @contextmanager
@@ -58,10 +58,3 @@ def temporary_tables(spark: SparkSession) -> Iterator[Scratch]:
 def keep(rows: DataFrame) -> DataFrame:
     """As :meth:`Scratch.keep`, for a table that a returned DataFrame reads, and that therefore stays."""
     return Scratch(scratch_path(rows.sparkSession, "result")).keep(rows)
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An empty folder for files that tasks write themselves."""
-    path = scratch_path(spark, purpose)
-    filesystem.make_folder(spark, path)
-    return path

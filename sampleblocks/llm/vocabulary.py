@@ -5,16 +5,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.llm.arrays import flat_bytes, number_values
 from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, deliver, documents_in, pack, unpack
-from sampleblocks.llm.scratch import keep
+from sampleblocks.llm.scratch import Scratch
 from sampleblocks.llm.words import split_words
+from sampleblocks.sources import filesystem
 
 UNKNOWN = 0
 
+_TABLE = "vocabulary"
+_SHARDS = "shard long, body binary, n_words long, n_tokens long"
+
 # The hash of the token that ends every text. As the smallest of all, it is the first word of each bundle.
 _END = 0
 
@@ -45,8 +49,8 @@ class Vocabulary:
     n_tokens: int
 
     @classmethod
-    def count(cls, bundles: DataFrame, n_shards: int, grain: Grain) -> "Vocabulary":
-        """Count the words in bundles of documents, and one end for each text."""
+    def count(cls, bundles: DataFrame, n_shards: int, grain: Grain, folder: Scratch) -> "Vocabulary":
+        """Count the words in bundles of documents, and one end for each text, into a table in ``folder``."""
 
         def questions(payload: bytes) -> tuple[np.ndarray, ...]:
             hashes, counts = np.unique(_tokenise(documents_in(payload))[0], return_counts=True)
@@ -60,8 +64,14 @@ class Vocabulary:
             body = pack(hashes.view(np.uint64), ids, counts)
             return pa.table({"shard": key, "body": [body], "n_words": [len(ids)], "n_tokens": [counts.sum()]})
 
-        schema = "shard long, body binary, n_words long, n_tokens long"
-        shards = keep(Exchange(bundles, questions, grain.spans(n_shards)).at_shards.applyInArrow(add_up, schema))
+        exchange = Exchange(bundles, questions, grain.spans(n_shards))
+        folder.keep(exchange.at_shards.applyInArrow(add_up, _SHARDS), _TABLE)
+        return cls.load(bundles.sparkSession, folder.path, n_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, n_shards: int) -> "Vocabulary":
+        """Open what :meth:`count` wrote."""
+        shards = spark.read.schema(_SHARDS).parquet(filesystem.escape(f"{folder}/{_TABLE}"))
         n_words, n_tokens = shards.agg(F.sum("n_words"), F.sum("n_tokens")).first()
         return cls(shards.select("shard", "body"), n_shards, n_words or 0, n_tokens or 0)
 
