@@ -8,7 +8,9 @@ and rows that are done leave the matrix.
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -93,17 +95,17 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The token ids of each text."""
-        counts, chunks, pending = [], [], []
-        for text in texts:
-            pieces = self._pattern.findall(text, concurrent=False)
-            counts.append(len(pieces))
-            pending += pieces
-            if len(pending) >= _PIECES_AT_ONCE:
-                chunks.append(pa.array(pending, pa.large_string()))
-                pending = []
+        counts, chunks, pending = np.zeros(len(texts), np.int64), [], []
+        for row, text in enumerate(texts):
+            for pieces in self._split(text):
+                counts[row] += len(pieces)
+                pending += pieces
+                if len(pending) >= _PIECES_AT_ONCE:
+                    chunks.append(pa.array(pending, pa.large_string()))
+                    pending = []
         pieces = pa.concat_arrays([*chunks, pa.array(pending, pa.large_string())]).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary.cast(pa.large_binary())).take(pieces.indices)
-        return list_column(ids.values, ids.offsets.to_numpy()[offsets_of(np.array(counts, np.int64))])
+        return list_column(ids.values, ids.offsets.to_numpy()[offsets_of(counts)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of token ids stands for. An id outside the vocabulary is an error."""
@@ -113,6 +115,15 @@ class BytePairCodec:
         data, offsets = flat_bytes(tokens)
         return binary_column(data, offsets[offsets_of(pc.list_value_length(ids).to_numpy())])
 
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """A text's pieces. As Python strings they take ten times their bytes, so a long text gives them in portions."""
+        if len(text) <= _PIECES_AT_ONCE:
+            yield self._pattern.findall(text, concurrent=False)
+            return
+        matches = self._pattern.finditer(text, concurrent=False)
+        while pieces := [match[0] for match in islice(matches, _PIECES_AT_ONCE)]:
+            yield pieces
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each piece's tokens overwrite the start of its bytes, and are gathered from there in the end."""
         data, offsets = flat_bytes(pieces)
@@ -153,25 +164,27 @@ class BytePairCodec:
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges in the same order, from a heap, for a piece on which a matrix would take quadratic time."""
-        size = len(piece)
-        ends, previous, heap = list(range(1, size + 2)), list(range(-1, size)), []
+        size, heap = len(piece), []
+        ends, previous, pair_ranks = array("i", range(1, size + 1)), array("i", range(-1, size)), array("i", [0]) * size
 
         def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, end))
+            """Note the rank of the token at ``start`` with the next. An earlier offer from there becomes stale."""
+            has_next = ends[start] < size
+            pair_ranks[start] = self._ranks.get(piece[start : ends[ends[start]]], -1) if has_next else -1
+            if pair_ranks[start] >= 0:
+                heapq.heappush(heap, pair_ranks[start] * size + start)
 
         for start in range(size):
             offer(start)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if middle and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                offer(previous[start])
+            rank, start = divmod(heapq.heappop(heap), size)
+            if pair_ranks[start] == rank:
+                middle, end = ends[start], ends[ends[start]]
+                ends[start], ends[middle], pair_ranks[middle], previous[end] = end, 0, -1, start
                 offer(start)
-        return [self._ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
+                if start > 0:
+                    offer(previous[start])
+        return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
