@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,22 +13,27 @@ from sampleblocks.session import build_session
 from sampleblocks.sources import filesystem
 
 _ROWS_SHOWN = 200
+_MODULES = prepare, analyse, baskets, learn, stream
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser("sampleblocks", description="Make and analyse random sample blocks.")
+def build_parser(
+    name: str = "sampleblocks",
+    description: str = "Make and analyse random sample blocks.",
+    modules: Sequence[ModuleType] = _MODULES,
+) -> argparse.ArgumentParser:
+    """The parser for all subcommands that the modules declare."""
+    parser = argparse.ArgumentParser(name, description=description)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for module in (prepare, analyse, baskets, learn, stream):
+    for module in modules:
         for command in vars(module).values():
             if isinstance(command, Command):
                 command.add_to(subcommands)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one subcommand. A table that it returns is written to ``--output``, or else its top is printed."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sampleblocks").setLevel(logging.INFO)
     spark = build_session()

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps generate more classes than the 100 that Spark keeps, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a store of about a hundred blocks takes less time than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
