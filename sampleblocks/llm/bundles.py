@@ -11,6 +11,7 @@ for one range of shards. A key that is in every document thus reaches no task mo
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -40,6 +41,10 @@ class Grain:
         """The number of shards for about this many keys."""
         return max(1, math.ceil(n_keys / self.shard_keys))
 
+    def n_replicas(self, n_shards: int, n_keys: float) -> int:
+        """How many times over some existing shards are needed to answer about this many keys."""
+        return max(1, round(self.n_shards(n_keys) / n_shards))
+
     def spans(self, n_shards: int) -> list[int]:
         """How many shards an address stands for at each hop, the last of which reaches single shards."""
         n_hops = max(1, math.ceil(math.log(n_shards, self.fan_out)))
@@ -78,7 +83,7 @@ def _messages(bundles: Any, shards: Any, offsets: np.ndarray, columns: Sequence[
 
 def _send(sender: int, span: int, shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """A message per ``span`` shards, from columns whose rows are sorted by shard. Relays are told the shards too."""
-    addresses = shards.astype(np.int64) // span
+    addresses = shards // span
     starts = np.flatnonzero(run_starts(addresses))
     content = (shards, *columns) if span > 1 else columns
     return _messages(np.full(len(starts), sender), addresses[starts], np.append(starts, len(shards)), content)
@@ -125,29 +130,42 @@ class Exchange:
     """The questions of all bundles on their way to the shards, and the way back.
 
     ``questions`` turns a payload into sorted shards and the columns to send there. The first ``n_key_columns`` of those
-    name what is asked; any others are counts, which relays add up.
+    name what is asked; any others are counts, which relays add up. Shards that were sized for a smaller corpus than
+    the one now asking have ``n_replicas``, and each bundle asks one of those.
     """
 
     def __init__(
         self,
         bundles: DataFrame,
         questions: Callable[[bytes], Sequence[np.ndarray]],
-        spans: Sequence[int],
+        n_shards: int,
+        grain: Grain,
         n_key_columns: int = 1,
+        n_replicas: int = 1,
     ) -> None:
+        spans = grain.spans(n_shards * n_replicas)
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for bundle, payload in zip(batch["bundle"], batch["payload"]):
-                    yield from _send(bundle.as_py(), spans[0], *questions(payload.as_py())).to_batches()
+                    shards, *columns = questions(payload.as_py())
+                    first = zlib.crc32(str(bundle).encode()) % n_replicas * n_shards
+                    yield from _send(bundle.as_py(), spans[0], first + shards.astype(np.int64), *columns).to_batches()
 
         messages = bundles.select("bundle", "payload").mapInArrow(ask, MESSAGES)
         self._relays, self._n_key_columns = [], n_key_columns
+        self._replicas = F.expr(f"explode(sequence(shard, {n_shards * n_replicas - 1}L, {n_shards}L))")
         for span, next_span in zip(spans, spans[1:]):
             relay = F.col("shard") * span + F.pmod(F.xxhash64("bundle"), F.lit(span))
             self._relays.append(messages.withColumn("relay", relay).groupBy("relay"))
             messages = self._relays[-1].applyInArrow(_forwarder(next_span, n_key_columns), MESSAGES)
         self.at_shards = messages.groupBy("shard")
 
+    def look_up(self, stored: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """The replies that ``answer`` makes from each shard's messages and its rows of ``stored``, taken back."""
+        shards = stored.withColumn("shard", self._replicas).groupBy("shard")
+        return self.to_bundles(self.at_shards.cogroup(shards).applyInArrow(answer, MESSAGES))
+
     def to_bundles(self, replies: DataFrame) -> DataFrame:
         """Take the shards' replies back through the relays."""
         n_key_columns = self._n_key_columns
@@ -220,5 +238,5 @@ def with_frequencies(
         _, inverse = np.unique(cells_of(found.keys), return_inverse=True)
         return use(documents, found, Inbox(replies, 1).columns[0][inverse])
 
-    exchange = Exchange(bundles, questions, grain.spans(n_shards))
+    exchange = Exchange(bundles, questions, n_shards, grain)
     return deliver(bundles, exchange.to_bundles(exchange.at_shards.applyInArrow(add_up, MESSAGES)), finish, schema)

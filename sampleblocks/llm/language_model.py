@@ -30,10 +30,10 @@ from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.ngram_trie import PROBABILITIES, NgramTrie, extend_prefixes, quantise
 from sampleblocks.llm.scratch import Scratch, keep, temporary_tables
 from sampleblocks.llm.vocabulary import UNKNOWN, EncodedBundle, Vocabulary
+from sampleblocks.llm.words import BYTES_PER_WORD
 from sampleblocks.sources import filesystem
 
 _PSEUDO_COUNT = 0.5
-_BYTES_PER_BUNDLE_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class _Layout:
     n_shards: int
     grain: Grain
 
-    def exchange(self, encoded: DataFrame, length: int, with_counts: bool = False) -> Exchange:
+    def exchange(self, encoded: DataFrame, length: int, with_counts: bool = False, n_replicas: int = 1) -> Exchange:
         """Send the bundles' n-grams to their shards, on request with their counts and whether they are spread."""
 
         def questions(payload: bytes) -> list[np.ndarray]:
@@ -51,7 +51,7 @@ class _Layout:
             *_, ngrams = _distinct_ngrams(bundle, length)
             return _Placement(bundle, ngrams, self).questions(with_counts)
 
-        return Exchange(encoded, questions, self.grain.spans(self.n_shards), n_key_columns=length)
+        return Exchange(encoded, questions, self.n_shards, self.grain, length, n_replicas)
 
 
 class _Ngrams(NamedTuple):
@@ -85,7 +85,9 @@ class _Placement:
         self._ngrams, n_shards = ngrams, np.uint64(layout.n_shards)
         self._contexts = [bundle.word_ids[words] for words in ngrams.contexts]
         self._last = bundle.word_ids[ngrams.last]
-        hashes = reduce(lambda so_far, words: (so_far + words.view(np.uint64)) * GOLDEN, self._contexts, np.uint64(0))
+        # No shard has a context with an unknown word. Any can say so, and such contexts need not all ask the same one.
+        names = np.where(bundle.word_ids == UNKNOWN, np.arange(len(bundle.word_ids)), bundle.word_ids).view(np.uint64)
+        hashes = reduce(lambda so_far, words: (so_far + names[words]) * GOLDEN, ngrams.contexts, np.uint64(0))
         homes = ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
 
         # A context occurs no more often than its rarest word.
@@ -155,14 +157,13 @@ class NgramModel:
         with filesystem.publishing(spark, filesystem.qualify(spark, target)) as draft, temporary_tables(spark) as work:
             with temporary_tables(spark) as texts:
                 bundles, n_bytes = bundle_documents(rows, texts, grain)
-                n_word_shards = grain.n_shards(n_bytes / _BYTES_PER_BUNDLE_WORD)
-                vocabulary = Vocabulary.count(bundles, n_word_shards, grain, Scratch(draft))
-                encoded = work.keep(vocabulary.encode(bundles, grain))
+                vocabulary = Vocabulary.count(bundles, n_bytes, grain, Scratch(draft))
+                encoded = work.keep(vocabulary.encode(bundles, n_bytes, grain))
             layout, folder = _Layout(grain.n_shards(vocabulary.n_tokens), grain), f"{draft}/tries"
             filesystem.make_folder(spark, folder)
             tries = [_build_tries(encoded, layout, length, discount, folder, work) for length in range(2, order + 1)]
             Scratch(draft).keep(reduce(DataFrame.union, tries), "index")
-            settings = {"order": order, "discount": discount, "n_word_shards": n_word_shards, **asdict(layout)}
+            settings = {"order": order, "discount": discount, "n_word_shards": vocabulary.n_shards, **asdict(layout)}
             filesystem.write_json(spark, f"{draft}/model.json", settings)
         return cls.load(spark, target)
 
@@ -205,23 +206,23 @@ class NgramModel:
         rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), bytes_of(text_col).alias("text"))
         with temporary_tables(spark) as scratch:
             with temporary_tables(spark) as texts:
-                bundles, _ = bundle_documents(rows, texts, layout.grain)
-                encoded = scratch.keep(self.vocabulary.encode(bundles, layout.grain))
-            replies = reduce(DataFrame.union, [scratch.keep(self._look_up(encoded, length)) for length in lengths])
+                bundles, n_bytes = bundle_documents(rows, texts, layout.grain)
+                encoded = scratch.keep(self.vocabulary.encode(bundles, n_bytes, layout.grain))
+            n_replicas = layout.grain.n_replicas(layout.n_shards, n_bytes / BYTES_PER_WORD)
+            by_length = [scratch.keep(self._look_up(encoded, length, n_replicas)) for length in lengths]
+            replies = reduce(DataFrame.union, by_length)
             schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
             return keep(deliver(encoded, replies, add_up, schema)).withColumnRenamed("doc_id", id_col)
 
-    def _look_up(self, encoded: DataFrame, length: int) -> DataFrame:
-        exchange, folder = self.layout.exchange(encoded, length), self.folder
+    def _look_up(self, encoded: DataFrame, length: int, n_replicas: int) -> DataFrame:
+        exchange, folder = self.layout.exchange(encoded, length, n_replicas=n_replicas), self.folder
 
         def answer(messages: pa.Table, files: pa.Table) -> pa.Table:
             inbox = Inbox(messages, length)
             trie = NgramTrie.open(f"{folder}/{files['file'][0]}", length) if len(files) else NgramTrie.empty(length)
             return inbox.reply(*trie.lookup(inbox.columns))
 
-        files = self.tries.where(F.col("length") == length).groupBy("shard")
-        replies = exchange.at_shards.cogroup(files).applyInArrow(answer, MESSAGES)
-        return exchange.to_bundles(replies).withColumn("length", F.lit(length))
+        return exchange.look_up(self.tries.where(F.col("length") == length), answer).withColumn("length", F.lit(length))
 
 
 def _number_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -16,6 +16,8 @@ from sampleblocks.sources import filesystem
 
 UNKNOWN = 0
 
+# A bundle has about one distinct word for so many bytes.
+_BYTES_PER_KEY = 24
 _TABLE = "vocabulary"
 _SHARDS = "shard long, body binary, n_words long, n_tokens long"
 
@@ -49,8 +51,9 @@ class Vocabulary:
     n_tokens: int
 
     @classmethod
-    def count(cls, bundles: DataFrame, n_shards: int, grain: Grain, folder: Scratch) -> "Vocabulary":
+    def count(cls, bundles: DataFrame, n_bytes: int, grain: Grain, folder: Scratch) -> "Vocabulary":
         """Count the words in bundles of documents, and one end for each text, into a table in ``folder``."""
+        n_shards = grain.n_shards(n_bytes / _BYTES_PER_KEY)
 
         def questions(payload: bytes) -> tuple[np.ndarray, ...]:
             hashes, counts = np.unique(_tokenise(documents_in(payload))[0], return_counts=True)
@@ -64,7 +67,7 @@ class Vocabulary:
             body = pack(hashes.view(np.uint64), ids, counts)
             return pa.table({"shard": key, "body": [body], "n_words": [len(ids)], "n_tokens": [counts.sum()]})
 
-        exchange = Exchange(bundles, questions, grain.spans(n_shards))
+        exchange = Exchange(bundles, questions, n_shards, grain)
         folder.keep(exchange.at_shards.applyInArrow(add_up, _SHARDS), _TABLE)
         return cls.load(bundles.sparkSession, folder.path, n_shards)
 
@@ -75,7 +78,7 @@ class Vocabulary:
         n_words, n_tokens = shards.agg(F.sum("n_words"), F.sum("n_tokens")).first()
         return cls(shards.select("shard", "body"), n_shards, n_words or 0, n_tokens or 0)
 
-    def encode(self, bundles: DataFrame, grain: Grain) -> DataFrame:
+    def encode(self, bundles: DataFrame, n_bytes: int, grain: Grain) -> DataFrame:
         """Turn bundles of ``doc_id`` and ``text`` into bundles whose payload is a packed :class:`EncodedBundle`."""
         n_shards = self.n_shards
 
@@ -99,9 +102,9 @@ class Vocabulary:
             encoded = EncodedBundle(doc_ids, lacks_id, n_tokens, tokens, *Inbox(replies).columns)
             return pa.table({"bundle": replies["bundle"][:1], "payload": [pack(*encoded)]})
 
-        exchange = Exchange(bundles, questions, grain.spans(n_shards))
-        answers = exchange.at_shards.cogroup(self.shards.groupBy("shard")).applyInArrow(answer, MESSAGES)
-        return deliver(bundles, exchange.to_bundles(answers), finish, "bundle long, payload binary")
+        n_replicas = grain.n_replicas(n_shards, n_bytes / _BYTES_PER_KEY)
+        exchange = Exchange(bundles, questions, n_shards, grain, n_replicas=n_replicas)
+        return deliver(bundles, exchange.look_up(self.shards, answer), finish, "bundle long, payload binary")
 
 
 def _tokenise(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

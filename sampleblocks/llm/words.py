@@ -8,6 +8,9 @@ from sampleblocks.llm.arrays import GOLDEN, LOW_BYTES, bounded_slices, eight_byt
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# A rough figure, for sizing work before the words are counted.
+BYTES_PER_WORD = 6
+
 # Texts are taken so few at a time that the many intermediate arrays stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 17
 

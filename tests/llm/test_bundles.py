@@ -58,7 +58,7 @@ def test_frequencies_come_back_through_two_levels_of_relays(bundles):
 
 
 def test_a_key_of_every_bundle_reaches_its_shard_only_a_few_times(bundles):
-    exchange = Exchange(bundles, lambda _: np.array([[17], [-5], [1]]), Grain(fan_out=3).spans(27))
+    exchange = Exchange(bundles, lambda _: np.array([[17], [-5], [1]]), 27, Grain(fan_out=3))
     arrived = exchange.at_shards.applyInArrow(lambda messages: messages.select(["body"]), "body binary").collect()
     keys, counts = np.hstack([unpack(row.body) for row in arrived])
     assert (keys.tolist(), counts.sum()) == ([-5] * 3, 100)

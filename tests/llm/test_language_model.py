@@ -61,6 +61,20 @@ def test_scores_match_a_dictionary_model(spark, order, discount, grain):
     assert sum(plain.chance((END, b"of", b"the", *word)[-order:]) for word in words) == pytest.approx(1, abs=0.01)
 
 
+def test_a_small_model_scores_a_large_corpus_in_small_portions(spark, monkeypatch):
+    def bounded_lookup(trie, ngrams, lookup=NgramTrie.lookup):
+        assert len(ngrams[0]) < 3000
+        return lookup(trie, ngrams)
+
+    monkeypatch.setattr(NgramTrie, "lookup", bounded_lookup)
+    rows = [(i, prose(i, 100)) for i in range(150)]
+    model = NgramModel.fit(documents(spark, rows[:3]), order=2, grain=FINE)
+    plain = DictionaryModel([text for _, text in rows[:3]], 2, 1.0)
+
+    assert model.layout.n_shards == 1
+    assert_same_rows(model.score(documents(spark, rows)), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_report_matches_and_beats_word_counts_on_unseen_documents(spark, data_dir):
     rows = rows_of(read_table(spark, data_dir).select("doc_id", "text"))
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
