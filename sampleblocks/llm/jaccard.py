@@ -3,99 +3,33 @@
 1. Every shingle of every document gets its frequency in the corpus. Two documents that are similar enough must share
    one of their rarest few shingles, their *probes*. Most documents have no probe that occurs twice, and are done.
 2. Documents with equal shingle sets become one *node*.
-3. The smallest node that holds a probe is its *leader*. A node joins the group of each of its leaders, which for near
-   copies are only a few, so that any two similar nodes meet in a group.
-4. Groups are cut into *tiles* of bounded size. Each tile is an inverted index, in which DivideSkip finds for every
-   node those that reach the required overlap. Only a spanning forest and link counts leave a tile, never all pairs.
-5. The forests are joined into components.
+3. Nodes that share probes meet in *tiles* of bounded size. A tile is an inverted index, in which DivideSkip finds for
+   every node those that reach the required overlap. Only a spanning forest and link counts leave it, never all pairs.
+4. The forests are joined into components.
 """
 
 import hashlib
-from dataclasses import dataclass
-from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampleblocks.llm.arrays import (
-    GOLDEN,
-    binary_column,
-    flat_bytes,
-    list_column,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-)
+from sampleblocks.llm.arrays import binary_column, list_column, offsets_of, owners_of, ranges, run_starts
 from sampleblocks.llm.bundles import Grain, bundle_documents, with_frequencies
 from sampleblocks.llm.columns import bytes_of, identity_of, spare_name
 from sampleblocks.llm.components import connect
-from sampleblocks.llm.divide_skip import InvertedIndex
 from sampleblocks.llm.scratch import Scratch, keep, temporary_tables
-from sampleblocks.llm.words import split_words
+from sampleblocks.llm.shingles import Shingles, Similarity
+from sampleblocks.llm.tiles import find_links
+from sampleblocks.llm.words import BYTES_PER_WORD
 
-_BYTES_PER_WORD = 6
-_BLOCK_NODES = 1024
 _SETS = (
-    "doc_id long, identity struct<rank: long, variant: long>, n_shingles long, "
+    "doc_id long, identity struct<rank: long, variant: long>, n_shingles long, n_shared long, "
     "digest binary, probes array<long>, shingles binary"
 )
 
 
-class _Shingles(NamedTuple):
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if the Jaccard similarity of their sets of ``width``-word shingles is at least ``threshold``.
-
-    Words are compared with A-Z in lower case, and shingles by 64-bit hashes. A text of fewer words is one shingle; a
-    text without words has none and links with nothing. The threshold is applied exactly, as a fraction.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self._fraction <= 1:
-            raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
-
-    @property
-    def _fraction(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def least_overlap(self, size: np.ndarray | int) -> np.ndarray | int:
-        """The fewest shingles that a set of this size shares with any set that it links with."""
-        fraction = self._fraction
-        return -(-size * fraction.numerator // fraction.denominator)
-
-    def required_overlap(self, total_size: np.ndarray) -> np.ndarray:
-        """The fewest shared shingles that link two sets whose sizes have this sum."""
-        fraction = self._fraction
-        return -(-total_size * fraction.numerator // (fraction.numerator + fraction.denominator))
-
-    def shingles(self, documents: pa.RecordBatch) -> _Shingles:
-        """The hashes of each text's shingles in order, repeats included, and their numbers."""
-        words = split_words(*flat_bytes(documents["text"]))
-        n_words = np.diff(words.offsets)
-        starts = offsets_of(n_words + self.width)
-        padded = np.zeros(starts[-1] + self.width, np.uint64)
-        padded[ranges(starts[:-1], n_words)] = words.hashes
-        hashes = np.zeros(starts[-1], np.uint64)
-        for step in range(self.width):
-            hashes *= GOLDEN
-            hashes += padded[step : step + len(hashes)]
-        counts = np.maximum(n_words - self.width + 1, n_words > 0)
-        return _Shingles(mix(hashes[ranges(starts[:-1], counts)]), counts)
-
-
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -134,21 +68,16 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
         bytes_of(text_col).alias("text"),
     )
 
-    def describe(documents: pa.RecordBatch, shingles: _Shingles, frequencies: np.ndarray) -> pa.Table:
+    def describe(documents: pa.RecordBatch, shingles: Shingles, frequencies: np.ndarray) -> pa.Table:
         return _describe_sets(documents, shingles, frequencies, similarity)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, similarity)
-
     with temporary_tables(docs.sparkSession) as scratch:
         with temporary_tables(docs.sparkSession) as texts:
             bundles, n_bytes = bundle_documents(rows, texts, grain)
-            n_shingles = n_bytes / _BYTES_PER_WORD
+            n_shingles = n_bytes / BYTES_PER_WORD
             sets = scratch.keep(with_frequencies(bundles, grain, n_shingles, similarity.shingles, describe, _SETS))
         nodes = scratch.keep(_distinct_sets(sets))
-        tiles = _tiles(nodes, scratch, grain).groupBy("leader", "low_block", "high_block")
-        forests = scratch.keep(tiles.applyInArrow(search, "node long, parent long, n_links long"))
-        verdicts = _verdicts(nodes, forests, scratch)
+        verdicts = _verdicts(nodes, find_links(nodes, similarity, scratch, grain), scratch)
         return keep(
             sets.join(verdicts, "digest", "left").select(
                 "doc_id",
@@ -162,7 +91,7 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
 
 
 def _describe_sets(
-    documents: pa.RecordBatch, shingles: _Shingles, frequencies: np.ndarray, similarity: Similarity
+    documents: pa.RecordBatch, shingles: Shingles, frequencies: np.ndarray, similarity: Similarity
 ) -> pa.Table:
     """Each document's set, rarest shingle first. It is spelled out only if a probe of it occurs more than once."""
     tokens, inverse = np.unique(shingles.keys, return_inverse=True)
@@ -191,6 +120,7 @@ def _describe_sets(
             "doc_id": documents["doc_id"],
             "identity": documents["identity"].cast(pa.struct({"rank": pa.int64(), "variant": pa.int64()})),
             "n_shingles": sizes,
+            "n_shared": np.diff(offsets_of(rarity[members] > 0)[offsets]),
             "digest": pa.array(digests, pa.binary()),
             "probes": list_column(tokens[prefixes[shared]].view(np.int64), probe_offsets),
             "shingles": spelled,
@@ -206,72 +136,12 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.min("doc_id").alias("component_id"),
             F.min("identity").alias("first"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "probes", "shingles")),
+            *(F.first(name).alias(name) for name in ("n_shingles", "n_shared", "probes", "shingles")),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _tiles(nodes: DataFrame, scratch: Scratch, grain: Grain) -> DataFrame:
-    """Each node with its set, once for every tile that it is in: a tile is two blocks of one leader's group."""
-    probes = nodes.select("node", "n_shingles", F.explode("probes").alias("probe"))
-    lists = probes.groupBy("probe").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
-    memberships = scratch.keep(
-        probes.join(lists.where(F.col("length") > 1), "probe")
-        .groupBy("node", "n_shingles")
-        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-        .select("*", F.posexplode("leaders").alias("place", "leader"))
-        .select("node", "n_shingles", "leader", F.slice("leaders", 1, F.col("place")).alias("earlier"))
-    )
-    share_of_block = F.least(F.greatest(F.col("n_shingles") / grain.shard_keys, F.lit(1 / _BLOCK_NODES)), F.lit(0.5))
-    groups = memberships.groupBy("leader").agg(F.ceil(F.sum(share_of_block)).alias("n_blocks"))
-    block, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("other_block")
-    return (
-        memberships.join(groups, "leader")
-        .join(nodes.select("node", "n_rows", "shingles").hint("merge"), "node")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"block": block, "low_block": F.least(block, other), "high_block": F.greatest(block, other)})
-        .select("leader", "low_block", "high_block", "block", "node", "n_rows", "earlier", "shingles")
-    )
-
-
-def _search_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link the nodes of a tile's high block with those of its low block, or those of a single block with each other.
-
-    Two nodes that share an earlier leader are left to that leader's group, so that each link is found once.
-    """
-    tile = tile.append_column("n_earlier", pc.list_value_length(tile["earlier"]))
-    tile = tile.sort_by([("block", "ascending"), ("n_earlier", "ascending")])
-    data, byte_offsets = flat_bytes(tile["shingles"])
-    index, sizes = InvertedIndex(data.view(np.int64), byte_offsets // 8), np.diff(byte_offsets) // 8
-    nodes, n_rows, blocks = (tile[name].to_numpy() for name in ("node", "n_rows", "block"))
-    n_low = np.count_nonzero(blocks == tile["low_block"][0].as_py())
-
-    earlier, followers = tile["earlier"].to_pylist(), {}
-    for member, leaders in enumerate(earlier):
-        for leader in leaders:
-            followers.setdefault(leader, []).append(member)
-    followers = {leader: np.array(members) for leader, members in followers.items()}
-
-    trees, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for query in np.flatnonzero(blocks == tile["high_block"][0].as_py()).tolist():
-        size = int(sizes[query])
-        required = similarity.required_overlap(sizes + size)
-        eligible = required <= np.minimum(sizes, size)
-        for leader in earlier[query]:
-            eligible[followers[leader]] = False
-        partners = np.flatnonzero(eligible[: min(query, n_low)])
-        if len(partners):
-            required[~eligible] = size + 1
-            linked = index.search(query, similarity.least_overlap(size), required[: partners[-1] + 1])
-            n_links[linked] += n_rows[query]
-            n_links[query] += n_rows[linked].sum()
-            joined = np.zeros(len(nodes), bool)
-            joined[trees[linked]] = True
-            trees[joined[trees]] = query
-    return pa.table({"node": nodes, "parent": nodes[trees], "n_links": n_links}).filter(n_links > 0)
-
-
 def _verdicts(nodes: DataFrame, forests: DataFrame, scratch: Scratch) -> DataFrame:
     """For each node's digest, the smallest id and the first document of its component, and its number of links."""
     placed = scratch.keep(

@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 from sampleblocks.llm.bpe import BytePairCodec, round_trip
 from sampleblocks.llm.chat import format_conversations, read_turns, unescape
 from sampleblocks.llm.exact_dedup import mark_exact_duplicates
-from sampleblocks.llm.jaccard import Similarity, near_duplicate_classes
+from sampleblocks.llm.jaccard import near_duplicate_classes
 from sampleblocks.llm.language_model import NgramModel
 from sampleblocks.llm.mixing import mix_sources, source_rates
 from sampleblocks.llm.pii import RECOGNISERS, find_personal_data
 from sampleblocks.llm.quality_classifier import QualityClassifier
 from sampleblocks.llm.quality_rules import quality_verdicts
+from sampleblocks.llm.shingles import Similarity
 from sampleblocks.llm.suffix_dedup import remove_repeated_passages
 
 MIN_QUALITY = 0.3

@@ -9,13 +9,15 @@ import numpy as np
 import pytest
 
 from sampleblocks.bounds import small_table
+from sampleblocks.llm import tiles
 from sampleblocks.llm.arrays import offsets_of
 from sampleblocks.llm.bundles import Grain
 from sampleblocks.llm.components import connect
 from sampleblocks.llm.divide_skip import InvertedIndex
-from sampleblocks.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
+from sampleblocks.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from sampleblocks.llm.queries import near_duplicates, read_table
 from sampleblocks.llm.scratch import temporary_tables
+from sampleblocks.llm.shingles import Similarity
 from tests.helpers import rows_of
 from tests.llm.corpora import FINE, ODD_TEXTS, documents, edited, prose, with_clashes, words_of
 
@@ -55,6 +57,19 @@ def test_classes_and_links_match_all_pairs(spark, width, threshold, grain):
     assert Counter(rows_of(classes)) == compare_all_pairs(rows, width, threshold)
 
 
+def test_a_huge_group_of_near_copies_is_tiled_in_linear_size(spark, monkeypatch):
+    n_tiled, search_tile = spark.sparkContext.accumulator(0), tiles._search_tile
+    monkeypatch.setattr(tiles, "_search_tile", lambda tile, rule: n_tiled.add(len(tile)) or search_tile(tile, rule))
+    text = " ".join(f"w{i}" for i in range(120))
+    rows = [(i, edited(text, i, 1)) for i in range(5000)] + [(5000, text + " a b c d e f g h i j k l m n o p q r")]
+
+    classes = near_duplicate_classes(documents(spark, rows)).collect()
+
+    assert {row.component_id for row in classes} == {0}
+    assert {row.n_links for row in classes if row.doc_id < 5000} <= {4999, 5000}
+    assert 5000 <= n_tiled.value < 3 * 5000
+
+
 def test_report_matches_all_pairs(spark, data_dir):
     rows = rows_of(read_table(spark, data_dir).select("doc_id", "text"))
     assert Counter(rows_of(near_duplicates(spark, data_dir))) == compare_all_pairs(rows, 4, 0.85)
