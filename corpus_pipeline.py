@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from sampleblocks.llm.bpe import BytePairCodec, round_trip
 from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.exact_dedup import drop_exact_duplicates
-from sampleblocks.llm.jaccard import Similarity, drop_near_duplicates
+from sampleblocks.llm.jaccard import drop_near_duplicates
 from sampleblocks.llm.mixing import mix_sources, source_rates
 from sampleblocks.llm.queries import MIN_QUALITY, VOCABULARY_FILE, fit_quality_classifier, read_table
 from sampleblocks.llm.scratch import keep, temporary_tables
+from sampleblocks.llm.shingles import Similarity
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
