@@ -51,7 +51,7 @@ def remove_repeated_passages(
     min_length: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_group: int = 4096,
+    max_group: int = 1024,
     grain: Grain = Grain(),
 ) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of ``min_length`` bytes which also starts earlier.
