@@ -62,10 +62,16 @@ def dedup_passages(spark: SparkSession, args: Args) -> DataFrame:
     return suffix_dedup.remove_repeated_passages(spark.read.parquet(args.source), args.min_length).drop("text")
 
 
-@command(SOURCE, option("--min-score", "the lowest score of an uncertain find", pii.MIN_SCORE), OUTPUT)
+@command(
+    SOURCE,
+    option("--min-score", "the lowest score of an uncertain find", pii.MIN_SCORE),
+    option("--credentials", "mask access keys and passwords too", False),
+    OUTPUT,
+)
 def mask(spark: SparkSession, args: Args) -> DataFrame:
     """Put tags in the place of personal data."""
-    masked = pii.mask_personal_data(spark.read.parquet(args.source), min_score=args.min_score)
+    recognisers = pii.RECOGNISERS + pii.CREDENTIALS if args.credentials else pii.RECOGNISERS
+    masked = pii.mask_personal_data(spark.read.parquet(args.source), recognisers, args.min_score)
     return masked.withColumn("text", masked["masked_text"]).drop("masked_text")
 
 

@@ -221,6 +221,10 @@ RECOGNISERS = (
         score=0.2,
         cues="aba bank routing wire",
     ),
+)
+
+# Not personal data, but often masked along with it: pass ``RECOGNISERS + CREDENTIALS``.
+CREDENTIALS = (
     Recogniser(
         kind="access_key",
         hint="AKIA|ASIA|gh[opsu]_",
