@@ -18,7 +18,8 @@ Key = Sequence[str | Column]
 
 DEFAULT_SEED = 42
 
-# The key of rows that have none: where a row lies in the Parquet files it was read from.
+# The key of rows that have none: where a row lies in the Parquet files it was read from. Jobs, which know
+# their input's path, use position_in instead.
 FILE_POSITION: Key = ("_metadata.file_path", "_metadata.row_index")
 
 _MANTISSA_BITS = 53
