@@ -11,9 +11,11 @@ for one range of shards. A key that is in every document thus reaches no task mo
 """
 
 import math
+import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -28,6 +30,8 @@ from sampleblocks.llm.scratch import Scratch
 
 MESSAGES = "bundle long, shard long, body binary"
 
+_COMPRESSION_LEVEL = 1
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -53,31 +57,51 @@ class Grain:
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays of unsigned or 64-bit integers, byte plane by byte plane, leaving out high planes of zeros."""
-    header, planes = [len(columns)], []
-    for column in columns:
-        width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
-        header += [len(column), width]
-        planes.append(np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T[:width].tobytes())
-    return zstandard.compress(b"".join([np.array(header, np.int64).tobytes(), *planes]), 1)
+    return zstandard.compress(_framed([_to_planes(column) for column in columns]), _COMPRESSION_LEVEL)
 
 
 def unpack(body: bytes) -> list[np.ndarray]:
     """The arrays that :func:`pack` was given, as 64-bit integers."""
-    raw = zstandard.decompress(body)
-    n_columns = int.from_bytes(raw[:8], "little")
-    columns, position = [], 8 + 16 * n_columns
-    for length, width in np.frombuffer(raw, np.int64, 2 * n_columns, 8).reshape(-1, 2).tolist():
-        planes = np.zeros((length, 8), np.uint8)
-        for plane in range(width):
-            planes[:, plane] = np.frombuffer(raw, np.uint8, length, position)
-            position += length
-        columns.append(planes.view(np.int64).ravel())
+    return [_from_planes(planes) for planes in _unframed(zstandard.decompress(body))]
+
+
+def _to_planes(column: np.ndarray) -> np.ndarray:
+    """A matrix with a row for each byte of the values, lowest first, up to the highest that any of them uses."""
+    width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T[:width])
+
+
+def _from_planes(*parts: np.ndarray) -> np.ndarray:
+    """The values of several such matrices, end to end."""
+    bounds = offsets_of(np.array([part.shape[1] for part in parts])).tolist()
+    planes = np.zeros((max(map(len, parts)), bounds[-1]), np.uint8)
+    for part, (start, end) in zip(parts, pairwise(bounds)):
+        planes[: len(part), start:end] = part
+    values = np.zeros(bounds[-1], np.min_scalar_type(256 ** len(planes) - 1))
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    return values.astype(np.int64)
+
+
+def _framed(columns: Sequence[np.ndarray]) -> bytes:
+    """The number of columns, the length and width of each, and then their planes."""
+    header = [len(columns), *(extent for planes in columns for extent in planes.T.shape)]
+    return b"".join([struct.pack(f"<{len(header)}q", *header), *(planes.tobytes() for planes in columns)])
+
+
+def _unframed(raw: bytes) -> list[np.ndarray]:
+    position, columns = 8 + 16 * int.from_bytes(raw[:8], "little"), []
+    for length, width in struct.iter_unpack("<2q", raw[8:position]):
+        columns.append(np.ndarray((width, length), np.uint8, raw, position))
+        position += width * length
     return columns
 
 
 def _messages(bundles: Any, shards: Any, offsets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    bounds = offsets.tolist()
-    bodies = [pack(*(column[start:end] for column in columns)) for start, end in zip(bounds, bounds[1:])]
+    """Pack the rows between each two offsets. Messages are many and short, so planes are made once for them all."""
+    planes, compress = [_to_planes(column) for column in columns], zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
+    parts = ([own[:, start:end].copy() for own in planes] for start, end in pairwise(offsets.tolist()))
+    bodies = [compress(_framed(part)) for part in parts]
     return pa.table({"bundle": bundles, "shard": shards, "body": pa.array(bodies, pa.binary())})
 
 
@@ -94,9 +118,10 @@ class Inbox:
 
     def __init__(self, messages: pa.Table, n_columns: int = 0) -> None:
         self._messages = messages.sort_by("shard")
-        parts = [unpack(body.as_py()) for body in self._messages["body"]]
-        self._offsets = offsets_of(np.array([len(part[0]) for part in parts], np.int64))
-        self.columns = list(map(np.concatenate, zip(*parts))) or [np.empty(0, np.int64)] * n_columns
+        decompress = zstandard.ZstdDecompressor().decompress
+        parts = [_unframed(decompress(body)) for body in self._messages["body"].to_pylist()]
+        self._offsets = offsets_of(np.array([part[0].shape[1] for part in parts], np.int64))
+        self.columns = [_from_planes(*column) for column in zip(*parts)] or [np.empty(0, np.int64)] * n_columns
 
     def reply(self, *answers: np.ndarray) -> pa.Table:
         """The messages that take one answer per row back to the senders."""
