@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sampleblocks.bounds import broadcast_if_small
+from sampleblocks.cluster import pin
 from sampleblocks.functions.records import RecordShape, has_width, is_complete
 from sampleblocks.sources.batches import MARKER
 
@@ -29,19 +31,33 @@ def batch_inventory(rows: DataFrame, listing: DataFrame, folder: str) -> DataFra
     An empty batch has 0 rows. A file that has rows but is not listed has no number. A batch ``landed_late``
     if one with a later name landed before it.
     """
-    # The windows run over the listing, which has one row per file however many rows the files hold.
-    by_name = Window.partitionBy("folder").orderBy("file_path")
-    this_and_later = Window.partitionBy("folder").orderBy(F.desc("file_path"))
-    batches = listed_batches(listing, folder).select(
-        "file_path",
-        (F.row_number().over(by_name) - 1).alias("batch_no"),
-        (F.min("modified_at").over(this_and_later) < F.col("modified_at")).alias("landed_late"),
-    )
+    batches = _in_name_order(listed_batches(listing, folder).select("folder", "file_path", "modified_at"))
     return batches.join(rows.groupBy("file_path").count(), "file_path", "full").selectExpr(
         "file_path", "batch_no", "coalesce(count, 0) AS n_rows", "landed_late"
     )
 
 
+def _in_name_order(files: DataFrame) -> DataFrame:
+    """Each task numbers one range of names. Of the other ranges it needs only the sizes and the earliest times."""
+    n_ranges = files.sparkSession.sparkContext.defaultParallelism
+    # The bounds of the ranges come from a sample, so they are fixed before two branches read them.
+    files = pin(files.repartitionByRange(n_ranges, "file_path").withColumn("range_no", F.spark_partition_id()))
+    ranges = files.groupBy("folder", "range_no").agg(F.count("*").alias("size"), F.min("modified_at").alias("earliest"))
+    across, within = Window.partitionBy("folder"), Window.partitionBy("range_no")
+    later_ranges = across.orderBy(F.desc("range_no")).rowsBetween(Window.unboundedPreceding, -1)
+    others = ranges.select(
+        "range_no",
+        (F.sum("size").over(across.orderBy("range_no")) - F.col("size")).alias("n_before"),
+        F.min("earliest").over(later_ranges).alias("earliest_after"),
+    )
+    earliest = F.least(F.min("modified_at").over(within.orderBy(F.desc("file_path"))), "earliest_after")
+    return files.join(broadcast_if_small(others, n_ranges), "range_no").select(
+        "file_path",
+        (F.col("n_before") + F.row_number().over(within.orderBy("file_path")) - 1).cast("int").alias("batch_no"),
+        (earliest < F.col("modified_at")).alias("landed_late"),
+    )
+
+
 def audit_records(records: DataFrame, shape: RecordShape, by: str = "file_path") -> DataFrame:
     """Count per batch the records that a classifier cannot train on, each under its first fault."""
     verdicts = ("bad_label", "bad_width", "bad_value", "usable")

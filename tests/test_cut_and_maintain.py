@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from sampleblocks.bounds import small_table
 from sampleblocks.functions.lines import LabelLast
-from sampleblocks.operators.batches import union_batches
+from sampleblocks.operators.batches import batch_inventory, union_batches
 from sampleblocks.plans import chains, cut, maintain
 from sampleblocks.plans.reconcile import reconcile, reconcile_store
 from sampleblocks.sources import filesystem
@@ -246,3 +246,15 @@ def test_expiry_can_be_repeated_and_expired_batches_do_not_come_back(spark, stor
     assert maintain.append_batch_folder(recent, str(folder)) == {}
     with pytest.raises(FileExistsError):
         maintain.expire_batches(store, recent.path, 2)
+
+
+@pytest.mark.parametrize("n_files", [0, 1, 300])
+def test_inventory_sees_late_files_across_ranges_of_names(spark, n_files):
+    landed = [{200: 40, 299: 290}.get(i, i - i % 2) for i in range(n_files)]
+    files = [(f"in/{i:03}", "in", second) for i, second in enumerate(landed)] + [("other/0", "other", 0)]
+    listing = small_table(spark, files[::-1], "file_path string, folder string, second long")
+    listing = listing.selectExpr("*", "timestamp_seconds(second) AS modified_at")
+    rows = small_table(spark, [("in/unlisted",)] * 2, "file_path string")
+
+    expected = [(f"in/{i:03}", i, 0, min(landed[i:]) < landed[i]) for i in range(n_files)]
+    assert_same_rows(batch_inventory(rows, listing, "in"), [*expected, ("in/unlisted", None, 2, None)])
