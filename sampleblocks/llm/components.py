@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sampleblocks.bounds import broadcast_if_small
 from sampleblocks.llm.scratch import Scratch
 
 
@@ -10,11 +11,14 @@ def connect(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """From edges between ``node`` and ``parent``, give each node the smallest node of its component as ``parent``.
 
     The smallest nodes themselves get no row. The number of rounds grows with the logarithm of a component's size, and
-    each is stored. Neighbours are reduced by a partial aggregate and a join, never gathered in one task.
+    each is stored. Neighbours are reduced by a partial aggregate and a join, never gathered in one task. Few edges
+    are joined where they lie, and many by a sort-merge join, in which adaptive execution splits those of a hub.
     """
     edges = scratch.keep(_pointing_down(edges).distinct())
     while not _are_stars(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)).distinct())
+        # No step adds edges, so this count bounds both joins.
+        n_edges = edges.count()
+        edges = scratch.keep(_small_star(_large_star(edges, n_edges), n_edges).distinct())
     return edges
 
 
@@ -30,18 +34,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where((F.col("side") == 0) & (F.col("degree") > 1)).count() == 0
 
 
-def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("lowest"))
+def _lowest_parents(edges: DataFrame, n_edges: int, name: str) -> DataFrame:
+    return broadcast_if_small(edges.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("lowest")), n_edges)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hand each node's children to its lowest parent."""
-    joined = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    joined = edges.join(_lowest_parents(edges, n_edges, "parent"), "parent", "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hand each node and its other parents to its lowest parent."""
-    joined = edges.join(_lowest_parents(edges, "node"), "node")
+    joined = edges.join(_lowest_parents(edges, n_edges, "node"), "node")
     moved = joined.select(F.explode(F.array("node", "parent")).alias("node"), F.col("lowest").alias("parent"))
     return _pointing_down(moved)
