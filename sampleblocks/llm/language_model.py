@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sampleblocks.cluster import scratch_path
 from sampleblocks.llm.arrays import GOLDEN, list_column, offsets_of, run_starts
-from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, bundle_documents, deliver, pack
+from sampleblocks.llm.bundles import Exchange, Grain, Inbox, bundle_documents, deliver, pack
 from sampleblocks.llm.columns import bytes_of
 from sampleblocks.llm.ngram_trie import PROBABILITIES, NgramTrie, extend_prefixes, quantise
 from sampleblocks.llm.scratch import Scratch, keep, temporary_tables

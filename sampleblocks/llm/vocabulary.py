@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampleblocks.llm.arrays import flat_bytes, number_values
-from sampleblocks.llm.bundles import MESSAGES, Exchange, Grain, Inbox, deliver, documents_in, pack, unpack
+from sampleblocks.llm.bundles import Exchange, Grain, Inbox, deliver, documents_in, pack, unpack
 from sampleblocks.llm.scratch import Scratch
 from sampleblocks.llm.words import split_words
 from sampleblocks.sources import filesystem
