@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sampleblocks.llm.columns import bytes_of, spare_name, unnest
@@ -58,15 +58,17 @@ def mark_exact_duplicates(
 ) -> DataFrame:
     """Add the columns of :func:`text_owners` to every row, and ``kept``, which holds for one row per text.
 
-    If the owner's row is repeated, one of the repeats is kept.
+    If the owner's row is repeated, one of the repeats is kept, and no task has to see them all.
     """
     group, digest = spare_name(docs, "group"), spare_name(docs, "digest")
     owners = text_owners(docs, keep, id_col, text_col).select(F.col("text_sha256"), F.struct("*")).toDF(digest, group)
     # A sort-merge join, so that adaptive execution splits the rows of a much-copied text over many tasks.
     marked = docs.withColumn(digest, F.sha2(bytes_of(text_col), 256)).join(owners.hint("merge"), digest, "left")
-    repeat_no = F.row_number().over(Window.partitionBy("text_sha256", id_col).orderBy(id_col))
-    is_owner = F.col(id_col).eqNullSafe(F.col("keep_id"))
-    return unnest(marked.drop(digest), group).withColumn("kept", is_owner & (repeat_no == 1))
+    # Null-safe conditions stay above an outer join, which lets both branches read the same shuffles.
+    is_owner = F.col(id_col).eqNullSafe(F.col(group)["keep_id"])
+    may_repeat = is_owner & ~F.col(group)["group_size"].eqNullSafe(1)
+    decided = marked.where(~may_repeat).withColumn("kept", is_owner)
+    return unnest(decided.union(_keep_one(marked.where(may_repeat), digest)).drop(digest), group)
 
 
 def drop_exact_duplicates(
@@ -79,6 +81,22 @@ def drop_exact_duplicates(
     return docs.withColumn(key, own).join(owners.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
+def _keep_one(rows: DataFrame, key: str) -> DataFrame:
+    """Set ``kept`` for one row per key. One is picked among the rows from each task, and only those picks meet."""
+    task, is_pick = spare_name(rows, "task"), spare_name(rows, "is_pick")
+
+    def is_first(part: Column) -> Column:
+        # Given as two columns, the parts of a key would stay together wherever rows are already dealt by that key.
+        return F.row_number().over(Window.partitionBy(F.struct(key, part)).orderBy(task)) == 1
+
+    return (
+        rows.withColumn(task, F.spark_partition_id())
+        .withColumn(is_pick, is_first(F.col(task)))
+        .withColumn("kept", F.col(is_pick) & is_first(F.when(~F.col(is_pick), F.col(task))))
+        .drop(task, is_pick)
+    )
+
+
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of batches that start with a text and its owner. A null owner loses against any other."""
     for batch in batches:

@@ -65,6 +65,22 @@ def test_exactly_one_row_of_each_text_stays(spark):
     assert Counter((row.doc_id, row.text or "") for row in kept.collect()) == expected
 
 
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_a_much_repeated_row_is_shared_among_tasks(spark, hot_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    columns = f"if(id < 10, id, {hot_id}) AS doc_id", "if(id < 10, string(id div 2), 'hot') AS text"
+    marked = mark_exact_duplicates(session.range(24_010, numPartitions=12).selectExpr(*columns))
+    rows = marked.selectExpr("doc_id", "text", "kept", "spark_partition_id() AS task").collect()
+
+    assert len(rows) == 24_010
+    assert sorted(row.text for row in rows if row.kept) == ["0", "1", "2", "3", "4", "hot"]
+    assert max(Counter(row.task for row in rows).values()) < 9_000
+
+
 def test_report_matches_its_sql(spark, data_dir):
     assert_same_rows(exact_duplicates(spark, data_dir), run_sql(data_dir, EXACT_DUPLICATES_SQL)[1])
 
