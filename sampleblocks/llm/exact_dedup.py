@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sampleblocks.llm import scratch
 from sampleblocks.llm.columns import bytes_of, spare_name, unnest
 from sampleblocks.llm.radix_trie import Entry, RadixTrie
 
 TRIE_BYTES = 32 << 20
 
 _ENTRIES = "text binary, owner long, n_copies long"
+_N_COMMONEST = 50_000
 
 
 def text_owners(
@@ -61,14 +63,12 @@ def mark_exact_duplicates(
     If the owner's row is repeated, one of the repeats is kept, and no task has to see them all.
     """
     group, digest = spare_name(docs, "group"), spare_name(docs, "digest")
-    owners = text_owners(docs, keep, id_col, text_col).select(F.col("text_sha256"), F.struct("*")).toDF(digest, group)
-    # A sort-merge join, so that adaptive execution splits the rows of a much-copied text over many tasks.
-    marked = docs.withColumn(digest, F.sha2(bytes_of(text_col), 256)).join(owners.hint("merge"), digest, "left")
-    # Null-safe conditions stay above an outer join, which lets both branches read the same shuffles.
+    owners = scratch.keep(text_owners(docs, keep, id_col, text_col))
+    marked = _with_groups(docs.withColumn(digest, F.sha2(bytes_of(text_col), 256)), owners, id_col, digest, group)
     is_owner = F.col(id_col).eqNullSafe(F.col(group)["keep_id"])
-    may_repeat = is_owner & ~F.col(group)["group_size"].eqNullSafe(1)
+    may_repeat = is_owner & (F.col(group)["group_size"] > 1)
     decided = marked.where(~may_repeat).withColumn("kept", is_owner)
-    return unnest(decided.union(_keep_one(marked.where(may_repeat), digest)).drop(digest), group)
+    return unnest(decided.union(_keep_one(marked.where(may_repeat), group)).drop(digest), group)
 
 
 def drop_exact_duplicates(
@@ -81,6 +81,25 @@ def drop_exact_duplicates(
     return docs.withColumn(key, own).join(owners.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
+def _with_groups(rows: DataFrame, owners: DataFrame, id_col: str, digest: str, group: str) -> DataFrame:
+    """Add ``group``, the row of ``owners`` for each row's ``digest``.
+
+    The commonest texts get theirs from a broadcast, and pass the shuffle join under scattered keys that match nothing.
+    No other text can hold more than one in ``_N_COMMONEST`` rows.
+    """
+    common, key = spare_name(rows, "common"), spare_name(rows, "key")
+    commonest = owners.where(F.col("group_size") > 1).orderBy(F.desc("group_size"), "text_sha256").limit(_N_COMMONEST)
+    entry = "text_sha256", F.struct(*owners.columns)
+    scattered = F.concat_ws(":", F.spark_partition_id(), F.col(id_col))
+    return (
+        rows.join(F.broadcast(commonest.select(*entry).toDF(digest, common)), digest, "left")
+        .withColumn(key, F.when(F.col(common).isNull(), F.col(digest)).otherwise(scattered))
+        .join(owners.select(*entry).toDF(key, group).hint("merge"), key, "left")
+        .withColumn(group, F.coalesce(common, group))
+        .drop(common, key)
+    )
+
+
 def _keep_one(rows: DataFrame, key: str) -> DataFrame:
     """Set ``kept`` for one row per key. One is picked among the rows from each task, and only those picks meet."""
     task, is_pick = spare_name(rows, "task"), spare_name(rows, "is_pick")

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sampleblocks.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, text_owners
-from sampleblocks.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
+from sampleblocks.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates, read_table
 from sampleblocks.llm.radix_trie import RadixTrie
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 KEYS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"x" * 70]), max_size=5).map(b"".join)
@@ -53,8 +53,11 @@ def test_owners_do_not_depend_on_the_memory_given(spark, keep, choose, trie_byte
     )
 
 
-def test_exactly_one_row_of_each_text_stays(spark):
-    docs, groups = with_clashes(documents(spark, ROWS), "kept", "keep_id", "text_sha256"), ids_by_text()
+@pytest.mark.parametrize("n_commonest", [3, 1000])
+def test_exactly_one_row_of_each_text_stays(spark, monkeypatch, n_commonest):
+    monkeypatch.setattr("sampleblocks.llm.exact_dedup._N_COMMONEST", n_commonest)
+    clashes = "kept", "keep_id", "text_sha256", "digest", "common", "task", "is_pick"
+    docs, groups = with_clashes(documents(spark, ROWS), *clashes), ids_by_text()
     expected = Counter((owner_of(ids, min), text) for text, ids in groups.items())
     marked, kept = mark_exact_duplicates(docs).collect(), drop_exact_duplicates(docs)
 
@@ -69,9 +72,7 @@ def test_exactly_one_row_of_each_text_stays(spark):
 def test_a_much_repeated_row_is_shared_among_tasks(spark, hot_id):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     columns = f"if(id < 10, id, {hot_id}) AS doc_id", "if(id < 10, string(id div 2), 'hot') AS text"
     marked = mark_exact_duplicates(session.range(24_010, numPartitions=12).selectExpr(*columns))
     rows = marked.selectExpr("doc_id", "text", "kept", "spark_partition_id() AS task").collect()
@@ -85,5 +86,11 @@ def test_report_matches_its_sql(spark, data_dir):
     assert_same_rows(exact_duplicates(spark, data_dir), run_sql(data_dir, EXACT_DUPLICATES_SQL)[1])
 
 
+def test_rows_are_shuffled_once_for_both_branches(spark, data_dir):
+    marked = mark_exact_duplicates(read_table(spark, data_dir))
+    marked.collect()
+    assert plan_of(marked).split("== Initial Plan ==")[0].count("ReusedExchange") == 2
+
+
 def test_empty_table(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
