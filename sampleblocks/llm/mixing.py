@@ -65,7 +65,8 @@ def mix_sources(
 
     Adds ``copy_no``, from 0, and ``shuffle_key``, by which the result is sorted. The draws depend only on the seed and
     on a row's id, source and text, any of which may be null; so repeated rows each get the same number of copies.
-    Rows of a source without a rate get none.
+    Rows of a source without a rate get none. The texts are read once, and the result has as many parts, of about
+    equal size, as ``spark.sql.shuffle.partitions`` says.
     """
     law, draw, n_copies, run = (spare_name(docs, name) for name in ("law", "draw", "n_copies", "run"))
     laws = _poisson_laws(rates.where(F.col("rate") > 0))
@@ -83,12 +84,15 @@ def mix_sources(
         # A small source with a large weight lies in few tasks, which would have to make all of its copies.
         runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, draw, run)
     copies = _steps(F.col(run), F.least(F.col(n_copies), F.col(run) + _COPIES_PER_RUN), 1)
-    return (
-        runs.withColumn("copy_no", F.explode(copies))
-        .withColumn("shuffle_key", F.xxhash64(draw, "copy_no"))
-        .drop(draw, n_copies, run)
-        .orderBy("shuffle_key")
-    )
+    keyed = runs.withColumn("copy_no", F.explode(copies)).withColumn("shuffle_key", F.xxhash64(draw, "copy_no"))
+    return _sort_by_hash(keyed.drop(draw, n_copies, run), "shuffle_key")
+
+
+def _sort_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Sort by a 64-bit hash. Equal ranges of it fill evenly, which spares the pass in which ``orderBy`` samples."""
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    high_half = F.shiftright(key, 32) + (1 << 31)
+    return rows.repartitionById(n_parts, F.shiftright(high_half * n_parts, 32).cast("int")).sortWithinPartitions(key)
 
 
 def _weight_of(source: Column, weights: Mapping[str | None, float]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sampleblocks.bounds import small_table
 from sampleblocks.llm.mixing import mix_sources, source_rates
 from sampleblocks.llm.queries import mixed_sources, read_table
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, assert_uniform, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 
@@ -48,6 +48,24 @@ def test_a_seed_gives_one_well_shuffled_order_under_any_partitioning(spark):
     assert max(abs(np.corrcoef(ids[1:], other)[0, 1]) for other in (ids[:-1], range(len(ids) - 1))) < 0.08
 
 
+def test_the_mix_is_sorted_into_even_parts_in_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = spark.range(8000, numPartitions=2).selectExpr("id AS doc_id", "'same' AS text", "'a' AS source")
+    rates = small_table(spark, [("a", 1.0)], "source string, rate double")
+    mixed = mix_sources(docs.mapInArrow(count_rows, docs.schema), rates)
+    keys, parts = zip(*mixed.select("shuffle_key", F.spark_partition_id()).collect())
+
+    assert list(keys) == sorted(keys)
+    assert n_read.value == 8000
+    assert_uniform(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def test_odd_rows_are_copied_unchanged(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, (1, "long " * 200_000)]), "n_copies", "rate")
     mixed = mix_sources(with_clashes(documents(spark, ODD_TEXTS), "copy_no"), source_rates(docs, epochs=20))
