@@ -29,7 +29,7 @@ def _stored(spark: SparkSession, args: Args) -> DataFrame:
     o.SHAPE,
     o.ONE_MODEL,
     option("--draw", "fit on this many blocks, not all", type=int),
-    option("--partitions", "the number of partitions to fit on, if not chosen by the row count", type=int),
+    option("--partitions", "the number of partitions to fit on, if not chosen by row count and tree size", type=int),
 )
 def train(spark: SparkSession, args: Args) -> None:
     """Fit a classifier and save it."""

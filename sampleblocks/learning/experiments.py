@@ -7,9 +7,10 @@ first run once untimed on the smallest input, and fits run one after another.
 """
 
 from collections import Counter
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, product
 
 from pyspark.ml import Estimator
@@ -59,12 +60,14 @@ class Holdout:
         """The blocks that have training rows, with their counts; with ``whole``, counting test rows too."""
         return self.block_sizes["train"] + self.block_sizes["test"] if whole else self.block_sizes["train"]
 
-    def prepare(self, blocks: list[int] | None = None, whole: bool = False) -> Preparation:
+    def prepare(
+        self, blocks: list[int] | None = None, whole: bool = False, estimators: Iterable[Estimator] = ()
+    ) -> Preparation:
         """The training rows of all blocks, or of some and no others; with ``whole``, their test rows too."""
         rows, sizes = self.records if whole else self.records.where("split = 'train'"), self.sizes(whole)
         if blocks is not None:
             rows, sizes = rows.where(F.col("block_no").isin(blocks)), Counter({n: sizes[n] for n in blocks})
-        return training_set(rows, self.shape, sizes.total(), self.key)
+        return training_set(rows, self.shape, sizes.total(), self.key, estimators=estimators)
 
 
 def draw_usable_blocks(store: Blocks, shape: RecordShape, n_drawn: int, seed: int) -> dict[int, int]:
@@ -92,7 +95,8 @@ def _timed_fits(
 
 
 def _compare(holdout: Holdout, estimators: Mapping[str, Estimator], block: int, block_input: Preparation) -> DataFrame:
-    fits = _timed_fits(estimators, {("block", block): block_input, ("full", None): holdout.prepare()})
+    full_input = holdout.prepare(estimators=estimators.values())
+    fits = _timed_fits(estimators, {("block", block): block_input, ("full", None): full_input})
     results = [
         (algorithm, *trial, holdout.label_sizes.total(), fitted.n_train, *result, result.accuracy, fitted.fit_seconds)
         for ((algorithm, trial), fitted), result in zip(fits.items(), score(list(fits.values()), holdout.test))
@@ -117,7 +121,7 @@ def block_vs_full(
     """
     holdout = Holdout.of(records, shape, key, seed)
     (block,) = draw_blocks(holdout.sizes(whole_block), 1, seed)
-    return _compare(holdout, estimators, block, holdout.prepare([block], whole_block))
+    return _compare(holdout, estimators, block, holdout.prepare([block], whole_block, estimators.values()))
 
 
 def block_vs_table(
@@ -131,7 +135,8 @@ def block_vs_table(
     """As :func:`block_vs_full`, with the block from ``store``, and the 90% and 10% from a table with this ``key``."""
     [(block, n_usable)] = draw_usable_blocks(store, shape, 1, seed).items()
     holdout = Holdout.of(table.withColumn("block_no", F.lit(0)), shape, key, seed)
-    return _compare(holdout, estimators, block, training_set(store.records([block]), shape, n_usable, store.row_key))
+    block_input = training_set(store.records([block]), shape, n_usable, store.row_key, estimators=estimators.values())
+    return _compare(holdout, estimators, block, block_input)
 
 
 def confusion_matrices(
@@ -146,7 +151,7 @@ def confusion_matrices(
     blocks = {"full": None, "block": draw_blocks(holdout.sizes(), 1, seed)}
 
     def matrix(trained_on: str) -> list[tuple]:
-        with holdout.prepare(blocks[trained_on]) as examples:
+        with holdout.prepare(blocks[trained_on], estimators=[estimator]) as examples:
             counts = confusion(examples.fit(estimator), holdout.test)
         return [
             (trained_on, label, guess, counts[label, guess], holdout.label_sizes[label], examples.n_rows)
@@ -169,9 +174,9 @@ def fit_time_by_blocks(
     """The time and held-out accuracy of fits on a few random blocks and on all, with the ``speedup``."""
     require_positive(block_counts=min(block_counts))
     holdout = Holdout.of(records, shape, key, seed)
-    n_all = len(holdout.sizes())
-    inputs = {n: holdout.prepare(draw_blocks(holdout.sizes(), n, seed)) for n in sorted(block_counts) if n < n_all}
-    fits = _timed_fits(estimators, inputs | {n_all: holdout.prepare()})
+    n_all, prepare = len(holdout.sizes()), partial(holdout.prepare, estimators=estimators.values())
+    inputs = {n: prepare(draw_blocks(holdout.sizes(), n, seed)) for n in sorted(block_counts) if n < n_all}
+    fits = _timed_fits(estimators, inputs | {n_all: prepare()})
     results = []
     for ((algorithm, n_blocks), fitted), result in zip(fits.items(), score(list(fits.values()), holdout.test)):
         speedup = fits[algorithm, n_all].fit_seconds / fitted.fit_seconds

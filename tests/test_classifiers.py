@@ -62,6 +62,24 @@ def test_a_key_gives_the_same_forest_under_any_partitioning(train):
     assert [classifiers.partitions_for(n_rows) for n_rows in (1, 64_000, 10**8, 10**10)] == [1, 8, 317, 10_000]
 
 
+def test_only_large_trees_get_fewer_partitions(spark):
+    def partitions(*estimators):
+        return [classifiers.partitions_for(n_rows, estimators) for n_rows in (1, 64_000, 7 * 10**6, 10**8, 10**10)]
+
+    assert partitions(*classifiers.standard_estimators().values()) == [1, 8, 84, 317, 10_000]
+    assert partitions(decision_tree(0)) == partitions(decision_tree(15, 10**6)) == [1, 8, 84, 317, 10_000]
+    assert partitions(decision_tree(5), decision_tree(15, 1)) == [1, 8, 8, 100, 10_000]
+    assert partitions(classifiers.random_forest(20, 10)) == [1, 8, 12, 100, 10_000]
+
+
+def test_examples_are_cached_in_short_batches_without_changing_the_session(spark, train):
+    with classifiers.training_set(train, SHAPE, n_partitions=1) as examples:
+        cache = spark._jsparkSession.sharedState().cacheManager().lookupCachedData(examples.rows._jdf).get()
+
+        assert cache.cachedRepresentation().cacheBuilder().cachedColumnBuffers().count() == 2
+        assert spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize") == "10000"
+
+
 def test_timed_fits_are_warmed_up_and_read_no_source_file(train, tmp_path):
     store, fitted_on = BlockStore.create(train, f"{tmp_path}/store", 3), []
 
@@ -143,3 +161,30 @@ def test_tuning_finds_the_one_good_setting_on_two_blocks(spark, tmp_path, monkey
     assert (best.max_depth, best.min_leaf, best.check_accuracy, best.final_accuracy) == (3, 5, 1.0, 1.0)
     assert all(row.check_accuracy < 0.93 and row.final_accuracy is None for row in result if not row.chosen)
     assert ({block for (block,) in opened[:-1]}, opened[-1]) == ({best.train_block, best.check_block}, None)
+
+
+def test_a_deep_tree_is_fitted_on_all_rows_in_few_partitions(spark, tmp_path, monkeypatch):
+    """With so few distinct values, the tree does not depend on which rows are sampled for its thresholds."""
+    records = spark.range(120_000).selectExpr(
+        "id AS row_id",
+        "int(id % 13) AS block_no",
+        "double(id % 3 = 0 AND id % 5 < 3) AS label",
+        "array(double(id % 2), id % 3, id % 5, id % 7) AS features",
+    )
+    store, deep = BlockStore.create(records, f"{tmp_path}/store", 13), decision_tree(15, 1)
+    expected = fit(deep, records, SHAPE, n_partitions=11).model.toDebugString.partition("\n")[2]
+    fits, fit_examples = [], classifiers.TrainingSet.fit
+
+    def recording_fit(examples, estimator):
+        tree = fit_examples(examples, estimator)
+        nodes = tree.model.toDebugString.partition("\n")[2]
+        fits.append((examples.rows.count(), examples.rows.rdd.getNumPartitions(), nodes))
+        return tree
+
+    monkeypatch.setattr(classifiers.TrainingSet, "fit", recording_fit)
+
+    (tuned,) = selection.tune_tree(store, records, SHAPE, max_depths=[15], min_leaves=[1]).collect()
+    assert (fits[-1], tuned.final_accuracy) == ((120_000, 8, expected), 1.0)
+
+    full, _ = experiments.block_vs_full(records, SHAPE, {"tree": deep}, ["row_id"]).collect()
+    assert fits[-1] == (120_000 - full.n_test, 8, expected)
